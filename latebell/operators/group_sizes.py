@@ -1,0 +1,23 @@
+"""Telling the groups that fit one task from those that need the cluster."""
+
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame
+
+from latebell.workspace import checkpointed, lookup_table
+
+Step = Callable[[DataFrame], DataFrame]
+
+
+def by_group_size(rows: DataFrame, keys: Sequence[str], max_rows: int, small: Step, large: Step) -> DataFrame:
+    """Run `small` on the groups counted to have at most `max_rows` rows and `large` on the others.
+
+    Both steps compute the same thing: one in a single task per group, the other without that limit.
+    """
+    oversized = checkpointed(rows.groupBy(*keys).count().where(f"count > {max_rows}").select(*keys))
+    if oversized.isEmpty():
+        return small(rows)
+    oversized = lookup_table(oversized)
+    return small(rows.join(oversized, list(keys), "left_anti")).unionByName(
+        large(rows.join(oversized, list(keys), "left_semi"))
+    )
