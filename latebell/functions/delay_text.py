@@ -19,6 +19,7 @@ from latebell.settings import DAY_MILLIS, DEFAULT_RULES, MINUTE_MILLIS, DelayRul
 _NUMBER = r"\d++(?:[./]\d++)*+"
 _NUMBER_THROUGH_HOUR_MARK = rf"{_NUMBER}(?:[^\dhH]*+[hH])?+"
 _WHOLE_MINUTES = r"\A\d{1,9}+[^\dhH:]*+\z"
+_RANGE_OF_MINUTES = r"\A(\d{1,9}+) ?- ?(\d{1,9}+)[^\dhH:]*+\z"
 _ARRIVAL_CLOCK = r"(?i)\A[^\dm]*+(0?[1-9]|1[0-2]):([0-5]?\d)([ap])m"
 
 
@@ -72,10 +73,12 @@ def arrival_clock(text: str) -> Column:
 def text_minutes(text: str, event_time: str, rules: DelayRules = DEFAULT_RULES) -> Column:
     """The minutes that a text states, or null if it is unparsable. Blank texts give 0."""
     arrival = _minutes_until_arrival(text, event_time) if rules.read_arrivals else "NULL"
-    # Three texts in four are whole minutes; the second branch spares them the general search.
+    low, high = (f"int(regexp_extract({text}, r'{_RANGE_OF_MINUTES}', {group}))" for group in (1, 2))
+    # Nine texts in ten are blank, whole minutes or a range of them. Their own branches spare them the general search.
     minutes = F.expr(
-        rf"""CASE WHEN {text} IS NULL THEN 0D
-                  WHEN {text} RLIKE r'{_WHOLE_MINUTES}' THEN double(regexp_extract({text}, r'\d+', 0))
+        rf"""CASE WHEN {text} IS NULL OR {text} = '' THEN 0D
+                  WHEN {text} RLIKE r'{_WHOLE_MINUTES}' THEN int(regexp_extract({text}, r'\d+', 0))
+                  WHEN {text} RLIKE r'{_RANGE_OF_MINUTES}' THEN ({low} + {high}) / 2D
                   WHEN {_is_arrival(text)} THEN {arrival}
                   ELSE {_duration_minutes(text)} END"""
     )

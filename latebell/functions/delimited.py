@@ -42,6 +42,12 @@ def unquoted(field: Column) -> Column:
     return F.when(F.startswith(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
+def split_fields(line: str, separator: str) -> Column:
+    """The texts of all fields of a well-quoted line."""
+    fields = raw_fields(line, separator)
+    return F.when(F.col(line).contains('"'), F.transform(fields, unquoted)).otherwise(fields)
+
+
 def quoted(text: Column, separator: str) -> Column:
     """A raw field for the text, quoted only if it is empty or holds the separator or a quote."""
     quote = F.lit('"')

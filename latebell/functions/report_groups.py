@@ -13,8 +13,8 @@ def fields_by_group(fields: str, markers: Sequence[str]) -> Column:
 
     Fields before any marker form the group "", which exists only if it has fields or the line has no marker.
     """
-    is_marker = f"field IN ({', '.join(map(literal, markers))})" if markers else "false"
-    marker_positions = f"array_compact(transform(line, (field, i) -> IF({is_marker}, i + 1, NULL)))"
+    listed = f"array({', '.join(map(literal, markers))})"
+    marker_positions = f"array_compact(transform(line, (field, i) -> IF(array_contains({listed}, field), i + 1, NULL)))"
     edges = f"concat(array(0), {marker_positions}, array(size(line) + 1))"
     spans = """filter(
         transform(slice(edges, 1, size(edges) - 1), (edge, i) -> named_struct(
@@ -22,11 +22,12 @@ def fields_by_group(fields: str, markers: Sequence[str]) -> Column:
         span -> span.name != '' OR size(span.fields) > 0 OR size(edges) = 2)"""
     groups = """map_from_entries(transform(
         array_distinct(spans.name), name -> struct(name, flatten(filter(spans, span -> span.name = name).fields))))"""
-    return F.expr(let("line", fields, let("edges", edges, let("spans", spans, groups))))
+    marked = let("edges", edges, let("spans", spans, groups))
+    return F.expr(let("line", fields, f"IF(arrays_overlap(line, {listed}), {marked}, map('', line))"))
 
 
 def group_state(fields: str) -> Column:
-    """ "empty", "malformed" for an odd number of fields, else "pair"; null for a group that is not there."""
+    """One of "empty", "malformed" (an odd number of fields) and "pair"; null for a group that is not there."""
     count = f"array_size({fields})"
     return F.expr(
         f"CASE WHEN {count} = 0 THEN 'empty' WHEN {count} % 2 = 1 THEN 'malformed' WHEN {count} > 0 THEN 'pair' END"
@@ -34,16 +35,17 @@ def group_state(fields: str) -> Column:
 
 
 def _pairs(fields: str) -> str:
-    by_key = """sort_array(array_compact(transform(items, (item, i) ->
-        IF(i % 2 = 0, named_struct('key', item, 'position', i, 'value', get(items, i + 1)), NULL))))"""
+    values = "filter(items, (item, i) -> i % 2 = 1)"
+    by_key = "sort_array(transform(keys, (key, i) -> named_struct('key', key, 'place', i, 'value', items[2 * i + 1])))"
     last_of_key = "filter(pairs, (pair, i) -> NOT pair.key <=> get(pairs, i + 1).key)"
-    as_map = f"map_from_entries(transform({last_of_key}, pair -> struct(pair.key, pair.value)))"
-    return let("items", fields, let("pairs", by_key, as_map))
+    deduplicated = let("pairs", by_key, let("kept", last_of_key, "map_from_arrays(kept.key, kept.value)"))
+    as_map = f"IF(size(array_distinct(keys)) = size(keys), map_from_arrays(keys, {values}), {deduplicated})"
+    return let("items", fields, let("keys", "filter(items, (item, i) -> i % 2 = 0)", as_map))
 
 
 def pairs(fields: str) -> Column:
-    """A group's pairs as a map in key order. A repeated key keeps its last value."""
-    return F.expr(_pairs(fields))
+    """The pairs of a well-formed group as a map. A repeated key keeps its last value."""
+    return F.expr(f"CASE WHEN size({fields}) % 2 = 0 THEN {_pairs(fields)} END")
 
 
 def pair_differences(expected_fields: str, actual_fields: str) -> Column:
@@ -51,11 +53,10 @@ def pair_differences(expected_fields: str, actual_fields: str) -> Column:
 
     `same_value_elsewhere` tells whether that side holds the value under another key, the sign of a rank tie.
     """
-    aligned = "map_zip_with(wanted, found, (pair_key, expected_value, actual_value) -> named_struct({}))".format(
-        """'pair_key', pair_key, 'expected_value', expected_value, 'actual_value', actual_value,
-           'same_value_elsewhere', (expected_value IS NULL OR actual_value IS NULL)
-                                   AND array_contains(shared, coalesce(expected_value, actual_value))"""
-    )
+    aligned = """map_zip_with(wanted, found, (pair_key, expected_value, actual_value) -> named_struct(
+        'pair_key', pair_key, 'expected_value', expected_value, 'actual_value', actual_value,
+        'same_value_elsewhere', (expected_value IS NULL OR actual_value IS NULL)
+                                AND array_contains(shared, coalesce(expected_value, actual_value))))"""
     unequal = f"filter(map_values({aligned}), pair -> NOT pair.expected_value <=> pair.actual_value)"
     body = let("shared", "array_intersect(map_values(wanted), map_values(found))", unequal)
     return F.expr(let("wanted", _pairs(expected_fields), let("found", _pairs(actual_fields), body)))

@@ -14,6 +14,7 @@ def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and call it `name` inside `body`.
 
     Spark shares no subexpression with the inside of a lambda, so without this an array that a lambda
-    indexes would be rebuilt for each of its elements.
+    indexes would be rebuilt for each of its elements. Folding an empty array hands its start value
+    straight to the finishing lambda.
     """
-    return f"transform(array({value}), {name} -> {body})[0]"
+    return f"aggregate(array(), {value}, (bound, unused) -> bound, {name} -> {body})"

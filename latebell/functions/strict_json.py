@@ -22,7 +22,7 @@ def parse_whole(text: str, shape: DataType) -> Column:
         whole = read["unread"].isNull() & (read["checksum"] == checksum) & (F.size(read["values"]) == 1)
         return F.when(whole, F.get(read["values"], 0))
 
-    return F.get(F.transform(F.array(parsed), only_value), 0)
+    return F.aggregate(F.array(), parsed, lambda bound, _: bound, only_value)
 
 
 def json_string(variant: str) -> Column:

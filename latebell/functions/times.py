@@ -14,8 +14,8 @@ _LENGTH_THROUGH_MILLIS = len("yyyy-MM-ddTHH:mm:ss.SSS")
 def parse_event_time(text: str) -> Column:
     """Read `yyyy-MM-ddTHH:mm:ss.f` as UTC, cut to milliseconds. Any other shape, or an impossible date, is null."""
     wall_clock = f"try_cast(left({text}, {_LENGTH_THROUGH_MILLIS}) AS TIMESTAMP_NTZ)"
-    seconds = f"CAST({wall_clock} - TIMESTAMP_NTZ '1970-01-01' AS DECIMAL(18, 6))"
-    return F.expr(f"CASE WHEN {text} RLIKE r'{_EVENT_TIME}' THEN timestamp_seconds({seconds}) END")
+    millis = f"({wall_clock} - TIMESTAMP_NTZ '1970-01-01') div INTERVAL '0.001' SECOND"
+    return F.expr(f"CASE WHEN {text} RLIKE r'{_EVENT_TIME}' THEN timestamp_millis({millis}) END")
 
 
 def window_start(time: str, grid: Grid) -> Column:

@@ -2,14 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from latebell.operators.cleaning import (
-    incident_events,
-    readable_records,
-    rejects,
-    report_outcomes,
-    scan_records,
-    with_event_time,
-)
+from latebell.operators.cleaning import incident_events, rejects, report_outcomes, scan_records, with_event_time
 from latebell.operators.feeds import encode_events
 from latebell.settings import DEFAULT_RULES, DelayRules
 from latebell.sources.sinks import write_lines, write_table
@@ -46,16 +39,16 @@ def validate_for_reports(raw: DataFrame, output: str, rules: DelayRules = DEFAUL
     return rejects(write_table(report_outcomes(raw, rules=rules), output, partition_by=["report", "outcome"]))
 
 
-def export_delay_feed(lines: DataFrame, output: str, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
-    """Write the usable export records as `millis boro minutes` lines. `rules.skip_blank` decides on blank delays."""
-    events = incident_events(readable_records(lines), "boro", "delay_minutes", rules=rules)
+def export_delay_feed(raw: DataFrame, output: str, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
+    """Write the usable raw incidents as `millis boro minutes` lines. `rules.skip_blank` decides on blank delays."""
+    events = incident_events(raw, "boro", "delay_minutes", rules=rules)
     feed = encode_events(events, "boro", "delay_minutes")
     write_lines(feed, "feed_line", output)
     return feed
 
 
-def export_reason_feed(lines: DataFrame, output: str) -> DataFrame:
-    """Write the export records that have a reason as `millis reason` lines."""
-    feed = encode_events(incident_events(readable_records(lines), "reason"), "reason")
+def export_reason_feed(raw: DataFrame, output: str) -> DataFrame:
+    """Write the raw incidents that have a reason as `millis reason` lines."""
+    feed = encode_events(incident_events(raw, "reason"), "reason")
     write_lines(feed, "feed_line", output)
     return feed

@@ -1,13 +1,11 @@
 """The average report and the ranking report over all history."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from latebell.operators.cleaning import incident_events, rejects, report_outcomes
+from latebell.operators.checking import average_check, ranking_check
+from latebell.operators.cleaning import rejects, report_outcomes
 from latebell.operators.profile_reports import average_reports, ranking_reports
-from latebell.operators.ranking import in_bands
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
-from latebell.operators.windows import aggregate_windows
 from latebell.settings import CHECKING_RULES, DEFAULT_SETTINGS, ReportSettings
 from latebell.sources.profiles import average_settings, load_profiles, ranking_settings
 from latebell.sources.sinks import write_lines, write_table
@@ -31,24 +29,15 @@ def publish_ranking_report(events: DataFrame, output: str, settings: ReportSetti
 
 
 def publish_average_check(raw: DataFrame, output: str, rejected: str, settings: ReportSettings) -> DataFrame:
-    """Recompute the average report from raw incidents in the checking format, counting blank delays as zero."""
+    """Write the checking form of the average report to `output`, and the rows that it refuses to `rejected`."""
     write_table(rejects(report_outcomes(raw, ["delay"], CHECKING_RULES)), rejected)
-    events = incident_events(raw, "boro", "delay_minutes", rules=CHECKING_RULES)
-    return _publish(average_report(boro_averages(events, settings.grid), settings, checking=True), output)
+    return _publish(average_check(raw, settings), output)
 
 
 def publish_ranking_check(raw: DataFrame, output: str, rejected: str, settings: ReportSettings) -> DataFrame:
-    """Recompute the ranking report from raw incidents in the checking format.
-
-    Every window with an event gets a line, and `discarded` counts its events that lie in no band.
-    """
+    """Write the checking form of the ranking report to `output`, and the rows that it refuses to `rejected`."""
     write_table(rejects(report_outcomes(raw, ["reason"])), rejected)
-    events = in_bands(incident_events(raw, "reason"), settings.bands, keep_others=True)
-    # Without their reasons, the events outside the bands form a single entry, which the line does not print.
-    pooled = events.withColumn("reason", F.expr("IF(band IS NULL, NULL, reason)"))
-    report = ranking_report(aggregate_windows(pooled, settings.grid, ["band", "reason"]), settings, checking=True)
-    discarded = F.expr("coalesce(get(filter(entries, entry -> entry.band IS NULL), 0).events, 0)")
-    return _publish(report.withColumn("discarded", discarded), output)
+    return _publish(ranking_check(raw, settings), output)
 
 
 def publish_average_profiles(events: DataFrame, profiles: DataFrame, output: str) -> DataFrame:

@@ -5,52 +5,64 @@ for a reason, borough and company. A way of writing, such as "9-9 h", allows a f
 whose minutes best fit the incidents on which it is used is taken as what its writers mean.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebell.functions.delay_text import is_blank_delay, text_shape
 from latebell.functions.labels import ascii_lower
-from latebell.models.imputation import MIN_PLAUSIBLE_MINUTES, fit_delay_model, with_log_minutes
+from latebell.models.imputation import is_plausible, with_usual_delay
 from latebell.operators.cleaning import incident_events
 from latebell.operators.columns import with_once
-from latebell.operators.delay_statistics import MAX_PLAUSIBLE_MINUTES
 from latebell.settings import DAY_MILLIS, MINUTE_MILLIS
 from latebell.workspace import checkpointed, lookup_table
 
 _PLAIN_MINUTES = r"(?i)\A\d+ ?(?:m|mins?\.?|minutes)?\z"
 _AMOUNT = r"\d++(?:\.\d++)?+"
 _UNIT = r"(?: ?(?:[ap]m|[hm])(?![a-z]))?"
-_QUANTITY = rf"(?:(?<![a-z])\.)?{_AMOUNT}{_UNIT}(?: *+(?:[-–/:,.]|to|or)? *+{_AMOUNT}{_UNIT})*+"
+_QUANTITY = rf"(?:est |(?<![a-z])\.)?{_AMOUNT}{_UNIT}(?: *+(?:[-–/:,.]|to|or)? *+{_AMOUNT}{_UNIT})*+"
 
-# Spellings of halves and units, and the short form that stands for them.
+# Spellings of estimates, halves and units, and the short form that stands for them.
 _SPELLINGS = {
+    r"\best(?:imated|\.)? *(?=\d+:)": "est ",
     r"½|half(?: an?\b)?": " 1/2",
     r"(?<![a-z])(?:hours?|hrs?)(?![a-z])": "h",
     r"(?<![a-z])(?:minutes?|mins?|mnts?)(?![a-z])": "m",
 }
 
-_UNTIL_CLOCK_TIME = (
-    f"floor(pmod((a * 60 + b) * {MINUTE_MILLIS} - unix_millis(event_time), {DAY_MILLIS // 2}) / 1000) / 60"
-)
+_CLOCK_CYCLE = f"IF(pattern RLIKE '[ap]m', {DAY_MILLIS}, {DAY_MILLIS // 2})"
+_CLOCK_TIME = f"((a % 12 + IF(pattern LIKE '%pm', 12, 0)) * 60 + b) * {MINUTE_MILLIS}"
+_UNTIL_CLOCK_TIME = f"floor(pmod({_CLOCK_TIME} - unix_millis(event_time), {_CLOCK_CYCLE}) / 1000) / 60"
 _COMMA_NUMBER = "try_cast(concat(amounts[0], '.', amounts[1]) AS DOUBLE)"
-
-# Each reading of the amounts a, b and c: the patterns that allow it, then the least and most minutes it means.
-_READINGS = {
-    "minutes": ("size(amounts) = 1", "a", "a"),
-    "hours": ("size(amounts) = 1", "a * 60", "a * 60"),
-    "decimal of an hour": ("size(amounts) = 1 AND pattern LIKE '.%'", *["a * 60 / pow(10, length(amounts[0]))"] * 2),
-    "range of minutes": ("size(amounts) = 2 AND pattern RLIKE '[^9 hmap.,:]'", "a", "b"),
-    "range of hours": ("size(amounts) = 2 AND pattern RLIKE '[^9 hmap.,:]'", "a * 60", "b * 60"),
-    "range from minutes to hours": ("size(amounts) = 2 AND pattern RLIKE '[^9 hmap.,:].*h'", "a", "b * 60"),
-    "sum of minutes": ("size(amounts) = 2 AND pattern NOT RLIKE '[-,:]'", "a + b", "a + b"),
-    "hours and minutes": ("size(amounts) = 2", "a * 60 + b", "a * 60 + b"),
-    "minutes before a note": ("pattern RLIKE '^9 ?m[^hm]+$'", "a", "a"),
-    "fraction of an hour": ("size(amounts) = 2 AND pattern LIKE '%/%h'", *["try_divide(a * 60, b)"] * 2),
-    "minutes with a decimal comma": ("size(amounts) = 2 AND pattern LIKE '9,9%'", _COMMA_NUMBER, _COMMA_NUMBER),
-    "hours with a decimal comma": ("size(amounts) = 2 AND pattern LIKE '9,9%'", *[f"{_COMMA_NUMBER} * 60"] * 2),
-    "arrival time": ("size(amounts) = 2 AND pattern LIKE '9:9%'", _UNTIL_CLOCK_TIME, _UNTIL_CLOCK_TIME),
-    "hours and a fraction": ("size(amounts) = 3 AND pattern RLIKE '^9 +9/9'", *["(a + try_divide(b, c)) * 60"] * 2),
-}
+_RANGE_MARK = "[-–/]|to|or"
+
+
+class _Reading(NamedTuple):
+    """A way to read the amounts a, b and c of a quantity, as SQL for the least and most minutes that it means."""
+
+    name: str
+    amounts: int
+    pattern: str
+    least: str
+    most: str | None = None
+
+
+_READINGS = (
+    _Reading("minutes", 1, "", "a"),
+    _Reading("hours", 1, "", "a * 60"),
+    _Reading("decimal of an hour", 1, "^[.]", "a * 60 / pow(10, length(amounts[0]))"),
+    _Reading("range of minutes", 2, _RANGE_MARK, "a", "b"),
+    _Reading("range of hours", 2, _RANGE_MARK, "a * 60", "b * 60"),
+    _Reading("range from minutes to hours", 2, f"({_RANGE_MARK}).*h", "a", "b * 60"),
+    _Reading("hours and minutes", 2, "9 ?[h:].*9", "a * 60 + b"),
+    _Reading("minutes before a note", 2, "^9 ?m[^hm]+$", "a"),
+    _Reading("fraction of an hour", 2, "/.*h", "try_divide(a * 60, b)"),
+    _Reading("minutes with a decimal comma", 2, "9,9", _COMMA_NUMBER),
+    _Reading("hours with a decimal comma", 2, "9,9", f"{_COMMA_NUMBER} * 60"),
+    _Reading("arrival time", 2, "9:9", _UNTIL_CLOCK_TIME),
+    _Reading("hours and a fraction", 3, "9 +9/9", "(a + try_divide(b, c)) * 60"),
+)
 
 # A Student t distribution of log minutes around their usual value. Its heavy tails keep a few typos from deciding.
 _SPREAD = 0.5
@@ -72,8 +84,9 @@ def _with_readings(events: DataFrame) -> DataFrame:
         {"pattern": text_shape("quantity"), "amounts": F.expr(f"regexp_extract_all(quantity, r'{_AMOUNT}', 0)")}
     ).withColumns({name: F.expr(f"double(get(amounts, {place}))") for place, name in enumerate("abc")})
     readings = ", ".join(
-        f"IF({allowed}, named_struct('reading', '{name}', 'least', {least}, 'most', {most}), NULL)"
-        for name, (allowed, least, most) in _READINGS.items()
+        f"""IF(size(amounts) = {amounts} AND pattern RLIKE '{pattern}',
+               named_struct('reading', '{name}', 'least', {least}, 'most', {most or least}), NULL)"""
+        for name, amounts, pattern, least, most in _READINGS
     )
     return parts.selectExpr(*events.columns, "pattern", f"array_compact(array({readings})) AS readings")
 
@@ -96,11 +109,10 @@ def _meanings(candidates: DataFrame) -> DataFrame:
 def propose_corrections(raw: DataFrame) -> DataFrame:
     """One row per incident whose text probably means other, plausible minutes than the fixed rules make of it."""
     is_plain = F.col("how_long_delayed").rlike(_PLAIN_MINUTES)
-    plausible = f"BETWEEN {MIN_PLAUSIBLE_MINUTES} AND {MAX_PLAUSIBLE_MINUTES}"
-    model = fit_delay_model(incident_events(raw.where(is_plain), "delay_minutes").where(f"delay_minutes {plausible}"))
-    doubtful = incident_events(raw.where(~is_plain & ~is_blank_delay("how_long_delayed")))
+    filed = incident_events(raw.where(~is_blank_delay("how_long_delayed")))
+    doubtful = with_usual_delay(filed, is_plain & is_plausible("delay_minutes")).where(~is_plain)
     readings = checkpointed(
-        with_log_minutes(_with_readings(doubtful), model).selectExpr(
+        _with_readings(doubtful).selectExpr(
             "incident_id",
             "event_time",
             "how_long_delayed",
@@ -112,7 +124,8 @@ def propose_corrections(raw: DataFrame) -> DataFrame:
     )
     candidates = readings.selectExpr("*", "inline(readings)").withColumn("proposed_minutes", F.expr("(least + most) / 2"))
     return (
-        candidates.where(f"proposed_minutes {plausible} AND coalesce(abs(proposed_minutes - rule_minutes) > 0.001, true)")
+        candidates.where(is_plausible("proposed_minutes"))
+        .where("rule_minutes IS NULL OR abs(proposed_minutes - rule_minutes) > 0.001")
         .join(lookup_table(_meanings(candidates)), ["pattern", "reading"])
         .select(
             "incident_id",

@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.times import hour_of_day, utc_date
+from latebell.functions.times import hour_of_day
+from latebell.workspace import lookup_table
 
 # Rarer feature values get no weight of their own; their rows still train the other features.
 MAX_FEATURES = 500
@@ -18,7 +20,6 @@ def _log_bucket(amount: str, buckets_per_doubling: int) -> Column:
 
 _DERIVED = {
     "afternoon": lambda: hour_of_day("event_time") >= 12,
-    "month": lambda: F.month(utc_date("event_time")),
     "riders": lambda: _log_bucket(r"IF(riders RLIKE r'\A\d{1,4}\z', int(riders), NULL)", 2),
     "delay": lambda: _log_bucket("delay_minutes", 2),
 }
@@ -42,6 +43,15 @@ def token_encoder(examples: DataFrame) -> CountVectorizerModel:
     return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
 
 
+def with_predictions(events: DataFrame, cases: DataFrame, model: Transformer, prediction: str) -> DataFrame:
+    """Add the model's column `prediction` to events with `tokens`.
+
+    `cases` holds every combination of tokens that occurs. The model runs once for each, not once per event.
+    """
+    answers = model.transform(cases.select("tokens").distinct()).select("tokens", prediction)
+    return events.join(lookup_table(answers), "tokens")
+
+
 def with_roles(events: DataFrame, raw: DataFrame, is_known: Column) -> DataFrame:
     """Add `role`: "fill" where the target is unknown, else "test" in the last delivery of `raw` and "train" before."""
     last_delivery = raw.selectExpr("max(delivery_no)").first()[0]

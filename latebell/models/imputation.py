@@ -8,12 +8,11 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import IndexToString
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.models.features import commonest, token_encoder, tokens, with_roles
+from latebell.models.features import commonest, token_encoder, tokens, with_predictions, with_roles
 from latebell.operators.cleaning import incident_events
-from latebell.operators.columns import with_once
 from latebell.operators.delay_statistics import MAX_PLAUSIBLE_MINUTES
 from latebell.workspace import checkpointed
 
@@ -27,62 +26,66 @@ _REASON_FIELDS = ("company", "run_type", "afternoon", "riders", "delay")
 _PRIOR_ROWS = 3
 
 
-def fit_delay_model(examples: DataFrame) -> PipelineModel | None:
-    """Ridge regression of log minutes, or None without examples.
+def is_plausible(minutes: str) -> Column:
+    return F.expr(f"{minutes} BETWEEN {MIN_PLAUSIBLE_MINUTES} AND {MAX_PLAUSIBLE_MINUTES}")
+
+
+def _fit_delay_model(examples: DataFrame, rows: int) -> PipelineModel:
+    """Ridge regression of log minutes.
 
     Reason and borough scale a delay rather than add to it, and on a log scale the fitted value is close
     to the median, which keeps the absolute error low.
     """
-    weighted = checkpointed(
-        examples.groupBy(tokens(_DELAY_FIELDS)).agg(F.expr("count(*) AS weight"), F.expr("avg(ln(delay_minutes)) label"))
-    )
-    rows = weighted.selectExpr("sum(weight)").first()[0]
-    if not rows:
-        return None
-    encoder = token_encoder(weighted)
+    encoder = token_encoder(examples)
     regression = LinearRegression(
         weightCol="weight", predictionCol="log_minutes", regParam=_PRIOR_ROWS / rows, standardization=False
     )
-    return PipelineModel([encoder, regression.fit(encoder.transform(weighted))])
+    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
 
 
-def with_log_minutes(events: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """Add `log_minutes`, the logarithm of the delay that is usual for such an incident."""
-    if model is None:
+def with_usual_delay(events: DataFrame, is_example: Column) -> DataFrame:
+    """Add `log_minutes`, the logarithm of the delay that is usual for such an incident; null without examples."""
+    events = events.select("*", tokens(_DELAY_FIELDS))
+    label = F.when(is_example, F.ln("delay_minutes"))
+    cases = checkpointed(events.groupBy("tokens").agg(F.count(label).alias("weight"), F.avg(label).alias("label")))
+    rows = cases.selectExpr("sum(weight)").first()[0]
+    if not rows:
         return events.withColumn("log_minutes", F.expr("double(NULL)"))
-    return model.transform(events.select("*", tokens(_DELAY_FIELDS))).drop("tokens", "features")
+    return with_predictions(events, cases, _fit_delay_model(cases.where("weight > 0"), rows), "log_minutes")
 
 
 def impute_delays(raw: DataFrame) -> DataFrame:
     """Predict every incident's minutes. Blank, unparsable and implausible delays have the role "fill"."""
-    plausible = F.expr(f"delay_minutes BETWEEN {MIN_PLAUSIBLE_MINUTES} AND {MAX_PLAUSIBLE_MINUTES}")
-    events = with_roles(with_once(incident_events(raw), "delay_minutes", F.col("delay_minutes")), raw, plausible)
-    model = fit_delay_model(events.where("role = 'train'"))
+    events = with_roles(incident_events(raw), raw, is_plausible("delay_minutes"))
     clamped = f"least(greatest(exp(log_minutes), {MIN_PLAUSIBLE_MINUTES}), {MAX_PLAUSIBLE_MINUTES})"
-    return with_log_minutes(events, model).selectExpr(
-        "incident_id", "event_time", "delay_minutes", "role", f"{clamped if model else 'log_minutes'} AS predicted_minutes"
+    return with_usual_delay(events, F.expr("role = 'train'")).selectExpr(
+        "incident_id",
+        "event_time",
+        "delay_minutes",
+        "role",
+        f"IF(log_minutes IS NULL, NULL, {clamped}) AS predicted_minutes",
     )
 
 
-def fit_reason_model(examples: DataFrame) -> PipelineModel | None:
-    """Naive Bayes over the commonest reasons, or None without examples. Typed one-off reasons are never suggested."""
-    weighted = checkpointed(examples.groupBy(tokens(_REASON_FIELDS), "reason").agg(F.expr("count(*) AS weight")))
-    reasons = commonest(weighted, "reason", MAX_SUGGESTED_REASONS)
-    if not reasons:
-        return None
-    encoder = token_encoder(weighted)
-    labelled = weighted.withColumn("label", F.array_position(F.lit(reasons), F.col("reason")) - 1).where("label >= 0")
+def _fit_reason_model(examples: DataFrame, reasons: list[str]) -> PipelineModel:
+    encoder = token_encoder(examples)
+    labelled = examples.withColumn("label", F.array_position(F.lit(reasons), F.col("reason")) - 1).where("label >= 0")
     bayes = NaiveBayes(weightCol="weight", smoothing=0.5, probabilityCol="", rawPredictionCol="")
     namer = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=reasons)
     return PipelineModel([encoder, bayes.fit(encoder.transform(labelled)), namer])
 
 
 def impute_reasons(raw: DataFrame) -> DataFrame:
-    """Predict every incident's reason. Incidents without one have the role "fill"."""
-    events = with_roles(incident_events(raw), raw, F.isnotnull("reason"))
-    model = fit_reason_model(events.where("role = 'train'"))
-    if model is None:
-        predicted = events.withColumn("predicted_reason", F.expr("string(NULL)"))
+    """Predict every incident's reason by naive Bayes. Incidents without one have the role "fill".
+
+    Only the commonest reasons are suggested, never one that somebody typed once.
+    """
+    events = with_roles(incident_events(raw), raw, F.isnotnull("reason")).select("*", tokens(_REASON_FIELDS))
+    cases = checkpointed(events.groupBy("tokens", "reason").agg(F.expr("count_if(role = 'train') AS weight")))
+    examples = cases.where("weight > 0")
+    reasons = commonest(examples, "reason", MAX_SUGGESTED_REASONS)
+    if reasons:
+        predicted = with_predictions(events, cases, _fit_reason_model(examples, reasons), "predicted_reason")
     else:
-        predicted = model.transform(events.select("*", tokens(_REASON_FIELDS)))
+        predicted = events.withColumn("predicted_reason", F.expr("string(NULL)"))
     return predicted.select("incident_id", "event_time", "reason", "role", "predicted_reason")

@@ -10,12 +10,7 @@ from latebell.functions.delimited import is_well_quoted, raw_fields, unquoted
 from latebell.functions.labels import blank_to_null, feed_label, is_blank
 from latebell.functions.times import parse_event_time, window_start
 from latebell.operators.columns import with_once, with_required
-from latebell.settings import DAILY, DEFAULT_RULES, DelayRules
-
-EXPORT_SEPARATOR = ";"
-
-# Zero-based positions of the fields of an export record that the reports use.
-EXPORT_POSITIONS = {"incident_id": 1, "reason": 5, "occurred_on": 7, "created_on": 8, "boro": 9, "how_long_delayed": 11}
+from latebell.settings import DAILY, DEFAULT_RULES, EXPORT_POSITIONS, EXPORT_SEPARATOR, DelayRules
 
 # The raw fields that identify a record, and that are shown when it is set aside.
 RECORD_FIELDS = ("incident_id", "occurred_on", "created_on", "boro", "how_long_delayed", "reason")

@@ -6,19 +6,19 @@ A segment's cost is its sum of squared deviations. Cutting `n` samples after the
 
 from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from latebell.operators.group_sizes import by_group_size
 from latebell.operators.ordered import Sequences
 from latebell.operators.series import SAMPLE_SERIES
 from latebell.workspace import checkpointed, lookup_table
 
-MAX_SAMPLES_IN_MEMORY = 500_000
+MAX_SAMPLES_IN_MEMORY = 1_000_000
 
 # Gains this close to the greatest, relatively, count as equal, and the earliest of them wins.
 _TIE = 1e-9
@@ -53,24 +53,21 @@ def _segment_in_memory(samples: DataFrame, series: Sequences, rule: CutRule) ->
         later = [cut + offset for offset in cuts_within(values[cut:], min_gain)]
         return [*cuts_within(values[:cut], min_gain), cut, *later]
 
-    def segment(group: pa.Table) -> pa.Table:
-        order = np.argsort(group["sample_id"].to_numpy())
-        ids, values = group["sample_id"].to_numpy()[order], group["metric_value"].to_numpy()[order]
-        edges = np.array([0, *cuts_within(values, min_gain_share * values.var() * len(values)), len(values)])
-        starts, lengths = edges[:-1], np.diff(edges)
-        return pa.table(
-            {
-                **{key: group[key][: len(starts)] for key in keys},
-                "segment_no": np.arange(1, len(edges), dtype=np.int32),
-                "first_sample_id": ids[starts],
-                "last_sample_id": ids[edges[1:] - 1],
-                "samples": lengths,
-                "mean_value": np.add.reduceat(values, starts) / lengths,
-            }
-        )
+    def segments_of(ids: np.ndarray, values: np.ndarray) -> list[tuple]:
+        order = np.argsort(ids)
+        ids, values = ids[order], values[order]
+        edges = [0, *cuts_within(values, min_gain_share * values.var() * len(values)), len(values)]
+        return [
+            (number, ids[start], ids[end - 1], end - start, values[start:end].mean())
+            for number, (start, end) in enumerate(pairwise(edges), start=1)
+        ]
+
+    @F.pandas_udf(f"ARRAY<STRUCT<{_RESULT}>>")
+    def segments(ids: pd.Series, values: pd.Series) -> pd.Series:
+        return pd.Series(map(segments_of, ids, values))
 
-    schema = StructType([*samples.select(*keys).schema, *StructType.fromDDL(_RESULT)])
-    return samples.groupBy(*keys).applyInArrow(segment, schema)
+    gathered = samples.groupBy(*keys).agg(F.expr("collect_list(struct(sample_id, metric_value)) AS points"))
+    return gathered.select(*keys, F.inline(segments("points.sample_id", "points.metric_value")))
 
 
 def _with_running_sums(samples: DataFrame, series: Sequences) -> DataFrame:
@@ -129,7 +126,8 @@ def _segment_with_joins(samples: DataFrame, series: Sequences, rule: CutRule) ->
     levels = []
     while not levels or not levels[-1].isEmpty():
         levels.append(checkpointed(_best_cuts(points, segments, keys, rule.min_samples)))
-        segments = levels[-1].selectExpr(*keys, "min_gain", "stack(2, low, cut, cut, high) AS (low, high)")
+        halves = "inline(array(struct(low, cut AS high), struct(cut AS low, high)))"
+        segments = levels[-1].selectExpr(*keys, "min_gain", halves)
 
     cuts = reduce(DataFrame.unionByName, levels).groupBy(*keys).agg(F.expr("collect_list(cut.position) AS cuts"))
     segment_no = F.expr("1 + coalesce(array_size(filter(cuts, cut -> cut < position)), 0) AS segment_no")

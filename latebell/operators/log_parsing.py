@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
 from latebell.functions.numbers import JSON_NUMBER, finite_number
+from latebell.functions.sql_text import let
 from latebell.functions.strict_json import json_integer, json_string, parse_whole
 from latebell.functions.times import seconds_between
 from latebell.operators.columns import with_once, with_required
@@ -20,14 +21,17 @@ from latebell.operators.columns import with_once, with_required
 UNNAMED_VERTEX = "missing"
 VALUE_FIELDS = ("value", "min", "max", "avg", "sum")
 
-_STAMP = r'\[" *+(\d{1,10}(?:[.,]\d{1,6})?) *+"\]'
+_STAMP = r'\[" *+\d{1,10}(?:[.,]\d{1,6})? *+"\]'
+_UNTIL_STAMP = rf"[^\[]*+(?:(?!{_STAMP})\[[^\[]*+)*+"
 _HEADER = StructType([StructField("name", VariantType()), StructField("parallelism", VariantType())])
 _LOG = ["log_id", "vertex_name", "parallelism"]
 _POLLS_PER_CHUNK = 512
+_TASKS_PER_CORE = 2
 
 
 def _stamp_time(stamp: str) -> str:
-    return f"timestamp_seconds(CAST(replace({stamp}, ',', '.') AS DECIMAL(16, 6)))"
+    seconds = f"""replace(trim(split_part({stamp}, '"', 2)), ',', '.')"""
+    return f"IF({stamp} != '', timestamp_seconds(CAST({seconds} AS DECIMAL(16, 6))), NULL)"
 
 
 def _with_headers(logs: DataFrame) -> DataFrame:
@@ -46,24 +50,31 @@ def _with_headers(logs: DataFrame) -> DataFrame:
     )
 
 
-def split_polls(logs: DataFrame) -> DataFrame:
-    """Cut each log at its stamps. After its polls comes one row without a time for what is left, if only "".
+def _chunks(logs: DataFrame) -> DataFrame:
+    """Deal each log out in chunks of whole polls, so that a very long log keeps all cores busy instead of one.
 
-    Cutting is cheap and reading JSON is not, so the polls are dealt out in chunks before they are
-    read: a very long log then keeps all cores busy instead of one.
+    The only work left to the task that reads a log is this single scan for the chunks' ends.
     """
-    cut = _with_headers(logs).selectExpr(
-        *_LOG, f"split(body, r'{_STAMP}') AS texts", f"regexp_extract_all(body, r'{_STAMP}') AS stamps"
+    chunk = rf"(?s)(?:{_UNTIL_STAMP}{_STAMP}){{{_POLLS_PER_CHUNK}}}+|.++|\A\z"
+    stamp_before = "IF(i > 0, substring_index(chunks[i - 1], '[', -1), NULL)"
+    each = f"transform(chunks, (chunk, i) -> named_struct('chunk_no', i, 'chunk', chunk, 'stamp_before', {stamp_before}))"
+    numbered = let("chunks", f"regexp_extract_all(body, r'{chunk}', 0)", each)
+    chunks = _with_headers(logs).selectExpr(*_LOG, f"inline({numbered})")
+    return chunks.repartition(_TASKS_PER_CORE * logs.sparkSession.sparkContext.defaultParallelism, "log_id", "chunk_no")
+
+
+def split_polls(logs: DataFrame) -> DataFrame:
+    """One row per poll of each log. Rows without a time hold what follows a last stamp, if only ""; each log has one."""
+    poll = rf"\G({_UNTIL_STAMP})({_STAMP}|\z)"
+    cut = _chunks(logs).selectExpr(
+        "*", f"regexp_extract_all(chunk, r'{poll}', 1) AS texts", f"regexp_extract_all(chunk, r'{poll}', 2) AS stamps"
     )
-    shifted = cut.withColumn("previous", F.expr("array_prepend(stamps, CAST(NULL AS STRING))"))
-    polls = shifted.selectExpr(*_LOG, "posexplode(arrays_zip(texts, stamps, previous)) AS (position, poll)")
-    cores = logs.sparkSession.sparkContext.defaultParallelism
-    dealt = polls.repartition(
-        max(cores, logs.rdd.getNumPartitions()), "log_id", F.expr(f"position div {_POLLS_PER_CHUNK}")
+    polls = cut.withColumn("previous", F.expr("array_prepend(stamps, stamp_before)")).selectExpr(
+        *_LOG, "chunk_no", "posexplode(arrays_zip(texts, stamps, previous)) AS (position, poll)"
     )
-    return dealt.selectExpr(
+    return polls.selectExpr(
         *_LOG,
-        "position + 1 AS poll_no",
+        f"chunk_no * {_POLLS_PER_CHUNK} + position + 1 AS poll_no",
         "poll.texts AS poll_text",
         f"{_stamp_time('poll.stamps')} AS polled_at",
         f"{_stamp_time('poll.previous')} AS previous_at",

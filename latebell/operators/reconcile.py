@@ -144,8 +144,15 @@ def tie_aware_verdicts(groups: DataFrame, top_n: int = DEFAULT_SETTINGS.top_n) -
     )
 
 
-def findings(groups: DataFrame) -> DataFrame:
-    """Every difference and every malformed group as one row: its `level`, its `status` and where it is."""
+def findings(groups: DataFrame, differs: ValueTest | None = None) -> DataFrame:
+    """Every difference and every malformed group as one row: its `level`, its `status` and where it is.
+
+    Unequal value texts are all reported, unless `differs` narrows them down.
+    """
+    unequal = _differing_pairs(groups)
+    if differs:
+        expected, actual = F.col("expected_value"), F.col("actual_value")
+        unequal = unequal.where(expected.isNull() | actual.isNull() | differs(expected, actual))
     parts = [
         groups.where("group_no = 0 AND row_status != 'common'").selectExpr(
             "'row' AS level", "row_status AS status", *_ROW
@@ -157,7 +164,7 @@ def findings(groups: DataFrame) -> DataFrame:
             )
             for side in SIDES
         ),
-        _differing_pairs(groups).selectExpr(
+        unequal.selectExpr(
             "IF(expected_value != actual_value, 'value', 'pair') AS level",
             """CASE WHEN actual_value IS NULL THEN 'missing'
                     WHEN expected_value IS NULL THEN 'extra' ELSE 'differs' END AS status""",

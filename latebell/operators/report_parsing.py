@@ -7,7 +7,7 @@ find the last line of each row key; groups and pairs are then worked out inside
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.delimited import first_raw_field, is_well_quoted, quoted, raw_fields, unquoted
+from latebell.functions.delimited import first_raw_field, is_well_quoted, quoted, split_fields, unquoted
 from latebell.functions.report_groups import fields_by_group, group_state, pairs
 from latebell.operators.columns import with_once
 from latebell.settings import DEFAULT_LAYOUT, ReportLayout
@@ -33,7 +33,7 @@ def unreadable_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) ->
 
 def with_groups(rows: DataFrame, name: str, line: str, layout: ReportLayout) -> DataFrame:
     """Add the column `name`, which maps each group of the line to its non-empty fields. A null line has no groups."""
-    fields = F.filter(F.transform(raw_fields(line, layout.separator), unquoted), lambda text, i: (i > 0) & (text != ""))
+    fields = F.array_remove(F.slice(split_fields(line, layout.separator), 2, F.octet_length(line)), "")
     groups = F.when(F.isnotnull(line), fields_by_group(name, layout.markers)).otherwise(F.create_map())
     return with_once(rows.withColumn(name, fields), name, groups)
 
@@ -63,7 +63,8 @@ def canonical_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) ->
     for number, name in enumerate(("", *layout.markers)):
         group = f"group_{number}"
         rows = rows.withColumn(group, F.try_element_at("groups", F.lit(name)))
-        in_key_order = F.flatten(F.transform(F.map_entries(pairs(group)), lambda pair: F.array(pair.key, pair.value)))
+        entries = F.sort_array(F.map_entries(pairs(group)))
+        in_key_order = F.flatten(F.transform(entries, lambda pair: F.array(pair.key, pair.value)))
         written = F.concat(F.array(F.lit(name)), in_key_order) if name else in_key_order
         fields.append(F.when(group_state(group) != "malformed", written).otherwise(F.array()))
     line = F.array_join(F.transform(F.concat(*fields), lambda text: quoted(text, layout.separator)), layout.separator)

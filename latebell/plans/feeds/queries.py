@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from latebell.functions.times import band_names, window_start
 from latebell.jobs.incidents import export_delay_feed, export_reason_feed
+from latebell.operators.cleaning import readable_records
 from latebell.operators.feeds import decode_delay_lines, decode_reason_lines
 from latebell.operators.lateness import lateness_profile
 from latebell.settings import DAILY, SCHOOL_BANDS
@@ -12,15 +13,19 @@ from latebell.sources.tables import read_table
 from latebell.workspace import new_folder
 
 
+def _export_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    return readable_records(read_table(spark, data_dir, "incident_csv"))
+
+
 def delay_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The delay events of the export files, written out as the feed that the average report reads."""
-    feed = export_delay_feed(read_table(spark, data_dir, "incident_csv"), new_folder(spark, "delay-feed"))
+    feed = export_delay_feed(_export_records(spark, data_dir), new_folder(spark, "delay-feed"))
     return feed.select("line_id", "event_millis", "boro", "delay_minutes")
 
 
 def reason_feed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reason events of the export files, written out as the feed that the ranking report reads."""
-    feed = export_reason_feed(read_table(spark, data_dir, "incident_csv"), new_folder(spark, "reason-feed"))
+    feed = export_reason_feed(_export_records(spark, data_dir), new_folder(spark, "reason-feed"))
     return feed.select("line_id", "event_millis", "reason", "feed_line")
 
 

@@ -5,8 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from latebell.jobs.amendments import CurrentIncidents
 from latebell.jobs.incidents import build_clean_table, scan_exports, validate_for_reports
 from latebell.operators import audits, sketches
-from latebell.operators.cleaning import EXPORT_POSITIONS, incident_events
+from latebell.operators.cleaning import incident_events
 from latebell.operators.linking import linked_groups
+from latebell.settings import EXPORT_POSITIONS
 from latebell.sources.tables import read_table
 from latebell.workspace import new_folder
 

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from latebell.jobs.reconciliation import reconcile_reports, rewrite_canonically
 from latebell.operators import reconcile
+from latebell.operators.checking import cross_check
 from latebell.operators.report_parsing import report_pairs
+from latebell.settings import DEFAULT_SETTINGS
 from latebell.sources.tables import read_table
 from latebell.workspace import new_folder
 
@@ -53,3 +55,8 @@ def report_tie_aware_verdict(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_canonical_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report row in one canonical spelling, so that reports can be compared as plain text."""
     return rewrite_canonically(read_table(spark, data_dir, "report_lines"), new_folder(spark, "canonical-reports"))
+
+
+def reports_cross_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every way in which the printed daily reports of the incidents differ from their checking reports."""
+    return cross_check(read_table(spark, data_dir, "incidents"), DEFAULT_SETTINGS, reconcile.beyond(ROUNDING_TOLERANCE))

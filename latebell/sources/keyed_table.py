@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latebell.sources.folders import Folder
-from latebell.sources.sinks import write_table
+from latebell.sources.sinks import read_folders, write_table
 
 VERSION = "table_version"
 DELETED = "is_deleted"
@@ -78,7 +78,7 @@ class KeyedTable:
         self._commits.write_note(name)
 
     def _scan(self, names: Sequence[str]) -> DataFrame:
-        return self.spark.read.schema(self._stored).parquet(*(f"{self.path}/{name}" for name in names))
+        return read_folders(self.spark, [f"{self.path}/{name}" for name in names], self._stored)
 
     def _live_folders(self, before: int | None) -> list[str]:
         snapshots, versions = (
@@ -91,8 +91,8 @@ class KeyedTable:
     def _newest(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         folders = self._live_folders(before)
         rows = self._scan(folders)
-        if folders and wanted is not None:
-            rows = rows.join(wanted, wanted.columns, "left_semi")
+        if wanted is not None:
+            rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
         if len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
             rows = rows.withColumn("age", age).where("age = 1")

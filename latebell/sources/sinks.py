@@ -8,6 +8,7 @@ from pyspark.sql.types import StructType
 
 from latebell.sources.folders import Folder
 
+_BATCH = "batch="
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*|\w+=.*)")
 
 
@@ -37,11 +38,16 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 def batch_path(path: str, batch_id: int) -> str:
     """Where a micro-batch appends to `path`. A batch that runs again after a crash lands on its first attempt."""
-    return f"{path}/batch={batch_id}"
+    return f"{path}/{_BATCH}{batch_id}"
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """All rows that a stream has appended to the Parquet folder `path`; none before its first batch."""
-    if not Folder(spark, path).names():
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).drop("batch")
+def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
+    """The Parquet rows that micro-batches have appended to `path`: all, or those of the batches `before` one."""
+    batch_ids = [number for number in Folder(spark, path).numbered(_BATCH) if before is None or number < before]
+    return read_folders(spark, [batch_path(path, batch_id) for batch_id in batch_ids], schema)
+
+
+def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
+    """The rows of some Parquet folders. Without any, Spark can see that the result is empty and skips joins with it."""
+    rows = spark.read.schema(schema).parquet(*paths)
+    return rows if paths else rows.where("false")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from latebell.settings import EXPORT_POSITIONS, EXPORT_SEPARATOR
 from latebell.workspace import lookup_table
 
 _SPLIT = ["file_name", "split_start"]
@@ -75,3 +76,16 @@ def read_logs(spark: SparkSession, path: str) -> DataFrame:
     """One row per throughput log under `path`. The file's path serves as its `log_id`."""
     files = spark.read.text(path, wholetext=True, recursiveFileLookup=True)
     return files.selectExpr("_metadata.file_path AS log_id", "_metadata.file_name AS log_name", "value AS log_text")
+
+
+def read_multi_line_exports(spark: SparkSession, path: str) -> DataFrame:
+    """Raw incidents from export files whose quoted fields may hold line breaks.
+
+    Such a file cannot be split, and a stray quote swallows the lines after it, so this is not the default.
+    """
+    names = {position: name for name, position in EXPORT_POSITIONS.items()}
+    schema = ", ".join(f"{names.get(position, f'unused_{position}')} STRING" for position in range(max(names) + 1))
+    records = spark.read.csv(
+        path, schema, sep=EXPORT_SEPARATOR, header=True, escape='"', multiLine=True, recursiveFileLookup=True
+    )
+    return records.select(*EXPORT_POSITIONS)

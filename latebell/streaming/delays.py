@@ -111,7 +111,7 @@ class PeakHours:
         return StreamJob.of(rows, self._output, f"{self._output}/days", "append", small_state(self._spark), end)
 
     def read(self) -> DataFrame:
-        return read_batches(self._spark, f"{self._output}/days", self._SCHEMA)
+        return self._spark.read.schema(self._SCHEMA).parquet(f"{self._output}/days")
 
 
 class GracefulAverages:

@@ -9,7 +9,7 @@ from latebell.operators.sessions import slot_spans, with_session_numbers
 from latebell.sources.keyed_table import KeyedTable
 from latebell.sources.sinks import batch_path, read_batches, write_table
 from latebell.sources.text_files import number_lines
-from latebell.streaming.job import LARGE_STATE, StreamJob
+from latebell.streaming.job import StreamJob
 from latebell.workspace import cached
 
 
@@ -65,7 +65,9 @@ class ExportIngest:
 class FirstSightings:
     """Appends each distinct incident record to `<output>/records` the first time it is delivered.
 
-    A repeat may come at any time, so no watermark can expire the state; it lives on disk.
+    A repeat may come at any time, so Spark's deduplication state would grow into a second copy of the
+    table, and it would send all copies of a record to one task. The table itself is the memory instead:
+    each batch is reduced to its distinct records and checked against the stored ones with the same ids.
     """
 
     _TEXTS = ("occurred_on", "created_on", "boro", "reason", "how_long_delayed")
@@ -75,12 +77,21 @@ class FirstSightings:
 
     def job(self, raw: DataFrame) -> StreamJob:
         records = raw.select("incident_id", *(null_to_empty(name).alias(name) for name in self._TEXTS), "delivery_no")
-        first = records.dropDuplicates(["incident_id", *self._TEXTS]).withColumnRenamed("delivery_no", "first_delivery")
-        return StreamJob.of(first, self._output, f"{self._output}/records", conf=LARGE_STATE)
+        return StreamJob.of(records, self._output, self._append)
 
-    def read(self) -> DataFrame:
+    def read(self, before: int | None = None) -> DataFrame:
         texts = ", ".join(f"{name} STRING" for name in self._TEXTS)
-        return read_batches(self._spark, f"{self._output}/records", f"incident_id BIGINT, {texts}, first_delivery INT")
+        schema = f"incident_id BIGINT, {texts}, first_delivery INT"
+        return read_batches(self._spark, f"{self._output}/records", schema, before)
+
+    def _append(self, records: DataFrame, batch_id: int) -> None:
+        seen = self.read(before=batch_id).join(records.select("incident_id").distinct(), "incident_id", "left_semi")
+        sightings = (
+            records.unionByName(seen, allowMissingColumns=True)
+            .groupBy("incident_id", *self._TEXTS)
+            .agg(F.expr("min(delivery_no) AS first_delivery"), F.expr("count(first_delivery) AS stored"))
+        )
+        write_table(sightings.where("stored = 0").drop("stored"), batch_path(f"{self._output}/records", batch_id))
 
 
 class RouteDisruptions:
@@ -107,7 +118,7 @@ class RouteDisruptions:
     def _merge(self, events: DataFrame, batch_id: int) -> None:
         measures = [F.expr("count(*) AS events"), F.expr("sum(delay_minutes) AS total_delay")]
         with cached(slot_spans(events, ["route_no"], self._gap_minutes, *measures)) as arrived:
-            stored = self._chains.lookup(arrived.select("route_no").distinct(), before=batch_id)
+            stored = self._chains.lookup(arrived.select("route_no"), before=batch_id)
             spans = arrived.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnotnull("slot"))
             in_order = Window.partitionBy("route_no", "session_no").orderBy("started_at", "is_new")
             chain = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,14 +16,6 @@ BatchSink = Callable[[DataFrame, int], None]
 # chained. With a single one, this drops an event as soon as any earlier batch has closed its window.
 PROMPT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-# For state that grows with the input: kept on disk instead of the heap, and checkpointed as a log of changes.
-LARGE_STATE = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-
 _CORES_PER_SMALL_STATE_PARTITION = 4
 _END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
 

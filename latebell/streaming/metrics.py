@@ -31,7 +31,7 @@ class ChangePointStream:
         return read_batches(self._spark, f"{self._output}/changes", schema)
 
     def _append(self, samples: DataFrame, batch_id: int) -> None:
-        carried = self._state.lookup(samples.select(*self._series.keys).distinct(), before=batch_id)
+        carried = self._state.lookup(samples.select(*self._series.keys), before=batch_id)
         continued = samples.selectExpr("*", "true AS is_new").unionByName(carried.selectExpr("*", "false AS is_new"))
         points = change_points(continued, self._series).where("is_new")
         elapsed = seconds_between("started_at", "polled_at").alias("elapsed_seconds")
