@@ -124,7 +124,7 @@ def propose_corrections(raw: DataFrame) -> DataFrame:
     )
     candidates = readings.selectExpr("*", "inline(readings)").withColumn("proposed_minutes", F.expr("(least + most) / 2"))
     return (
-        candidates.where(is_plausible("proposed_minutes"))
+        candidates.where(is_plausible("least") & is_plausible("most") & F.expr("least <= most"))
         .where("rule_minutes IS NULL OR abs(proposed_minutes - rule_minutes) > 0.001")
         .join(lookup_table(_meanings(candidates)), ["pattern", "reading"])
         .select(

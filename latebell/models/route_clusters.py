@@ -24,7 +24,8 @@ def cluster_routes(
 ) -> DataFrame:
     """Each route's `cluster_no` by k-means, and its `distance` from the mean profile of that cluster."""
     profiles = checkpointed(route_profiles(events, leading_reasons, min_events))
-    if profiles.isEmpty():
+    # MLlib cannot fit fewer than two distinct points.
+    if not profiles.selectExpr("min(profile) < max(profile)").first()[0]:
         return profiles.selectExpr("route_no", "events", "1 AS cluster_no", "0D AS distance")
     vectors = profiles.withColumn("features", array_to_vector("profile"))
     model = KMeans(k=clusters, seed=seed, initSteps=3, tol=1e-3).fit(vectors)

@@ -14,7 +14,7 @@ from latebell.operators.reports import average_report, average_report_rows, rank
 from latebell.operators.windows import aggregate_windows
 from latebell.settings import DEFAULT_SETTINGS, HOURLY, Grid, ReportSettings
 from latebell.sources.keyed_table import KeyedTable
-from latebell.streaming.job import StreamJob, small_state
+from latebell.streaming.job import StreamJob, small_state, store_totals
 
 _TOTALS = "window_start TIMESTAMP, section STRING, label STRING, events BIGINT, avg_delay DOUBLE"
 _WINDOW = ["window_start"]
@@ -30,7 +30,7 @@ def _running_totals(entries: DataFrame, grid: Grid) -> DataFrame:
 
 def _revised_windows(totals: KeyedTable, changed: DataFrame, batch_id: int) -> DataFrame:
     """Store the changed totals and return all totals of the windows that they belong to."""
-    totals.upsert(batch_id, changed)
+    store_totals(totals, changed, batch_id)
     return totals.lookup(totals.changes(batch_id).select(*_WINDOW))
 
 

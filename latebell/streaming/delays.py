@@ -1,5 +1,7 @@
 """Borough delays on a delay feed, with other answers to late events than dropping them unseen."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from latebell.settings import DAILY, DAY_MILLIS, HOURLY, Grid
 from latebell.sources.folders import Folder
 from latebell.sources.keyed_table import KeyedTable
 from latebell.sources.sinks import batch_path, read_batches, write_table
-from latebell.streaming.job import PROMPT_LATENESS, EndOfInput, StreamJob, small_state
+from latebell.streaming.job import PROMPT_LATENESS, EndOfInput, StreamJob, small_state, store_totals
 from latebell.workspace import cached
 
 # Longer than the span of times that a feed line can carry, so nothing is late and only the end of input closes windows.
@@ -21,10 +23,7 @@ _KEYS = ["window_start", "boro"]
 
 
 def _upserting(totals: DataFrame, output: str, table: KeyedTable) -> StreamJob:
-    def upsert(changed: DataFrame, batch_id: int) -> None:
-        table.upsert(batch_id, changed)
-
-    return StreamJob.of(totals, output, upsert, "update", small_state(totals.sparkSession))
+    return StreamJob.of(totals, output, partial(store_totals, table), "update", small_state(totals.sparkSession))
 
 
 class RunningAverages:

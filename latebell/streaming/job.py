@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from latebell.session import session_settings
 from latebell.sources.folders import Folder
+from latebell.sources.keyed_table import KeyedTable
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -29,6 +30,15 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     return {"spark.sql.shuffle.partitions": str(partitions)}
 
 
+def store_totals(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
+    """Upsert the rows that a stateful micro-batch has changed."""
+    if table.has(batch_id):
+        # The rows were stored before a crash, but Spark's state only advances if the batch is computed again.
+        changed.write.format("noop").mode("append").save()
+    else:
+        table.upsert(batch_id, changed)
+
+
 class EndOfInput:
     """A side channel that closes all windows of a stream.
 

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import duckdb
@@ -79,3 +79,7 @@ def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path
     found, wanted = ([(field.name, _kind(field.type)) for field in table.schema] for table in (actual, expected))
     assert found == wanted, f"found columns {found}, expected {wanted}"
     assert_same_rows(actual, expected)
+
+
+def start_of_window(time: datetime, days: int) -> datetime:
+    return time - (time - datetime(1970, 1, 1)) % timedelta(days=days)
