@@ -10,6 +10,8 @@ All quantifiers are possessive, which keeps matching linear on long lines.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latebell.functions.sql_text import literal
+
 
 def _escaped(separator: str) -> str:
     return separator if separator.isalnum() else "\\" + separator
@@ -19,37 +21,54 @@ def _field(separator: str) -> str:
     return rf'"(?:[^"]++|"")*+"|(?!")[^{_escaped(separator)}]*+'
 
 
+def _has_quote(text: str) -> str:
+    return f"""contains({text}, '"')"""
+
+
+def _split_around_quotes(line: str, separator: str) -> str:
+    each_field = literal(f"{_escaped(separator)}({_field(separator)})")
+    return f"regexp_extract_all(concat({literal(separator)}, {line}), {each_field})"
+
+
+def _split_plainly(line: str, separator: str) -> str:
+    return f"split({line}, {literal(_escaped(separator))})"
+
+
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""
+
+
 def is_well_quoted(line: str, separator: str) -> Column:
     """Whether the line obeys the quoting rule; null for a null line."""
-    field, text = _field(separator), F.col(line)
-    return ~text.contains('"') | text.rlike(rf"\A(?:{field})(?:{_escaped(separator)}(?:{field}))*+\z")
+    field = _field(separator)
+    whole_line = literal(rf"\A(?:{field})(?:{_escaped(separator)}(?:{field}))*+\z")
+    return F.expr(f"NOT {_has_quote(line)} OR {line} RLIKE {whole_line}")
 
 
 def raw_fields(line: str, separator: str) -> Column:
     """The fields of a well-quoted line, with their quotes still on."""
-    each_field = F.lit(f"{_escaped(separator)}({_field(separator)})")
-    with_quotes = F.regexp_extract_all(F.concat(F.lit(separator), line), each_field)
-    return F.when(F.col(line).contains('"'), with_quotes).otherwise(F.split(line, _escaped(separator)))
-
+    return F.expr(f"IF({_has_quote(line)}, {_split_around_quotes(line, separator)}, {_split_plainly(line, separator)})")
 
-def first_raw_field(line: str, separator: str) -> Column:
-    return F.regexp_extract(line, rf"\A(?:{_field(separator)})", 0)
 
-
-def unquoted(field: Column) -> Column:
+def unquoted(field: str) -> Column:
     """The text of one raw field."""
-    inner = F.substring(field, 2, F.length(field) - 2)
-    return F.when(F.startswith(field, F.lit('"')), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+    return F.expr(_unquoted(field))
 
 
 def split_fields(line: str, separator: str) -> Column:
     """The texts of all fields of a well-quoted line."""
-    fields = raw_fields(line, separator)
-    return F.when(F.col(line).contains('"'), F.transform(fields, unquoted)).otherwise(fields)
+    texts = f"transform({_split_around_quotes(line, separator)}, field -> {_unquoted('field')})"
+    return F.expr(f"IF({_has_quote(line)}, {texts}, {_split_plainly(line, separator)})")
+
+
+def first_field(line: str, separator: str) -> Column:
+    """The text of the first field of a well-quoted line."""
+    raw = f"regexp_extract({line}, {literal(_field(separator))}, 0)"
+    return F.expr(f"""IF(startswith({line}, '"'), {_unquoted(raw)}, substring_index({line}, {literal(separator)}, 1))""")
 
 
-def quoted(text: Column, separator: str) -> Column:
-    """A raw field for the text, quoted only if it is empty or holds the separator or a quote."""
-    quote = F.lit('"')
-    needs_quotes = (text == "") | text.contains(separator) | text.contains('"')
-    return F.when(needs_quotes, F.concat(quote, F.replace(text, quote, F.lit('""')), quote)).otherwise(text)
+def joined_fields(texts: str, separator: str) -> Column:
+    """The line for an array of texts. A field is quoted only if it is empty or holds the separator or a quote."""
+    needs_quotes = f"text = '' OR contains(text, {literal(separator)}) OR {_has_quote('text')}"
+    field = f"""IF({needs_quotes}, concat('"', replace(text, '"', '""'), '"'), text)"""
+    return F.expr(f"array_join(transform({texts}, text -> {field}), {literal(separator)})")

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latebell.functions.sql_text import literal
 from latebell.settings import DAY_MILLIS, HOUR_MILLIS, Band, Grid
 
 _EVENT_TIME = r"\A(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:[0-5]\d\.\d{1,6}\z"
@@ -29,16 +30,24 @@ def stream_window(time: str, grid: Grid) -> Column:
     return F.window(time, f"{grid.hours} hours", startTime=f"{grid.origin_millis % grid.millis} milliseconds")
 
 
+def _date(time: str) -> str:
+    return f"date_from_unix_date(int(floor(unix_millis({time}) / {DAY_MILLIS})))"
+
+
+def _clock(time: str) -> str:
+    return f"pmod(unix_millis({time}), {DAY_MILLIS})"
+
+
 def utc_date(time: str) -> Column:
-    return F.expr(f"date_from_unix_date(CAST(floor(unix_millis({time}) / {DAY_MILLIS}) AS INT))")
+    return F.expr(_date(time))
 
 
 def millis_of_day(time: str) -> Column:
-    return F.expr(f"pmod(unix_millis({time}), {DAY_MILLIS})")
+    return F.expr(_clock(time))
 
 
 def hour_of_day(time: str) -> Column:
-    return F.expr(f"CAST(pmod(unix_millis({time}), {DAY_MILLIS}) div {HOUR_MILLIS} AS INT)")
+    return F.expr(f"int({_clock(time)} div {HOUR_MILLIS})")
 
 
 def seconds_between(start: str, end: str) -> Column:
@@ -48,14 +57,15 @@ def seconds_between(start: str, end: str) -> Column:
 
 def window_label(start: str, grid: Grid) -> Column:
     """`dd-MM-yyyy`, followed by `HH:mm:ss` if windows of `grid` can start during the day."""
-    day = utc_date(start)
-    parts = [F.dayofmonth(day), F.month(day), F.year(day)]
+    day = ", ".join(f"{part}({_date(start)})" for part in ("day", "month", "year"))
     if grid.whole_days:
-        return F.format_string("%02d-%02d-%04d", *parts)
-    return F.format_string("%02d-%02d-%04d %02d:00:00", *parts, hour_of_day(start))
+        return F.expr(f"format_string('%02d-%02d-%04d', {day})")
+    return F.expr(f"format_string('%02d-%02d-%04d %02d:00:00', {day}, {_clock(start)} div {HOUR_MILLIS})")
 
 
 def band_names(time: str, bands: Sequence[Band]) -> list[Column]:
     """For each band, its name if it holds `time` and null if not."""
-    clock = millis_of_day(time)
-    return [F.when(clock.between(band.start_millis, band.end_millis), band.name) for band in bands]
+    return [
+        F.expr(f"IF({_clock(time)} BETWEEN {band.start_millis} AND {band.end_millis}, {literal(band.name)}, NULL)")
+        for band in bands
+    ]

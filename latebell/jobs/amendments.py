@@ -1,38 +1,60 @@
 """Stored tables that follow the deliveries of the incident export, in which later rows amend earlier ones.
 
-A delivery's number is the version that it commits, so a job that was stopped picks up where it left
-off and a delivery is never applied twice.
+Each delivery is committed as the table version of its number, so a job that was stopped picks up
+where it left off and no delivery is applied twice. A backlog shares its passes over the input and the
+table: what each delivery changes follows from the deliveries before it, one row per incident each.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from latebell.functions.times import window_start
-from latebell.operators.cleaning import with_clean_labels, with_verdicts
+from latebell.operators.cleaning import ACCEPTED, with_clean_labels, with_verdicts
 from latebell.settings import DAILY, Grid
 from latebell.sources.keyed_table import VERSION, KeyedTable
 
+DELIVERIES_PER_PASS = 16
+
 # Within a delivery, an incident's current row is its greatest by these raw texts, in this order.
 _PRECEDENCE = ("created_on", "occurred_on", "boro", "reason", "how_long_delayed")
 
 _CONTRIBUTION = "STRUCT<window_start: TIMESTAMP, boro: STRING, delay_minutes: DOUBLE>"
 
 
-def delivery_numbers(raw: DataFrame) -> list[int]:
-    """The deliveries in `raw`, in the order in which they arrived."""
-    return sorted(row.delivery_no for row in raw.select("delivery_no").distinct().collect())
+def _delivery_numbers(raw: DataFrame) -> list[int]:
+    return [row.delivery_no for row in raw.select("delivery_no").distinct().collect()]
+
+
+def _pending(deliveries: Sequence[int], table: KeyedTable, per_pass: int) -> Iterator[list[int]]:
+    """The deliveries that `table` lacks, oldest first, in groups."""
+    waiting = sorted(set(deliveries) - set(table.versions()))
+    for start in range(0, len(waiting), per_pass):
+        yield waiting[start : start + per_pass]
 
 
-def _current_in_delivery(raw: DataFrame, delivery_no: int) -> DataFrame:
+def _among(deliveries: Sequence[int]) -> str:
+    return f"delivery_no BETWEEN {deliveries[0]} AND {deliveries[-1]}"
+
+
+def _current_per_delivery(raw: DataFrame) -> DataFrame:
     texts = ", ".join(f"coalesce({name}, '') AS {name}" for name in _PRECEDENCE)
     return (
-        raw.where(f"delivery_no = {delivery_no}")
-        .groupBy("incident_id")
-        .agg(F.expr(f"max(struct(delivery_no, {texts})) AS latest"), F.expr("count(*) AS versions"))
-        .selectExpr("incident_id", "latest.*", "versions")
+        raw.groupBy("incident_id", "delivery_no")
+        .agg(F.expr(f"max(struct({texts})) AS latest"), F.expr("count(*) AS versions"))
+        .selectExpr("incident_id", "delivery_no", "latest.*", "versions")
     )
 
 
+def _life_of_incident() -> WindowSpec:
+    return Window.partitionBy("incident_id").orderBy("delivery_no")
+
+
+def _upsert_deliveries(table: KeyedTable, deliveries: list[int], rows: DataFrame, delete_where: str = "false") -> None:
+    table.upsert_each(deliveries, rows.where(_among(deliveries)).withColumn(VERSION, F.col("delivery_no")), delete_where)
+
+
 class CurrentIncidents:
     """One row per incident: its latest raw row, the delivery that first held it and how many rows it has had."""
 
@@ -41,25 +63,19 @@ class CurrentIncidents:
         schema = f"incident_id BIGINT, delivery_no INT, {texts}, first_delivery INT, versions BIGINT"
         self._table = KeyedTable(spark, path, schema, ["incident_id"])
 
-    def merge(self, raw: DataFrame) -> None:
-        """Apply the deliveries of `raw` that have not been applied yet."""
-        for delivery_no in delivery_numbers(raw):
-            if not self._table.has(delivery_no):
-                self._merge_delivery(raw, delivery_no)
+    def merge(self, raw: DataFrame, per_pass: int = DELIVERIES_PER_PASS) -> None:
+        """Upsert each delivery of `raw` that has not been applied yet."""
+        for deliveries in _pending(_delivery_numbers(raw), self._table, per_pass):
+            arrived = raw.where(_among(deliveries))
+            stored = self._table.lookup(arrived.select("incident_id"))
+            rows = _current_per_delivery(arrived).selectExpr("*", "delivery_no AS first_delivery").unionByName(stored)
+            so_far = _life_of_incident()
+            totals = {"first_delivery": F.min("first_delivery").over(so_far), "versions": F.sum("versions").over(so_far)}
+            _upsert_deliveries(self._table, deliveries, rows.withColumns(totals))
 
-    def read(self) -> DataFrame:
-        return self._table.read()
-
-    def _merge_delivery(self, raw: DataFrame, delivery_no: int) -> None:
-        known = self._table.lookup(raw.where(f"delivery_no = {delivery_no}").select("incident_id")).selectExpr(
-            "incident_id", "first_delivery", "versions AS earlier_versions"
-        )
-        merged = _current_in_delivery(raw, delivery_no).join(known, "incident_id", "left")
-        totals = {
-            "first_delivery": F.expr("coalesce(first_delivery, delivery_no)"),
-            "versions": F.expr("versions + coalesce(earlier_versions, 0)"),
-        }
-        self._table.upsert(delivery_no, merged.withColumns(totals))
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a delivery."""
+        return self._table.read(before)
 
 
 class AmendedAverages:
@@ -67,48 +83,58 @@ class AmendedAverages:
 
     A ledger holds what each delivery `added` for an incident and what it has `withdrawn` in its place.
     Equal delays cancel by count rather than by subtracting minutes, so withdrawing an absurd value
-    leaves no rounding error behind, and the ledger is only scanned, never shuffled row by row.
+    leaves no rounding error behind.
     """
 
     def __init__(self, spark: SparkSession, path: str, grid: Grid = DAILY) -> None:
         self._grid = grid
-        entries = f"incident_id BIGINT, added {_CONTRIBUTION}, withdrawn {_CONTRIBUTION}"
+        entries = f"incident_id BIGINT, delivery_no INT, added {_CONTRIBUTION}, withdrawn {_CONTRIBUTION}"
         self._ledger = KeyedTable(spark, f"{path}/ledger", entries, ["incident_id"], snapshot_every=None)
         averages = "window_start TIMESTAMP, boro STRING, incidents BIGINT, avg_delay DOUBLE"
         self._averages = KeyedTable(spark, f"{path}/averages", averages, ["window_start", "boro"])
 
-    def refresh(self, raw: DataFrame) -> None:
-        """Apply the deliveries of `raw` that have not been applied yet."""
-        for delivery_no in delivery_numbers(raw):
-            if not self._ledger.has(delivery_no):
-                self._book(raw, delivery_no)
-            if not self._averages.has(delivery_no):
-                self._revise(delivery_no)
+    def refresh(self, raw: DataFrame, per_pass: int = DELIVERIES_PER_PASS) -> None:
+        """For each delivery of `raw` that has not been applied yet, insert, update and delete the rows it affects."""
+        for deliveries in _pending(_delivery_numbers(raw), self._ledger, per_pass):
+            self._book(raw.where(_among(deliveries)), deliveries)
+        for deliveries in _pending(self._ledger.versions(), self._averages, per_pass):
+            self._revise(deliveries)
 
-    def read(self) -> DataFrame:
-        return self._averages.read()
+    def read(self, before: int | None = None) -> DataFrame:
+        """The averages as they are, or as they were before a delivery."""
+        return self._averages.read(before)
 
-    def _book(self, raw: DataFrame, delivery_no: int) -> None:
-        current = with_clean_labels(with_verdicts(_current_in_delivery(raw, delivery_no)))
+    def _book(self, arrived: DataFrame, deliveries: list[int]) -> None:
+        current = with_clean_labels(with_verdicts(_current_per_delivery(arrived)))
         added = current.withColumn("window_start", window_start("event_time", self._grid)).selectExpr(
-            "incident_id", "IF(delay_verdict = 'accepted', struct(window_start, boro, delay_minutes), NULL) AS added"
+            "incident_id",
+            "delivery_no",
+            f"IF(delay_verdict = '{ACCEPTED}', struct(window_start, boro, delay_minutes), NULL) AS added",
         )
-        replaced = self._ledger.lookup(raw.where(f"delivery_no = {delivery_no}").select("incident_id"))
-        entries = added.join(replaced.selectExpr("incident_id", "added AS withdrawn"), "incident_id", "left")
-        self._ledger.upsert(delivery_no, entries)
-
-    def _revise(self, delivery_no: int) -> None:
-        signed = self._ledger.history().selectExpr(
-            f"{VERSION} = {delivery_no} AS is_new", "stack(2, added, 1, withdrawn, -1) AS (entry, sign)"
+        entries = added.unionByName(self._ledger.lookup(arrived.select("incident_id")).drop("withdrawn"))
+        withdrawn = F.lag("added").over(_life_of_incident())
+        _upsert_deliveries(self._ledger, deliveries, entries.withColumn("withdrawn", withdrawn))
+
+    def _revise(self, deliveries: list[int]) -> None:
+        booked = (
+            self._ledger.history()
+            .selectExpr(
+                f"greatest(delivery_no, {deliveries[0] - 1}) AS booked_in",
+                "stack(2, added, 1, withdrawn, -1) AS (entry, sign)",
+            )
+            .where("entry IS NOT NULL")
+            .groupBy("entry.window_start", "entry.boro", "entry.delay_minutes", "booked_in")
+            .agg(F.expr("sum(sign) AS incidents"))
         )
         tallies = (
-            signed.where("entry IS NOT NULL")
-            .groupBy("entry.window_start", "entry.boro", "entry.delay_minutes")
-            .agg(F.expr("sum(sign) AS incidents"), F.expr("bool_or(is_new) AS affected"))
+            booked.withColumn("delivery_no", F.explode(F.lit(deliveries)))
+            .where("booked_in <= delivery_no")
+            .groupBy("delivery_no", "window_start", "boro", "delay_minutes")
+            .agg(F.expr("sum(incidents) AS incidents"), F.expr("bool_or(booked_in = delivery_no) AS affected"))
         )
-        averages = tallies.groupBy("window_start", "boro").agg(
+        averages = tallies.groupBy("delivery_no", "window_start", "boro").agg(
             F.expr("sum(incidents) AS incidents"),
             F.expr("try_divide(sum(delay_minutes * incidents), sum(incidents)) AS avg_delay"),
             F.expr("bool_or(affected) AS affected"),
         )
-        self._averages.upsert(delivery_no, averages.where("affected"), delete_where=F.expr("incidents = 0"))
+        _upsert_deliveries(self._averages, deliveries, averages.where("affected"), delete_where="incidents = 0")

@@ -18,18 +18,18 @@ from latebell.operators.columns import with_once
 from latebell.settings import DAY_MILLIS, MINUTE_MILLIS
 from latebell.workspace import checkpointed, lookup_table
 
-_PLAIN_MINUTES = r"(?i)\A\d+ ?(?:m|mins?\.?|minutes)?\z"
+_HOURS = r"(?:hours?|hrs?|h)(?![a-z])"
+_MINUTES = r"(?:minutes?|mins?|mnts?|m)(?![a-z])"
+_HALF = r"½|half(?: an?\b)?"
+_ESTIMATE = r"\best(?:imated|\.)? *(?=\d+:)"
+_PLAIN_MINUTES = rf"(?i)\A\d++(?:(?: ?- ?\d++)? ?{_MINUTES}\.?)?\z"
+
 _AMOUNT = r"\d++(?:\.\d++)?+"
-_UNIT = r"(?: ?(?:[ap]m|[hm])(?![a-z]))?"
-_QUANTITY = rf"(?:est |(?<![a-z])\.)?{_AMOUNT}{_UNIT}(?: *+(?:[-–/:,.]|to|or)? *+{_AMOUNT}{_UNIT})*+"
+_TERM = rf"(?:{_AMOUNT}|{_HALF})(?: ?(?:[ap]m\b|{_HOURS}|{_MINUTES}))?"
+_QUANTITY = rf"(?i)(?:{_ESTIMATE}|(?<![a-z])\.)?{_TERM}(?: *+(?:[-–/:,.]|to|or)? *+{_TERM})*+"
 
 # Spellings of estimates, halves and units, and the short form that stands for them.
-_SPELLINGS = {
-    r"\best(?:imated|\.)? *(?=\d+:)": "est ",
-    r"½|half(?: an?\b)?": " 1/2",
-    r"(?<![a-z])(?:hours?|hrs?)(?![a-z])": "h",
-    r"(?<![a-z])(?:minutes?|mins?|mnts?)(?![a-z])": "m",
-}
+_SPELLINGS = {_ESTIMATE: "est ", _HALF: " 1/2", _HOURS: "h", _MINUTES: "m"}
 
 _CLOCK_CYCLE = f"IF(pattern RLIKE '[ap]m', {DAY_MILLIS}, {DAY_MILLIS // 2})"
 _CLOCK_TIME = f"((a % 12 + IF(pattern LIKE '%pm', 12, 0)) * 60 + b) * {MINUTE_MILLIS}"
@@ -74,21 +74,24 @@ def _log_likelihood(minutes: str) -> str:
     return f"{-(_DEGREES_OF_FREEDOM + 1) / 2} * log1p(pow({surprise}, 2) / {_DEGREES_OF_FREEDOM})"
 
 
-def _with_readings(events: DataFrame) -> DataFrame:
-    """Add the `pattern` of the text's first quantity and its possible `readings`. Texts without one are left out."""
-    text = ascii_lower("how_long_delayed")
+def _with_quantity(events: DataFrame) -> DataFrame:
+    """Add the `pattern` and the `amounts` of the quantity that a text states. Texts without one are left out."""
+    quantity = ascii_lower(F.regexp_extract("how_long_delayed", _QUANTITY, 0))
     for spelling, short_form in _SPELLINGS.items():
-        text = F.regexp_replace(text, spelling, short_form)
-    quantities = with_once(events, "quantity", F.regexp_extract(text, _QUANTITY, 0)).where("quantity != ''")
-    parts = quantities.withColumns(
-        {"pattern": text_shape("quantity"), "amounts": F.expr(f"regexp_extract_all(quantity, r'{_AMOUNT}', 0)")}
-    ).withColumns({name: F.expr(f"double(get(amounts, {place}))") for place, name in enumerate("abc")})
+        quantity = F.regexp_replace(quantity, spelling, short_form)
+    parts = {"pattern": text_shape("quantity"), "amounts": F.expr(f"regexp_extract_all(quantity, r'{_AMOUNT}', 0)")}
+    return with_once(events, "quantity", quantity).where("quantity != ''").withColumns(parts)
+
+
+def _each_reading(quantities: DataFrame) -> DataFrame:
+    """One row per `reading` that a quantity's pattern allows, with the `least` and `most` minutes it then means."""
     readings = ", ".join(
         f"""IF(size(amounts) = {amounts} AND pattern RLIKE '{pattern}',
                named_struct('reading', '{name}', 'least', {least}, 'most', {most or least}), NULL)"""
         for name, amounts, pattern, least, most in _READINGS
     )
-    return parts.selectExpr(*events.columns, "pattern", f"array_compact(array({readings})) AS readings")
+    amounts = (f"double(get(amounts, {place})) AS {name}" for place, name in enumerate("abc"))
+    return quantities.selectExpr("*", *amounts).selectExpr("*", f"inline(array({readings}))").where("reading IS NOT NULL")
 
 
 def _meanings(candidates: DataFrame) -> DataFrame:
@@ -111,30 +114,14 @@ def propose_corrections(raw: DataFrame) -> DataFrame:
     is_plain = F.col("how_long_delayed").rlike(_PLAIN_MINUTES)
     filed = incident_events(raw.where(~is_blank_delay("how_long_delayed")))
     doubtful = with_usual_delay(filed, is_plain & is_plausible("delay_minutes")).where(~is_plain)
-    readings = checkpointed(
-        _with_readings(doubtful).selectExpr(
-            "incident_id",
-            "event_time",
-            "how_long_delayed",
-            "delay_minutes AS rule_minutes",
-            "log_minutes",
-            "pattern",
-            "readings",
-        )
+    incident = ["incident_id", "event_time", "how_long_delayed", "pattern"]
+    quantities = checkpointed(
+        _with_quantity(doubtful).selectExpr(*incident, "amounts", "log_minutes", "delay_minutes AS rule_minutes")
     )
-    candidates = readings.selectExpr("*", "inline(readings)").withColumn("proposed_minutes", F.expr("(least + most) / 2"))
+    candidates = _each_reading(quantities).withColumn("proposed_minutes", F.expr("(least + most) / 2"))
     return (
         candidates.where(is_plausible("least") & is_plausible("most") & F.expr("least <= most"))
         .where("rule_minutes IS NULL OR abs(proposed_minutes - rule_minutes) > 0.001")
         .join(lookup_table(_meanings(candidates)), ["pattern", "reading"])
-        .select(
-            "incident_id",
-            "event_time",
-            "how_long_delayed",
-            "pattern",
-            "reading",
-            "rule_minutes",
-            "proposed_minutes",
-            "confidence",
-        )
+        .select(*incident, "reading", "rule_minutes", "proposed_minutes", "confidence")
     )

@@ -32,11 +32,12 @@ def scan_records(lines: DataFrame) -> DataFrame:
     split = F.when(is_well_quoted("line_text", EXPORT_SEPARATOR), raw_fields("line_text", EXPORT_SEPARATOR))
     records = with_once(lines.where("line_no != 1"), "fields", split)
     complete = f"array_size(fields) > {max(EXPORT_POSITIONS.values())}"
-    used = {
-        name: unquoted(F.expr(f"""IF({complete} AND fields[{position}] NOT IN ('', '""'), fields[{position}], NULL)"""))
+    used = [
+        f"""IF({complete} AND fields[{position}] NOT IN ('', '""'), fields[{position}], NULL) AS {name}"""
         for name, position in EXPORT_POSITIONS.items()
-    }
-    return records.withColumns({"status": F.expr(f"IF({complete}, 'ok', 'malformed')"), **used}).drop("fields")
+    ]
+    picked = records.selectExpr(*lines.columns, f"IF({complete}, 'ok', 'malformed') AS status", *used)
+    return picked.withColumns({name: unquoted(name) for name in EXPORT_POSITIONS})
 
 
 def readable_records(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     Catalyst pushes a filter below a projection by copying the projected expression into it, so the
     value would be parsed again for each test. It does not do so across a generator.
     """
-    return rows.withColumn(name, F.explode(F.array(value)))
+    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
 
 
 def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:

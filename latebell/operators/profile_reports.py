@@ -55,8 +55,7 @@ def average_reports(events: DataFrame, profiles: Mapping[str, ReportSettings]) -
         .agg(F.expr("sum(events) AS events"), F.expr("sum(total_delay) / sum(events) AS avg_delay"))
     )
     labelled = gather_averages(averages, _WINDOW).withColumn("label", _label())
-    line = average_line(F.col("label"), F.col("separator"))
-    return labelled.select("profile_name", "window_start", "label", "pairs", line.alias("report_line"))
+    return labelled.select("profile_name", "window_start", "label", "pairs", average_line("separator"))
 
 
 def ranking_reports(events: DataFrame, profiles: Mapping[str, ReportSettings]) -> DataFrame:
@@ -75,5 +74,5 @@ def ranking_reports(events: DataFrame, profiles: Mapping[str, ReportSettings]) -
     )
     longest = max((settings.top_n for settings in profiles.values()), default=1)
     ranked = top_n(counts, [*_WINDOW, "band"], "reason", longest).where("rank_no <= top_n")
-    line = ranking_line(_label(), F.col("separator"), [band.name for band in SCHOOL_BANDS])
-    return gather_rankings(ranked, _WINDOW).select("profile_name", "window_start", line.alias("report_line"))
+    line = ranking_line("separator", [band.name for band in SCHOOL_BANDS])
+    return gather_rankings(ranked, _WINDOW).withColumn("label", _label()).select("profile_name", "window_start", line)

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latebell.functions.sql_text import literal
 from latebell.functions.times import band_names
 from latebell.operators.windows import aggregate_windows
 from latebell.settings import Band, Grid
@@ -53,5 +54,5 @@ def gather_rankings(ranked: DataFrame, window: Sequence[str] = ("window_start",)
 
 def ranking_of(band: str) -> Column:
     """One band's part of `entries`: a list of `(reason, events)`, best first."""
-    own = F.filter("entries", lambda entry: entry["band"] == band)
-    return F.transform(own, lambda entry: entry.dropFields("band", "rank_no"))
+    own = f"filter(entries, entry -> entry.band = {literal(band)})"
+    return F.expr(f"transform({own}, entry -> named_struct('reason', entry.reason, 'events', entry.events))")

@@ -7,7 +7,7 @@ find the last line of each row key; groups and pairs are then worked out inside
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.delimited import first_raw_field, is_well_quoted, quoted, split_fields, unquoted
+from latebell.functions.delimited import first_field, is_well_quoted, joined_fields, split_fields
 from latebell.functions.report_groups import fields_by_group, group_state, pairs
 from latebell.operators.columns import with_once
 from latebell.settings import DEFAULT_LAYOUT, ReportLayout
@@ -23,8 +23,7 @@ def _is_readable(layout: ReportLayout) -> Column:
 
 def readable_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """The non-empty, well-quoted lines of a known side, with their first field as `row_key`."""
-    row_key = unquoted(first_raw_field("line_text", layout.separator))
-    return lines.where(_is_readable(layout)).withColumn("row_key", row_key)
+    return lines.where(_is_readable(layout)).withColumn("row_key", first_field("line_text", layout.separator))
 
 
 def unreadable_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -46,12 +45,11 @@ def _current_rows(lines: DataFrame, layout: ReportLayout) -> DataFrame:
 def report_pairs(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per pair. An empty or malformed group gives one row in that `state`, so it stays visible."""
     groups = _current_rows(lines, layout).selectExpr(*_ROW, "explode(groups) AS (group_name, fields)")
-    state = group_state("fields")
     entries = groups.select(
         *_ROW,
         "group_name",
-        state.alias("state"),
-        F.when(state == "pair", pairs("fields")).alias("pairs"),
+        group_state("fields").alias("state"),
+        pairs("fields").alias("pairs"),
     ).selectExpr("*", "explode_outer(pairs) AS (pair_key, pair_value)")
     return entries.selectExpr(*_ROW, "group_name", "coalesce(pair_key, '') AS pair_key", "pair_value", "state")
 
@@ -67,6 +65,6 @@ def canonical_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) ->
         in_key_order = F.flatten(F.transform(entries, lambda pair: F.array(pair.key, pair.value)))
         written = F.concat(F.array(F.lit(name)), in_key_order) if name else in_key_order
         fields.append(F.when(group_state(group) != "malformed", written).otherwise(F.array()))
-    line = F.array_join(F.transform(F.concat(*fields), lambda text: quoted(text, layout.separator)), layout.separator)
-    dropped = F.expr("size(map_filter(groups, (name, fields) -> size(fields) % 2 = 1))")
-    return rows.select(*_ROW, line.alias("report_line"), dropped.alias("dropped_groups"))
+    line = joined_fields("fields", layout.separator).alias("report_line")
+    dropped = F.expr("size(map_filter(groups, (name, fields) -> size(fields) % 2 = 1)) AS dropped_groups")
+    return rows.withColumn("fields", F.concat(*fields)).select(*_ROW, line, dropped)

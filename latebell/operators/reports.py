@@ -11,8 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from latebell.functions.sql_text import literal
 from latebell.functions.times import window_label
-from latebell.operators.ranking import band_counts, gather_rankings, ranking_of, top_n
+from latebell.operators.ranking import band_counts, gather_rankings, top_n
 from latebell.operators.windows import aggregate_windows
 from latebell.settings import Grid, ReportSettings
 
@@ -32,38 +33,30 @@ def gather_averages(averages: DataFrame, window: Sequence[str] = ("window_start"
     return averages.groupBy(*window).agg(F.expr("sort_array(collect_list(struct(boro, events, avg_delay))) AS pairs"))
 
 
-def _joined(separator: Column, fields: list[Column], checking: bool) -> Column:
-    return F.call_function("concat_ws", separator, *fields, *([F.lit("")] if checking else []))
+def average_line(separator: str, decimals: int | None = None, checking: bool = False) -> Column:
+    """The `report_line` for a row of `gather_averages` with a `label`. The separator is a SQL expression."""
+    mean = "string(pair.avg_delay)" if decimals is None else f"format_string('%.{decimals}f', pair.avg_delay)"
+    pairs = f"flatten(transform(pairs, pair -> array(pair.boro, {mean})))"
+    return F.expr(f"concat_ws({separator}, label, {pairs}, IF({checking}, '', NULL)) AS report_line")
 
 
-def average_line(label: Column, separator: Column, decimals: int | None = None, checking: bool = False) -> Column:
-    """The line for a row of `gather_averages`."""
-
-    def boro_and_mean(pair: Column) -> Column:
-        mean = pair["avg_delay"]
-        return F.array(pair["boro"], mean.cast("string") if decimals is None else F.format_string(f"%.{decimals}f", mean))
-
-    return _joined(separator, [label, F.flatten(F.transform("pairs", boro_and_mean))], checking)
-
-
-def ranking_line(label: Column, separator: Column, band_names: Sequence[str], checking: bool = False) -> Column:
-    """The line for a row of `gather_rankings`."""
-    fields = [label]
-    for name in band_names:
-        if checking and name != band_names[0]:
-            fields.append(F.lit(""))
-        ranked = F.transform(ranking_of(name), lambda entry: F.array(entry["reason"], entry["events"].cast("string")))
-        fields += [F.lit(name), F.flatten(ranked)]
+def ranking_line(separator: str, band_names: Sequence[str], checking: bool = False) -> Column:
+    """The `report_line` for a row of `gather_rankings` with a `label`. The separator is a SQL expression."""
+    fields = ["label"]
+    for name in map(literal, band_names):
+        own = f"filter(entries, entry -> entry.band = {name})"
+        fields += [name, f"flatten(transform({own}, entry -> array(entry.reason, string(entry.events))))"]
+        if checking:
+            fields.append("''")
     if not checking:
-        fields.append(F.when(F.size(fields[-1]) == 0, ""))
-    return _joined(separator, fields, checking)
+        fields.append(f"IF(size({fields[-1]}) = 0, '', NULL)")
+    return F.expr(f"concat_ws({separator}, {', '.join(fields)}) AS report_line")
 
 
 def average_report(averages: DataFrame, settings: ReportSettings, checking: bool = False) -> DataFrame:
-    """`window_start, label, pairs, report_line` from `boro_averages`."""
-    label = window_label("window_start", settings.grid)
-    line = average_line(label, F.lit(settings.separator), settings.decimals, checking)
-    return gather_averages(averages).select("window_start", label.alias("label"), "pairs", line.alias("report_line"))
+    """`window_start, pairs, label, report_line` from `boro_averages`."""
+    windows = gather_averages(averages).withColumn("label", window_label("window_start", settings.grid))
+    return windows.select("*", average_line(literal(settings.separator), settings.decimals, checking))
 
 
 def average_report_rows(report: DataFrame) -> DataFrame:
@@ -76,6 +69,6 @@ def average_report_rows(report: DataFrame) -> DataFrame:
 def ranking_report(counts: DataFrame, settings: ReportSettings, checking: bool = False) -> DataFrame:
     """`window_start, entries, report_line` from `reason_counts`."""
     rankings = gather_rankings(top_n(counts, ["window_start", "band"], "reason", settings.top_n))
-    label = window_label("window_start", settings.grid)
-    line = ranking_line(label, F.lit(settings.separator), [band.name for band in settings.bands], checking)
-    return rankings.select("window_start", "entries", line.alias("report_line"))
+    windows = rankings.withColumn("label", window_label("window_start", settings.grid))
+    line = ranking_line(literal(settings.separator), [band.name for band in settings.bands], checking)
+    return windows.select("window_start", "entries", line)

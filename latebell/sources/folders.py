@@ -1,25 +1,38 @@
 """The few file-system calls the jobs need, on any file system that Spark can reach. Nothing here deletes."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder on the cluster's file system, for listings and marker files."""
+    """A folder on the cluster's file system, for listings, moves and marker files."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
-        self.path = path.rstrip("/")
+        self.path = path
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._root = self._hadoop_path(self.path)
+        self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 
+    def hidden_sibling(self, purpose: str) -> "Folder":
+        """An unused path beside this folder that neither Spark's readers nor shell patterns pick up."""
+        own = self._fs.makeQualified(self._root)
+        return Folder(self.spark, f"{own.getParent().toString()}/.{own.getName()}.{purpose}-{uuid.uuid4().hex[:12]}")
+
     def create(self) -> "Folder":
         self._fs.mkdirs(self._root)
         return self
 
+    def move_to(self, path: str) -> None:
+        """Rename the folder to an unused path on the same file system."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._root, target):
+            raise OSError(f"could not move {self.path} to {path}")
+
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
         if not self._fs.exists(self._root):
@@ -43,8 +56,3 @@ class Folder:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
-
-    def hand_over(self, name: str, target: "Folder") -> None:
-        """Move one entry into another folder of the same file system."""
-        if not self._fs.rename(self._hadoop_path(self.child(name)), self._hadoop_path(target.child(name))):
-            raise OSError(f"could not move {self.child(name)} into {target.path}")

@@ -1,23 +1,24 @@
 """Upserts on plain Parquet.
 
-Each upsert writes only the rows that it changes, to a folder of its own, and then leaves a commit
-marker. Readers take the newest committed row of each key, so a crash in mid-write is never visible,
-and a version that is offered twice is applied once.
+Each upsert writes only the rows that it changes, to a new folder, and then leaves a commit marker
+that names the folder. Readers take the newest committed row of each key, so a crash in mid-write is
+never visible, and a version that is offered twice is applied once.
 """
 
+import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latebell.sources.folders import Folder
-from latebell.sources.sinks import read_folders, write_table
+from latebell.sources.sinks import read_folders
 
 VERSION = "table_version"
 DELETED = "is_deleted"
-_CHANGES = "changes-"
-_SNAPSHOT = "snapshot-"
+_CHANGES = "changes"
+_SNAPSHOT = "snapshot"
 
 
 class KeyedTable:
@@ -37,13 +38,9 @@ class KeyedTable:
         self._commits = Folder(spark, f"{path}/_commits")
         self._snapshot_every = snapshot_every
 
-    @property
-    def version(self) -> int | None:
-        """The newest committed version, or None for a new table."""
-        return max(self._commits.numbered(_CHANGES), default=None)
-
-    def has(self, version: int) -> bool:
-        return version in self._commits.numbered(_CHANGES)
+    def versions(self) -> list[int]:
+        """The committed versions, ascending."""
+        return list(self._committed(_CHANGES))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or the rows as they stood before a version."""
@@ -53,44 +50,55 @@ class KeyedTable:
         """Like `read`, but only rows that match `wanted`, whose columns are some or all of the keys."""
         return self._newest(before, wanted)
 
-    def changes(self, version: int) -> DataFrame:
-        """The rows that one version wrote."""
-        return self._scan([f"{_CHANGES}{version}"]).drop(VERSION, DELETED)
-
-    def history(self) -> DataFrame:
-        """Every row ever written, with its version and delete flag."""
-        return self._scan([f"{_CHANGES}{version}" for version in self._commits.numbered(_CHANGES)])
+    def history(self, versions: Sequence[int] | None = None) -> DataFrame:
+        """The rows that all or some versions wrote, with their version and delete flag."""
+        folders = self._committed(_CHANGES)
+        return read_folders(self.spark, [folders[version] for version in versions or folders], self._stored)
 
-    def upsert(self, version: int, rows: DataFrame, delete_where: Column | None = None) -> None:
+    def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Insert or replace `rows`, which hold each key once, and delete those that match `delete_where`."""
-        versions = self._commits.numbered(_CHANGES)
-        if version in versions:
-            return
-        if versions and version < versions[-1]:
-            raise ValueError(f"{self.path} is at version {versions[-1]} and cannot take the older version {version}")
-        flags = {VERSION: F.lit(version), DELETED: F.lit(False) if delete_where is None else delete_where}
-        self._commit(f"{_CHANGES}{version}", rows.withColumns(flags))
-        if self._snapshot_every and (len(versions) + 1) % self._snapshot_every == 0:
-            self._commit(f"{_SNAPSHOT}{version}", self.read().withColumns({**flags, DELETED: F.lit(False)}))
-
-    def _commit(self, name: str, rows: DataFrame) -> None:
-        write_table(rows.to(self._stored), f"{self.path}/{name}")
-        self._commits.write_note(name)
-
-    def _scan(self, names: Sequence[str]) -> DataFrame:
-        return read_folders(self.spark, [f"{self.path}/{name}" for name in names], self._stored)
+        if version not in self.versions():
+            self.upsert_each([version], rows.withColumn(VERSION, F.lit(version)), delete_where)
+
+    def upsert_each(self, versions: Sequence[int], rows: DataFrame, delete_where: str = "false") -> None:
+        """Apply several new versions in order from one write. The column `table_version` assigns the rows to them."""
+        applied = self.versions()
+        if applied and min(versions) <= applied[-1]:
+            raise ValueError(f"{self.path} is at version {applied[-1]} and cannot take the older version {min(versions)}")
+        self._commit(_CHANGES, sorted(versions), rows.withColumn(DELETED, F.expr(delete_where)))
+        if self._snapshot_every and len(self._live_folders(None)) > self._snapshot_every:
+            current = self.read().selectExpr("*", f"{max(versions)} AS {VERSION}", f"false AS {DELETED}")
+            self._commit(_SNAPSHOT, [max(versions)], current)
+
+    def _commit(self, kind: str, versions: Sequence[int], rows: DataFrame) -> None:
+        write_id = uuid.uuid4().hex[:12]
+        rows = rows.to(self._stored)
+        if len(versions) == 1:
+            rows.write.save(self._folder(write_id, versions[0]), "parquet")
+        else:
+            rows.selectExpr("*", f"{VERSION} AS part").write.save(f"{self.path}/{write_id}", "parquet", partitionBy="part")
+        for version in versions:
+            Folder(self.spark, self._folder(write_id, version)).create()
+            self._commits.write_note(f"{kind}.{version}.{write_id}")
+
+    def _folder(self, write_id: str, version: int | str) -> str:
+        return f"{self.path}/{write_id}/part={version}"
+
+    def _committed(self, kind: str, before: int | None = None) -> dict[int, str]:
+        markers = (name.split(".") for name in self._commits.names() if name.startswith(kind))
+        folders = sorted((int(version), self._folder(write_id, version)) for _, version, write_id in markers)
+        return {version: folder for version, folder in folders if before is None or version < before}
 
     def _live_folders(self, before: int | None) -> list[str]:
-        snapshots, versions = (
-            [number for number in self._commits.numbered(prefix) if before is None or number < before]
-            for prefix in (_SNAPSHOT, _CHANGES)
-        )
-        since_snapshot = [number for number in versions if not snapshots or number > snapshots[-1]]
-        return [f"{_SNAPSHOT}{number}" for number in snapshots[-1:]] + [f"{_CHANGES}{n}" for n in since_snapshot]
+        changes, snapshots = self._committed(_CHANGES, before), self._committed(_SNAPSHOT, before)
+        if not snapshots:
+            return list(changes.values())
+        latest = max(snapshots)
+        return [snapshots[latest], *(folder for version, folder in changes.items() if version > latest)]
 
     def _newest(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
         folders = self._live_folders(before)
-        rows = self._scan(folders)
+        rows = read_folders(self.spark, folders, self._stored)
         if wanted is not None:
             rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
         if len(folders) > 1:

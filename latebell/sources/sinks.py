@@ -1,4 +1,8 @@
-"""Writing results. A batch job replaces its earlier output; a stream adds one subfolder per micro-batch."""
+"""Writing results. A batch job replaces its earlier output; a stream adds one subfolder per micro-batch.
+
+Nothing is ever deleted. A rerun is written beside the earlier output and takes its place only once it
+is complete; the earlier output stays behind as the hidden folder `.<name>.replaced-<id>`.
+"""
 
 import re
 from collections.abc import Sequence
@@ -12,32 +16,40 @@ _BATCH = "batch="
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*|\w+=.*)")
 
 
-def _replacing(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrameWriter:
-    """A writer for a rerun. It refuses a folder that holds anything but Spark output, such as a mistyped path."""
-    foreign = [name for name in Folder(rows.sparkSession, path).names() if not _WRITTEN_BY_SPARK.fullmatch(name)]
+def _save(writer: DataFrameWriter, target: Folder) -> None:
+    earlier = target.names()
+    if not earlier:
+        writer.mode("append").save(target.path)
+        return
+    foreign = [name for name in earlier if not _WRITTEN_BY_SPARK.fullmatch(name)]
     if foreign:
-        raise FileExistsError(f"{path} is not an output folder: it holds {foreign[0]}")
-    return rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by)
+        raise FileExistsError(f"{target.path} is not an output folder: it holds {foreign[0]}")
+    draft = target.hidden_sibling("draft")
+    writer.save(draft.path)
+    target.move_to(target.hidden_sibling("replaced").path)
+    draft.move_to(target.path)
 
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a reader of what was written."""
-    _replacing(rows, path, partition_by).parquet(path)
+    _save(rows.write.format("parquet").partitionBy(*partition_by), Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_lines(rows: DataFrame, line: str, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write the column `line` as UTF-8 text, in one subfolder per value of the `partition_by` columns."""
-    _replacing(rows.select(*partition_by, line), path, partition_by).text(path)
+    writer = rows.select(*partition_by, line).write.format("text").partitionBy(*partition_by)
+    _save(writer, Folder(rows.sparkSession, path))
 
 
 def write_json(rows: DataFrame, path: str) -> None:
     """Write one JSON record per row."""
-    _replacing(rows, path).option("timeZone", "UTC").json(path, timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    writer = rows.write.format("json").options(timeZone="UTC", timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    _save(writer, Folder(rows.sparkSession, path))
 
 
 def batch_path(path: str, batch_id: int) -> str:
-    """Where a micro-batch appends to `path`. A batch that runs again after a crash lands on its first attempt."""
+    """Where a micro-batch appends to `path`. A batch that runs again after a crash replaces its first attempt."""
     return f"{path}/{_BATCH}{batch_id}"
 
 
@@ -48,6 +60,6 @@ def read_batches(spark: SparkSession, path: str, schema: str, before: int | None
 
 
 def read_folders(spark: SparkSession, paths: Sequence[str], schema: StructType | str) -> DataFrame:
-    """The rows of some Parquet folders. Without any, Spark can see that the result is empty and skips joins with it."""
-    rows = spark.read.schema(schema).parquet(*paths)
-    return rows if paths else rows.where("false")
+    """The rows of some Parquet folders. Without any, Spark sees that the result is empty and skips joins with it."""
+    reader = spark.read.schema(schema)
+    return reader.parquet(*paths) if paths else spark.createDataFrame([], schema).where("false")

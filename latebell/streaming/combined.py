@@ -31,7 +31,7 @@ def _running_totals(entries: DataFrame, grid: Grid) -> DataFrame:
 def _revised_windows(totals: KeyedTable, changed: DataFrame, batch_id: int) -> DataFrame:
     """Store the changed totals and return all totals of the windows that they belong to."""
     store_totals(totals, changed, batch_id)
-    return totals.lookup(totals.changes(batch_id).select(*_WINDOW))
+    return totals.lookup(totals.history([batch_id]).select(*_WINDOW))
 
 
 class RevisedReports:
@@ -64,8 +64,7 @@ class RevisedReports:
 
     def read(self) -> DataFrame:
         """One row per entry of both reports, as of the last batch that reached both."""
-        covered = self._rankings.version
-        before = 0 if covered is None else covered + 1
+        before = max(self._rankings.versions(), default=-1) + 1
         delays = average_report_rows(self._averages.read(before)).selectExpr(
             "window_start", "'delay' AS section", "pair_no AS entry_no", "boro AS entry_key", "events", "avg_delay"
         )

@@ -133,4 +133,4 @@ class RouteDisruptions:
             )
             # A changed chain is written under its first span, and the stored chains that it absorbed are deleted.
             changes = merged.where("changed AND NOT (absorbed AND is_new)")
-            self._chains.upsert(batch_id, changes, delete_where=F.col("absorbed"))
+            self._chains.upsert(batch_id, changes, delete_where="absorbed")

@@ -32,7 +32,7 @@ def small_state(spark: SparkSession) -> dict[str, str]:
 
 def store_totals(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a stateful micro-batch has changed."""
-    if table.has(batch_id):
+    if batch_id in table.versions():
         # The rows were stored before a crash, but Spark's state only advances if the batch is computed again.
         changed.write.format("noop").mode("append").save()
     else:

@@ -31,6 +31,7 @@ def replay_deliveries(archive: DataFrame, work_folder: str, make_job: Callable[[
     for delivery_no in waiting.numbered(_DELIVERY):
         if unprocessed:
             job.catch_up(more_to_come=True)
-        waiting.hand_over(f"{_DELIVERY}{delivery_no}", inbox)
+        name = f"{_DELIVERY}{delivery_no}"
+        Folder(spark, waiting.child(name)).move_to(inbox.child(name))
         unprocessed = True
     job.finish(rate_limited=False)

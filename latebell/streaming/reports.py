@@ -85,7 +85,7 @@ class RankingReportStream(_WindowReport):
         """The report so far, with any repairs applied: `window_start, report_line`."""
         streamed = ranking_report(self._counts(), self.settings).select("window_start", "report_line")
         repairs = self._repairs()
-        if repairs.version is None:
+        if not repairs.versions():
             return streamed
         return streamed.join(repairs.read(), "window_start", "left_anti").unionByName(repairs.read())
 
@@ -107,7 +107,7 @@ class RankingReportStream(_WindowReport):
         )
         if not wrong.isEmpty():
             repairs = self._repairs()
-            repairs.upsert((repairs.version or 0) + 1, wrong.withColumnRenamed("full_line", "report_line"))
+            repairs.upsert(len(repairs.versions()), wrong.withColumnRenamed("full_line", "report_line"))
         return wrong
 
     def _counts(self) -> DataFrame:

@@ -1,5 +1,6 @@
 """Small inputs on disk, and reading back what a job wrote. The records are made up."""
 
+import glob
 from pathlib import Path
 
 EXPORT = """\
@@ -36,5 +37,6 @@ def write_file(path: Path, text: str) -> str:
 
 
 def written_lines(folder: Path) -> list[str]:
-    """All lines of the part files under a folder, sorted."""
-    return sorted(line for part in folder.rglob("part-*") for line in part.read_text(encoding="utf-8").splitlines())
+    """All lines of the visible part files under a folder, sorted."""
+    parts = glob.glob("**/part-*", root_dir=folder, recursive=True)
+    return sorted(line for part in parts for line in (folder / part).read_text(encoding="utf-8").splitlines())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
 from latebell.functions.delay_text import arrival_clock, filed_minutes, text_minutes, text_shape
-from latebell.functions.delimited import is_well_quoted, quoted, split_fields
+from latebell.functions.delimited import is_well_quoted, joined_fields, split_fields
 from latebell.functions.labels import feed_label, folded_label
 from latebell.functions.sql_text import literal
 from latebell.functions.strict_json import parse_whole
@@ -148,7 +148,8 @@ def test_every_short_line_splits_as_by_hand(spark, separator):
 
 
 def test_quoting_only_where_needed(spark):
-    assert_cases(spark, {"a b": "a b", "": '""', "a,b": '"a,b"', 'a"b': '"a""b"'}, quoted(F.col("text"), ","))
+    cases = {"a b": "a b,x", "": '"",x', "a,b": '"a,b",x', 'a"b': '"a""b",x'}
+    assert_cases(spark, cases, joined_fields("array(text, 'x')", ","))
 
 
 def test_json_must_be_one_whole_value(spark):

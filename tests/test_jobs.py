@@ -48,6 +48,16 @@ def test_merging_resumes_and_ignores_deliveries_it_has_seen(spark, odd_data, tmp
     assert_matches_definition(CurrentIncidents(spark, str(tmp_path)).read(), "incident_latest_upsert", odd_data)
 
 
+@pytest.mark.parametrize(("kind", "apply"), [(CurrentIncidents, "merge"), (AmendedAverages, "refresh")])
+def test_a_backlog_gives_the_same_versions_as_single_deliveries(spark, odd_data, tmp_path, kind, apply):
+    raw = read_table(spark, odd_data, "incidents").where("delivery_no IN (1, 2, 6)")
+    singly, together = kind(spark, str(tmp_path / "singly")), kind(spark, str(tmp_path / "together"))
+    getattr(singly, apply)(raw, per_pass=1)
+    getattr(together, apply)(raw)
+    for before in (2, 6, None):
+        assert_same_rows(together.read(before), singly.read(before))
+
+
 def test_amendments_withdraw_exactly_even_after_a_stop_between_the_two_tables(spark, tmp_path, monkeypatch):
     day = "2023-01-02T07:00:00.0"
     first = [(1, 1, day, "A", "", "9" * 200), (2, 1, day, "A", "", "0.1"), (3, 1, day, "B", "", "5")]

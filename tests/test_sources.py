@@ -3,16 +3,16 @@
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from latebell.session import session_settings
 from latebell.settings import Band, Grid, ReportLayout, ReportSettings
 from latebell.sources.keyed_table import KeyedTable
 from latebell.sources.profiles import average_settings, ranking_settings
+from latebell.sources.sinks import write_lines
 from latebell.sources.text_files import read_numbered_lines
 from latebell.workspace import new_folder, shared_folder
 from tests.comparing import assert_same_rows
-from tests.files import write_file
+from tests.files import write_file, written_lines
 
 PAIRS = "name STRING, amount INT"
 
@@ -27,13 +27,13 @@ def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
         assert_same_rows(lines, [(line_id, *line) for line_id, line in enumerate(in_order, start=1)])
 
 
-@pytest.mark.parametrize("snapshot_every", [None, 2])
+@pytest.mark.parametrize("snapshot_every", [None, 1, 2])
 def test_keyed_table_inserts_updates_and_deletes(spark, tmp_path, snapshot_every):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"], snapshot_every)
-    assert table.version is None and table.read().isEmpty()
+    assert table.versions() == [] and table.read().isEmpty()
     versions = {1: [("a", 1), ("b", 1)], 5: [("a", 2), ("b", 0), ("c", 2)], 6: [("b", 3), ("c", 0)]}
     for version, rows in versions.items():
-        table.upsert(version, spark.createDataFrame(rows, PAIRS), delete_where=F.expr("amount = 0"))
+        table.upsert(version, spark.createDataFrame(rows, PAIRS), delete_where="amount = 0")
     assert_same_rows(table.read(), [("a", 2), ("b", 3)])
     assert_same_rows(table.read(before=6), [("a", 2), ("c", 2)])
     assert_same_rows(table.lookup(spark.createDataFrame([("b",), ("b",)], "name STRING"), before=5), [("b", 1)])
@@ -51,6 +51,19 @@ def test_keyed_table_applies_a_version_once_and_only_if_it_was_written_whole(spa
         table.upsert(1, table.read())
 
 
+def test_a_rerun_keeps_the_earlier_output_and_a_failed_one_changes_nothing(spark, tmp_path):
+    def write(line: str) -> None:
+        write_lines(spark.range(1).selectExpr(f"string({line}) AS line"), "line", str(tmp_path / "report"))
+
+    write("'first'")
+    with pytest.raises(Exception, match="lost on purpose"):
+        write("raise_error('lost on purpose')")
+    assert written_lines(tmp_path / "report") == ["first"]
+    write("'second'")
+    assert written_lines(tmp_path) == ["second"]
+    assert [written_lines(folder) for folder in tmp_path.glob(".report.replaced-*")] == [["first"]]
+
+
 def test_hours_win_over_days():
     assert average_settings({"win_hours": "6", "win_days": "7", "csv_sep": ";"}) == ReportSettings(Grid(6), separator=";")
 

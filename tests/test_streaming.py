@@ -32,19 +32,19 @@ def at(day: int, hour: float = 0) -> int:
 
 @pytest.fixture
 def crashing(monkeypatch) -> Callable:
-    """Run an action and make it fail right after its n-th Parquet write, before anything can be committed."""
+    """Run an action and make it fail right after its n-th write, before anything can be committed."""
 
     def run(action: Callable[[], None], after_writes: int) -> None:
-        write, writes = DataFrameWriter.parquet, []
+        write, writes = DataFrameWriter.save, []
 
-        def write_then_fail(writer: DataFrameWriter, path: str) -> None:
-            write(writer, path)
+        def write_then_fail(writer: DataFrameWriter, path: str, *more: str) -> None:
+            write(writer, path, *more)
             writes.append(path)
             if len(writes) == after_writes:
                 raise RuntimeError("crashed on purpose")
 
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crashed on purpose"):
-            patched.setattr(DataFrameWriter, "parquet", write_then_fail)
+            patched.setattr(DataFrameWriter, "save", write_then_fail)
             action()
 
     return run
@@ -103,7 +103,7 @@ def test_an_interrupted_replay_neither_loses_nor_repeats_a_line(spark, odd_data,
     def replay() -> None:
         replay_deliveries(read_table(spark, odd_data, "delay_lines"), str(tmp_path / "work"), report.job)
 
-    crashing(replay, after_writes=4)
+    crashing(replay, after_writes=7)
     replay()
     replay()
     assert_matches_definition(average_report_rows(report.read()).drop("events"), "boro_delay_report_stream", odd_data)
