@@ -64,7 +64,8 @@ def split_fields(line: str, separator: str) -> Column:
 def first_field(line: str, separator: str) -> Column:
     """The text of the first field of a well-quoted line."""
     raw = f"regexp_extract({line}, {literal(_field(separator))}, 0)"
-    return F.expr(f"""IF(startswith({line}, '"'), {_unquoted(raw)}, substring_index({line}, {literal(separator)}, 1))""")
+    plain = f"substring_index({line}, {literal(separator)}, 1)"
+    return F.expr(f"""IF(startswith({line}, '"'), {_unquoted(raw)}, {plain})""")
 
 
 def joined_fields(texts: str, separator: str) -> Column:

@@ -52,7 +52,8 @@ def _life_of_incident() -> WindowSpec:
 
 
 def _upsert_deliveries(table: KeyedTable, deliveries: list[int], rows: DataFrame, delete_where: str = "false") -> None:
-    table.upsert_each(deliveries, rows.where(_among(deliveries)).withColumn(VERSION, F.col("delivery_no")), delete_where)
+    versioned = rows.where(_among(deliveries)).withColumn(VERSION, F.col("delivery_no"))
+    table.upsert_each(deliveries, versioned, delete_where)
 
 
 class CurrentIncidents:
@@ -70,7 +71,10 @@ class CurrentIncidents:
             stored = self._table.lookup(arrived.select("incident_id"))
             rows = _current_per_delivery(arrived).selectExpr("*", "delivery_no AS first_delivery").unionByName(stored)
             so_far = _life_of_incident()
-            totals = {"first_delivery": F.min("first_delivery").over(so_far), "versions": F.sum("versions").over(so_far)}
+            totals = {
+                "first_delivery": F.min("first_delivery").over(so_far),
+                "versions": F.sum("versions").over(so_far),
+            }
             _upsert_deliveries(self._table, deliveries, rows.withColumns(totals))
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -91,7 +91,8 @@ def _each_reading(quantities: DataFrame) -> DataFrame:
         for name, amounts, pattern, least, most in _READINGS
     )
     amounts = (f"double(get(amounts, {place})) AS {name}" for place, name in enumerate("abc"))
-    return quantities.selectExpr("*", *amounts).selectExpr("*", f"inline(array({readings}))").where("reading IS NOT NULL")
+    each = quantities.selectExpr("*", *amounts).selectExpr("*", f"inline(array({readings}))")
+    return each.where("reading IS NOT NULL")
 
 
 def _meanings(candidates: DataFrame) -> DataFrame:

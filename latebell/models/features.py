@@ -33,7 +33,8 @@ def tokens(fields: Sequence[str]) -> Column:
 
 def commonest(examples: DataFrame, value: Column | str, n: int) -> list[str]:
     """The `n` values with the greatest total `weight`, commonest first."""
-    totals = examples.select("weight", value).toDF("weight", "value").groupBy("value").agg(F.expr("sum(weight) AS total"))
+    weighted = examples.select("weight", value).toDF("weight", "value")
+    totals = weighted.groupBy("value").agg(F.expr("sum(weight) AS total"))
     return [row.value for row in totals.orderBy(F.desc("total"), "value").take(n)]
 
 

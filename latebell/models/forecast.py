@@ -4,8 +4,6 @@ School traffic follows the week and the school year. A day's forecast is therefo
 earlier days with the same weekday: recent weeks weigh most, and so does the same time last year.
 """
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +14,9 @@ from latebell.workspace import checkpointed
 _HALF_LIFE_DAYS = 42
 _YEAR_OF_WEEKS = 364
 
+# Beyond this a day's weight is below 1e-10.
+_MEMORY_DAYS = 4 * _YEAR_OF_WEEKS
+
 # The weight of the same day last year, in weeks of recent history. A week either side of it gets half as much.
 _LAST_YEAR_WEIGHT = 3
 
@@ -29,20 +30,20 @@ def backtest_forecast(events: DataFrame, test_days: int = 28) -> DataFrame:
     """Forecast the last `test_days` days from the days before, beside the true `events` and the plain daily mean."""
     daily = checkpointed(events.groupBy("boro", utc_date("event_time").alias("day")).agg(F.expr("count(*) AS events")))
     first_day, last_day = (day or EPOCH for day in daily.selectExpr("min(day)", "max(day)").first())
-    last_no = (last_day - first_day) // timedelta(days=1)
+    last_no = (last_day - first_day).days
     history_days = last_no + 1 - test_days
     numbered = daily.withColumn("day_no", F.datediff("day", F.lit(first_day)))
 
     # Every daily count is offered to each test day. Days without events count as 0 through the divisors alone.
     pairs = numbered.withColumn("test_no", F.expr(f"explode(sequence({history_days}, {last_no}))"))
     in_history = f"day_no < {history_days}"
-    informative = f"{in_history} AND (test_no - day_no) % 7 = 0"
+    informative = f"{in_history} AND (test_no - day_no) % 7 = 0 AND test_no - day_no <= {_MEMORY_DAYS}"
     totals = pairs.groupBy("boro", "test_no").agg(
         F.expr("sum(IF(day_no = test_no, events, 0)) AS events"),
         F.expr(f"sum(IF({in_history}, events, 0)) AS history_events"),
         F.expr(f"sum(IF({informative}, events * {_weight('(test_no - day_no)')}, 0)) AS weighted_events"),
     )
-    lags = f"filter(sequence(0, test_no, 7), lag -> test_no - lag < {history_days})"
+    lags = f"filter(sequence(0, least(test_no, {_MEMORY_DAYS}), 7), lag -> test_no - lag < {history_days})"
     total_weight = f"aggregate({lags}, 0D, (total, lag) -> total + {_weight('lag')})"
     baseline = f"try_divide(history_events, {history_days})"
     return totals.where("history_events > 0").select(

@@ -11,7 +11,6 @@ from latebell.operators.reconcile import ValueTest, aligned_groups, findings
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
 from latebell.operators.windows import aggregate_windows
 from latebell.settings import CHECKING_RULES, ReportLayout, ReportSettings
-from latebell.workspace import checkpointed
 
 
 def average_check(raw: DataFrame, settings: ReportSettings) -> DataFrame:
@@ -50,5 +49,5 @@ def cross_check(raw: DataFrame, settings: ReportSettings, differs: ValueTest) ->
         for (name, side), report in reports.items()
     ]
     layout = ReportLayout(settings.separator, tuple(band.name for band in settings.bands))
-    groups = checkpointed(aligned_groups(reduce(DataFrame.unionByName, lines), layout))
+    groups = aligned_groups(reduce(DataFrame.unionByName, lines), layout)
     return findings(groups, differs).withColumnRenamed("comparison_id", "report")

@@ -76,7 +76,7 @@ def _clip_with_joins(histogram: DataFrame, keys: list[str], sigmas: float) -> Da
 def clipped_means(
     rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3, max_values: int = MAX_VALUES_IN_MEMORY
 ) -> DataFrame:
-    """Per group: `events` and their `mean`, those `kept` and their `clipped_mean`, and the clipping `rounds` it took."""
+    """Per group: `events` and their `mean`, those `kept` and their `clipped_mean`, and the `rounds` of clipping."""
     if sigmas < 1:
         raise ValueError("clipping at less than one standard deviation could remove every value")
     histogram = checkpointed(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.expr("count(*) AS weight")))

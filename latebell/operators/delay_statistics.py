@@ -69,7 +69,14 @@ def extreme_delays(events: DataFrame, grid: Grid = THIRTY_DAYS, limit: float = M
     affected = lookup_table(means.where(f"longest > {limit}").drop("events", "longest"))
     extremes = events.where(f"delay_minutes > {limit}").withColumn("window_start", window_start("event_time", grid))
     return extremes.join(affected, ["window_start", "boro"]).select(
-        "incident_id", "event_time", "window_start", "boro", "how_long_delayed", "delay_minutes", "avg_with", "avg_without"
+        "incident_id",
+        "event_time",
+        "window_start",
+        "boro",
+        "how_long_delayed",
+        "delay_minutes",
+        "avg_with",
+        "avg_without",
     )
 
 

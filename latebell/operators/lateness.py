@@ -14,6 +14,7 @@ from latebell.operators.windows import aggregate_windows, in_each_size
 from latebell.settings import DAILY, STANDARD_WINDOW_DAYS, Grid
 
 _SLICES_PER_CORE = 4
+_MAX_SLICES = 4096
 _EXACT_IN_A_DOUBLE = 2**53
 
 
@@ -36,7 +37,8 @@ def with_marks(events: DataFrame, slicer: Bucketizer, id_span: int = 100_000) ->
         ("received_at", "line_id"),
         f"struct(arrival_slice, IF(arrival_slice % 2 = 1, line_id div {id_span}, 0) AS id_slice)",
     )
-    rows = feeds.split(slicer.transform(events.withColumn("arrival_micros", F.expr("double(unix_micros(received_at))"))))
+    arrivals = events.withColumn("arrival_micros", F.expr("double(unix_micros(received_at))"))
+    rows = feeds.split(slicer.transform(arrivals))
     summaries = feeds.summarise(rows, newest="max(event_time)")
     rows = feeds.inherit(rows, summaries, earlier_mark=F.max("newest").over(feeds.earlier_blocks))
     own_mark = F.max("event_time").over(feeds.in_block.rowsBetween(Window.unboundedPreceding, -1))
@@ -54,7 +56,8 @@ def lateness_profile(
         .unionByName(reason_events(reason_lines).selectExpr("'reason' AS feed", *columns))
     )
     arrivals = delay_lines.select("received_at").unionByName(reason_lines.select("received_at"))
-    slicer = _arrival_slicer(arrivals, _SLICES_PER_CORE * events.sparkSession.sparkContext.defaultParallelism)
+    cores = events.sparkSession.sparkContext.defaultParallelism
+    slicer = _arrival_slicer(arrivals, min(_SLICES_PER_CORE * cores, _MAX_SLICES))
 
     late_by_size = []
     for days in window_days:

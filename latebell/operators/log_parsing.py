@@ -57,14 +57,14 @@ def _chunks(logs: DataFrame) -> DataFrame:
     """
     chunk = rf"(?s)(?:{_UNTIL_STAMP}{_STAMP}){{{_POLLS_PER_CHUNK}}}+|.++|\A\z"
     stamp_before = "IF(i > 0, substring_index(chunks[i - 1], '[', -1), NULL)"
-    each = f"transform(chunks, (chunk, i) -> named_struct('chunk_no', i, 'chunk', chunk, 'stamp_before', {stamp_before}))"
+    each = f"transform(chunks, (chunk, i) -> struct(i AS chunk_no, chunk AS chunk, {stamp_before} AS stamp_before))"
     numbered = let("chunks", f"regexp_extract_all(body, r'{chunk}', 0)", each)
     chunks = _with_headers(logs).selectExpr(*_LOG, f"inline({numbered})")
     return chunks.repartition(_TASKS_PER_CORE * logs.sparkSession.sparkContext.defaultParallelism, "log_id", "chunk_no")
 
 
 def split_polls(logs: DataFrame) -> DataFrame:
-    """One row per poll of each log. Rows without a time hold what follows a last stamp, if only ""; each log has one."""
+    """One row per poll. Each log also has a row without a time for what follows its last stamp, even if nothing."""
     poll = rf"\G({_UNTIL_STAMP})({_STAMP}|\z)"
     cut = _chunks(logs).selectExpr(
         "*", f"regexp_extract_all(chunk, r'{poll}', 1) AS texts", f"regexp_extract_all(chunk, r'{poll}', 2) AS stamps"
@@ -83,7 +83,8 @@ def split_polls(logs: DataFrame) -> DataFrame:
 
 def _with_items(polls: DataFrame, id_field: str, value_fields: Sequence[str]) -> DataFrame:
     """Add `items`, the poll's objects; null if it is corrupt or was never stamped."""
-    item = StructType([StructField(id_field, VariantType()), *(StructField(name, StringType()) for name in value_fields)])
+    readings = [StructField(name, StringType()) for name in value_fields]
+    item = StructType([StructField(id_field, VariantType()), *readings])
     parsed = with_once(polls, "items", F.when(F.isnotnull("polled_at"), parse_whole("poll_text", ArrayType(item))))
     return parsed.withColumn("items", F.expr("IF(exists(items, item -> item IS NULL), NULL, items)"))
 

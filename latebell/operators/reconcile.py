@@ -6,7 +6,6 @@ comparison spreads over its row keys. "Missing" means only in expected, "extra"
 """
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +19,25 @@ ValueTest = Callable[[Column, Column], Column]
 
 _ROW = ["comparison_id", "row_key"]
 _GROUP = [*_ROW, "group_name"]
-_BOTH_HAVE_GROUP = "expected_has_group AND actual_has_group"
+_BOTH_HAVE_GROUP = "row_status = 'common' AND expected_has_group AND actual_has_group"
+
+# Findings above the level of pairs, as tests on a row of `aligned_groups`. A row's first group speaks for the row.
+_STRUCTURAL_FINDINGS = {
+    ("row", "missing"): "group_no = 0 AND row_status = 'missing'",
+    ("row", "extra"): "group_no = 0 AND row_status = 'extra'",
+    ("group", "missing"): "row_status = 'common' AND expected_has_group AND NOT actual_has_group",
+    ("group", "extra"): "row_status = 'common' AND actual_has_group AND NOT expected_has_group",
+    ("group", "malformed in expected"): "expected_state = 'malformed'",
+    ("group", "malformed in actual"): "actual_state = 'malformed'",
+}
 
 _TALLIES = {
     "common_rows": "count_if(group_no = 0 AND row_status = 'common')",
-    "missing_rows": "count_if(group_no = 0 AND row_status = 'missing')",
-    "extra_rows": "count_if(group_no = 0 AND row_status = 'extra')",
-    "missing_groups": "count_if(row_status = 'common' AND expected_has_group AND NOT actual_has_group)",
-    "extra_groups": "count_if(row_status = 'common' AND actual_has_group AND NOT expected_has_group)",
+    **{
+        f"{status}_{level}s": f"count_if({_STRUCTURAL_FINDINGS[level, status]})"
+        for level in ("row", "group")
+        for status in ("missing", "extra")
+    },
     "missing_pairs": "sum(array_size(filter(differences, pair -> pair.actual_value IS NULL)))",
     "extra_pairs": "sum(array_size(filter(differences, pair -> pair.expected_value IS NULL)))",
     "value_mismatches": "sum(array_size(filter(differences, pair -> pair.expected_value != pair.actual_value)))",
@@ -92,7 +102,7 @@ def group_diff(groups: DataFrame) -> DataFrame:
 
 def _differing_pairs(groups: DataFrame) -> DataFrame:
     # An inner `inline` would make Spark build the list once more, just to test that it is not empty.
-    each = groups.where(f"row_status = 'common' AND {_BOTH_HAVE_GROUP}").selectExpr(*_GROUP, "inline_outer(differences)")
+    each = groups.where(_BOTH_HAVE_GROUP).selectExpr(*_GROUP, "inline_outer(differences)")
     return each.where("pair_key IS NOT NULL")
 
 
@@ -129,7 +139,7 @@ def value_diff(groups: DataFrame, differs: ValueTest) -> DataFrame:
 
 def tie_aware_verdicts(groups: DataFrame, top_n: int = DEFAULT_SETTINGS.top_n) -> DataFrame:
     """Call each pair of rankings "same", "different", or "tie" if they only break a tie for last place differently."""
-    rankings = groups.where(f"row_status = 'common' AND group_name != '' AND {_BOTH_HAVE_GROUP}").withColumns(
+    rankings = groups.where(f"group_name != '' AND {_BOTH_HAVE_GROUP}").withColumns(
         {f"{side}_counts": F.map_values(pairs(f"{side}_fields")) for side in SIDES}
     )
     lowest = "array_min(transform(concat(expected_counts, actual_counts), text -> try_cast(text AS BIGINT)))"
@@ -149,29 +159,22 @@ def findings(groups: DataFrame, differs: ValueTest | None = None) -> DataFrame:
 
     Unequal value texts are all reported, unless `differs` narrows them down.
     """
-    unequal = _differing_pairs(groups)
-    if differs:
-        expected, actual = F.col("expected_value"), F.col("actual_value")
-        unequal = unequal.where(expected.isNull() | actual.isNull() | differs(expected, actual))
-    parts = [
-        groups.where("group_no = 0 AND row_status != 'common'").selectExpr(
-            "'row' AS level", "row_status AS status", *_ROW
-        ),
-        group_diff(groups).selectExpr("'group' AS level", "status", *_GROUP),
-        *(
-            groups.where(f"{side}_state = 'malformed'").selectExpr(
-                "'group' AS level", f"'malformed in {side}' AS status", *_GROUP
-            )
-            for side in SIDES
-        ),
-        unequal.selectExpr(
-            "IF(expected_value != actual_value, 'value', 'pair') AS level",
-            """CASE WHEN actual_value IS NULL THEN 'missing'
-                    WHEN expected_value IS NULL THEN 'extra' ELSE 'differs' END AS status""",
-            "*",
-        ),
-    ]
-    return reduce(lambda found, part: found.unionByName(part, allowMissingColumns=True), parts)
+    structural = ", ".join(
+        f"named_struct('level', '{level}', 'status', IF({test}, '{status}', NULL), 'pair', NULL)"
+        for (level, status), test in _STRUCTURAL_FINDINGS.items()
+    )
+    of_pairs = """transform(differences, pair -> named_struct(
+        'level', IF(pair.expected_value != pair.actual_value, 'value', 'pair'),
+        'status', CASE WHEN pair.actual_value IS NULL THEN 'missing'
+                       WHEN pair.expected_value IS NULL THEN 'extra' ELSE 'differs' END,
+        'pair', pair))"""
+    each = f"inline(concat(filter(array({structural}), finding -> finding.status IS NOT NULL), {of_pairs}))"
+    found = groups.selectExpr(*_GROUP, each).selectExpr(
+        *_ROW, "level", "status", "IF(level = 'row', NULL, group_name) AS group_name", "pair.*"
+    )
+    if differs is None:
+        return found
+    return found.where(F.expr("level != 'value'") | differs(F.col("expected_value"), F.col("actual_value")))
 
 
 def error_summary(groups: DataFrame, lines: DataFrame) -> DataFrame:

@@ -203,8 +203,8 @@ def whole_series(samples: DataFrame, series: Sequences) -> DataFrame:
     A record cannot outgrow a Spark row, about 50 million points; `series_parts` has no such limit.
     """
     blocks = series.summarise(series.split(samples), points=f"sort_array(collect_list({_point(series)}))")
-    in_order = f"""flatten(array_sort(
-        collect_list(struct({BLOCK}, points)), (a, b) -> IF(a.{BLOCK} < b.{BLOCK}, -1, int(a.{BLOCK} > b.{BLOCK}))).points)"""
+    by_block = f"(a, b) -> int(a.{BLOCK} > b.{BLOCK}) - int(a.{BLOCK} < b.{BLOCK})"
+    in_order = f"flatten(array_sort(collect_list(struct({BLOCK}, points)), {by_block}).points)"
     records = blocks.groupBy(*series.keys).agg(F.expr(f"{in_order} AS points"))
     return records.withColumn("started_at", F.expr("points[0].polled_at")).selectExpr(*series.keys, *_record_columns())
 

@@ -7,6 +7,7 @@ WITH parts AS (
     FROM metric_logs
 )
 SELECT log_id, IF(json_type(header, '$.name') = 'VARCHAR', header ->> '$.name', 'missing') AS vertex_name,
-       IF(json_type(header, '$.parallelism') = 'UBIGINT', TRY_CAST(header ->> '$.parallelism' AS INT), NULL) AS parallelism,
+       CASE WHEN json_type(header, '$.parallelism') = 'UBIGINT'
+            THEN TRY_CAST(header ->> '$.parallelism' AS INT) END AS parallelism,
        text[len(header_text) + 1:] AS body
 FROM parts

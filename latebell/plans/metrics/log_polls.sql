@@ -15,7 +15,8 @@ WITH pieces AS (
     FROM polls
     WHERE stamp IS NOT NULL
 )
-SELECT log_id, vertex_name, poll_no, make_timestamp((replace(stamp, ',', '.')::DECIMAL(24, 6) * 1000000)::BIGINT) AS polled_at,
+SELECT log_id, vertex_name, poll_no,
+       make_timestamp((replace(stamp, ',', '.')::DECIMAL(24, 6) * 1000000)::BIGINT) AS polled_at,
        CASE WHEN json_type(poll) = 'ARRAY' AND list_has_all(['OBJECT'], json_type(poll, '$[*]'))
             THEN poll -> '$[*]' END AS items
 FROM parsed

@@ -18,6 +18,7 @@ WITH samples AS (
     SELECT * REPLACE (place + 1 AS place, 60000000 AS micros, true AS padded)
     FROM (FROM kept QUALIFY place = max(place) OVER (PARTITION BY log_id, metric_id) AND micros < 60000000)
 )
-SELECT log_id, vertex_name, metric_id, row_number() OVER (PARTITION BY log_id, metric_id ORDER BY place)::INT AS point_no,
+SELECT log_id, vertex_name, metric_id,
+       row_number() OVER (PARTITION BY log_id, metric_id ORDER BY place)::INT AS point_no,
        micros / 1e6 AS elapsed_seconds, metric_value, padded, series_mean
 FROM points

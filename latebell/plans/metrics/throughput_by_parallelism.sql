@@ -10,7 +10,8 @@ WITH steady AS (
     GROUP BY log_id, metric_id
 )
 SELECT vertex_name, direction, parallelism, count(*) AS series_count, avg(rate) AS mean_rate,
-       avg(rate) / nullif(first(avg(rate)) OVER (PARTITION BY vertex_name, direction ORDER BY parallelism), 0) AS efficiency
+       avg(rate) / nullif(first(avg(rate)) OVER (PARTITION BY vertex_name, direction ORDER BY parallelism), 0)
+           AS efficiency
 FROM rates JOIN log_headers USING (log_id)
 WHERE parallelism BETWEEN 1 AND 1000000
 GROUP BY 1, 2, 3

@@ -8,4 +8,5 @@ WITH lists AS (
 )
 SELECT window_start, morning.ranking AS am, afternoon.ranking AS pm,
        list_sort(list_intersect(coalesce(morning.reasons, []), coalesce(afternoon.reasons, []))) AS in_both
-FROM (FROM lists WHERE band = 'AM') AS morning FULL JOIN (FROM lists WHERE band = 'PM') AS afternoon USING (window_start)
+FROM (FROM lists WHERE band = 'AM') AS morning
+FULL JOIN (FROM lists WHERE band = 'PM') AS afternoon USING (window_start)

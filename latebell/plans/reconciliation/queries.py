@@ -22,6 +22,11 @@ def report_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return reconcile_reports(read_table(spark, data_dir, "report_lines"), new_folder(spark, "reconciliation"))
 
 
+def report_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One worklist of all row, group, pair and value differences beyond rounding, and of all malformed groups."""
+    return reconcile.findings(_groups(spark, data_dir), reconcile.beyond(ROUNDING_TOLERANCE))
+
+
 def report_pairs_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report files as one row per key and value, plus one for each empty or malformed group."""
     return report_pairs(read_table(spark, data_dir, "report_lines"))

@@ -7,7 +7,9 @@ WITH last_lines AS (
 ), placed AS (
     SELECT *, coalesce(last(IF(field IN ('AM', 'PM'), field, NULL) IGNORE NULLS)
                        OVER (PARTITION BY line_id ORDER BY place), '') AS group_name
-    FROM (SELECT * EXCLUDE (rest), unnest(rest) AS field, unnest(range(greatest(len(rest), 1))) AS place FROM last_lines)
+    FROM (
+        SELECT * EXCLUDE (rest), unnest(rest) AS field, unnest(range(greatest(len(rest), 1))) AS place FROM last_lines
+    )
 ), grouped AS (
     SELECT comparison_id, report_side, row_key, group_name,
            coalesce(list(field ORDER BY place) FILTER (field NOT IN ('AM', 'PM')), []) AS items

@@ -17,6 +17,13 @@ from latebell.streaming.replay import replay_deliveries
 from latebell.streaming.reports import AverageReportStream, LiveReports, RankingReportStream
 from latebell.workspace import new_folder
 
+_BYTES_PER_BATCH = 512 * 2**30
+
+
+def _in_any_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """A table as a stream of bounded micro-batches, so that a long backfill commits its progress as it goes."""
+    return stream_table(spark, data_dir, table, maxBytesPerTrigger=str(_BYTES_PER_BATCH))
+
 
 def _archived_feed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_table(spark, data_dir, table).select("delivery_no", "line_text")
@@ -69,14 +76,14 @@ def boro_delay_grace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def boro_delay_upsert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live table of daily borough averages for which no event is too late."""
     averages = RunningAverages(spark, new_folder(spark, "running-averages"))
-    averages.job(stream_table(spark, data_dir, "delay_lines")).catch_up()
+    averages.job(_in_any_order(spark, data_dir, "delay_lines")).catch_up()
     return averages.read()
 
 
 def boro_delay_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's average and longest delay over the seven days from every midnight."""
     averages = SlidingAverages(spark, new_folder(spark, "sliding-averages"))
-    averages.job(stream_table(spark, data_dir, "delay_lines")).catch_up()
+    averages.job(_in_any_order(spark, data_dir, "delay_lines")).catch_up()
     return averages.read()
 
 
@@ -90,21 +97,21 @@ def boro_peak_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def feeds_hourly_join_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hour by hour, the average delay from one feed beside the leading reason from the other."""
     joined = JoinedFeeds(spark, new_folder(spark, "joined-feeds"))
-    joined.job(stream_table(spark, data_dir, "delay_lines"), stream_table(spark, data_dir, "reason_lines")).catch_up()
+    joined.job(_in_any_order(spark, data_dir, "delay_lines"), _in_any_order(spark, data_dir, "reason_lines")).catch_up()
     return joined.read()
 
 
 def both_reports_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of both daily reports, kept up to date from one stream of raw incidents."""
     reports = RevisedReports(spark, new_folder(spark, "revised-reports"))
-    reports.job(stream_table(spark, data_dir, "incidents")).catch_up()
+    reports.job(_in_any_order(spark, data_dir, "incidents")).catch_up()
     return reports.read()
 
 
 def incident_csv_ingest_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per export file, how many records the ingestion stream stored and how many it quarantined."""
     ingest = ExportIngest(spark, new_folder(spark, "ingest"))
-    ingest.job(stream_table(spark, data_dir, "incident_csv")).catch_up()
+    ingest.job(_in_any_order(spark, data_dir, "incident_csv")).catch_up()
     return ingest.read()
 
 
@@ -119,7 +126,7 @@ def incident_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def route_disruption_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chains of two or more incidents on one route, each at most half an hour after the one before."""
     disruptions = RouteDisruptions(spark, new_folder(spark, "disruptions"))
-    disruptions.job(stream_table(spark, data_dir, "incidents")).catch_up()
+    disruptions.job(_in_any_order(spark, data_dir, "incidents")).catch_up()
     return disruptions.read()
 
 

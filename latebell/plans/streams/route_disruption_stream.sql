@@ -1,6 +1,8 @@
 -- uses: timed_incidents
 WITH gaps AS (
-    SELECT *, event_time > lag(event_time) OVER (PARTITION BY route_no ORDER BY event_time) + INTERVAL 30 MINUTE AS is_break
+    SELECT *,
+           event_time > lag(event_time) OVER (PARTITION BY route_no ORDER BY event_time) + INTERVAL 30 MINUTE
+               AS is_break
     FROM timed_incidents
     WHERE route_no IS NOT NULL
 ), chains AS (

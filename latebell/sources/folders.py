@@ -15,6 +15,10 @@ class Folder:
         self._root = self._hadoop_path(path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def is_local(self) -> bool:
+        return self._fs.getUri().getScheme() == "file"
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 

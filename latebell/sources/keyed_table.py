@@ -64,7 +64,7 @@ class KeyedTable:
         """Apply several new versions in order from one write. The column `table_version` assigns the rows to them."""
         applied = self.versions()
         if applied and min(versions) <= applied[-1]:
-            raise ValueError(f"{self.path} is at version {applied[-1]} and cannot take the older version {min(versions)}")
+            raise ValueError(f"{self.path} is at version {applied[-1]} and cannot take older version {min(versions)}")
         self._commit(_CHANGES, sorted(versions), rows.withColumn(DELETED, F.expr(delete_where)))
         if self._snapshot_every and len(self._live_folders(None)) > self._snapshot_every:
             current = self.read().selectExpr("*", f"{max(versions)} AS {VERSION}", f"false AS {DELETED}")
@@ -76,7 +76,8 @@ class KeyedTable:
         if len(versions) == 1:
             rows.write.save(self._folder(write_id, versions[0]), "parquet")
         else:
-            rows.selectExpr("*", f"{VERSION} AS part").write.save(f"{self.path}/{write_id}", "parquet", partitionBy="part")
+            parted = rows.withColumn("part", F.col(VERSION))
+            parted.write.save(f"{self.path}/{write_id}", "parquet", partitionBy="part")
         for version in versions:
             Folder(self.spark, self._folder(write_id, version)).create()
             self._commits.write_note(f"{kind}.{version}.{write_id}")

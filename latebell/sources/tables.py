@@ -36,7 +36,7 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return read_as(spark, f"{data_dir}/{table}.parquet", table)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, table: str, **options: str) -> DataFrame:
     """Read a table as a stream, in place."""
     # The file source refuses the plain path of a single file but takes a pattern that matches it.
-    return stream_as(spark, f"{data_dir}/{{{table}}}.parquet", table)
+    return stream_as(spark, f"{data_dir}/{{{table}}}.parquet", table, **options)

@@ -32,7 +32,8 @@ class RunningAverages:
     def __init__(self, spark: SparkSession, output: str, grid: Grid = DAILY) -> None:
         self._output, self._grid = output, grid
         schema = (
-            "window_start TIMESTAMP, boro STRING, events BIGINT, avg_delay DOUBLE, first_delivery INT, last_delivery INT"
+            "window_start TIMESTAMP, boro STRING, events BIGINT, avg_delay DOUBLE, "
+            "first_delivery INT, last_delivery INT"
         )
         self._table = KeyedTable(spark, f"{output}/averages", schema, _KEYS)
 
@@ -59,7 +60,8 @@ class SlidingAverages:
     def __init__(self, spark: SparkSession, output: str, days: int = 7) -> None:
         self._output, self._days = output, days
         schema = (
-            "window_start TIMESTAMP, window_end TIMESTAMP, boro STRING, events BIGINT, avg_delay DOUBLE, max_delay DOUBLE"
+            "window_start TIMESTAMP, window_end TIMESTAMP, boro STRING, "
+            "events BIGINT, avg_delay DOUBLE, max_delay DOUBLE"
         )
         self._table = KeyedTable(spark, f"{output}/averages", schema, _KEYS)
 
@@ -136,7 +138,8 @@ class GracefulAverages:
         """Per closed window and borough, the `events` counted, their `avg_delay`, and the events `dropped`."""
         keys = "window_start TIMESTAMP, boro STRING"
         counted = read_batches(self._spark, f"{self._output}/averages", f"{keys}, events BIGINT, avg_delay DOUBLE")
-        dropped = read_batches(self._spark, f"{self._output}/late", keys).groupBy(*_KEYS).agg(F.expr("count(*) dropped"))
+        late = read_batches(self._spark, f"{self._output}/late", keys)
+        dropped = late.groupBy(*_KEYS).agg(F.expr("count(*) AS dropped"))
         return counted.join(dropped, _KEYS, "full").fillna(0, ["events", "dropped"])
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:

@@ -17,7 +17,15 @@ BatchSink = Callable[[DataFrame, int], None]
 # chained. With a single one, this drops an event as soon as any earlier batch has closed its window.
 PROMPT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
 
-_CORES_PER_SMALL_STATE_PARTITION = 4
+# On a local disk Spark's default manager starts several shell processes for every checkpoint file.
+_LOCAL_CHECKPOINTS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
+STATE_PARTITIONS_SETTING = "spark.latebell.statePartitions"
+_CORES_PER_STATE_PARTITION = 4
 _END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
 
 
@@ -25,9 +33,10 @@ def small_state(spark: SparkSession) -> dict[str, str]:
     """Settings for state of one row per window and label.
 
     Events are totalled before the shuffle, so few partitions suffice, and each costs files in every batch.
+    Their number is fixed when a stream first starts; `spark.latebell.statePartitions` chooses it.
     """
-    partitions = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_SMALL_STATE_PARTITION)
-    return {"spark.sql.shuffle.partitions": str(partitions)}
+    partitions = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)
+    return {"spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, str(partitions))}
 
 
 def store_totals(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
@@ -81,7 +90,8 @@ class StreamJob:
         """Send `rows` to a function of each micro-batch, or append them to the Parquet folder `sink`."""
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
         writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
-        return cls(rows.sparkSession, writer, conf or {}, end_of_input)
+        storage = _LOCAL_CHECKPOINTS if Folder(rows.sparkSession, output).is_local else {}
+        return cls(rows.sparkSession, writer, {**storage, **(conf or {})}, end_of_input)
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run in the background until stopped, with one micro-batch per interval."""

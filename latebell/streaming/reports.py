@@ -103,7 +103,9 @@ class RankingReportStream(_WindowReport):
         full = ranking_report(counts, self.settings).selectExpr("window_start", "report_line AS full_line")
         stored = self.read().withColumnRenamed("report_line", "streamed_line")
         wrong = checkpointed(
-            stored.join(full, "window_start", "right").where("NOT streamed_line <=> full_line").join(late, "window_start")
+            stored.join(full, "window_start", "right")
+            .where("NOT streamed_line <=> full_line")
+            .join(late, "window_start")
         )
         if not wrong.isEmpty():
             repairs = self._repairs()

@@ -91,7 +91,7 @@ def _incident_csv(rng: random.Random) -> list[dict]:
         lines.append(";".join(f'"{text}"' if ";" in text or rng.random() < 0.1 else text for text in fields))
     rng.shuffle(lines)
     return [
-        {"line_id": FIRST_ID + n, "file_name": f"odd-{n % 3}", "line_no": n // 3 + 1, "delivery_no": 1, "line_text": text}
+        dict(line_id=FIRST_ID + n, file_name=f"odd-{n % 3}", line_no=n // 3 + 1, delivery_no=1, line_text=text)
         for n, text in enumerate(lines)
     ]
 
@@ -156,7 +156,7 @@ def _metric_samples(rng: random.Random) -> list[dict]:
 
 
 def _report_settings(rng: random.Random) -> list[dict]:
-    usual = {"am_start": "00:00", "am_end": "11:59", "pm_start": "11:59", "pm_end": "23:59", "top_n": "2", "csv_sep": ","}
+    usual = dict(am_start="00:00", am_end="11:59", pm_start="11:59", pm_end="23:59", top_n="2", csv_sep=",")
     changes = [
         {"win_hours": "5", "csv_sep": "'\\ ${x}"},
         {"win_hours": "0048", "top_n": "9999", "csv_sep": "\t"},

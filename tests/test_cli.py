@@ -65,7 +65,8 @@ def test_blank_delays_can_be_kept(export, tmp_path):
 
 
 def test_quoted_line_breaks_can_be_allowed(tmp_path):
-    export = write_file(tmp_path / "in.csv", 'header\n;1;;;;Other;"two\n""lines""";2015-09-01T05:00:00.0;;Quarry;;7;x\n')
+    record = ';1;;;;Other;"two\n""lines""";2015-09-01T05:00:00.0;;Quarry;;7;x'
+    export = write_file(tmp_path / "in.csv", f"header\n{record}\n")
     run("report", "delay", export, tmp_path / "report", "--from", "multi-line-exports")
     assert written_lines(tmp_path / "report") == ["01-09-2015,Quarry,7.0"]
 
@@ -90,7 +91,8 @@ def test_checking_report_of_delays(spark, export, tmp_path):
 def test_ranking_report_reconciles_with_its_checking_report(export, tmp_path, capsys):
     run("check", "reason", export, tmp_path / "check")
     run("report", "reason", export, tmp_path / "report")
-    assert written_lines(tmp_path / "check/report")[1:] == ["02-09-2015,AM,Flat_Tire,1,,PM,", "04-09-2015,AM,,PM,Other,1,"]
+    one_sided = ["02-09-2015,AM,Flat_Tire,1,,PM,", "04-09-2015,AM,,PM,Other,1,"]
+    assert written_lines(tmp_path / "check/report")[1:] == one_sided
     assert run("reconcile", tmp_path / "check/report", tmp_path / "report", tmp_path / "diff") == 0
     assert "common_rows: 3" in capsys.readouterr().out
 
@@ -124,7 +126,8 @@ def test_reconcile_takes_other_markers_and_separators(tmp_path, markers, exit_co
 
 
 def test_curves_from_a_log_with_corrupt_polls(tmp_path):
-    polls = [("[]", "99,0"), (0, "100,0"), (0, "101.0"), ('[{"id":"m","av', "101.5"), (5, " 102.0 "), (5, "103"), (5, "104")]
+    polls = [("[]", "99,0"), (0, "100,0"), (0, "101.0"), ('[{"id":"m","av', "101.5")]
+    polls += [(5, " 102.0 "), (5, "103"), (5, "104")]
     body = "".join(
         (poll if isinstance(poll, str) else json.dumps([{"id": "m", "avg": poll}])) + json.dumps([stamp])
         for poll, stamp in polls

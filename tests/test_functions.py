@@ -72,7 +72,8 @@ def test_cleaning_switches(spark, rules, cases):
 
 
 def test_arrival_is_floored_to_whole_seconds(spark):
-    cases = {"2015-09-01T08:29:29.25": 0.5, "2015-09-01T08:30:00.001": 86399 / 60, "1969-01-01T08:00:00.0": 30, "": None}
+    cases = {"2015-09-01T08:29:29.25": 0.5, "2015-09-01T08:30:00.001": 86399 / 60}
+    cases |= {"1969-01-01T08:00:00.0": 30, "": None}
     assert_cases(spark, cases, text_minutes("'est 8:30am'", "event_time"))
 
 

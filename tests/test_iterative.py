@@ -88,7 +88,7 @@ def test_level_shifts(spark, max_samples):
         "just long enough": [0.0] * 5 + [9.0] * 5,
         "constant": [0.1] * 40,
         "tied cuts": [0.0] * 6 + [5.0] * 4 + [0.0] * 6,
-        "far from zero": [1e9 + level + rng.gauss(0, 0.3) for level in (0, 8, 2, 12) for _ in range(rng.randrange(9, 30))],
+        "far from zero": [1e9 + x + rng.gauss(0, 0.3) for x in (0, 8, 2, 12) for _ in range(rng.randrange(9, 30))],
     }
     points = {name: [(3 * n - 20, x) for n, x in enumerate(values)] for name, values in levels.items()}
     rows = [(name, *point) for name in points for point in points[name]]

@@ -75,7 +75,8 @@ def test_amendments_withdraw_exactly_even_after_a_stop_between_the_two_tables(sp
 def test_a_report_has_no_errors_against_itself(spark, odd_data, tmp_path):
     expected = read_table(spark, odd_data, "report_lines").where("report_side = 'expected'")
     totals = reconcile_reports(expected.unionByName(expected.withColumn("report_side", F.lit("actual"))), str(tmp_path))
-    assert rows_of(totals.selectExpr("sum(errors + extra_groups + value_mismatches)", "sum(common_rows) > 0")) == [(0, True)]
+    faults, common_rows = totals.selectExpr("sum(errors + extra_groups + value_mismatches)", "sum(common_rows)").first()
+    assert faults == 0 < common_rows
 
 
 def test_the_caller_decides_which_values_differ(spark):

@@ -24,7 +24,8 @@ def frame(result: DataFrame) -> pd.DataFrame:
 
 def incidents(spark, rows: list[dict]) -> DataFrame:
     usual = {"delivery_no": 1, "occurred_on": "2023-01-02T07:00:00.0"}
-    return spark.createDataFrame([{"incident_id": n, **usual, **row} for n, row in enumerate(rows)], SCHEMAS["incidents"])
+    numbered = [{"incident_id": n, **usual, **row} for n, row in enumerate(rows)]
+    return spark.createDataFrame(numbered, SCHEMAS["incidents"])
 
 
 def test_delay_model_beats_the_median(spark, odd_data):

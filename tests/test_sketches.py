@@ -19,7 +19,8 @@ def many_events(spark):
         "IF(id % 1000 = 0, 'quiet', 'busy') AS boro",
         "double(pmod(xxhash64(id), 100000)) / 7 - 50 AS delay_minutes",
         "string(pmod(xxhash64(id, 1), 40000)) AS bus_no",
-        "string(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN id % 350 WHEN id > 89700 THEN -2 ELSE id END) route_no",
+        """string(CASE WHEN id % 3 = 0 THEN -1 WHEN id % 10 = 1 THEN id % 350
+                       WHEN id > 89700 THEN -2 ELSE id END) AS route_no""",
         "'rain' AS reason",
     )
 

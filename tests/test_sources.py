@@ -42,7 +42,8 @@ def test_keyed_table_inserts_updates_and_deletes(spark, tmp_path, snapshot_every
 def test_keyed_table_applies_a_version_once_and_only_if_it_was_written_whole(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ["name"])
     with pytest.raises(Exception, match="lost on purpose"):
-        table.upsert(2, spark.range(9).selectExpr("string(id) name", "IF(id < 8, 1, raise_error('lost on purpose')) amount"))
+        amount = "IF(id < 8, 1, raise_error('lost on purpose')) AS amount"
+        table.upsert(2, spark.range(9).selectExpr("string(id) AS name", amount))
     assert table.read().isEmpty()
     for amount in (1, 2):
         table.upsert(2, spark.createDataFrame([("a", amount)], PAIRS))
@@ -65,7 +66,8 @@ def test_a_rerun_keeps_the_earlier_output_and_a_failed_one_changes_nothing(spark
 
 
 def test_hours_win_over_days():
-    assert average_settings({"win_hours": "6", "win_days": "7", "csv_sep": ";"}) == ReportSettings(Grid(6), separator=";")
+    profile = {"win_hours": "6", "win_days": "7", "csv_sep": ";"}
+    assert average_settings(profile) == ReportSettings(Grid(6), separator=";")
 
 
 @pytest.mark.parametrize(
