@@ -4,6 +4,7 @@ import argparse
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from latebell.jobs import incidents, metrics, reconciliation, reports
@@ -224,5 +225,10 @@ def build_parser() -> Parser:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    args = build_parser().parse_args(argv)
-    return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    """Run one command. Unusable arguments or paths end it with exit code 2."""
+    parser = build_parser()
+    args = parser.parse_args(argv)
+    try:
+        return args.run(SparkSession.getActiveSession() or build_session(), args) or 0
+    except (ValueError, FileExistsError, AnalysisException) as problem:
+        parser.error(str(problem))

@@ -119,9 +119,17 @@ class AmendedAverages:
         withdrawn = F.lag("added").over(_life_of_incident())
         _upsert_deliveries(self._ledger, deliveries, entries.withColumn("withdrawn", withdrawn))
 
+    def _entries_behind(self, deliveries: list[int]) -> DataFrame:
+        """The ledger from the oldest window that these deliveries affect onwards."""
+        if deliveries == self._ledger.versions():
+            return self._ledger.history()
+        oldest = "coalesce(unix_millis(min(least(added.window_start, withdrawn.window_start))), 0)"
+        since = f"timestamp_millis({self._ledger.history(deliveries).selectExpr(oldest).first()[0]})"
+        return self._ledger.history().where(f"added.window_start >= {since} OR withdrawn.window_start >= {since}")
+
     def _revise(self, deliveries: list[int]) -> None:
         booked = (
-            self._ledger.history()
+            self._entries_behind(deliveries)
             .selectExpr(
                 f"greatest(delivery_no, {deliveries[0] - 1}) AS booked_in",
                 "stack(2, added, 1, withdrawn, -1) AS (entry, sign)",

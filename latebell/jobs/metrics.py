@@ -16,11 +16,14 @@ from latebell.operators.series import (
 from latebell.sources.sinks import write_json
 from latebell.workspace import checkpointed
 
+POINTS_PER_RECORD = 10_000
+
 
 def export_curves(logs: DataFrame, output: str, value_field: str = "value", horizon_seconds: float = 60) -> DataFrame:
     """Write each metric of each log as a compact curve that lasts at least `horizon_seconds`.
 
-    There is one JSON record per point, with the series' vertex name and its mean before thinning.
+    A JSON record holds a series' vertex name, its mean before thinning and its `[seconds, value]` points.
+    A very long curve continues in records with the next `part_no`.
     """
     points = change_points(log_samples(logs, [value_field]), LOG_SERIES, keep_last=True)
     curves = checkpointed(
@@ -28,7 +31,9 @@ def export_curves(logs: DataFrame, output: str, value_field: str = "value", hori
             *LOG_SERIES.keys, "point_no", "elapsed_seconds", "metric_value", "padded", "series_mean"
         )
     )
-    write_json(curves, output)
+    part_no = F.expr(f"(point_no - 1) div {POINTS_PER_RECORD} + 1 AS part_no")
+    in_order = "sort_array(collect_list(struct(point_no, array(elapsed_seconds, metric_value) AS point))).point"
+    write_json(curves.groupBy(*LOG_SERIES.keys, "series_mean", part_no).agg(F.expr(f"{in_order} AS points")), output)
     return curves
 
 

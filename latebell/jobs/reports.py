@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame
 
 from latebell.operators.checking import average_check, ranking_check
-from latebell.operators.cleaning import rejects, report_outcomes
 from latebell.operators.profile_reports import average_reports, ranking_reports
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
-from latebell.settings import CHECKING_RULES, DEFAULT_SETTINGS, ReportSettings
+from latebell.settings import DEFAULT_SETTINGS, ReportSettings
 from latebell.sources.profiles import average_settings, load_profiles, ranking_settings
 from latebell.sources.sinks import write_lines, write_table
 from latebell.workspace import checkpointed
@@ -30,14 +29,16 @@ def publish_ranking_report(events: DataFrame, output: str, settings: ReportSetti
 
 def publish_average_check(raw: DataFrame, output: str, rejected: str, settings: ReportSettings) -> DataFrame:
     """Write the checking form of the average report to `output`, and the rows that it refuses to `rejected`."""
-    write_table(rejects(report_outcomes(raw, ["delay"], CHECKING_RULES)), rejected)
-    return _publish(average_check(raw, settings), output)
+    check = average_check(raw, settings)
+    write_table(check.rejected, rejected)
+    return _publish(check.report, output)
 
 
 def publish_ranking_check(raw: DataFrame, output: str, rejected: str, settings: ReportSettings) -> DataFrame:
     """Write the checking form of the ranking report to `output`, and the rows that it refuses to `rejected`."""
-    write_table(rejects(report_outcomes(raw, ["reason"])), rejected)
-    return _publish(ranking_check(raw, settings), output)
+    check = ranking_check(raw, settings)
+    write_table(check.rejected, rejected)
+    return _publish(check.report, output)
 
 
 def publish_average_profiles(events: DataFrame, profiles: DataFrame, output: str) -> DataFrame:

@@ -1,35 +1,62 @@
 """The checking reports: a second opinion on both reports, computed from raw incidents under their own rules."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.operators.cleaning import incident_events
+from latebell.operators.cleaning import ACCEPTED, RECORD_FIELDS, incident_events, with_clean_labels, with_verdicts
 from latebell.operators.ranking import in_bands
 from latebell.operators.reconcile import ValueTest, aligned_groups, findings
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
 from latebell.operators.windows import aggregate_windows
 from latebell.settings import CHECKING_RULES, ReportLayout, ReportSettings
+from latebell.workspace import checkpointed
 
 
-def average_check(raw: DataFrame, settings: ReportSettings) -> DataFrame:
+class Check(NamedTuple):
+    """A checking report, and the raw rows that it refused: each with its `cause` and its number of `copies`."""
+
+    report: DataFrame
+    rejected: DataFrame
+
+
+def _validated(raw: DataFrame, report: str) -> DataFrame:
+    """Clean every row. `rejected` holds the cause and the raw fields of one that the report refuses."""
+    evidence = f"struct({report}_verdict AS cause, {', '.join(RECORD_FIELDS)})"
+    rejected = F.expr(f"IF({report}_verdict = '{ACCEPTED}', NULL, {evidence})")
+    return with_clean_labels(with_verdicts(raw, CHECKING_RULES).withColumn("rejected", rejected))
+
+
+def _accepted_and_rejected(totals: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rejected rows ride through the aggregation as groups of their own, so the input is read and parsed once."""
+    totals = checkpointed(totals)
+    rejected = totals.where("rejected IS NOT NULL").selectExpr("rejected.*", "events AS copies")
+    return totals.where("rejected IS NULL"), rejected
+
+
+def average_check(raw: DataFrame, settings: ReportSettings) -> Check:
     """The average report in the checking format, with blank delays counted as zero."""
-    events = incident_events(raw, "boro", "delay_minutes", rules=CHECKING_RULES)
-    return average_report(boro_averages(events, settings.grid), settings, checking=True)
+    averages, rejected = _accepted_and_rejected(
+        aggregate_windows(
+            _validated(raw, "delay"), settings.grid, ["boro", "rejected"], avg_delay=F.avg("delay_minutes")
+        )
+    )
+    return Check(average_report(averages, settings, checking=True), rejected)
 
 
-def ranking_check(raw: DataFrame, settings: ReportSettings) -> DataFrame:
+def ranking_check(raw: DataFrame, settings: ReportSettings) -> Check:
     """The ranking report in the checking format.
 
     Every window with an event gets a line, and `discarded` counts its events that lie in no band.
     """
-    events = in_bands(incident_events(raw, "reason"), settings.bands, keep_others=True)
+    events = in_bands(_validated(raw, "reason"), settings.bands, keep_others=True)
     # Without their reasons, the events outside the bands form a single entry, which the line does not print.
     pooled = events.withColumn("reason", F.expr("IF(band IS NULL, NULL, reason)"))
-    report = ranking_report(aggregate_windows(pooled, settings.grid, ["band", "reason"]), settings, checking=True)
+    counts, rejected = _accepted_and_rejected(aggregate_windows(pooled, settings.grid, ["band", "reason", "rejected"]))
     discarded = F.expr("coalesce(get(filter(entries, entry -> entry.band IS NULL), 0).events, 0)")
-    return report.withColumn("discarded", discarded)
+    return Check(ranking_report(counts, settings, checking=True).withColumn("discarded", discarded), rejected)
 
 
 def cross_check(raw: DataFrame, settings: ReportSettings, differs: ValueTest) -> DataFrame:
@@ -39,9 +66,9 @@ def cross_check(raw: DataFrame, settings: ReportSettings, differs: ValueTest) ->
     """
     delays, reasons = incident_events(raw, "boro", "delay_minutes"), incident_events(raw, "reason")
     reports = {
-        ("delay", "expected"): average_check(raw, settings),
+        ("delay", "expected"): average_check(raw, settings).report,
         ("delay", "actual"): average_report(boro_averages(delays, settings.grid), settings),
-        ("reason", "expected"): ranking_check(raw, settings),
+        ("reason", "expected"): ranking_check(raw, settings).report,
         ("reason", "actual"): ranking_report(reason_counts(reasons, settings), settings),
     }
     lines = [

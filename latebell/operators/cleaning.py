@@ -1,7 +1,5 @@
 """From raw export lines and raw incident rows to typed events, in batch and on streams."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -95,9 +93,9 @@ def with_verdicts(raw: DataFrame, rules: DelayRules = DEFAULT_RULES) -> DataFram
     return parsed.withColumns({"delay_verdict": _delay_verdict(rules), "reason_verdict": _reason_verdict()})
 
 
-def report_outcomes(raw: DataFrame, reports: Sequence[str] = REPORTS, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
+def report_outcomes(raw: DataFrame, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
     """Each raw incident once per `report`, with its `outcome`: accepted, skipped, or rejected for a `cause`."""
-    verdicts = ", ".join(f"named_struct('report', '{report}', 'verdict', {report}_verdict)" for report in reports)
+    verdicts = ", ".join(f"named_struct('report', '{report}', 'verdict', {report}_verdict)" for report in REPORTS)
     passed = f"verdict IN ('{ACCEPTED}', '{SKIPPED}')"
     return (
         with_verdicts(raw, rules)

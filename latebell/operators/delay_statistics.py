@@ -11,7 +11,7 @@ from latebell.operators.cleaning import incident_events
 from latebell.operators.reports import gather_averages
 from latebell.operators.windows import aggregate_windows, first_arrival_day, in_each_size
 from latebell.settings import CHECKING_RULES, DAILY, EPOCH, STANDARD_WINDOW_DAYS, THIRTY_DAYS, Grid
-from latebell.workspace import checkpointed, lookup_table
+from latebell.workspace import cached, checkpointed, lookup_table
 
 MAX_PLAUSIBLE_MINUTES = 300
 
@@ -58,17 +58,18 @@ def averages_from_first_day(events: DataFrame, window_days: int = 7) -> DataFram
 
 def extreme_delays(events: DataFrame, grid: Grid = THIRTY_DAYS, limit: float = MAX_PLAUSIBLE_MINUTES) -> DataFrame:
     """The events above `limit` minutes, each beside its borough's window mean with and without such events."""
-    means = aggregate_windows(
-        events,
-        grid,
-        ["boro"],
-        avg_with=F.avg("delay_minutes"),
-        avg_without=F.expr(f"avg(delay_minutes) FILTER (WHERE delay_minutes <= {limit})"),
-        longest=F.max("delay_minutes"),
-    )
-    affected = lookup_table(means.where(f"longest > {limit}").drop("events", "longest"))
-    extremes = events.where(f"delay_minutes > {limit}").withColumn("window_start", window_start("event_time", grid))
-    return extremes.join(affected, ["window_start", "boro"]).select(
+    # Details are cached only for the extreme events, so that the others are parsed once and stay narrow.
+    details = f"IF(delay_minutes > {limit}, struct(incident_id, event_time, how_long_delayed), NULL) AS extreme"
+    keys = ["window_start", "boro"]
+    windowed = events.withColumn("window_start", window_start("event_time", grid))
+    with cached(windowed.selectExpr(*keys, "delay_minutes", details)) as rows:
+        means = rows.groupBy(*keys).agg(
+            F.expr("avg(delay_minutes) AS avg_with"),
+            F.expr("avg(delay_minutes) FILTER (WHERE extreme IS NULL) AS avg_without"),
+        )
+        extremes = rows.where("extreme IS NOT NULL").select(*keys, "delay_minutes", "extreme.*")
+        audited = checkpointed(extremes.join(lookup_table(means), keys))
+    return audited.select(
         "incident_id",
         "event_time",
         "window_start",

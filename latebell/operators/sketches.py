@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from latebell.operators.windows import aggregate_windows, in_each_size
 from latebell.settings import DAILY, STANDARD_WINDOW_DAYS, THIRTY_DAYS, Grid
 
+_SKETCHES_PER_CORE = 4
+
 
 def delay_quantiles(
     events: DataFrame, grid: Grid = THIRTY_DAYS, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
@@ -41,9 +43,9 @@ def frequent_combinations(events: DataFrame, keys: Sequence[str], min_share: flo
     A second pass counts just those, so the long tail of rare combinations is never shuffled.
     """
     combinations = events.select(F.struct(*keys).alias("combination"))
-    candidates = combinations.freqItems(["combination"], min_share / 2).selectExpr(
-        "explode(combination_freqItems) AS candidate"
-    )
+    # One task merges the sketches of all partitions, so their number is tied to the cores and not to the input.
+    shares = combinations.coalesce(_SKETCHES_PER_CORE * events.sparkSession.sparkContext.defaultParallelism)
+    candidates = shares.freqItems(["combination"], min_share / 2).selectExpr("explode(combination_freqItems) candidate")
     counts = (
         combinations.join(F.broadcast(candidates), F.expr("combination = candidate"), "left")
         .groupBy("candidate")

@@ -1,10 +1,13 @@
 """Creating a Spark session for the jobs, and changing its settings for a moment."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+_CHANGING_SETTINGS = threading.RLock()
+
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -28,15 +31,16 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
 
 @contextmanager
 def session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply `conf` inside the block and restore the caller's values afterwards."""
-    before = {key: spark.conf.get(key, None) for key in conf}
-    try:
-        for key, value in conf.items():
-            spark.conf.set(key, value)
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
+    """Apply `conf` inside the block and restore the caller's values afterwards. Threads take turns."""
+    with _CHANGING_SETTINGS:
+        before = {key: spark.conf.get(key, None) for key in conf}
+        try:
+            for key, value in conf.items():
                 spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)

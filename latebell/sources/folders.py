@@ -48,11 +48,18 @@ class Folder:
         return sorted(int(name.removeprefix(prefix)) for name in self.names() if name.startswith(prefix))
 
     def write_note(self, name: str, text: str = "") -> None:
-        stream = self._fs.create(self._hadoop_path(self.child(name)))
+        """Create a small file that appears whole or not at all. One that exists already is left as it is."""
+        note = Folder(self.spark, self.child(name))
+        if self._fs.exists(note._root):
+            return
+        draft = note.hidden_sibling("draft") if text else note
+        stream = self._fs.create(draft._root)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if text:
+            draft.move_to(note.path)
 
     def read_note(self, name: str) -> str:
         stream = self._fs.open(self._hadoop_path(self.child(name)))

@@ -19,6 +19,23 @@ VERSION = "table_version"
 DELETED = "is_deleted"
 _CHANGES = "changes"
 _SNAPSHOT = "snapshot"
+_AS_NUMBER = {"bigint": ("bigint", "bigint"), "timestamp": ("unix_micros", "timestamp_micros")}
+
+
+def matching(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The stored rows that agree with a row of `wanted` in all of its columns.
+
+    Ids and times grow with arrival, so the range of each such column is pushed into the scan as well.
+    Parquet then skips most of the history, and a batch costs what it touches.
+    """
+    if not stored.inputFiles():
+        return stored
+    for name, kind in wanted.dtypes:
+        if kind in _AS_NUMBER:
+            to_number, from_number = _AS_NUMBER[kind]
+            low, high = wanted.selectExpr(f"{to_number}(min({name}))", f"{to_number}(max({name}))").fillna(0).first()
+            stored = stored.where(f"{name} BETWEEN {from_number}({low}) AND {from_number}({high})")
+    return stored.join(wanted.distinct(), wanted.columns, "left_semi")
 
 
 class KeyedTable:
@@ -46,9 +63,12 @@ class KeyedTable:
         """The current rows, or the rows as they stood before a version."""
         return self._newest(before, None)
 
-    def lookup(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Like `read`, but only rows that match `wanted`, whose columns are some or all of the keys."""
-        return self._newest(before, wanted)
+    def lookup(self, wanted: DataFrame, before: int | None = None, where: str = "true") -> DataFrame:
+        """Like `read`, but only rows that match `wanted`, whose columns are some or all of the keys.
+
+        `where` is pushed into the scan, so it must hold for a key's newest row if it holds for any older one.
+        """
+        return self._newest(before, wanted, where)
 
     def history(self, versions: Sequence[int] | None = None) -> DataFrame:
         """The rows that all or some versions wrote, with their version and delete flag."""
@@ -97,11 +117,11 @@ class KeyedTable:
         latest = max(snapshots)
         return [snapshots[latest], *(folder for version, folder in changes.items() if version > latest)]
 
-    def _newest(self, before: int | None, wanted: DataFrame | None) -> DataFrame:
+    def _newest(self, before: int | None, wanted: DataFrame | None, where: str = "true") -> DataFrame:
         folders = self._live_folders(before)
-        rows = read_folders(self.spark, folders, self._stored)
+        rows = read_folders(self.spark, folders, self._stored).where(where)
         if wanted is not None:
-            rows = rows.join(wanted.distinct(), wanted.columns, "left_semi")
+            rows = matching(rows, wanted)
         if len(folders) > 1:
             age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc(VERSION)))
             rows = rows.withColumn("age", age).where("age = 1")

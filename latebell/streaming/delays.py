@@ -13,7 +13,7 @@ from latebell.settings import DAILY, DAY_MILLIS, HOURLY, Grid
 from latebell.sources.folders import Folder
 from latebell.sources.keyed_table import KeyedTable
 from latebell.sources.sinks import batch_path, read_batches, write_table
-from latebell.streaming.job import PROMPT_LATENESS, EndOfInput, StreamJob, small_state, store_totals
+from latebell.streaming.job import CHAINED_WINDOWS, PROMPT_LATENESS, EndOfInput, StreamJob, small_state, store_totals
 from latebell.workspace import cached
 
 # Longer than the span of times that a feed line can carry, so nothing is late and only the end of input closes windows.
@@ -109,7 +109,8 @@ class PeakHours:
             F.expr("max(avg_delay) AS worst_hourly_avg"),
         )
         rows = days.selectExpr("window.start AS window_start", "* EXCEPT (window)")
-        return StreamJob.of(rows, self._output, f"{self._output}/days", "append", small_state(self._spark), end)
+        conf = {**CHAINED_WINDOWS, **small_state(self._spark)}
+        return StreamJob.of(rows, self._output, f"{self._output}/days", "append", conf, end)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(f"{self._output}/days")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from latebell.functions.labels import null_to_empty
 from latebell.operators.cleaning import incident_events, scan_records, with_clean_labels, with_verdicts
 from latebell.operators.sessions import slot_spans, with_session_numbers
-from latebell.sources.keyed_table import KeyedTable
+from latebell.settings import MINUTE_MILLIS
+from latebell.sources.keyed_table import KeyedTable, matching
 from latebell.sources.sinks import batch_path, read_batches, write_table
 from latebell.sources.text_files import number_lines
 from latebell.streaming.job import StreamJob
@@ -85,7 +86,7 @@ class FirstSightings:
         return read_batches(self._spark, f"{self._output}/records", schema, before)
 
     def _append(self, records: DataFrame, batch_id: int) -> None:
-        seen = self.read(before=batch_id).join(records.select("incident_id").distinct(), "incident_id", "left_semi")
+        seen = matching(self.read(before=batch_id), records.select("incident_id"))
         sightings = (
             records.unionByName(seen, allowMissingColumns=True)
             .groupBy("incident_id", *self._TEXTS)
@@ -118,7 +119,9 @@ class RouteDisruptions:
     def _merge(self, events: DataFrame, batch_id: int) -> None:
         measures = [F.expr("count(*) AS events"), F.expr("sum(delay_minutes) AS total_delay")]
         with cached(slot_spans(events, ["route_no"], self._gap_minutes, *measures)) as arrived:
-            stored = self._chains.lookup(arrived.select("route_no"), before=batch_id)
+            earliest = arrived.selectExpr("coalesce(unix_millis(min(started_at)), 0)").first()[0]
+            within_reach = f"ended_at >= timestamp_millis({earliest - self._gap_minutes * MINUTE_MILLIS})"
+            stored = self._chains.lookup(arrived.select("route_no"), before=batch_id, where=within_reach)
             spans = arrived.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnotnull("slot"))
             in_order = Window.partitionBy("route_no", "session_no").orderBy("started_at", "is_new")
             chain = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -16,6 +16,7 @@ BatchSink = Callable[[DataFrame, int], None]
 # By default Spark tests lateness against the watermark of the batch before, so that stateful operators can be
 # chained. With a single one, this drops an event as soon as any earlier batch has closed its window.
 PROMPT_LATENESS = {"spark.sql.streaming.statefulOperator.allowMultiple": "false"}
+CHAINED_WINDOWS = {"spark.sql.streaming.statefulOperator.allowMultiple": "true"}
 
 # On a local disk Spark's default manager starts several shell processes for every checkpoint file.
 _LOCAL_CHECKPOINTS = {
@@ -64,8 +65,7 @@ class EndOfInput:
         return events.unionByName(signals, allowMissingColumns=True).withWatermark("event_time", lateness)
 
     def signal(self) -> None:
-        if not self._folder.names():
-            self._folder.write_note("ended", "ended")
+        self._folder.write_note("ended", "ended")
 
 
 @dataclass(frozen=True)

@@ -40,10 +40,20 @@ def test_a_rerun_replaces_the_report(export, tmp_path):
     assert written_lines(tmp_path / "report") == weeks
 
 
-def test_a_folder_with_other_files_is_never_replaced(export, tmp_path):
-    with pytest.raises(FileExistsError):
-        run("report", "delay", export, tmp_path / "exports")
-    assert (tmp_path / "exports" / "first.csv").exists()
+@pytest.mark.parametrize(
+    ("source", "output", "days", "message"),
+    [
+        ("exports", "exports", 1, "is not an output folder"),
+        ("exports", "exports/first.csv", 1, "is not an output folder"),
+        ("nowhere", "report", 1, "Path does not exist"),
+        ("exports", "report", 0, "at least one hour"),
+    ],
+)
+def test_mistakes_are_named_and_harm_no_file(export, tmp_path, capsys, source, output, days, message):
+    with pytest.raises(SystemExit, match="2"):
+        run("report", "delay", tmp_path / source, tmp_path / output, "--days", days)
+    assert message in capsys.readouterr().err
+    assert (tmp_path / "exports" / "first.csv").read_text(encoding="utf-8") == EXPORT
 
 
 def test_ranking_with_other_bands_and_hours(export, tmp_path):
@@ -134,9 +144,9 @@ def test_curves_from_a_log_with_corrupt_polls(tmp_path):
     )
     log = write_file(tmp_path / "v.json", '{"name":"v1"}' + body)
     run("curves", log, tmp_path / "curves", "--value-field", "avg", "--horizon", 10)
-    points = [json.loads(line) for line in written_lines(tmp_path / "curves")]
-    assert [(point["elapsed_seconds"], point["metric_value"]) for point in points] == [(0, 0), (2, 5), (4, 5), (10, 5)]
-    assert {(point["vertex_name"], point["series_mean"]) for point in points} == {("v1", 3)}
+    (curve,) = map(json.loads, written_lines(tmp_path / "curves"))
+    assert (curve["vertex_name"], curve["metric_id"], curve["series_mean"]) == ("v1", "m", 3)
+    assert curve["points"] == [[0, 0], [2, 5], [4, 5], [10, 5]]
 
 
 def test_clean_sets_bad_times_aside(spark, export, tmp_path):
