@@ -55,10 +55,10 @@ def unquoted(field: str) -> Column:
     return F.expr(_unquoted(field))
 
 
-def split_fields(line: str, separator: str) -> Column:
-    """The texts of all fields of a well-quoted line."""
+def split_fields_sql(line: str, separator: str) -> str:
+    """SQL for the texts of all fields of a well-quoted line."""
     texts = f"transform({_split_around_quotes(line, separator)}, field -> {_unquoted('field')})"
-    return F.expr(f"IF({_has_quote(line)}, {texts}, {_split_plainly(line, separator)})")
+    return f"IF({_has_quote(line)}, {texts}, {_split_plainly(line, separator)})"
 
 
 def first_field(line: str, separator: str) -> Column:

@@ -6,12 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def is_blank(text: str) -> Column:
-    """Null or empty. Nothing is trimmed, so a lone space is not blank."""
-    return F.expr(f"{text} IS NULL OR {text} = ''")
-
-
 def blank_to_null(text: str) -> Column:
+    """Null for empty text. Nothing is trimmed, so a lone space is not blank."""
     return F.expr(f"CASE WHEN {text} != '' THEN {text} END")
 
 

@@ -4,15 +4,19 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DECIMAL_NUMBER = r"-?\d++(?:\.\d++)?+(?:[eE][+-]?\d++)?+"
-JSON_NUMBER = rf"(?!-?0\d){DECIMAL_NUMBER}"
 
 
-def is_finite(value: Column | str) -> Column:
-    """False for infinities and for NaN, which Spark orders above infinity."""
-    return F.abs(value) < float("inf")
+def is_finite_sql(value: str) -> str:
+    """SQL that is false for infinities and for NaN, which Spark orders above infinity."""
+    return f"abs({value}) < double('inf')"
 
 
-def finite_number(text: Column, pattern: str = DECIMAL_NUMBER) -> Column:
-    """The value of a text that is exactly one finite number of the given pattern, else null."""
+def json_number_sql(text: str) -> str:
+    """SQL for the value of a text that is exactly one JSON number, else null. A huge number is infinite."""
+    return rf"IF({text} RLIKE r'\A(?!-?0\d){DECIMAL_NUMBER}\z', double({text}), NULL)"
+
+
+def finite_decimal(text: Column) -> Column:
+    """The value of a text that is exactly one finite decimal number, else null."""
     value = text.try_cast("double")
-    return F.when(text.rlike(rf"\A{pattern}\z") & is_finite(value), value)
+    return F.when(text.rlike(rf"\A{DECIMAL_NUMBER}\z") & (F.abs(value) < float("inf")), value)

@@ -1,29 +1,32 @@
 """The inside of a report line: marker fields open groups, and a group's fields pair up as key and value."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from latebell.functions.delimited import split_fields_sql
 from latebell.functions.sql_text import let, literal
+from latebell.settings import ReportLayout
 
 
-def fields_by_group(fields: str, markers: Sequence[str]) -> Column:
-    """Map each group's name to its fields. A repeated marker continues its group.
+def fields_by_group(line: str, layout: ReportLayout) -> Column:
+    """Map each group's name to its non-empty fields. A repeated marker continues its group; a null line has none.
 
-    Fields before any marker form the group "", which exists only if it has fields or the line has no marker.
+    Fields between the row key and the first marker form the group "", which exists only if it has fields
+    or the line has no marker.
     """
-    listed = f"array({', '.join(map(literal, markers))})"
-    marker_positions = f"array_compact(transform(line, (field, i) -> IF(array_contains({listed}, field), i + 1, NULL)))"
-    edges = f"concat(array(0), {marker_positions}, array(size(line) + 1))"
+    fields = f"array_remove(slice({split_fields_sql(line, layout.separator)}, 2, octet_length({line})), '')"
+    listed = f"array({', '.join(map(literal, layout.markers))})"
+    positions = f"array_compact(transform(texts, (field, i) -> IF(array_contains({listed}, field), i + 1, NULL)))"
+    edges = f"concat(array(0), {positions}, array(size(texts) + 1))"
     spans = """filter(
         transform(slice(edges, 1, size(edges) - 1), (edge, i) -> named_struct(
-            'name', IF(edge = 0, '', line[edge - 1]), 'fields', slice(line, edge + 1, edges[i + 1] - edge - 1))),
+            'name', IF(edge = 0, '', texts[edge - 1]), 'fields', slice(texts, edge + 1, edges[i + 1] - edge - 1))),
         span -> span.name != '' OR size(span.fields) > 0 OR size(edges) = 2)"""
     groups = """map_from_entries(transform(
         array_distinct(spans.name), name -> struct(name, flatten(filter(spans, span -> span.name = name).fields))))"""
     marked = let("edges", edges, let("spans", spans, groups))
-    return F.expr(let("line", fields, f"IF(arrays_overlap(line, {listed}), {marked}, map('', line))"))
+    grouped = let("texts", fields, f"IF(arrays_overlap(texts, {listed}), {marked}, map('', texts))")
+    return F.expr(f"IF({line} IS NULL, map(), {grouped})")
 
 
 def group_state(fields: str) -> Column:
@@ -48,10 +51,20 @@ def pairs(fields: str) -> Column:
     return F.expr(f"CASE WHEN size({fields}) % 2 = 0 THEN {_pairs(fields)} END")
 
 
+def canonical_fields(groups: str, layout: ReportLayout) -> Column:
+    """The fields of the well-formed groups: groups in the order of their markers, pairs in the order of their keys."""
+    names = f"array({', '.join(map(literal, ('', *layout.markers)))})"
+    well_formed = f"filter({names}, name -> array_size({groups}[name]) % 2 = 0)"
+    entries = f"sort_array(map_entries({_pairs(f'{groups}[name]')}))"
+    own = f"concat(array_remove(array(name), ''), flatten(transform({entries}, pair -> array(pair.key, pair.value))))"
+    return F.expr(f"flatten(transform({well_formed}, name -> {own}))")
+
+
 def pair_differences(expected_fields: str, actual_fields: str) -> Column:
     """The keys whose value texts differ between two groups, with a null value on a side that lacks the key.
 
     `same_value_elsewhere` tells whether that side holds the value under another key, the sign of a rank tie.
+    There are none unless both groups are there and well-formed.
     """
     aligned = """map_zip_with(wanted, found, (pair_key, expected_value, actual_value) -> named_struct(
         'pair_key', pair_key, 'expected_value', expected_value, 'actual_value', actual_value,
@@ -59,4 +72,6 @@ def pair_differences(expected_fields: str, actual_fields: str) -> Column:
                                 AND array_contains(shared, coalesce(expected_value, actual_value))))"""
     unequal = f"filter(map_values({aligned}), pair -> NOT pair.expected_value <=> pair.actual_value)"
     body = let("shared", "array_intersect(map_values(wanted), map_values(found))", unequal)
-    return F.expr(let("wanted", _pairs(expected_fields), let("found", _pairs(actual_fields), body)))
+    compared = let("wanted", _pairs(expected_fields), let("found", _pairs(actual_fields), body))
+    well_formed = f"array_size({expected_fields}) % 2 = 0 AND array_size({actual_fields}) % 2 = 0"
+    return F.expr(f"IF({well_formed} AND {expected_fields} != {actual_fields}, {compared}, array())")

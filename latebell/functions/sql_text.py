@@ -1,4 +1,4 @@
-"""Helpers for the longer expressions, which read best as Spark SQL."""
+"""Helpers for expressions written as Spark SQL, which builds in one call to the JVM instead of one per operator."""
 
 import re
 
@@ -10,6 +10,11 @@ def literal(text: str) -> str:
     return f"CAST(X'{text.encode().hex()}' AS STRING)"
 
 
+def identifier(name: str) -> str:
+    """Spell any name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def let(name: str, value: str, body: str) -> str:
     """Evaluate `value` once and call it `name` inside `body`.
 

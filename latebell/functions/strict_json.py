@@ -2,34 +2,31 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StringType, StructField, StructType
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "unread"}
+from latebell.functions.sql_text import let, literal
 
+_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'unread')"
 
-def parse_whole(text: str, shape: DataType) -> Column:
-    """The value of `text`, or null unless the whole text is one JSON value of that shape.
+
+def parse_whole(text: str, shape: str) -> Column:
+    """The value of `text`, or null unless the whole text is one JSON value of the SQL type `shape`.
 
     `from_json` stops after the first value and ignores the rest. The text is therefore read inside an
     envelope whose last field, a checksum of the text, is only reached if nothing follows the value.
     """
-    checksum = F.expr(f"string(xxhash64({text}))")
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"checksum":"'), checksum, F.lit('"}'))
-    fields = {"values": ArrayType(shape), "checksum": StringType(), "unread": StringType()}
-    parsed = F.from_json(envelope, StructType([StructField(*field) for field in fields.items()]), _STRICT)
-
-    def only_value(read: Column) -> Column:
-        whole = read["unread"].isNull() & (read["checksum"] == checksum) & (F.size(read["values"]) == 1)
-        return F.when(whole, F.get(read["values"], 0))
-
-    return F.aggregate(F.array(), parsed, lambda bound, _: bound, only_value)
+    checksum = f"string(xxhash64({text}))"
+    envelope = f"""concat('{{"found":[', {text}, '],"checksum":"', {checksum}, '"}}')"""
+    schema = literal(f"found ARRAY<{shape}>, checksum STRING, unread STRING")
+    is_whole = f"parsed.unread IS NULL AND parsed.checksum = {checksum} AND size(parsed.found) = 1"
+    parsed = f"from_json({envelope}, {schema}, {_STRICT})"
+    return F.expr(let("parsed", parsed, f"IF({is_whole}, parsed.found[0], NULL)"))
 
 
-def json_string(variant: str) -> Column:
-    """The text of a JSON string; null for any other JSON value."""
-    return F.expr(f"CASE WHEN schema_of_variant({variant}) = 'STRING' THEN string({variant}) END")
+def json_string_sql(variant: str) -> str:
+    """SQL for the text of a JSON string; null for any other JSON value."""
+    return f"IF(schema_of_variant({variant}) = 'STRING', string({variant}), NULL)"
 
 
-def json_integer(variant: str) -> Column:
-    """The value of a bare JSON integer; null for any other JSON value."""
-    return F.expr(f"CASE WHEN schema_of_variant({variant}) = 'BIGINT' THEN bigint({variant}) END")
+def json_integer_sql(variant: str) -> str:
+    """SQL for the value of a bare JSON integer; null for any other JSON value."""
+    return f"IF(schema_of_variant({variant}) = 'BIGINT', bigint({variant}), NULL)"

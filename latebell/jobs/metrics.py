@@ -27,7 +27,7 @@ def export_curves(logs: DataFrame, output: str, value_field: str = "value", hori
     """
     points = change_points(log_samples(logs, [value_field]), LOG_SERIES, keep_last=True)
     curves = checkpointed(
-        pad_to_horizon(points, F.lit(round(horizon_seconds * 1_000_000))).select(
+        pad_to_horizon(points, round(horizon_seconds * 1_000_000)).select(
             *LOG_SERIES.keys, "point_no", "elapsed_seconds", "metric_value", "padded", "series_mean"
         )
     )

@@ -16,7 +16,7 @@ def reconcile_reports(lines: DataFrame, output: str, layout: ReportLayout = DEFA
     `<output>/unreadable`.
     """
     write_table(unreadable_lines(lines, layout), f"{output}/unreadable")
-    groups = checkpointed(aligned_groups(lines, layout).drop("expected_fields", "actual_fields"))
+    groups = checkpointed(aligned_groups(lines, layout).drop("fields"))
     write_table(findings(groups), f"{output}/findings")
     return error_summary(groups, lines)
 

@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from latebell.functions.delay_text import filed_minutes, is_blank_delay
 from latebell.functions.delimited import is_well_quoted, raw_fields, unquoted
-from latebell.functions.labels import blank_to_null, feed_label, is_blank
+from latebell.functions.labels import blank_to_null, feed_label
 from latebell.functions.times import parse_event_time, window_start
-from latebell.operators.columns import with_once, with_required
+from latebell.operators.columns import computed_once, with_once
 from latebell.settings import DAILY, DEFAULT_RULES, EXPORT_POSITIONS, EXPORT_SEPARATOR, DelayRules
 
 # The raw fields that identify a record, and that are shown when it is set aside.
@@ -48,9 +48,13 @@ def with_event_time(raw: DataFrame) -> DataFrame:
     return with_once(raw, "event_time", parse_event_time("occurred_on"))
 
 
+def _clean_labels(rows: DataFrame) -> dict[str, Column]:
+    return {name: clean(name) for name, clean in _LABELS.items() if name in rows.columns}
+
+
 def with_clean_labels(rows: DataFrame) -> DataFrame:
     """Make blank labels null, and turn the spaces of boroughs and reasons into underscores."""
-    return rows.withColumns({name: clean(name) for name, clean in _LABELS.items() if name in rows.columns})
+    return rows.withColumns(_clean_labels(rows))
 
 
 def incident_events(raw: DataFrame, *required: str, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
@@ -58,29 +62,30 @@ def incident_events(raw: DataFrame, *required: str, rules: DelayRules = DEFAULT_
 
     Adds `event_time`, `event_day` and `delay_minutes`, cleans the labels and keeps all other columns.
     """
-    for label in _LABELS:
-        if label in required:
-            raw = raw.where(f"{label} != ''")
-    events = with_clean_labels(with_event_time(raw).where("event_time IS NOT NULL"))
-    events = events.withColumn("event_day", window_start("event_time", DAILY))
-    minutes = filed_minutes("how_long_delayed", "event_time", rules)
+    labelled = raw.where(" AND ".join(f"{label} != ''" for label in _LABELS if label in required) or "true")
+    derived = {
+        "event_day": window_start("event_time", DAILY),
+        "delay_minutes": filed_minutes("how_long_delayed", "event_time", rules),
+    }
+    events = with_event_time(labelled).where("event_time IS NOT NULL").withColumns({**_clean_labels(raw), **derived})
     if "delay_minutes" in required:
-        return with_required(events, "delay_minutes", minutes)
-    return events.withColumn("delay_minutes", minutes)
+        return computed_once(events, "delay_minutes").where("delay_minutes IS NOT NULL")
+    return events
 
 
 def _delay_verdict(rules: DelayRules) -> Column:
-    return (
-        F.when(is_blank_delay("how_long_delayed") & F.lit(rules.skip_blank), SKIPPED)
-        .when(is_blank("boro"), "boro")
-        .when(F.isnull("delay_minutes"), "delay")
-        .when(F.isnull("event_time"), "timestamp")
-        .otherwise(ACCEPTED)
+    verdict = F.expr(
+        f"""CASE WHEN boro IS NULL OR boro = '' THEN 'boro' WHEN delay_minutes IS NULL THEN 'delay'
+                 WHEN event_time IS NULL THEN 'timestamp' ELSE '{ACCEPTED}' END"""
     )
+    return F.when(is_blank_delay("how_long_delayed"), SKIPPED).otherwise(verdict) if rules.skip_blank else verdict
 
 
 def _reason_verdict() -> Column:
-    return F.when(is_blank("reason"), "reason").when(F.isnull("event_time"), "timestamp").otherwise(ACCEPTED)
+    return F.expr(
+        f"""CASE WHEN reason IS NULL OR reason = '' THEN 'reason'
+                 WHEN event_time IS NULL THEN 'timestamp' ELSE '{ACCEPTED}' END"""
+    )
 
 
 def with_verdicts(raw: DataFrame, rules: DelayRules = DEFAULT_RULES) -> DataFrame:

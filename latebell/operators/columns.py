@@ -4,15 +4,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Like `withColumn`, for a costly value that a filter will test.
+def computed_once(rows: DataFrame, name: str) -> DataFrame:
+    """The same rows, with later uses of the costly column `name` reading its value instead of recomputing it.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it, so the
     value would be parsed again for each test. It does not do so across a generator.
     """
-    return rows.withColumn(name, value).withColumn(name, F.expr(f"explode(array({name}))"))
+    return rows.withColumn(name, F.expr(f"explode(array({name}))"))
 
 
-def with_required(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column and keep the rows where it is not null."""
-    return with_once(rows, name, value).where(f"{name} IS NOT NULL")
+def with_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, for a costly value that a filter will test."""
+    return computed_once(rows.withColumn(name, value), name)

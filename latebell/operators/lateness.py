@@ -4,14 +4,13 @@ import math
 from collections.abc import Sequence
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.times import window_start
 from latebell.operators.feeds import delay_events, reason_events
-from latebell.operators.ordered import Sequences
+from latebell.operators.ordered import EARLIER, Sequences
 from latebell.operators.windows import aggregate_windows, in_each_size
-from latebell.settings import DAILY, STANDARD_WINDOW_DAYS, Grid
+from latebell.settings import DAILY, DAY_MILLIS, STANDARD_WINDOW_DAYS
 
 _SLICES_PER_CORE = 4
 _MAX_SLICES = 4096
@@ -40,9 +39,9 @@ def with_marks(events: DataFrame, slicer: Bucketizer, id_span: int = 100_000) ->
     arrivals = events.withColumn("arrival_micros", F.expr("double(unix_micros(received_at))"))
     rows = feeds.split(slicer.transform(arrivals))
     summaries = feeds.summarise(rows, newest="max(event_time)")
-    rows = feeds.inherit(rows, summaries, earlier_mark=F.max("newest").over(feeds.earlier_blocks))
-    own_mark = F.max("event_time").over(feeds.in_block.rowsBetween(Window.unboundedPreceding, -1))
-    return rows.select(*events.columns, F.greatest("earlier_mark", own_mark).alias("mark"))
+    rows = feeds.inherit(rows, summaries, earlier_mark=f"max(newest) {feeds.over_blocks(EARLIER)}")
+    mark = f"greatest(earlier_mark, max(event_time) {feeds.over_rows(EARLIER)}) AS mark"
+    return rows.selectExpr(*events.columns, mark)
 
 
 def lateness_profile(
@@ -59,16 +58,16 @@ def lateness_profile(
     cores = events.sparkSession.sparkContext.defaultParallelism
     slicer = _arrival_slicer(arrivals, min(_SLICES_PER_CORE * cores, _MAX_SLICES))
 
-    late_by_size = []
-    for days in window_days:
-        mark_has_moved_on = window_start("mark", Grid.of_days(days)) > F.col("event_time")
-        late_by_size += [F.lit(days), F.count_if(mark_has_moved_on)]
+    late_by_size = ", ".join(
+        f"{days}, count_if(unix_millis(mark) div {days * DAY_MILLIS} > unix_millis(event_time) div {days * DAY_MILLIS})"
+        for days in window_days
+    )
     daily = aggregate_windows(
         with_marks(events, slicer),
         DAILY,
         ["feed"],
         out_of_order=F.expr("count_if(event_time < mark)"),
-        late_by_size=F.create_map(*late_by_size),
+        late_by_size=F.expr(f"map({late_by_size})"),
         max_lag_millis=F.expr("max(greatest(unix_millis(mark) - unix_millis(event_time), 0))"),
     )
     return (

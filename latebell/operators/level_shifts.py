@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebell.operators.group_sizes import by_group_size
-from latebell.operators.ordered import Sequences
+from latebell.operators.ordered import EARLIER, Sequences
 from latebell.operators.series import SAMPLE_SERIES
 from latebell.workspace import checkpointed, lookup_table
 
@@ -77,15 +77,15 @@ def _with_running_sums(samples: DataFrame, series: Sequences) -> DataFrame:
     rows = series.inherit(
         rows,
         summaries,
-        samples_before=F.zeroifnull(F.sum("samples").over(series.earlier_blocks)),
-        total_before=F.zeroifnull(F.sum("total").over(series.earlier_blocks)),
+        samples_before=f"coalesce(sum(samples) {series.over_blocks(EARLIER)}, 0)",
+        total_before=f"coalesce(sum(total) {series.over_blocks(EARLIER)}, 0)",
     )
-    return rows.select(
+    return rows.selectExpr(
         *series.keys,
         "sample_id",
         "metric_value",
-        (F.col("samples_before") + F.row_number().over(series.in_block)).alias("position"),
-        (F.col("total_before") + F.sum("deviation").over(series.in_block)).alias("running"),
+        f"samples_before + row_number() {series.over_rows()} AS position",
+        f"total_before + sum(deviation) {series.over_rows()} AS running",
     )
 
 

@@ -8,26 +8,28 @@ therefore the only structure that is trusted: a corrupt poll costs its own sampl
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType, VariantType
 
-from latebell.functions.numbers import JSON_NUMBER, finite_number
-from latebell.functions.sql_text import let
-from latebell.functions.strict_json import json_integer, json_string, parse_whole
+from latebell.functions.numbers import is_finite_sql, json_number_sql
+from latebell.functions.sql_text import identifier, let, literal
+from latebell.functions.strict_json import json_integer_sql, json_string_sql, parse_whole
 from latebell.functions.times import seconds_between
-from latebell.operators.columns import with_once, with_required
+from latebell.operators.columns import with_once
 
 UNNAMED_VERTEX = "missing"
 VALUE_FIELDS = ("value", "min", "max", "avg", "sum")
 
 _STAMP = r'\[" *+\d{1,10}(?:[.,]\d{1,6})? *+"\]'
 _UNTIL_STAMP = rf"[^\[]*+(?:(?!{_STAMP})\[[^\[]*+)*+"
-_HEADER = StructType([StructField("name", VariantType()), StructField("parallelism", VariantType())])
+_HEADER = "STRUCT<name: VARIANT, parallelism: VARIANT>"
 _LOG = ["log_id", "vertex_name", "parallelism"]
 _POLLS_PER_CHUNK = 512
 _TASKS_PER_CORE = 2
 
+# The objects of a poll from `_with_elements`; null if it is corrupt or was never stamped.
+_ITEMS = "IF(polled_at IS NULL OR exists(elements, element -> element IS NULL), NULL, elements)"
+
 
 def _stamp_time(stamp: str) -> str:
     seconds = f"""replace(trim(split_part({stamp}, '"', 2)), ',', '.')"""
@@ -42,10 +44,10 @@ def _with_headers(logs: DataFrame) -> DataFrame:
         f"left(log_text, {header_length}) AS header_text",
         f"coalesce(substr(log_text, {header_length} + 1), '') AS body",
     )
-    return with_once(parts, "header", parse_whole("header_text", _HEADER)).select(
+    return with_once(parts, "header", parse_whole("header_text", _HEADER)).selectExpr(
         "log_id",
-        F.coalesce(json_string("header.name"), F.lit(UNNAMED_VERTEX)).alias("vertex_name"),
-        json_integer("header.parallelism").alias("parallelism"),
+        f"coalesce({json_string_sql('header.name')}, '{UNNAMED_VERTEX}') AS vertex_name",
+        f"{json_integer_sql('header.parallelism')} AS parallelism",
         "body",
     )
 
@@ -65,10 +67,8 @@ def _chunks(logs: DataFrame) -> DataFrame:
 
 def split_polls(logs: DataFrame) -> DataFrame:
     """One row per poll. Each log also has a row without a time for what follows its last stamp, even if nothing."""
-    poll = rf"\G({_UNTIL_STAMP})({_STAMP}|\z)"
-    cut = _chunks(logs).selectExpr(
-        "*", f"regexp_extract_all(chunk, r'{poll}', 1) AS texts", f"regexp_extract_all(chunk, r'{poll}', 2) AS stamps"
-    )
+    texts, stamps = (rf"regexp_extract_all(chunk, r'\G({_UNTIL_STAMP})({_STAMP}|\z)', {group})" for group in (1, 2))
+    cut = _chunks(logs).selectExpr("*", f"{texts} AS texts", f"{stamps} AS stamps")
     polls = cut.withColumn("previous", F.expr("array_prepend(stamps, stamp_before)")).selectExpr(
         *_LOG, "chunk_no", "posexplode(arrays_zip(texts, stamps, previous)) AS (position, poll)"
     )
@@ -81,25 +81,27 @@ def split_polls(logs: DataFrame) -> DataFrame:
     )
 
 
-def _with_items(polls: DataFrame, id_field: str, value_fields: Sequence[str]) -> DataFrame:
-    """Add `items`, the poll's objects; null if it is corrupt or was never stamped."""
-    readings = [StructField(name, StringType()) for name in value_fields]
-    item = StructType([StructField(id_field, VariantType()), *readings])
-    parsed = with_once(polls, "items", F.when(F.isnotnull("polled_at"), parse_whole("poll_text", ArrayType(item))))
-    return parsed.withColumn("items", F.expr("IF(exists(items, item -> item IS NULL), NULL, items)"))
+def _with_elements(polls: DataFrame, id_field: str, value_fields: Sequence[str]) -> DataFrame:
+    """Add `elements`, the poll's array; null unless its elements are all objects or nulls."""
+    readings = ", ".join(f"{identifier(name)}: STRING" for name in value_fields)
+    shape = f"ARRAY<STRUCT<{identifier(id_field)}: VARIANT, {readings}>>"
+    return with_once(polls, "elements", parse_whole("poll_text", shape))
 
 
 def log_samples(logs: DataFrame, value_fields: Sequence[str] = ("value",), id_field: str = "id") -> DataFrame:
     """One row per object with a string id and per value field in which it holds a finite number, bare or quoted."""
-    polls = _with_items(split_polls(logs), id_field, value_fields)
-    items = polls.selectExpr(*_LOG, "poll_no", "polled_at", "posexplode_outer(items) AS (position, item)")
-    item = F.col("item")
-    readings = [F.struct(F.lit(name).alias("value_field"), item[name].alias("reading")) for name in value_fields]
-    named = with_required(items.withColumn("id", item[id_field]), "metric_id", json_string("id"))
-    each = named.select("*", F.inline(F.array(*readings))).where("reading IS NOT NULL")
-    return with_required(each, "metric_value", finite_number(F.col("reading"), JSON_NUMBER)).selectExpr(
-        *_LOG, "poll_no", "position + 1 AS item_no", "metric_id", "value_field", "polled_at", "metric_value"
+    polls = _with_elements(split_polls(logs), id_field, value_fields)
+    items = polls.selectExpr(*_LOG, "poll_no", "polled_at", f"posexplode({_ITEMS}) AS (position, item)")
+    readings = ", ".join(f"{literal(name)}, {json_number_sql(f'item.{identifier(name)}')}" for name in value_fields)
+    samples = items.selectExpr(
+        *_LOG,
+        "poll_no",
+        "position + 1 AS item_no",
+        f"{json_string_sql(f'item.{identifier(id_field)}')} AS metric_id",
+        "polled_at",
+        f"stack({len(value_fields)}, {readings}) AS (value_field, metric_value)",
     )
+    return samples.where(f"metric_id IS NOT NULL AND {is_finite_sql('metric_value')}")
 
 
 def field_means(logs: DataFrame, value_fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
@@ -117,18 +119,16 @@ def field_means(logs: DataFrame, value_fields: Sequence[str] = VALUE_FIELDS) ->
 
 def log_health(logs: DataFrame) -> DataFrame:
     """For every log: its corrupt and empty polls, its samples, clock steps and pauses, and whether it was cut off."""
-
-    def is_sample(item: Column) -> Column:
-        return (F.schema_of_variant(item["id"]) == "STRING") & finite_number(item["value"], JSON_NUMBER).isNotNull()
-
+    is_sample = f"{json_string_sql('item.id')} IS NOT NULL AND {is_finite_sql(json_number_sql('item.value'))}"
     return (
-        _with_items(split_polls(logs), "id", ["value"])
+        _with_elements(split_polls(logs), "id", ["value"])
+        .withColumn("items", F.expr(_ITEMS))
         .groupBy("log_id", "vertex_name")
         .agg(
             F.expr("count(polled_at) AS polls"),
             F.expr("count_if(polled_at IS NOT NULL AND items IS NULL) AS corrupt_polls"),
             F.expr("count_if(array_size(items) = 0) AS empty_polls"),
-            F.sum(F.coalesce(F.array_size(F.filter("items", is_sample)), F.lit(0))).alias("samples"),
+            F.expr(f"sum(coalesce(array_size(filter(items, item -> {is_sample})), 0)) AS samples"),
             F.expr("count_if(polled_at < previous_at) AS backward_steps"),
             F.max(seconds_between("previous_at", "polled_at")).alias("longest_gap_seconds"),
             F.expr("bool_or(polled_at IS NULL AND poll_text != '') AS cut_off"),

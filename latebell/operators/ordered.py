@@ -7,10 +7,12 @@ those few rows works out what each block inherits from the others.
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BLOCK = "block"
+EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 @dataclass(frozen=True)
@@ -38,25 +40,15 @@ class Sequences:
         """One row per block with the named SQL aggregates."""
         return rows.groupBy(*self.keys, BLOCK).agg(*(F.expr(f"{sql} AS {name}") for name, sql in measures.items()))
 
-    def inherit(self, rows: DataFrame, summaries: DataFrame, **values: Column) -> DataFrame:
-        """Compute `values` on the block summaries and hand them to the rows of each block."""
-        inherited = summaries.select(*self.keys, BLOCK, *(value.alias(name) for name, value in values.items()))
+    def inherit(self, rows: DataFrame, summaries: DataFrame, **values: str) -> DataFrame:
+        """Compute the SQL `values` on the block summaries and hand them to the rows of each block."""
+        inherited = summaries.selectExpr(*self.keys, BLOCK, *(f"{sql} AS {name}" for name, sql in values.items()))
         return rows.join(inherited, [*self.keys, BLOCK])
 
-    @property
-    def in_block(self) -> WindowSpec:
-        """Over rows: those of one block, in order."""
-        return Window.partitionBy(*self.keys, BLOCK).orderBy(*self.order)
+    def over_rows(self, frame: str = "") -> str:
+        """The SQL window of the rows of one block, in order; by default up to the current row."""
+        return f"OVER (PARTITION BY {', '.join(self.keys)}, {BLOCK} ORDER BY {', '.join(self.order)} {frame})"
 
-    @property
-    def blocks(self) -> WindowSpec:
-        """Over summaries: the blocks of one sequence, in order, up to and including this one."""
-        return Window.partitionBy(*self.keys).orderBy(BLOCK)
-
-    @property
-    def earlier_blocks(self) -> WindowSpec:
-        return self.blocks.rowsBetween(Window.unboundedPreceding, -1)
-
-    @property
-    def all_blocks(self) -> WindowSpec:
-        return self.blocks.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    def over_blocks(self, frame: str = "") -> str:
+        """The SQL window of the block summaries of one sequence, in order; by default up to the current block."""
+        return f"OVER (PARTITION BY {', '.join(self.keys)} ORDER BY {BLOCK} {frame})"

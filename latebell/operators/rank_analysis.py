@@ -40,7 +40,7 @@ def costliest_reasons(events: DataFrame, grid: Grid, n: int = DEFAULT_SETTINGS.t
     totals = checkpointed(aggregate_windows(events, grid, ["boro", "reason"], lost_minutes=F.sum("delay_minutes")))
     # The score is rounded so that the order in which Spark adds the minutes cannot decide a tie.
     ranked = top_n_with_total(
-        totals, ranking, "reason", n, F.expr("sum(lost_minutes) AS all_minutes"), score=F.round("lost_minutes", 3)
+        totals, ranking, "reason", n, F.expr("sum(lost_minutes) AS all_minutes"), score="round(lost_minutes, 3)"
     )
     return ranked.selectExpr(
         *ranking, "rank_no", "reason", "events", "lost_minutes", "try_divide(lost_minutes, all_minutes) AS share"

@@ -5,7 +5,7 @@ Rankings work on counts, never on events, and order ties by key so that every ru
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebell.functions.sql_text import literal
@@ -27,17 +27,17 @@ def band_counts(events: DataFrame, grid: Grid, bands: Sequence[Band], *keys: str
     return aggregate_windows(in_bands(events, bands), grid, ["band", *keys])
 
 
-def top_n(counts: DataFrame, group: Sequence[str], key: str, n: int, score: Column | str = "events") -> DataFrame:
+def top_n(counts: DataFrame, group: Sequence[str], key: str, n: int, score: str = "events") -> DataFrame:
     """The `n` best keys of each group, with `rank_no`. Ties never widen the cut.
 
     Spark applies the limit in each map task before the shuffle, so a group with very many keys is no bottleneck.
     """
-    rank_no = F.row_number().over(Window.partitionBy(*group).orderBy(F.desc(score), key))
+    rank_no = F.expr(f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {score} DESC, {key})")
     return counts.withColumn("rank_no", rank_no).where(f"rank_no <= {n}")
 
 
 def top_n_with_total(
-    counts: DataFrame, group: Sequence[str], key: str, n: int, total: Column, score: Column | str = "events"
+    counts: DataFrame, group: Sequence[str], key: str, n: int, total: Column, score: str = "events"
 ) -> DataFrame:
     """`top_n` beside an aggregate over all keys of the group, ranked or not."""
     return top_n(counts, group, key, n, score).join(counts.groupBy(*group).agg(total), list(group))

@@ -10,9 +10,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.numbers import finite_number
-from latebell.functions.report_groups import group_state, pair_differences, pairs
-from latebell.operators.report_parsing import SIDES, readable_lines, with_groups
+from latebell.functions.numbers import finite_decimal
+from latebell.functions.report_groups import fields_by_group, group_state, pair_differences, pairs
+from latebell.operators.report_parsing import SIDES, readable_lines
 from latebell.settings import DEFAULT_LAYOUT, DEFAULT_SETTINGS, ReportLayout
 
 ValueTest = Callable[[Column, Column], Column]
@@ -62,26 +62,21 @@ def aligned_groups(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> D
 
     A side "has" a group if the group is there and not malformed. The diffs below all start from this table.
     """
-    rows = aligned_rows(lines, layout)
-    for side in SIDES:
-        rows = with_groups(rows, side, f"{side}_text", layout)
-    counted = rows.selectExpr(
-        "*", *(f"size(map_filter({side}, (name, fields) -> size(fields) % 2 = 0)) AS {side}_groups" for side in SIDES)
-    )
-    groups = counted.selectExpr(
+    rows = aligned_rows(lines, layout).withColumns({side: fields_by_group(f"{side}_text", layout) for side in SIDES})
+    groups = rows.selectExpr(
         *_ROW,
         "status AS row_status",
-        "expected_groups",
-        "actual_groups",
+        *(f"size(map_filter({side}, (name, fields) -> size(fields) % 2 = 0)) AS {side}_groups" for side in SIDES),
         """posexplode(map_zip_with(expected, actual, (name, wanted, found) ->
-               named_struct('expected_fields', wanted, 'actual_fields', found))) AS (group_no, group_name, sides)""",
-    ).selectExpr("* EXCEPT (sides)", "sides.*")
-    for side in SIDES:
-        has_group = F.expr(f"coalesce(array_size({side}_fields) % 2 = 0, false)")
-        groups = groups.withColumns({f"{side}_state": group_state(f"{side}_fields"), f"{side}_has_group": has_group})
-    worth_comparing = F.expr(f"{_BOTH_HAVE_GROUP} AND expected_fields != actual_fields")
-    differences = F.when(worth_comparing, pair_differences("expected_fields", "actual_fields")).otherwise(F.array())
-    return groups.withColumn("differences", differences)
+               named_struct('expected', wanted, 'actual', found))) AS (group_no, group_name, fields)""",
+    )
+    return groups.withColumns(
+        {
+            **{f"{side}_state": group_state(f"fields.{side}") for side in SIDES},
+            **{f"{side}_has_group": F.expr(f"array_size(fields.{side}) % 2 <=> 0") for side in SIDES},
+            "differences": pair_differences("fields.expected", "fields.actual"),
+        }
+    )
 
 
 def row_diff(rows: DataFrame) -> DataFrame:
@@ -127,7 +122,7 @@ def beyond(tolerance: float) -> ValueTest:
 
 
 def _gap(expected: Column, actual: Column) -> Column:
-    return finite_number(actual) - finite_number(expected)
+    return finite_decimal(actual) - finite_decimal(expected)
 
 
 def value_diff(groups: DataFrame, differs: ValueTest) -> DataFrame:
@@ -140,7 +135,7 @@ def value_diff(groups: DataFrame, differs: ValueTest) -> DataFrame:
 def tie_aware_verdicts(groups: DataFrame, top_n: int = DEFAULT_SETTINGS.top_n) -> DataFrame:
     """Call each pair of rankings "same", "different", or "tie" if they only break a tie for last place differently."""
     rankings = groups.where(f"group_name != '' AND {_BOTH_HAVE_GROUP}").withColumns(
-        {f"{side}_counts": F.map_values(pairs(f"{side}_fields")) for side in SIDES}
+        {f"{side}_counts": F.map_values(pairs(f"fields.{side}")) for side in SIDES}
     )
     lowest = "array_min(transform(concat(expected_counts, actual_counts), text -> try_cast(text AS BIGINT)))"
     is_tie = rf"""size(expected_counts) = {top_n} AND size(actual_counts) = {top_n}

@@ -7,8 +7,8 @@ find the last line of each row key; groups and pairs are then worked out inside
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.delimited import first_field, is_well_quoted, joined_fields, split_fields
-from latebell.functions.report_groups import fields_by_group, group_state, pairs
+from latebell.functions.delimited import first_field, is_well_quoted, joined_fields
+from latebell.functions.report_groups import canonical_fields, fields_by_group, group_state, pairs
 from latebell.operators.columns import with_once
 from latebell.settings import DEFAULT_LAYOUT, ReportLayout
 
@@ -30,16 +30,9 @@ def unreadable_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) ->
     return lines.where(~_is_readable(layout))
 
 
-def with_groups(rows: DataFrame, name: str, line: str, layout: ReportLayout) -> DataFrame:
-    """Add the column `name`, which maps each group of the line to its non-empty fields. A null line has no groups."""
-    fields = F.array_remove(F.slice(split_fields(line, layout.separator), 2, F.octet_length(line)), "")
-    groups = F.when(F.isnotnull(line), fields_by_group(name, layout.markers)).otherwise(F.create_map())
-    return with_once(rows.withColumn(name, fields), name, groups)
-
-
 def _current_rows(lines: DataFrame, layout: ReportLayout) -> DataFrame:
     last = readable_lines(lines, layout).groupBy(*_ROW).agg(F.expr("max_by(line_text, line_id) AS line_text"))
-    return with_groups(last, "groups", "line_text", layout)
+    return with_once(last, "groups", fields_by_group("line_text", layout))
 
 
 def report_pairs(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -56,15 +49,7 @@ def report_pairs(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Dat
 
 def canonical_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """Each row as one line with groups in marker order and pairs in key order. Malformed groups are dropped."""
-    rows = _current_rows(lines, layout)
-    fields = [F.array("row_key")]
-    for number, name in enumerate(("", *layout.markers)):
-        group = f"group_{number}"
-        rows = rows.withColumn(group, F.try_element_at("groups", F.lit(name)))
-        entries = F.sort_array(F.map_entries(pairs(group)))
-        in_key_order = F.flatten(F.transform(entries, lambda pair: F.array(pair.key, pair.value)))
-        written = F.concat(F.array(F.lit(name)), in_key_order) if name else in_key_order
-        fields.append(F.when(group_state(group) != "malformed", written).otherwise(F.array()))
-    line = joined_fields("fields", layout.separator).alias("report_line")
+    rows = _current_rows(lines, layout).withColumn("fields", canonical_fields("groups", layout))
+    line = joined_fields("array_prepend(fields, row_key)", layout.separator).alias("report_line")
     dropped = F.expr("size(map_filter(groups, (name, fields) -> size(fields) % 2 = 1)) AS dropped_groups")
-    return rows.withColumn("fields", F.concat(*fields)).select(*_ROW, line, dropped)
+    return rows.select(*_ROW, line, dropped)

@@ -4,12 +4,12 @@ Samples have `polled_at` and `metric_value`, and a `Sequences` says which of the
 what order. A series may be as long as it likes: only its block summaries meet in one task.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.numbers import is_finite
+from latebell.functions.numbers import is_finite_sql
 from latebell.functions.times import seconds_between
-from latebell.operators.ordered import BLOCK, Sequences
+from latebell.operators.ordered import ALL, BLOCK, EARLIER, Sequences
 
 SAMPLE_SERIES = Sequences.numbered(("log_name", "metric_id"), ("sample_id",), span=100_000)
 LOG_SERIES = Sequences.numbered(("log_id", "vertex_name", "metric_id"), ("poll_no", "item_no"), span=50_000)
@@ -19,7 +19,7 @@ _TIME_BLOCK_MICROS = 60_000_000
 
 def usable_samples(samples: DataFrame) -> DataFrame:
     """The samples that have a time and a finite value."""
-    return samples.where("polled_at IS NOT NULL").where(is_finite("metric_value"))
+    return samples.where(f"polled_at IS NOT NULL AND {is_finite_sql('metric_value')}")
 
 
 def _point(series: Sequences) -> str:
@@ -30,11 +30,10 @@ def with_runs(samples: DataFrame, series: Sequences) -> DataFrame:
     """Number the runs of equal values.
 
     Adds `previous_value`, `opens_run` and `run_no` (from 1), and of the whole series its number of `runs`,
-    its `series_mean`, the times `started_at` and `ended_at` of its first and last sample, and `latest_at`,
-    which differs from the last if the clock stepped back.
+    its `series_mean` and the times `started_at` and `ended_at` of its first and last sample.
     """
-    rows = series.split(samples).withColumn("previous_value", F.lag("metric_value").over(series.in_block))
-    changes = "count_if(metric_value != previous_value)"
+    rows = series.split(samples).selectExpr("*", f"lag(metric_value) {series.over_rows()} AS value_before")
+    changes = "count_if(metric_value != value_before)"
     summaries = series.summarise(
         rows,
         head=f"min({_point(series)})",
@@ -42,40 +41,39 @@ def with_runs(samples: DataFrame, series: Sequences) -> DataFrame:
         changes=changes,
         samples="count(*)",
         total="sum(metric_value)",
-        latest="max(polled_at)",
-    )
-    summaries = summaries.withColumn("before_block", F.lag("tail.metric_value").over(series.blocks))
-    new_runs = F.expr("sum(changes + IF(head.metric_value <=> before_block, 0, 1))")
-    whole = series.all_blocks
+    ).selectExpr("*", f"lag(tail.metric_value) {series.over_blocks()} AS before_block")
+    new_runs = "sum(changes + IF(head.metric_value <=> before_block, 0, 1))"
+    whole = series.over_blocks(ALL)
     rows = series.inherit(
-        rows.withColumn("changes_so_far", F.expr(changes).over(series.in_block)),
+        rows.selectExpr("*", f"{changes} {series.over_rows()} AS changes_so_far"),
         summaries,
-        before_block=F.col("before_block"),
-        head_run_no=new_runs.over(series.blocks) - F.col("changes"),
-        runs=new_runs.over(whole),
-        series_mean=F.sum("total").over(whole) / F.sum("samples").over(whole),
-        started_at=F.first("head.polled_at").over(whole),
-        ended_at=F.last("tail.polled_at").over(whole),
-        latest_at=F.max("latest").over(whole),
+        before_block="before_block",
+        head_run_no=f"{new_runs} {series.over_blocks()} - changes",
+        runs=f"{new_runs} {whole}",
+        series_mean=f"sum(total) {whole} / sum(samples) {whole}",
+        started_at=f"first(head.polled_at) {whole}",
+        ended_at=f"last(tail.polled_at) {whole}",
+    )
+    return rows.selectExpr(
+        *samples.columns,
+        "coalesce(value_before, before_block) AS previous_value",
+        "NOT metric_value <=> coalesce(value_before, before_block) AS opens_run",
+        "head_run_no + changes_so_far AS run_no",
+        "runs",
+        "series_mean",
+        "started_at",
+        "ended_at",
     )
-    return rows.withColumns(
-        {
-            "previous_value": F.coalesce("previous_value", "before_block"),
-            "opens_run": F.expr("NOT metric_value <=> coalesce(previous_value, before_block)"),
-            "run_no": F.expr("head_run_no + changes_so_far"),
-        }
-    ).drop(BLOCK, "before_block", "head_run_no", "changes_so_far")
 
 
-def _repeat_last_point(points: DataFrame, at: Column, needed: Column) -> DataFrame:
+def _repeat_last_point(points: DataFrame, at: str, needed: str) -> DataFrame:
     """Where `needed`, follow a curve's last point with a copy at the time `at`, marked `is_copy`."""
-    copies = F.when(F.col("is_last") & needed, F.lit([False, True])).otherwise(F.lit([False]))
-    is_copy = F.col("is_copy")
-    return points.withColumn("is_copy", F.explode(copies)).withColumns(
+    copies = points.selectExpr("*", f"explode(IF(is_last AND {needed}, array(false, true), array(false))) AS is_copy")
+    return copies.withColumns(
         {
-            "is_last": F.col("is_last") & (is_copy | ~needed),
+            "is_last": F.expr(f"is_last AND (is_copy OR NOT {needed})"),
             "point_no": F.expr("point_no + int(is_copy)"),
-            "polled_at": F.when(is_copy, at).otherwise(F.col("polled_at")),
+            "polled_at": F.expr(f"IF(is_copy, {at}, polled_at)"),
         }
     )
 
@@ -86,31 +84,31 @@ def change_points(samples: DataFrame, series: Sequences, keep_last: bool = False
     `keep_last` adds the last sample too, unless the last change has the same time.
     """
     changes = with_runs(samples, series).where("opens_run")
-    points = changes.withColumns({"point_no": F.expr("int(run_no)"), "is_last": F.expr("run_no = runs")})
-    if keep_last:
-        points = _repeat_last_point(points, F.col("ended_at"), F.expr("ended_at != polled_at"))
-    return points.drop("opens_run", "run_no", "runs", "is_copy")
+    points = changes.selectExpr("* EXCEPT (opens_run, run_no, runs)", "int(run_no) point_no", "run_no = runs is_last")
+    return _repeat_last_point(points, "ended_at", "ended_at != polled_at").drop("is_copy") if keep_last else points
+
 
+def pad_to_horizon(points: DataFrame, horizon_micros: int | str) -> DataFrame:
+    """Extend each curve of `change_points` that ends early with a `padded` point, and add `elapsed_seconds`.
 
-def pad_to_horizon(points: DataFrame, horizon_micros: Column) -> DataFrame:
-    """Extend each curve of `change_points` that ends early with a `padded` point, and add `elapsed_seconds`."""
-    horizon = F.timestamp_micros(F.unix_micros("started_at") + horizon_micros)
-    curves = _repeat_last_point(points, horizon, F.col("polled_at") < horizon).withColumnRenamed("is_copy", "padded")
+    The horizon counts from the series' first sample, and is a number or the name of a column.
+    """
+    horizon = f"timestamp_micros(unix_micros(started_at) + {horizon_micros})"
+    curves = _repeat_last_point(points, horizon, f"polled_at < {horizon}").withColumnRenamed("is_copy", "padded")
     return curves.withColumn("elapsed_seconds", seconds_between("started_at", "polled_at"))
 
 
 def _warmups(samples: DataFrame, series: Sequences) -> tuple[DataFrame, DataFrame]:
     """The samples in blocks, and block summaries in which `warmup` counts the block's warm-up zeros."""
-    rows = series.split(samples).withColumn("running", F.expr("bool_or(metric_value != 0)").over(series.in_block))
+    rows = series.split(samples).selectExpr("*", f"bool_or(metric_value != 0) {series.over_rows()} AS running")
     summaries = series.summarise(
         rows,
         first_reading=f"min(IF(running, {_point(series)}, NULL))",
         leading_zeros="count_if(NOT running)",
         samples="count(*)",
         total="sum(metric_value)",
-    )
-    summaries = summaries.withColumn("ran_before", F.count("first_reading").over(series.earlier_blocks) > 0)
-    return rows, summaries.withColumn("warmup", F.expr("IF(ran_before, 0, leading_zeros)"))
+    ).selectExpr("*", f"count(first_reading) {series.over_blocks(EARLIER)} > 0 AS ran_before")
+    return rows, summaries.selectExpr("*", "IF(ran_before, 0, leading_zeros) AS warmup")
 
 
 def trim_warmup(samples: DataFrame, series: Sequences) -> DataFrame:
@@ -119,9 +117,9 @@ def trim_warmup(samples: DataFrame, series: Sequences) -> DataFrame:
     rows = series.inherit(
         rows,
         summaries,
-        ran_before=F.col("ran_before"),
-        started_at=F.first("first_reading.polled_at", ignorenulls=True).over(series.all_blocks),
-        warmup_samples=F.sum("warmup").over(series.all_blocks),
+        ran_before="ran_before",
+        started_at=f"first(first_reading.polled_at) IGNORE NULLS {series.over_blocks(ALL)}",
+        warmup_samples=f"sum(warmup) {series.over_blocks(ALL)}",
     )
     elapsed = seconds_between("started_at", "polled_at").alias("elapsed_seconds")
     return rows.where("running OR ran_before").select(*samples.columns, elapsed, "warmup_samples")
@@ -161,7 +159,7 @@ def series_means(samples: DataFrame, keys: tuple[str, ...] = SAMPLE_SERIES.keys)
     )
     series = Sequences.numbered(keys, ("micros",), _TIME_BLOCK_MICROS)
     blocks = series.summarise(
-        series.split(instants).withColumn("next_micros", F.lead("micros").over(series.in_block)),
+        series.split(instants).selectExpr("*", f"lead(micros) {series.over_rows()} AS next_micros"),
         samples="sum(samples)",
         total="sum(total)",
         peak="max(peak)",
@@ -173,7 +171,7 @@ def series_means(samples: DataFrame, keys: tuple[str, ...] = SAMPLE_SERIES.keys)
     span = "max(last_micros) - min(first_micros)"
     area = "sum(area + last_held * coalesce(next_micros - last_micros, 0))"
     return (
-        blocks.withColumn("next_micros", F.lead("first_micros").over(series.blocks))
+        blocks.selectExpr("*", f"lead(first_micros) {series.over_blocks()} AS next_micros")
         .groupBy(*keys)
         .agg(
             F.expr("sum(samples) AS samples"),
@@ -191,8 +189,8 @@ def series_parts(samples: DataFrame, series: Sequences) -> DataFrame:
     parts = series.inherit(
         series.summarise(rows, points=f"sort_array(collect_list({_point(series)}))"),
         series.summarise(rows, head=f"min({_point(series)})"),
-        part_no=F.row_number().over(series.blocks),
-        started_at=F.first("head.polled_at").over(series.blocks),
+        part_no=f"row_number() {series.over_blocks()}",
+        started_at=f"first(head.polled_at) {series.over_blocks()}",
     )
     return parts.selectExpr(*series.keys, "part_no", *_record_columns())
 

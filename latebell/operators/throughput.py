@@ -33,7 +33,7 @@ def curves_to_common_horizon(samples: DataFrame, series: Sequences = SAMPLE_SERI
     )
     horizons = lookup_table(lengths.groupBy(_vertex()).agg(F.expr("max(micros) AS horizon_micros")))
     points = change_points(samples, series).select("*", _vertex()).join(horizons, "vertex")
-    curves = pad_to_horizon(points, F.col("horizon_micros"))
+    curves = pad_to_horizon(points, "horizon_micros")
     return curves.select(*series.keys, "point_no", "elapsed_seconds", "metric_value", "padded")
 
 

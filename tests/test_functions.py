@@ -5,10 +5,9 @@ from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType
 
 from latebell.functions.delay_text import arrival_clock, filed_minutes, text_minutes, text_shape
-from latebell.functions.delimited import is_well_quoted, joined_fields, split_fields
+from latebell.functions.delimited import is_well_quoted, joined_fields, split_fields_sql
 from latebell.functions.labels import feed_label, folded_label
 from latebell.functions.sql_text import literal
 from latebell.functions.strict_json import parse_whole
@@ -144,7 +143,7 @@ def split_by_hand(line: str, separator: str) -> list[str] | None:
 def test_every_short_line_splits_as_by_hand(spark, separator):
     lines = ["".join(letters) for length in range(7) for letters in itertools.product(f'a"{separator}', repeat=length)]
     lines.append(separator.join(['"' + 'x""' * 20_000 + '"', *["y"] * 20_000]))
-    fields = F.when(is_well_quoted("text", separator), split_fields("text", separator))
+    fields = F.when(is_well_quoted("text", separator), F.expr(split_fields_sql("text", separator)))
     assert_cases(spark, {line: split_by_hand(line, separator) for line in lines}, fields)
 
 
@@ -156,7 +155,7 @@ def test_quoting_only_where_needed(spark):
 def test_json_must_be_one_whole_value(spark):
     refused = ["", "[1]x", "[1][2]", "[1],[2]", "[1", "{}", "null", '[1]],"checksum":"0"}', None]
     cases = {" [1, 2] ": [1, 2], "[]": [], **dict.fromkeys(refused)}
-    assert_cases(spark, cases, parse_whole("text", ArrayType(IntegerType())))
+    assert_cases(spark, cases, parse_whole("text", "ARRAY<INT>"))
 
 
 def test_any_text_can_be_a_literal(spark):

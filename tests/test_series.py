@@ -1,7 +1,6 @@
 """Ordered passes give the same result however a series is cut into blocks."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from latebell.operators import series, throughput
 from latebell.operators.log_parsing import log_samples
@@ -31,6 +30,6 @@ def test_block_size_does_not_matter_for_samples(spark, odd_data, name, span):
 def test_block_size_does_not_matter_for_logs(spark, odd_data):
     samples, small = log_samples(read_table(spark, odd_data, "metric_logs")), in_blocks_of(3, series.LOG_SERIES)
     assert_same_rows(series.steady_rates(samples, small), series.steady_rates(samples, series.LOG_SERIES))
-    curves = series.pad_to_horizon(series.change_points(samples, small, keep_last=True), F.lit(60_000_000))
+    curves = series.pad_to_horizon(series.change_points(samples, small, keep_last=True), 60_000_000)
     points = curves.select(*small.keys, "point_no", "elapsed_seconds", "metric_value", "padded", "series_mean")
     assert_matches_definition(points, "metric_log_series_export", odd_data)
