@@ -73,9 +73,10 @@ def _kind(column_type: pa.DataType) -> str:
     return "timestamp" if pa.types.is_timestamp(column_type) else str(column_type).split("<")[0]
 
 
-def assert_matches_definition(result: DataFrame, name: str, data_dir: str | Path) -> None:
+def assert_matches_definition(result: DataFrame | pa.Table, name: str, data_dir: str | Path) -> None:
     """The result has the columns, types and rows of the SQL definition `name`."""
-    actual, expected = result.toArrow(), defined_rows(name, data_dir)
+    actual = result.toArrow() if isinstance(result, DataFrame) else result
+    expected = defined_rows(name, data_dir)
     found, wanted = ([(field.name, _kind(field.type)) for field in table.schema] for table in (actual, expected))
     assert found == wanted, f"found columns {found}, expected {wanted}"
     assert_same_rows(actual, expected)

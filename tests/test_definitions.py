@@ -1,4 +1,9 @@
-"""Every named query against its SQL definition, and on tables without rows."""
+"""Every named query against its SQL definition, and on tables without rows.
+
+The queries run side by side in one session, as they would under a scheduler, which also saves time.
+"""
+
+from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
 
@@ -8,11 +13,32 @@ from tests.comparing import assert_matches_definition
 QUERIES = named_queries()
 
 
+@pytest.fixture(scope="module")
+def runs(request, spark, odd_data, empty_data):
+    """The result of each selected test's query, started ahead of the test."""
+
+    def run(name: str, data_dir: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        test: pool.submit(run, test.callspec.params["name"], empty_data if "empty" in test.originalname else odd_data)
+        for test in request.session.items
+        if test.module is request.module
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.fixture
+def own_run(request, runs) -> Future:
+    return runs[request.node]
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in sql_files()])
-def test_query_matches_its_definition(spark, odd_data, name):
-    assert_matches_definition(QUERIES[name](spark, odd_data), name, odd_data)
+def test_query_matches_its_definition(own_run, odd_data, name):
+    assert_matches_definition(own_run.result(), name, odd_data)
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_empty_tables_give_no_rows(spark, empty_data, name):
-    assert QUERIES[name](spark, empty_data).collect() == []
+def test_empty_tables_give_no_rows(own_run, name):
+    assert own_run.result().num_rows == 0
