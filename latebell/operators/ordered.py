@@ -20,7 +20,7 @@ class Sequences:
     """Sequences named by the non-null columns `keys` and sorted by `order`.
 
     `block` is a SQL expression that never decreases along that order and takes each value for only a
-    bounded number of rows.
+    bounded number of rows. If Spark can see that it is never null, rows and summaries share one scan.
     """
 
     keys: tuple[str, ...]

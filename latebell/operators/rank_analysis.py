@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebell.functions.times import utc_date
+from latebell.operators.ordered import Sequences
 from latebell.operators.ranking import band_counts, gather_rankings, ranking_of, top_n, top_n_with_total
 from latebell.operators.reports import reason_counts
 from latebell.operators.windows import aggregate_windows, in_each_size
@@ -69,9 +70,14 @@ def ties_at_the_cut(events: DataFrame, settings: ReportSettings = DEFAULT_SETTIN
         .agg(F.expr("min(rank_no) AS first_rank"), F.expr("max(rank_no) AS last_rank"))
         .where(f"first_rank <= {n} AND last_rank > {n}")
     )
-    place_in_tie = F.row_number().over(Window.partitionBy(*_RANKING, "events").orderBy("reason"))
-    tied = counts.join(cuts, [*_RANKING, "events"]).withColumn("rank_no", F.expr("first_rank - 1") + place_in_tie)
-    return tied.selectExpr(*_RANKING, "reason", "events", "rank_no", f"rank_no <= {n} AS reported")
+    # A tie at a count of 1 can take in the whole tail of typed reasons, so it is numbered in blocks by initial.
+    ties = Sequences(tuple(_RANKING), ("reason",), "coalesce(left(reason, 1), '')")
+    tied = ties.split(counts.join(cuts, [*_RANKING, "events"]))
+    ahead = f"sum(reasons) {ties.over_blocks()} - reasons"
+    placed = ties.inherit(tied, ties.summarise(tied, reasons="count(*)"), ahead=ahead).selectExpr(
+        *_RANKING, "reason", "events", f"int(first_rank + ahead + row_number() {ties.over_rows()} - 1) AS rank_no"
+    )
+    return placed.selectExpr("*", f"rank_no <= {n} AS reported")
 
 
 def _shifted(windows: int | str, grid: Grid) -> Column:

@@ -56,7 +56,7 @@ def label_variant_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_latest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current row of every incident, after merging the deliveries one by one into a stored table."""
+    """The current row of every incident, after upserting each delivery into a stored table."""
     table = CurrentIncidents(spark, new_folder(spark, "current-incidents"))
     table.merge(read_table(spark, data_dir, "incidents"))
     return table.read()

@@ -1,6 +1,7 @@
 """The Parquet tables of a data folder. Each is a file or a folder named `<table>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 # Stored timestamps have no zone. Declaring them TIMESTAMP reads them as UTC in any session.
 SCHEMAS = {
@@ -22,6 +23,14 @@ SCHEMAS = {
 }
 
 
+def stream_reader(spark: SparkSession, **options: str) -> DataStreamReader:
+    """A stream reader that takes files of any age.
+
+    By default Spark silently skips a file dated a week before the newest, such as a copy that kept its date.
+    """
+    return spark.readStream.option("maxFileAge", "36500d").options(**options)
+
+
 def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read Parquet data at any path with the schema of `table`."""
     return spark.read.schema(SCHEMAS[table]).parquet(path)
@@ -29,7 +38,7 @@ def read_as(spark: SparkSession, path: str, table: str) -> DataFrame:
 
 def stream_as(spark: SparkSession, path: str, table: str, **options: str) -> DataFrame:
     """Follow the Parquet files that arrive at `path`, with the schema of `table`."""
-    return spark.readStream.schema(SCHEMAS[table]).options(**options).parquet(path)
+    return stream_reader(spark, **options).schema(SCHEMAS[table]).parquet(path)
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

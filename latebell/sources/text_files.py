@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latebell.settings import EXPORT_POSITIONS, EXPORT_SEPARATOR
+from latebell.sources.tables import stream_reader
 from latebell.workspace import lookup_table
 
 _SPLIT = ["file_name", "split_start"]
@@ -50,12 +51,12 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_file_lines(spark: SparkSession, path: str, **options: str) -> DataFrame:
     """The lines of files as they arrive under `path`. `number_lines` numbers each micro-batch."""
-    return _with_origin(spark.readStream.options(**options).text(path, recursiveFileLookup=True))
+    return _with_origin(stream_reader(spark, **options).text(path, recursiveFileLookup=True))
 
 
 def stream_lines(spark: SparkSession, source_format: str = "text", **options: str) -> DataFrame:
     """A stream of `line_text` from any source with a `value` column: `text`, `socket` or `kafka`."""
-    return spark.readStream.format(source_format).options(**options).load().selectExpr("string(value) AS line_text")
+    return stream_reader(spark, **options).format(source_format).load().selectExpr("string(value) AS line_text")
 
 
 def read_report_pair(spark: SparkSession, expected: str, actual: str, comparison_id: int = 1) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from latebell.sources.folders import Folder
 from latebell.sources.sinks import write_table
+from latebell.sources.tables import stream_reader
 from latebell.streaming.job import StreamJob
 
 _DELIVERY = "delivery="
@@ -26,7 +27,7 @@ def replay_deliveries(archive: DataFrame, work_folder: str, make_job: Callable[[
         write_table(archive.selectExpr("*", "delivery_no AS delivery"), waiting.path, partition_by=["delivery"])
         work.write_note(_STAGED)
 
-    job = make_job(spark.readStream.schema(archive.schema).parquet(inbox.path, recursiveFileLookup=True))
+    job = make_job(stream_reader(spark).schema(archive.schema).parquet(inbox.path, recursiveFileLookup=True))
     unprocessed = bool(inbox.names())
     for delivery_no in waiting.numbered(_DELIVERY):
         if unprocessed:

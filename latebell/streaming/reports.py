@@ -93,6 +93,7 @@ class RankingReportStream(_WindowReport):
         """Recount the whole feed and upsert the lines that dropped events made wrong. A second call finds none.
 
         Returns `window_start, streamed_line, full_line` and `late_events`, the window's dropped events in a band.
+        `read` then gives the repaired report; the text under `lines` stays a record of what was published.
         """
         counts = checkpointed(reason_counts(reason_events(all_lines), self.settings))
         late = (

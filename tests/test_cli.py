@@ -1,6 +1,7 @@
 """The commands from raw files to written files. The inputs, corrupted lines included, are made up."""
 
 import json
+import os
 
 import pytest
 
@@ -155,10 +156,10 @@ def test_clean_sets_bad_times_aside(spark, export, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")).select("occurred_on"), [("2015-9-4",)])
 
 
-def test_ingest_takes_each_file_once(spark, export, tmp_path):
+def test_ingest_takes_each_file_once_however_old(spark, export, tmp_path):
     for new_files in ([], ["second.csv", "third.csv"], []):
         for name in new_files:
-            write_file(tmp_path / "exports" / name, EXPORT)
+            os.utime(write_file(tmp_path / "exports" / name, EXPORT), (1e9, 1e9))
         run("ingest", tmp_path / "exports", tmp_path / "out", "--until", "caught-up")
     assert spark.read.parquet(str(tmp_path / "out/incidents")).count() == 30
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "cause")

@@ -1,5 +1,6 @@
 """Streams over several micro-batches, with crashes and restarts in between. The feed lines are made up."""
 
+import os
 import time
 from collections.abc import Callable
 from datetime import date, datetime
@@ -123,6 +124,15 @@ def test_a_window_is_published_once_when_it_closes(spark, tmp_path, feed, delive
     assert lines_after("finish", f"{at(2, 6)} after_the_end 1") == both
 
 
+def test_a_file_that_was_copied_with_its_old_date_is_still_read(spark, tmp_path, feed, deliver):
+    averages = RunningAverages(spark, str(tmp_path / "out"))
+    deliver(f"{at(1)} a 1")
+    averages.job(feed).catch_up()
+    os.utime(deliver(f"{at(1)} a 3"), (1e9, 1e9))
+    averages.job(feed).catch_up()
+    assert_same_rows(averages.read(), [(datetime(1970, 1, 1), "a", 2, 2.0, None, None)])
+
+
 def test_an_anchored_grid_closes_on_its_own_edges(spark, tmp_path, feed, deliver):
     settings = ReportSettings(Grid.of_days(7, date(1970, 1, 5)), top_n=1, separator=";")
     deliver(f"{at(4, 6)} rain", f"{at(5, 13)} fog", f"{at(12, 2)} outside_the_bands")
