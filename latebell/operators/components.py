@@ -3,18 +3,14 @@
 Each pass merges every node into the best-ranked node of its neighbourhood, which shrinks a graph by
 a constant factor in expectation when ranks are random (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). Chains of any length therefore need few passes, and a node with
-very many neighbours is only ever aggregated. A remainder that is counted to be small is finished in memory.
+very many neighbours is only ever aggregated. A finished component has no edges left and drops out.
 """
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebell.workspace import checkpointed
 
-MAX_EDGES_IN_MEMORY = 1_000_000
-
 
 def _representatives(edges: DataFrame, pass_no: int) -> DataFrame:
     """Map each node to the one it merges into. The first pass ranks by id, which collapses stars at once."""
@@ -29,29 +25,15 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
     return moved.selectExpr("least(new_a, new_b) AS a", "greatest(new_a, new_b) AS b").distinct()
 
 
-def _finish_in_memory(edges: DataFrame) -> DataFrame:
-    def label(table: pa.Table) -> pa.Table:
-        nodes, ends = np.unique(np.stack([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        root = np.arange(len(nodes))
-        while (root[a] != root[b]).any():
-            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-            while (root != root[root]).any():
-                root = root[root]
-        return pa.table({"node": nodes, "component": nodes[root]})
-
-    return edges.groupBy().applyInArrow(label, "node BIGINT, component BIGINT")
-
-
-def connected_components(edges: DataFrame, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for every node of the edges `a, b`. A component is named after one of its nodes."""
     edges = checkpointed(edges)
     merges = []
-    while edges.count() > max_edges_in_memory:
+    while not edges.isEmpty():
         merges.append(checkpointed(_representatives(edges, len(merges))))
         edges = checkpointed(_contracted(edges, merges[-1]))
-    labels = _finish_in_memory(edges)
+    labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
-        followed = merged.join(checkpointed(labels).toDF("component", "later"), "component", "left")
+        followed = merged.join(labels.toDF("component", "later"), "component", "left")
         labels = followed.selectExpr("node", "coalesce(later, component) AS component")
     return labels

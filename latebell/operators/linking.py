@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from latebell.operators.components import MAX_EDGES_IN_MEMORY, connected_components
+from latebell.operators.components import connected_components
 from latebell.operators.sessions import slot_spans, time_slot, with_session_numbers
 from latebell.workspace import checkpointed, lookup_table
 
@@ -29,12 +29,10 @@ def _links(events: DataFrame, gap_minutes: int) -> DataFrame:
     return anchored.where("incident_id != low_id").selectExpr("low_id AS a", "incident_id AS b").distinct()
 
 
-def linked_groups(
-    events: DataFrame, gap_minutes: int = 30, max_edges_in_memory: int = MAX_EDGES_IN_MEMORY
-) -> DataFrame:
+def linked_groups(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """For each incident id, the group that chains of links put it in: its smallest id, its size and its time span."""
     events = checkpointed(events.select("incident_id", "event_time", "bus_no", "route_no"))
-    components = connected_components(_links(events, gap_minutes), max_edges_in_memory)
+    components = connected_components(_links(events, gap_minutes))
     incidents = checkpointed(
         events.groupBy("incident_id")
         .agg(F.expr("min(event_time) AS started_at"), F.expr("max(event_time) AS ended_at"))

@@ -112,14 +112,13 @@ def components_by_hand(edges) -> set[frozenset]:
     return set(members.values())
 
 
-@pytest.mark.parametrize("max_edges", [10_000, 20])
-def test_connected_components(spark, max_edges):
+def test_connected_components(spark):
     rng = random.Random(3)
     chain = list(itertools.pairwise(range(300)))
     star = [(1500, leaf) for leaf in range(1400, 1600)]
     tangle = [(rng.randrange(-300, 0), rng.randrange(-300, 0)) for _ in range(200)]
     edges = [*chain, *star, *tangle, *tangle[:9], (2**62, 2**62 + 1), (7000, 7000)]
-    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"), max_edges)
+    labels = connected_components(spark.createDataFrame(edges, "a BIGINT, b BIGINT"))
     found = grouped((component, node) for node, component in rows_of(labels))
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_hand(edges)))
 
