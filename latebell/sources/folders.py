@@ -19,6 +19,11 @@ class Folder:
     def is_local(self) -> bool:
         return self._fs.getUri().getScheme() == "file"
 
+    @property
+    def uri(self) -> str:
+        """The full address, which means the same folder on every machine and to other file-system clients."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def child(self, name: str) -> str:
         return f"{self.path}/{name}"
 

@@ -40,6 +40,13 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like `checkpointed`, as a compressed Parquet table: for large results of which each reader needs a part."""
+    path = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(path, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache `rows` for several writes in a block. Lineage is kept, so lost partitions are recomputed."""
@@ -55,6 +62,6 @@ def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataF
 
     A larger table is joined by a shuffle of both sides, whose skewed partitions adaptive execution splits.
     """
-    stored = checkpointed(rows)
-    measured = stored.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return stored.hint("broadcast") if measured <= max_bytes else stored.hint("merge")
+    table = checkpointed(rows)
+    measured = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
+    return table.hint("broadcast") if measured <= max_bytes else table.hint("merge")
