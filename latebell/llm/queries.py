@@ -5,13 +5,30 @@ from pyspark.sql import functions as F
 
 from latebell.llm.bpe import Vocabulary, encoded
 from latebell.llm.exact_dedup import exact_duplicates, normalised
+from latebell.llm.html_extraction import extract_main_texts
+from latebell.llm.language_id import fit_language_model, language_of
 from latebell.llm.mixing import cyclic_weights, mixing_plan
+from latebell.llm.near_dedup import near_duplicates
+from latebell.llm.neighbours import VectorSearch
 from latebell.llm.rows import identified_texts, read_corpus_table
+from latebell.llm.shingles import Resemblance
+from latebell.llm.substring_dedup import remove_repeats
+from latebell.llm.suffix_trees import Windows
 from latebell.llm.token_counts import length_histogram, length_profile
 from latebell.llm.warc import read_records, write_archives
 from latebell.workspace import checkpointed, new_folder
 
 
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document with the smallest id that it is chained to by sharing 80% of its four-word shingles."""
+    return near_duplicates(read_corpus_table(spark, data_dir, "documents"), Resemblance(shingle_words=4, percent=80))
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, without its host's template and the other things around it."""
+    return extract_main_texts(read_corpus_table(spark, data_dir, "pages"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document with the one that stays for its text, white space aside, and the digest of that text."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -50,3 +67,24 @@ def token_round_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each length in tokens: its documents, its quantile, and the tokens left if it were the context limit."""
     return length_profile(length_histogram(read_corpus_table(spark, data_dir, "documents"), Vocabulary.load()))
+
+
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's language by a model that never saw the quarter of the documents marked `held_out`."""
+    held_out = "crc32(string(doc_id)) % 4 = 2 AS held_out"
+    docs = read_corpus_table(spark, data_dir, "documents").selectExpr("doc_id", "text", "lang", held_out)
+    verdict = language_of(F.col("text"), fit_language_model(docs.where("NOT held_out")))
+    judged = docs.select("doc_id", "held_out", verdict.alias("verdict"))
+    return judged.selectExpr("doc_id", "held_out", "verdict.lang AS lang_pred", "verdict.score")
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 rows with the largest inner product for each vector whose id is a multiple of 20."""
+    vectors = read_corpus_table(spark, data_dir, "embeddings")
+    return VectorSearch(vectors, vectors.where("vec_id % 20 = 0"), k=20).approximate()
+
+
+def repeated_passages_removed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 50 words that a document with a smaller id has as well."""
+    cleaned = remove_repeats(read_corpus_table(spark, data_dir, "documents"), Windows(words=50))
+    return cleaned.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")

@@ -1,22 +1,25 @@
 """The corpus tables, and the rule for ids that all operators which relate rows to each other share."""
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from latebell.workspace import lookup_table
 
-SCHEMAS = {
-    "documents": "doc_id BIGINT, text STRING, lang STRING, source STRING, n_chars BIGINT",
-    "pages": "page_id BIGINT, url STRING, html STRING",
-    "embeddings": "vec_id BIGINT, embedding ARRAY<FLOAT>",
-}
+DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """One of the tables in `SCHEMAS`, with any further columns that it has."""
+    """`documents`, `pages` (`page_id, url, html`) or `embeddings` (`vec_id, embedding`) of a data folder."""
     return spark.read.parquet(f"{data_dir}/{table}.parquet")
 
 
+def arrow_schema(columns: str) -> pa.Schema:
+    return to_arrow_schema(StructType.fromDDL(columns))
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest by the `content` columns.
 

@@ -22,11 +22,9 @@ import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 from latebell.llm.batches import text_slices
-from latebell.llm.rows import one_row_per_id
+from latebell.llm.rows import arrow_schema, one_row_per_id
 from latebell.sources.folders import Folder
 from latebell.workspace import lookup_table
 
@@ -137,7 +135,7 @@ def write_archives(
     payloads = unique.selectExpr("bigint(page_id) AS page_id", "url", "binary(coalesce(html, '')) AS payload")
     marked = payloads.join(lookup_table(_revisits(payloads, min_revisit_bytes)), "page_id", "left")
     typed = marked.withColumn("record_type", F.expr("IF(refers_to IS NULL, 'response', 'revisit')"))
-    folder_uri, schema = Folder(spark, f"{path}/archives").create().uri, to_arrow_schema(StructType.fromDDL(INDEX))
+    folder_uri, schema = Folder(spark, f"{path}/archives").create().uri, arrow_schema(INDEX)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = (page for batch in text_slices(batches, "payload") for page in batch.to_pylist())
@@ -175,7 +173,7 @@ def read_records(selection: DataFrame, path: str, max_gap: int = 64 << 10, read_
     The payload of a revisit is null: it is that of the page in `refers_to`.
     """
     folder_uri = Folder(selection.sparkSession, f"{path}/archives").uri
-    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    schema = arrow_schema(RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, folder = FileSystem.from_uri(folder_uri)
