@@ -10,7 +10,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.llm.rows import one_row_per_id
+from latebell.llm.rows import one_row_per_id, with_totals
 from latebell.operators.ordered import EARLIER, Sequences
 from latebell.workspace import checkpointed, lookup_table
 
@@ -71,9 +71,9 @@ def water_filled(sources: DataFrame, share: float = 1.0, max_epochs: int = MAX_E
 
 def _drawn_further(plan: DataFrame, must_fit: float) -> DataFrame:
     """Mark more documents as `drawn`, in seeded order, for as long as they fit into what their source still lacks."""
-    gaps = plan.groupBy("source_key").agg(F.expr("max(target) - sum((epochs + int(drawn)) * size) AS gap"))
+    lacking = with_totals(plan, ["source_key"], F.expr("max(target) - sum((epochs + int(drawn)) * size) AS gap"))
     offered = F.expr(f"IF(NOT drawn AND size * {must_fit}D <= gap, size, 0)")
-    rows = _DRAW.split(plan.join(gaps, "source_key").withColumn("offered", offered))
+    rows = _DRAW.split(lacking.withColumn("offered", offered))
     earlier = f"coalesce(sum(words) {_DRAW.over_blocks(EARLIER)}, 0)"
     placed = _DRAW.inherit(rows, _DRAW.summarise(rows, words="sum(offered)"), earlier=earlier)
     fits = f"earlier + sum(offered) {_DRAW.over_rows()} - size * {1 - must_fit}D <= gap"

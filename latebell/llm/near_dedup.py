@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebell.llm.batches import bounds_of, split_words, text_slices
-from latebell.llm.rows import identified_texts, kept_documents
+from latebell.llm.rows import identified_texts, kept_documents, with_totals
 from latebell.llm.shingles import Resemblance, distinct, fast_sketches, hashed_sets, resembling_classes
 from latebell.operators.components import connected_components
 from latebell.workspace import checkpointed, lookup_table, stored
@@ -56,15 +56,14 @@ def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
     width = rule.band_width
     keys = (F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(rule.bands))
     banded = sets.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
-    buckets = banded.groupBy("bucket").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("size"))
-    return banded.join(buckets.where("size > 1").drop("size"), "bucket")
+    ends = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
+    return with_totals(banded, ["bucket"], *ends, having="first_id < last_id").drop("last_id")
 
 
 def _dealt(candidates: DataFrame, key: str, block_docs: int) -> DataFrame:
     """Deal the documents of each `key` into `parts` blocks of about `block_docs`, and name each one's `block`."""
-    parts = candidates.groupBy(key).agg(F.expr(f"int(ceil(sum(load) / {block_docs})) AS parts"))
-    block = F.expr(f"xxhash64({key}, int(pmod(xxhash64(doc_id), parts)))")
-    return candidates.join(parts, key).withColumn("block", block)
+    sized = with_totals(checkpointed(candidates), [key], F.expr(f"int(ceil(sum(load) / {block_docs})) AS parts"))
+    return checkpointed(sized.withColumn("block", F.expr(f"xxhash64({key}, int(pmod(xxhash64(doc_id), parts)))")))
 
 
 def _home_tiles(placed: DataFrame) -> DataFrame:
@@ -90,8 +89,8 @@ def _links(tiles: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
 def _components(links: DataFrame) -> DataFrame:
     """`doc_id, component, component_size` for the linked documents; a component goes by its smallest id."""
     labels = checkpointed(connected_components(links)).toDF("doc_id", "label")
-    names = labels.groupBy("label").agg(F.min("doc_id").alias("component"), F.count("*").alias("component_size"))
-    return labels.join(names, "label").drop("label")
+    totals = F.min("doc_id").alias("component"), F.count("*").alias("component_size")
+    return with_totals(labels, ["label"], *totals).drop("label")
 
 
 def _screening_groups(members: DataFrame, labelled: DataFrame, block_docs: int) -> DataFrame:
@@ -149,7 +148,7 @@ def _further_tiles(groups: DataFrame, rule: Resemblance) -> DataFrame:
 def _set_components(sets: DataFrame, texts: DataFrame, rule: Resemblance, block_docs: int) -> DataFrame:
     members = checkpointed(_bucket_members(sets, rule))
     homes = members.groupBy("doc_id").agg(F.min("first_id").alias("home"))
-    placed = checkpointed(_dealt(homes.join(sets.drop("set_key"), "doc_id"), "home", block_docs))
+    placed = _dealt(homes.join(sets.drop("set_key"), "doc_id"), "home", block_docs)
     texts = stored(texts.join(lookup_table(placed.select("doc_id")), "doc_id", "left_semi"), "candidate-texts")
     found = _components(_links(_home_tiles(placed), texts, rule))
 
@@ -157,7 +156,7 @@ def _set_components(sets: DataFrame, texts: DataFrame, rule: Resemblance, block_
     labelled = placed.drop("parts").withColumnRenamed("block", "home_block").join(found, "doc_id", "left")
     pool = F.expr(f"xxhash64(home, IF(component_size > {block_docs}, component, NULL))")
     labelled = labelled.withColumns({"pool": pool, "component": F.coalesce("component", "doc_id")})
-    labelled = checkpointed(_dealt(labelled, "pool", block_docs))
+    labelled = _dealt(labelled, "pool", block_docs)
     tiles = _further_tiles(_screening_groups(members.drop("first_id"), labelled, block_docs), rule)
     return _components(_links(tiles, texts, rule).union(found.select("component", "doc_id")))
 

@@ -1,12 +1,12 @@
-"""The corpus tables, and the rule for ids that all operators which relate rows to each other share."""
+"""The corpus tables, and what the operators that relate rows to each other share: group totals and the rule for ids."""
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from latebell.workspace import lookup_table
+from latebell.workspace import checkpointed, lookup_table
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
@@ -20,6 +20,15 @@ def arrow_schema(columns: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(columns))
 
 
+def with_totals(rows: DataFrame, keys: list[str], *totals: Column, having: str = "true") -> DataFrame:
+    """The rows of the groups that pass `having`, each with its group's `totals`, however large a group is.
+
+    Totals are aggregated before the shuffle and then stored: Spark splits the hot keys of a join over several
+    tasks, but not while one side comes straight from an aggregation by those keys.
+    """
+    return rows.join(checkpointed(rows.groupBy(keys).agg(*totals).where(having)), keys)
+
+
 def one_row_per_id(rows: DataFrame, id_column: str, *content: str) -> DataFrame:
     """Leave out rows without an id, and of rows that share one keep the greatest by the `content` columns.
 

@@ -24,9 +24,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebell.llm.batches import text_slices
-from latebell.llm.rows import arrow_schema, one_row_per_id
+from latebell.llm.rows import arrow_schema, one_row_per_id, with_totals
 from latebell.sources.folders import Folder
-from latebell.workspace import lookup_table
+from latebell.workspace import checkpointed, lookup_table
 
 INDEX = (
     "page_id BIGINT, url STRING, payload_digest STRING, record_type STRING, refers_to BIGINT, "
@@ -110,8 +110,9 @@ def _write_file(pages: Iterator[dict], folder_uri: str, date: str, file_bytes: i
 def _revisits(payloads: DataFrame, min_bytes: int) -> DataFrame:
     """`page_id, refers_to` for the pages whose payload a page with a smaller id has as well."""
     digests = payloads.where(F.length("payload") >= min_bytes).selectExpr("page_id", "unhex(sha2(payload, 256)) AS key")
-    firsts = digests.groupBy("key").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("pages"))
-    return digests.join(firsts.where("pages > 1"), "key").where("page_id > refers_to").select("page_id", "refers_to")
+    totals = F.min("page_id").alias("refers_to"), F.count("*").alias("pages")
+    copies = with_totals(checkpointed(digests), ["key"], *totals, having="pages > 1")
+    return copies.where("page_id > refers_to").select("page_id", "refers_to")
 
 
 def write_archives(
