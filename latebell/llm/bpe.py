@@ -90,7 +90,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.StringArray, np.ndarray]:
     return chunks, np.searchsorted(cuts, text_bounds)
 
 
-class _Encoder:
+class Encoder:
     """One task's tokenizer. Words recur, so it remembers the ids of a bounded number of chunks."""
 
     def __init__(self, vocabulary: Vocabulary) -> None:
@@ -145,7 +145,7 @@ def encoded(text: Column, vocabulary: Vocabulary, offsets: bool = False, round_t
     fields += ["offsets ARRAY<STRUCT<start: INT, end: INT>>"] * offsets + ["decoded BINARY"] * round_trip
 
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
+        encoder = Encoder(vocabulary)
         for texts in text_slices(batches):
             parts = {"token_ids": encoder.encode(texts)}
             if offsets:
@@ -161,7 +161,7 @@ def token_count(text: Column, vocabulary: Vocabulary) -> Column:
     """The number of ids that `encoded` gives, without sending them back to Spark."""
 
     def count(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _Encoder(vocabulary)
+        encoder = Encoder(vocabulary)
         for texts in text_slices(batches):
             yield encoder.encode(texts).value_lengths().cast(pa.int64())
 

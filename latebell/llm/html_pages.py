@@ -115,7 +115,7 @@ class Page:
 
     def _add_text(self, raw: str) -> None:
         self._pieces.append(unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw))
-        if self._current.in_link or self._current.inline["a"]:
+        if self._current.in_link or self._current.inline["a"] or self._link_chars and raw.isspace():
             self._link_chars += len(self._pieces[-1])
 
     def _end_block(self) -> None:
