@@ -1,20 +1,21 @@
 """Learning what writers mean by the delay texts that the fixed rules misread.
 
 Nobody labels these texts, but most incidents state plain minutes, and those teach what delay is usual
-for a reason, borough and company. A way of writing, such as "9-9 h", allows a few readings. The one
-whose minutes best fit the incidents on which it is used is taken as what its writers mean.
+for a reason, borough and company. A way of writing, such as "9-9 h", allows a few readings of each quantity
+in it. The one whose minutes best fit the incidents on which it is used is taken as what its writers mean.
 """
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.functions.delay_text import is_blank_delay, text_shape
+from latebell.functions.delay_text import is_blank_delay
 from latebell.functions.labels import ascii_lower
-from latebell.models.imputation import is_plausible, with_usual_delay
+from latebell.models.imputation import with_usual_delay
 from latebell.operators.cleaning import incident_events
 from latebell.operators.columns import with_once
+from latebell.operators.delay_statistics import is_plausible
 from latebell.settings import DAY_MILLIS, MINUTE_MILLIS
 from latebell.workspace import checkpointed, lookup_table
 
@@ -26,43 +27,50 @@ _PLAIN_MINUTES = rf"(?i)\A\d++(?:(?: ?- ?\d++)? ?{_MINUTES}\.?)?\z"
 
 _AMOUNT = r"\d++(?:\.\d++)?+"
 _TERM = rf"(?:{_AMOUNT}|{_HALF})(?: ?(?:[ap]m\b|{_HOURS}|{_MINUTES}))?"
-_QUANTITY = rf"(?i)(?:{_ESTIMATE}|(?<![a-z])\.)?{_TERM}(?: *+(?:[-–/:,.]|to|or)? *+{_TERM})*+"
+_QUANTITY = rf"(?i)(?:{_ESTIMATE}|(?<![a-z])\.)?{_TERM}(?: *+(?:[-–/&+]|[:,.](?! )|to|or|and)? *+{_TERM})*+"
 
 # Spellings of estimates, halves and units, and the short form that stands for them.
 _SPELLINGS = {_ESTIMATE: "est ", _HALF: " 1/2", _HOURS: "h", _MINUTES: "m"}
 
-_CLOCK_CYCLE = f"IF(pattern RLIKE '[ap]m', {DAY_MILLIS}, {DAY_MILLIS // 2})"
-_CLOCK_TIME = f"((a % 12 + IF(pattern LIKE '%pm', 12, 0)) * 60 + b) * {MINUTE_MILLIS}"
+_CLOCK_CYCLE = f"IF(shape RLIKE '[ap]m', {DAY_MILLIS}, {DAY_MILLIS // 2})"
+_CLOCK_TIME = f"((a % 12 + IF(shape LIKE '%pm', 12, 0)) * 60 + b) * {MINUTE_MILLIS}"
 _UNTIL_CLOCK_TIME = f"floor(pmod({_CLOCK_TIME} - unix_millis(event_time), {_CLOCK_CYCLE}) / 1000) / 60"
 _COMMA_NUMBER = "try_cast(concat(amounts[0], '.', amounts[1]) AS DOUBLE)"
 _RANGE_MARK = "[-–/]|to|or"
 
 
 class _Reading(NamedTuple):
-    """A way to read the amounts a, b and c of a quantity, as SQL for the least and most minutes that it means."""
+    """A way to read the `amounts` a, b, c, ... of a quantity, as SQL for the least and most minutes that it means.
+
+    It applies where a regular expression finds a match in the quantity's shape, which has a 9 for each amount.
+    """
 
     name: str
-    amounts: int
-    pattern: str
+    shape: str
     least: str
     most: str | None = None
 
 
+_ONE, _TWO, _MORE = (f"^(?=(?:[^9]*9){{{amounts}}}[^9]*$)" for amounts in ("1", "2", "3,"))
+
 _READINGS = (
-    _Reading("minutes", 1, "", "a"),
-    _Reading("hours", 1, "", "a * 60"),
-    _Reading("decimal of an hour", 1, "^[.]", "a * 60 / pow(10, length(amounts[0]))"),
-    _Reading("range of minutes", 2, _RANGE_MARK, "a", "b"),
-    _Reading("range of hours", 2, _RANGE_MARK, "a * 60", "b * 60"),
-    _Reading("range from minutes to hours", 2, f"({_RANGE_MARK}).*h", "a", "b * 60"),
-    _Reading("hours and minutes", 2, "9 ?[h:].*9", "a * 60 + b"),
-    _Reading("minutes before a note", 2, "^9 ?m[^hm]+$", "a"),
-    _Reading("fraction of an hour", 2, "/.*h", "try_divide(a * 60, b)"),
-    _Reading("minutes with a decimal comma", 2, "9,9", _COMMA_NUMBER),
-    _Reading("hours with a decimal comma", 2, "9,9", f"{_COMMA_NUMBER} * 60"),
-    _Reading("arrival time", 2, "9:9", _UNTIL_CLOCK_TIME),
-    _Reading("hours and a fraction", 3, "9 +9/9", "(a + try_divide(b, c)) * 60"),
+    _Reading("minutes", _ONE, "a"),
+    _Reading("hours", f"{_ONE}[^m]*$", "a * 60"),
+    _Reading("decimal of an hour", f"{_ONE}[.]", "a * 60 / pow(10, length(amounts[0]))"),
+    _Reading("range of minutes", f"{_TWO}.*({_RANGE_MARK})", "a", "b"),
+    _Reading("range of hours", f"{_TWO}[^m]*({_RANGE_MARK})[^m]*$", "a * 60", "b * 60"),
+    _Reading("range from minutes to hours", f"{_TWO}.*({_RANGE_MARK}).*h", "a", "b * 60"),
+    _Reading("hours and minutes", f"{_TWO}.*9 ?[h:].*9", "a * 60 + b"),
+    _Reading("minutes before a note", f"{_TWO}9 ?m[^hm]+$", "a"),
+    _Reading("fraction of an hour", f"{_TWO}.*/.*h", "try_divide(a * 60, b)"),
+    _Reading("minutes with a decimal comma", f"{_TWO}.*9,9", _COMMA_NUMBER),
+    _Reading("hours with a decimal comma", f"{_TWO}.*9,9[^m]*$", f"{_COMMA_NUMBER} * 60"),
+    _Reading("arrival time", f"{_TWO}.*9:9", _UNTIL_CLOCK_TIME),
+    _Reading("hours and a fraction", "^9(?: *h)?(?: |and|&)+9/9[^9]*$", "(a + try_divide(b, c)) * 60"),
+    _Reading("span of minutes", f"{_MORE}[^h]*$", "array_min(values)", "array_max(values)"),
+    _Reading("span of hours", f"{_MORE}[^m/]*$", "array_min(values) * 60", "array_max(values) * 60"),
 )
+_BY_THE_RULES = "as the rules read it"
 
 # A Student t distribution of log minutes around their usual value. Its heavy tails keep a few typos from deciding.
 _SPREAD = 0.5
@@ -74,55 +82,64 @@ def _log_likelihood(minutes: str) -> str:
     return f"{-(_DEGREES_OF_FREEDOM + 1) / 2} * log1p(pow({surprise}, 2) / {_DEGREES_OF_FREEDOM})"
 
 
-def _with_quantity(events: DataFrame) -> DataFrame:
-    """Add the `pattern` and the `amounts` of the quantity that a text states. Texts without one are left out."""
-    quantity = ascii_lower(F.regexp_extract("how_long_delayed", _QUANTITY, 0))
+def _with_quantities(events: DataFrame) -> DataFrame:
+    """Add all `quantities` that a text states, and the `pattern` of their shapes. Texts without any are left out."""
+    listed = ascii_lower(F.array_join(F.regexp_extract_all("how_long_delayed", F.lit(_QUANTITY), 0), "; "))
     for spelling, short_form in _SPELLINGS.items():
-        quantity = F.regexp_replace(quantity, spelling, short_form)
-    parts = {"pattern": text_shape("quantity"), "amounts": F.expr(f"regexp_extract_all(quantity, r'{_AMOUNT}', 0)")}
-    return with_once(events, "quantity", quantity).where("quantity != ''").withColumns(parts)
+        listed = F.regexp_replace(listed, spelling, short_form)
+    stating = with_once(events, "quantities", listed).where("quantities != ''")
+    return stating.withColumn("pattern", F.regexp_replace("quantities", _AMOUNT, "9"))
 
 
-def _each_reading(quantities: DataFrame) -> DataFrame:
-    """One row per `reading` that a quantity's pattern allows, with the `least` and `most` minutes it then means."""
-    readings = ", ".join(
-        f"""IF(size(amounts) = {amounts} AND pattern RLIKE '{pattern}',
+def _each_reading(texts: DataFrame) -> DataFrame:
+    """One row per `reading` of each quantity, with the `least` and `most` minutes that it then means and their `fit`.
+
+    Beside a quantity with a unit, a bare number is something else, such as a route. The rules add up the
+    quantities of a text, so where there are several, their result is a reading as well.
+    """
+    readings = [
+        f"""IF(shape RLIKE r'{shape}' AND (shape RLIKE '[hm:]' OR NOT pattern RLIKE '[hm:]'),
                named_struct('reading', '{name}', 'least', {least}, 'most', {most or least}), NULL)"""
-        for name, amounts, pattern, least, most in _READINGS
-    )
-    amounts = (f"double(get(amounts, {place})) AS {name}" for place, name in enumerate("abc"))
-    each = quantities.selectExpr("*", *amounts).selectExpr("*", f"inline(array({readings}))")
-    return each.where("reading IS NOT NULL")
+        for name, shape, least, most in _READINGS
+    ]
+    by_rules = f"named_struct('reading', '{_BY_THE_RULES}', 'least', rule_minutes, 'most', rule_minutes)"
+    readings.append(f"IF(quantity_no = 1, {by_rules}, NULL)")
+    quantities = texts.selectExpr("*", "posexplode(split(quantities, '; ')) AS (quantity_no, quantity)")
+    amounts = quantities.selectExpr(
+        "*",
+        f"regexp_replace(quantity, r'{_AMOUNT}', '9') AS shape",
+        f"regexp_extract_all(quantity, r'{_AMOUNT}', 0) AS amounts",
+    ).withColumn("values", F.col("amounts").cast("array<double>"))
+    named = amounts.withColumns({name: F.get("values", place) for place, name in enumerate("abc")})
+    each = named.selectExpr(*texts.columns, "quantity_no", f"inline(array({', '.join(readings)}))")
+    fit = f"({_log_likelihood('least')} + {_log_likelihood('most')}) / 2 AS fit"
+    return each.where("reading IS NOT NULL").selectExpr("*", fit, "(least + most) / 2 AS proposed_minutes")
 
 
 def _meanings(candidates: DataFrame) -> DataFrame:
-    """The likeliest reading of each pattern, with its posterior probability as `confidence`."""
-    fit = F.expr(f"sum({_log_likelihood('least')} + {_log_likelihood('most')}) / 2 AS fit")
-    rivals = Window.partitionBy("pattern").orderBy(F.desc("fit"), "reading")
-    all_rivals = rivals.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return (
-        candidates.groupBy("pattern", "reading")
-        .agg(fit)
-        .withColumns({"place": F.row_number().over(rivals), "best_fit": F.first("fit").over(rivals)})
-        .withColumn("confidence", 1 / F.expr("sum(exp(fit - best_fit))").over(all_rivals))
-        .where("place = 1 AND fit IS NOT NULL")
-        .select("pattern", "reading", "confidence")
-    )
+    """The quantity and reading of each pattern that fit all its uses best. The rules win a tie."""
+    fits = candidates.groupBy("pattern", "quantity_no", "reading").agg(F.sum("fit").alias("fit"))
+    standing = f"struct(-round(fit, 6), reading != '{_BY_THE_RULES}', quantity_no, reading)"
+    best = fits.where("fit IS NOT NULL").groupBy("pattern").agg(F.expr(f"min({standing}) AS best"))
+    return best.select("pattern", "best.quantity_no", "best.reading")
 
 
 def propose_corrections(raw: DataFrame) -> DataFrame:
-    """One row per incident whose text probably means other, plausible minutes than the fixed rules make of it."""
+    """One row per incident whose text probably means other, plausible minutes than the fixed rules make of it.
+
+    `confidence` weighs the proposed minutes against those of the rules by what is usual for this one incident:
+    at 0.5 it fits both alike, and only the other uses of the pattern speak for the correction.
+    """
     is_plain = F.col("how_long_delayed").rlike(_PLAIN_MINUTES)
     filed = incident_events(raw.where(~is_blank_delay("how_long_delayed")))
     doubtful = with_usual_delay(filed, is_plain & is_plausible("delay_minutes")).where(~is_plain)
     incident = ["incident_id", "event_time", "how_long_delayed", "pattern"]
-    quantities = checkpointed(
-        _with_quantity(doubtful).selectExpr(*incident, "amounts", "log_minutes", "delay_minutes AS rule_minutes")
-    )
-    candidates = _each_reading(quantities).withColumn("proposed_minutes", F.expr("(least + most) / 2"))
+    texts = _with_quantities(doubtful).selectExpr(*incident, "quantities", "log_minutes", "delay_minutes rule_minutes")
+    candidates = checkpointed(_each_reading(texts).drop("quantities"))
+    confidence = f"1 / (1 + exp({_log_likelihood('rule_minutes')} - fit)) AS confidence"
     return (
         candidates.where(is_plausible("least") & is_plausible("most") & F.expr("least <= most"))
         .where("rule_minutes IS NULL OR abs(proposed_minutes - rule_minutes) > 0.001")
-        .join(lookup_table(_meanings(candidates)), ["pattern", "reading"])
-        .select(*incident, "reading", "rule_minutes", "proposed_minutes", "confidence")
+        .join(lookup_table(_meanings(candidates)), ["pattern", "quantity_no", "reading"])
+        .selectExpr(*incident, "reading", "rule_minutes", "proposed_minutes", confidence)
     )

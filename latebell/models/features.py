@@ -2,26 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebell.functions.times import hour_of_day
-from latebell.workspace import lookup_table
 
-# Rarer feature values get no weight of their own; their rows still train the other features.
-MAX_FEATURES = 500
 
-
-def _log_bucket(amount: str, buckets_per_doubling: int) -> Column:
-    return F.expr(f"floor(log2(least(greatest({amount}, -0.5), 4096) + 1) * {buckets_per_doubling})")
+def _doublings(amount: str) -> Column:
+    return F.expr(f"floor(log2({amount} + 1))")
 
 
 _DERIVED = {
     "afternoon": lambda: hour_of_day("event_time") >= 12,
-    "riders": lambda: _log_bucket(r"IF(riders RLIKE r'\A\d{1,4}\z', int(riders), NULL)", 2),
-    "delay": lambda: _log_bucket("delay_minutes", 2),
+    "riders": lambda: _doublings(r"IF(riders RLIKE r'\A\d{1,9}\z', int(riders), NULL)"),
+    "delay": lambda: _doublings("delay_minutes"),
 }
 
 
@@ -31,28 +25,6 @@ def tokens(fields: Sequence[str]) -> Column:
     return F.array(*(F.concat_ws("=", F.lit(name), value) for name, value in values.items())).alias("tokens")
 
 
-def commonest(examples: DataFrame, value: Column | str, n: int) -> list[str]:
-    """The `n` values with the greatest total `weight`, commonest first."""
-    weighted = examples.select("weight", value).toDF("weight", "value")
-    totals = weighted.groupBy("value").agg(F.expr("sum(weight) AS total"))
-    return [row.value for row in totals.orderBy(F.desc("total"), "value").take(n)]
-
-
-def token_encoder(examples: DataFrame) -> CountVectorizerModel:
-    """Turns `tokens` into one-hot `features`, ignoring tokens that are rare or unseen in `examples`."""
-    vocabulary = commonest(examples, F.explode("tokens"), MAX_FEATURES)
-    return CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features")
-
-
-def with_predictions(events: DataFrame, cases: DataFrame, model: Transformer, prediction: str) -> DataFrame:
-    """Add the model's column `prediction` to events with `tokens`.
-
-    `cases` holds every combination of tokens that occurs. The model runs once for each, not once per event.
-    """
-    answers = model.transform(cases.select("tokens").distinct()).select("tokens", prediction)
-    return events.join(lookup_table(answers), "tokens")
-
-
 def with_roles(events: DataFrame, raw: DataFrame, is_known: Column) -> DataFrame:
     """Add `role`: "fill" where the target is unknown, else "test" in the last delivery of `raw` and "train" before."""
     last_delivery = raw.selectExpr("max(delivery_no)").first()[0]

@@ -1,55 +1,51 @@
 """Forecasting each borough's daily incident count.
 
 School traffic follows the week and the school year. A day's forecast is therefore a weighted mean of
-earlier days with the same weekday: recent weeks weigh most, and so does the same time last year.
+all earlier days with the same weekday: recent weeks weigh most, and so does the same time last year.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebell.functions.times import utc_date
-from latebell.settings import EPOCH
 from latebell.workspace import checkpointed
 
-_HALF_LIFE_DAYS = 42
-_YEAR_OF_WEEKS = 364
+# A day's weight halves in six weeks.
+_WEEKLY_DECAY = 0.5 ** (1 / 6)
 
-# Beyond this a day's weight is below 1e-10.
-_MEMORY_DAYS = 4 * _YEAR_OF_WEEKS
+# The further weight of the same day last year and of the days a week either side of it, by their age in weeks.
+_LAST_YEAR = {51: 1.5, 52: 3.0, 53: 1.5}
 
-# The weight of the same day last year, in weeks of recent history. A week either side of it gets half as much.
-_LAST_YEAR_WEIGHT = 3
 
-
-def _weight(lag: str) -> str:
-    last_year = f"{_LAST_YEAR_WEIGHT} * greatest(1 - abs({lag} - {_YEAR_OF_WEEKS}) / 14, 0)"
-    return f"(pow(0.5, {lag} / {_HALF_LIFE_DAYS}) + {last_year})"
+def _weight(youngest: str, oldest: str) -> str:
+    """SQL for the total weight of the days that are `youngest` to `oldest` weeks old."""
+    recent = f"(pow({_WEEKLY_DECAY}D, {youngest}) - pow({_WEEKLY_DECAY}D, {oldest} + 1)) / {1 - _WEEKLY_DECAY}D"
+    seasonal = (f"IF({age} BETWEEN {youngest} AND {oldest}, {weight}D, 0)" for age, weight in _LAST_YEAR.items())
+    return f"({' + '.join([recent, *seasonal])})"
 
 
 def backtest_forecast(events: DataFrame, test_days: int = 28) -> DataFrame:
     """Forecast the last `test_days` days from the days before, beside the true `events` and the plain daily mean."""
-    daily = checkpointed(events.groupBy("boro", utc_date("event_time").alias("day")).agg(F.expr("count(*) AS events")))
-    first_day, last_day = (day or EPOCH for day in daily.selectExpr("min(day)", "max(day)").first())
-    last_no = (last_day - first_day).days
-    history_days = last_no + 1 - test_days
-    numbered = daily.withColumn("day_no", F.datediff("day", F.lit(first_day)))
+    # Days are numbers throughout: dates that pass through Python change with the calendar before 1583.
+    day = F.unix_date(utc_date("event_time")).alias("day")
+    daily = checkpointed(events.groupBy("boro", day).agg(F.expr("count(*) AS events")))
+    first_day, last_day = daily.selectExpr("coalesce(min(day), 0)", "coalesce(max(day), 0)").first()
+    first_test_day = last_day + 1 - test_days
 
     # Every daily count is offered to each test day. Days without events count as 0 through the divisors alone.
-    pairs = numbered.withColumn("test_no", F.expr(f"explode(sequence({history_days}, {last_no}))"))
-    in_history = f"day_no < {history_days}"
-    informative = f"{in_history} AND (test_no - day_no) % 7 = 0 AND test_no - day_no <= {_MEMORY_DAYS}"
-    totals = pairs.groupBy("boro", "test_no").agg(
-        F.expr("sum(IF(day_no = test_no, events, 0)) AS events"),
+    pairs = daily.withColumn("test_day", F.expr(f"explode(sequence({first_test_day}, {last_day}))"))
+    in_history, age = f"day < {first_test_day}", "(test_day - day) div 7"
+    totals = pairs.groupBy("boro", "test_day").agg(
+        F.expr("sum(IF(day = test_day, events, 0)) AS events"),
         F.expr(f"sum(IF({in_history}, events, 0)) AS history_events"),
-        F.expr(f"sum(IF({informative}, events * {_weight('(test_no - day_no)')}, 0)) AS weighted_events"),
+        F.expr(f"sum(IF({in_history} AND (test_day - day) % 7 = 0, events * {_weight(age, age)}, 0)) AS weighted"),
     )
-    lags = f"filter(sequence(0, least(test_no, {_MEMORY_DAYS}), 7), lag -> test_no - lag < {history_days})"
-    total_weight = f"aggregate({lags}, 0D, (total, lag) -> total + {_weight('lag')})"
-    baseline = f"try_divide(history_events, {history_days})"
-    return totals.where("history_events > 0").select(
+    total_weight = _weight(f"(test_day - ({first_test_day})) div 7 + 1", f"(test_day - ({first_day})) div 7")
+    baseline = f"try_divide(history_events, {first_test_day - first_day})"
+    return totals.where("history_events > 0").selectExpr(
         "boro",
-        F.date_add(F.lit(first_day), "test_no").alias("event_day"),
+        "date_from_unix_date(test_day) AS event_day",
         "events",
-        F.expr(f"{baseline} AS baseline"),
-        F.expr(f"coalesce(try_divide(weighted_events, {total_weight}), {baseline}) AS forecast"),
+        f"{baseline} AS baseline",
+        f"coalesce(try_divide(weighted, {total_weight}), {baseline}) AS forecast",
     )

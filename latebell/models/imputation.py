@@ -1,57 +1,53 @@
 """Suggesting the delay or the reason of an incident from its other fields.
 
-Both models are trained in one pass over weighted examples, one per distinct combination of feature
-values, so training costs little more than an aggregation however many incidents there are.
+Both models learn from weighted examples, one per distinct combination of feature values, so the incidents
+are read once for training. Every value of every field and every reason takes part, however rare it is.
 """
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import IndexToString
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.models.features import commonest, token_encoder, tokens, with_predictions, with_roles
+from latebell.models.features import tokens, with_roles
 from latebell.operators.cleaning import incident_events
-from latebell.operators.delay_statistics import MAX_PLAUSIBLE_MINUTES
-from latebell.workspace import checkpointed
-
-MIN_PLAUSIBLE_MINUTES = 1
-MAX_SUGGESTED_REASONS = 32
+from latebell.operators.delay_statistics import MAX_PLAUSIBLE_MINUTES, MIN_PLAUSIBLE_MINUTES, is_plausible
+from latebell.operators.ordered import EARLIER
+from latebell.workspace import checkpointed, lookup_table
 
 _DELAY_FIELDS = ("reason", "boro", "company", "run_type", "afternoon")
-_REASON_FIELDS = ("company", "run_type", "afternoon", "riders", "delay")
-
-# A feature value's effect is shrunk as if this many more rows had shown none.
-_PRIOR_ROWS = 3
+# From the field that says most about the reason to the one that says least.
+_REASON_FIELDS = ("company", "delay", "riders", "run_type", "afternoon")
 
+# What a feature value shows is shrunk as if this many more rows had shown nothing special.
+_PRIOR_ROWS = 4
+# With so many hash buckets per feature value, few values share a weight.
+_BUCKETS_PER_VALUE = 64
 
-def is_plausible(minutes: str) -> Column:
-    return F.expr(f"{minutes} BETWEEN {MIN_PLAUSIBLE_MINUTES} AND {MAX_PLAUSIBLE_MINUTES}")
 
+def with_usual_delay(events: DataFrame, is_example: Column) -> DataFrame:
+    """Add `log_minutes`, the logarithm of the delay that is usual for such an incident; null without examples.
 
-def _fit_delay_model(examples: DataFrame, rows: int) -> PipelineModel:
-    """Ridge regression of log minutes.
-
-    Reason and borough scale a delay rather than add to it, and on a log scale the fitted value is close
-    to the median, which keeps the absolute error low.
+    It comes from a ridge regression on hashed features. Reason and borough scale a delay rather than add to
+    it, and on a log scale the fitted value is close to the median, which keeps the absolute error low.
     """
-    encoder = token_encoder(examples)
-    regression = LinearRegression(
-        weightCol="weight", predictionCol="log_minutes", regParam=_PRIOR_ROWS / rows, standardization=False
-    )
-    return PipelineModel([encoder, regression.fit(encoder.transform(examples))])
-
-
-def with_usual_delay(events: DataFrame, is_example: Column) -> DataFrame:
-    """Add `log_minutes`, the logarithm of the delay that is usual for such an incident; null without examples."""
     events = events.select("*", tokens(_DELAY_FIELDS))
-    label = F.when(is_example, F.ln("delay_minutes"))
-    cases = checkpointed(events.groupBy("tokens").agg(F.count(label).alias("weight"), F.avg(label).alias("label")))
-    rows = cases.selectExpr("sum(weight)").first()[0]
+    label = F.avg(F.ln("delay_minutes")).alias("label")
+    examples = checkpointed(events.where(is_example).groupBy("tokens").agg(F.count("*").alias("weight"), label))
+    uses = examples.selectExpr("weight", "explode(tokens) AS token")
+    rows, values = uses.selectExpr(f"sum(weight) div {len(_DELAY_FIELDS)}", "approx_count_distinct(token)").first()
     if not rows:
         return events.withColumn("log_minutes", F.expr("double(NULL)"))
-    return with_predictions(events, cases, _fit_delay_model(cases.where("weight > 0"), rows), "log_minutes")
+    hasher = HashingTF(numFeatures=_BUCKETS_PER_VALUE * values, inputCol="tokens", outputCol="features")
+    regression = LinearRegression(
+        weightCol="weight",
+        predictionCol="log_minutes",
+        regParam=_PRIOR_ROWS / rows,
+        standardization=False,
+        solver="l-bfgs",
+        tol=1e-3,
+    )
+    return regression.fit(hasher.transform(examples)).transform(hasher.transform(events)).drop("features")
 
 
 def impute_delays(raw: DataFrame) -> DataFrame:
@@ -67,25 +63,35 @@ def impute_delays(raw: DataFrame) -> DataFrame:
     )
 
 
-def _fit_reason_model(examples: DataFrame, reasons: list[str]) -> PipelineModel:
-    encoder = token_encoder(examples)
-    labelled = examples.withColumn("label", F.array_position(F.lit(reasons), F.col("reason")) - 1).where("label >= 0")
-    bayes = NaiveBayes(weightCol="weight", smoothing=0.5, probabilityCol="", rawPredictionCol="")
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_reason", labels=reasons)
-    return PipelineModel([encoder, bayes.fit(encoder.transform(labelled)), namer])
+def _in_each_context(cases: DataFrame) -> DataFrame:
+    """Each case once per `context` that it falls in: that of its first `depth` tokens, from none to all."""
+    contexts = ", ".join(f"xxhash64(slice(tokens, 1, {depth}))" for depth in range(len(_REASON_FIELDS) + 1))
+    return cases.selectExpr("*", "xxhash64(tokens) AS case_id", f"posexplode(array({contexts})) AS (depth, context)")
 
 
-def impute_reasons(raw: DataFrame) -> DataFrame:
-    """Predict every incident's reason by naive Bayes. Incidents without one have the role "fill".
+def _likeliest_reasons(cases: DataFrame) -> DataFrame:
+    """`case_id, predicted_reason` from the `weight` with which each case's `tokens` were seen with each `reason`.
 
-    Only the commonest reasons are suggested, never one that somebody typed once.
+    A reason's chance in a context is its share there, smoothed towards its chance in the next wider one.
+    Up to a factor that all reasons of a case share, that is a weighted sum of its counts in the case's
+    contexts. The likeliest reason therefore leads in one of them, and no case is paired with every reason.
     """
+    seen = _in_each_context(cases.where("weight > 0")).drop("tokens")
+    counts = checkpointed(seen.groupBy("context", "reason").agg(F.sum("weight").alias("times")))
+    sizes = checkpointed(counts.groupBy("context").agg(F.sum("times").alias("size")))
+    inwards = "PARTITION BY case_id, reason ORDER BY depth"
+    worth = F.expr(f"exp(coalesce(sum(log1p(size / {_PRIOR_ROWS})) OVER ({inwards} {EARLIER}), 0))")
+    scored = seen.join(counts, ["context", "reason"]).join(sizes, "context").withColumn("worth", worth)
+    ranked = scored.withColumn("standing", F.expr(f"struct(-sum(times * worth) OVER ({inwards}), reason)"))
+    leaders = checkpointed(ranked.groupBy("context").agg(F.min("standing").alias("standing")))
+    asked = _in_each_context(cases.select("tokens").distinct()).join(leaders, "context")
+    return asked.groupBy("case_id").agg(F.min("standing")["reason"].alias("predicted_reason"))
+
+
+def impute_reasons(raw: DataFrame) -> DataFrame:
+    """Predict every incident's reason from those of the most similar ones. Without a reason, its role is "fill"."""
     events = with_roles(incident_events(raw), raw, F.isnotnull("reason")).select("*", tokens(_REASON_FIELDS))
     cases = checkpointed(events.groupBy("tokens", "reason").agg(F.expr("count_if(role = 'train') AS weight")))
-    examples = cases.where("weight > 0")
-    reasons = commonest(examples, "reason", MAX_SUGGESTED_REASONS)
-    if reasons:
-        predicted = with_predictions(events, cases, _fit_reason_model(examples, reasons), "predicted_reason")
-    else:
-        predicted = events.withColumn("predicted_reason", F.expr("string(NULL)"))
+    answers = lookup_table(_likeliest_reasons(cases))
+    predicted = events.withColumn("case_id", F.xxhash64("tokens")).join(answers, "case_id", "left")
     return predicted.select("incident_id", "event_time", "reason", "role", "predicted_reason")

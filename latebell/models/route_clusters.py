@@ -5,14 +5,14 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.models.features import commonest
 from latebell.workspace import checkpointed
 
 
 def route_profiles(events: DataFrame, leading_reasons: int, min_events: int) -> DataFrame:
     """Per route with enough events of the leading reasons, their number and the `profile` of their shares."""
     counts = checkpointed(events.groupBy("route_no", "reason").agg(F.expr("count(*) AS weight")))
-    reasons = F.lit(commonest(counts, "reason", leading_reasons)).cast("array<string>")
+    totals = counts.groupBy("reason").agg(F.sum("weight").alias("total")).orderBy(F.desc("total"), "reason")
+    reasons = F.lit([row.reason for row in totals.take(leading_reasons)]).cast("array<string>")
     kept = counts.withColumn("place", F.array_position(reasons, F.col("reason"))).where("place > 0")
     shares = ", ".join(f"sum(IF(place = {place}, weight, 0)) / sum(weight)" for place in range(1, leading_reasons + 1))
     profiles = kept.groupBy("route_no").agg(F.expr("sum(weight) AS events"), F.expr(f"array({shares}) AS profile"))

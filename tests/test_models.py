@@ -13,6 +13,7 @@ from latebell.models.delay_intent import propose_corrections
 from latebell.models.forecast import backtest_forecast
 from latebell.models.imputation import impute_delays, impute_reasons
 from latebell.models.route_clusters import cluster_routes
+from latebell.operators.cleaning import incident_events
 from latebell.plans.predictions import queries
 from latebell.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_same_rows, defined_rows, rows_of
@@ -71,6 +72,30 @@ def test_models_cope_with_one_training_row_or_none(spark, impute, only_answer):
     assert [row[-2:] for row in rows_of(impute(raw.where("delivery_no = 1")))] == [("test", None)]
 
 
+@pytest.mark.parametrize(
+    ("impute", "error", "baseline"),
+    [
+        (impute_delays, "abs({} - delay_minutes)", "median(delay_minutes)"),
+        (impute_reasons, "int({} != reason)", "mode(reason)"),
+    ],
+)
+def test_thousands_of_rare_companies_and_reasons_are_all_learned(spark, impute, error, baseline):
+    raw = spark.range(48_000).selectExpr(
+        "id AS incident_id",
+        "int(id div 8000) AS delivery_no",
+        "'2023-01-02T07:00:00.0' AS occurred_on",
+        "string(id % 4000) AS company",
+        "string(pmod(hash(id % 4000), 300)) AS reason",
+        "string(5 + pmod(xxhash64(id % 4000), 120)) AS how_long_delayed",
+        *(f"string(NULL) AS {name}" for name in ("boro", "run_type", "riders")),
+    )
+    rows = impute(raw)
+    usual = rows.where("role = 'train'").selectExpr(baseline).first()[0]
+    errors = (f"avg({error.format(guess)})" for guess in (rows.columns[-1], repr(usual)))
+    learned, guessed = rows.where("role = 'test'").selectExpr(*errors).first()
+    assert learned <= 0.4 * guessed
+
+
 def test_forecast_beats_the_daily_mean(spark, data_root):
     rows = frame(queries.boro_incident_forecast(spark, str(data_root / "sf0.01")))
     events = defined_rows("incident_clean_table", data_root / "sf0.01").to_pandas().dropna(subset="boro")
@@ -96,6 +121,16 @@ def test_forecast_follows_the_week_and_never_sees_the_test_days(spark, history_d
     assert all(forecast > 0 for day, forecast in zip(rows.event_day, rows.forecast) if date.weekday(day) < 5)
 
 
+@pytest.mark.parametrize(
+    ("first", "last"), [("0001-01-01", "2023-01-02"), ("1582-10-10", "1582-11-10"), ("1582-10-10", "9999-12-31")]
+)
+def test_forecast_days_are_right_in_any_year(spark, first, last):
+    raw = incidents(spark, [{"boro": "A", "occurred_on": f"{day}T07:00:00.0"} for day in (first, last)])
+    first, last = date.fromisoformat(first), date.fromisoformat(last)
+    expected = [("A", last - timedelta(ago), int(ago == 0), 1 / ((last - first).days - 27)) for ago in range(28)]
+    assert_same_rows(backtest_forecast(incident_events(raw, "boro")).drop("forecast"), expected)
+
+
 def test_clusters_explain_the_route_profiles(spark, odd_data):
     routes = frame(queries.route_reason_clusters(spark, odd_data)).set_index("route_no").sort_index()
     events = defined_rows("incident_clean_table", odd_data).to_pandas()
@@ -136,3 +171,17 @@ def test_intent_is_learned_from_plain_texts(spark):
 def test_the_same_text_means_what_its_context_makes_likely(spark, usual, proposals):
     raw = incidents(spark, [{"how_long_delayed": text} for text in [usual] * 20 + ["2-3"]])
     assert_same_rows(propose_corrections(raw).select("reading", "proposed_minutes"), proposals)
+
+
+def test_the_intent_query_reads_labelled_texts_that_it_has_never_seen(spark, data_root, tmp_path):
+    left_alone = {"1 hour and 15 min": 75, "1 hr & 5 mins": 65, "10 min at depot plus 15 min en route": 25}
+    left_alone |= {"15-20-25-30 min": 22.5}
+    misread = {"rt 45 late 20 to 30 min": 25, "bus 7, about 40 minutes": 40, "15 or 20 or 25 or 30 min": 22.5}
+    meant = {**left_alone, **misread, "1-2 hours": 90, "20 or 30": 25, "1 and 1/2 hours": 90, "stop 3 of 9: 1/2 hr": 30}
+    labelled = incidents(spark, [{"incident_id": -1, "how_long_delayed": text} for text in meant])
+    given = read_table(spark, str(data_root / "sf0.001"), "incidents")
+    given.unionByName(labelled).write.parquet(str(tmp_path / "incidents.parquet"))
+    proposals = frame(queries.delay_text_intent_model(spark, str(tmp_path)))
+    own = proposals[proposals.incident_id == -1]
+    assert dict(zip(own.how_long_delayed, own.proposed_minutes, strict=True)) == dict(meant.items() - left_alone.items())
+    assert proposals.confidence.between(0, 1).all() and proposals.confidence.std() > 0.1
