@@ -1,56 +1,32 @@
 """Sigma clipping: remove the values far from their group's mean, again and again, until none is left.
 
 Equal values share their fate, so the work is done on a histogram of each group, not on its events.
+A group that a round leaves unchanged is finished and takes no part in the next.
 """
 
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from latebell.operators.group_sizes import by_group_size
-from latebell.workspace import checkpointed, lookup_table
-
-MAX_VALUES_IN_MEMORY = 200_000
+from latebell.workspace import checkpointed
 
 # Keeps floating-point noise from clipping a group whose values are all equal.
 _SLACK = 1e-6
-_RESULT = "events BIGINT, mean DOUBLE, kept BIGINT, clipped_mean DOUBLE, rounds INT"
-
-
-def _clip_in_memory(histogram: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
-    schema = StructType([*histogram.select(*keys).schema, *StructType.fromDDL(_RESULT)])
-    arrow_schema = to_arrow_schema(schema)
-
-    def clip(group: pa.Table) -> pa.Table:
-        values, weights = group["value"].to_numpy(), group["weight"].to_numpy()
-        stages = []
-        with np.errstate(over="ignore", invalid="ignore"):
-            while True:
-                mean = np.average(values, weights=weights)
-                stages.append((weights.sum(), mean))
-                distances = np.abs(values - mean)
-                outlying = distances > sigmas * np.sqrt(np.average(distances**2, weights=weights)) + _SLACK
-                if not outlying.any():
-                    break
-                values, weights = values[~outlying], weights[~outlying]
-        figures = [[figure] for figure in (*stages[0], *stages[-1], len(stages) - 1)]
-        return pa.table([*(group[key][:1] for key in keys), *figures], schema=arrow_schema)
 
-    return histogram.groupBy(*keys).applyInArrow(clip, schema)
 
-
-def _clip_with_joins(histogram: DataFrame, keys: list[str], sigmas: float) -> DataFrame:
+def clipped_means(rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3) -> DataFrame:
+    """Per group: `events` and their `mean`, those `kept` and their `clipped_mean`, and the `rounds` of clipping."""
+    if sigmas < 1:
+        raise ValueError("clipping at less than one standard deviation could remove every value")
+    keys = list(keys)
+    histogram = checkpointed(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.expr("count(*) AS weight")))
     stages = []
     while not stages or not histogram.isEmpty():
         means = histogram.groupBy(*keys).agg(F.expr("sum(value * weight) / sum(weight) AS mean"))
-        spreads = histogram.join(lookup_table(means), keys).groupBy(*keys, "mean")
-        stage = lookup_table(
+        spreads = histogram.join(checkpointed(means), keys).groupBy(*keys, "mean")
+        stage = checkpointed(
             spreads.agg(
                 F.expr("sum(weight) AS kept"),
                 F.expr(f"{sigmas} * sqrt(sum(weight * pow(value - mean, 2)) / sum(weight)) + {_SLACK} AS reach"),
@@ -71,16 +47,3 @@ def _clip_with_joins(histogram: DataFrame, keys: list[str], sigmas: float) -> Da
             F.expr("max(stage_no) AS rounds"),
         )
     )
-
-
-def clipped_means(
-    rows: DataFrame, keys: Sequence[str], value: str, sigmas: float = 3, max_values: int = MAX_VALUES_IN_MEMORY
-) -> DataFrame:
-    """Per group: `events` and their `mean`, those `kept` and their `clipped_mean`, and the `rounds` of clipping."""
-    if sigmas < 1:
-        raise ValueError("clipping at less than one standard deviation could remove every value")
-    histogram = checkpointed(rows.groupBy(*keys, F.col(value).alias("value")).agg(F.expr("count(*) AS weight")))
-    options = {"keys": list(keys), "sigmas": sigmas}
-    return by_group_size(
-        histogram, keys, max_values, partial(_clip_in_memory, **options), partial(_clip_with_joins, **options)
-    )

@@ -2,27 +2,21 @@
 
 A segment's cost is its sum of squared deviations. Cutting `n` samples after the first `k` saves
 `n * d**2 / (k * (n - k))`, where `d` is the sum of those `k` deviations, so running sums price every cut.
+Each pass cuts all open segments at once, and a series with nothing left to cut takes no part in the next.
 """
 
 from dataclasses import dataclass
-from functools import partial, reduce
-from itertools import pairwise
+from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.operators.group_sizes import by_group_size
 from latebell.operators.ordered import EARLIER, Sequences
 from latebell.operators.series import SAMPLE_SERIES
 from latebell.workspace import checkpointed, lookup_table
 
-MAX_SAMPLES_IN_MEMORY = 1_000_000
-
 # Gains this close to the greatest, relatively, count as equal, and the earliest of them wins.
 _TIE = 1e-9
-_RESULT = "segment_no INT, first_sample_id BIGINT, last_sample_id BIGINT, samples BIGINT, mean_value DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -39,37 +33,6 @@ class CutRule:
 DEFAULT_CUT_RULE = CutRule()
 
 
-def _segment_in_memory(samples: DataFrame, series: Sequences, rule: CutRule) -> DataFrame:
-    keys, margin, min_gain_share = series.keys, rule.min_samples, rule.min_gain_share
-
-    def cuts_within(values: np.ndarray, min_gain: float) -> list[int]:
-        left = np.arange(margin, len(values) - margin + 1)
-        if not len(left) or values.min() == values.max():
-            return []
-        gains = np.cumsum(values - values.mean())[left - 1] ** 2 * len(values) / (left * (len(values) - left))
-        if not gains.max() > min_gain:
-            return []
-        cut = int(left[np.argmax(gains >= gains.max() * (1 - _TIE))])
-        later = [cut + offset for offset in cuts_within(values[cut:], min_gain)]
-        return [*cuts_within(values[:cut], min_gain), cut, *later]
-
-    def segments_of(ids: np.ndarray, values: np.ndarray) -> list[tuple]:
-        order = np.argsort(ids)
-        ids, values = ids[order], values[order]
-        edges = [0, *cuts_within(values, min_gain_share * values.var() * len(values)), len(values)]
-        return [
-            (number, ids[start], ids[end - 1], end - start, values[start:end].mean())
-            for number, (start, end) in enumerate(pairwise(edges), start=1)
-        ]
-
-    @F.pandas_udf(f"ARRAY<STRUCT<{_RESULT}>>")
-    def segments(ids: pd.Series, values: pd.Series) -> pd.Series:
-        return pd.Series(map(segments_of, ids, values))
-
-    gathered = samples.groupBy(*keys).agg(F.expr("collect_list(struct(sample_id, metric_value)) AS points"))
-    return gathered.select(*keys, F.inline(segments("points.sample_id", "points.metric_value")))
-
-
 def _with_running_sums(samples: DataFrame, series: Sequences) -> DataFrame:
     """Add each sample's `position` from 1 and `running`, the sum of `deviation` up to it."""
     rows = series.split(samples)
@@ -106,7 +69,10 @@ def _best_cuts(points: DataFrame, segments: DataFrame, keys: list[str], margin:
     return candidates(best.where("best_gain > min_gain")).groupBy(segments.columns).agg(cut)
 
 
-def _segment_with_joins(samples: DataFrame, series: Sequences, rule: CutRule) -> DataFrame:
+def level_segments(
+    samples: DataFrame, series: Sequences = SAMPLE_SERIES, rule: CutRule = DEFAULT_CUT_RULE
+) -> DataFrame:
+    """One row per stretch of steady level in each series, with its first and last sample, its length and mean."""
     keys = list(series.keys)
     totals = lookup_table(
         samples.groupBy(*keys).agg(
@@ -123,9 +89,12 @@ def _segment_with_joins(samples: DataFrame, series: Sequences, rule: CutRule) ->
     segments = ends.join(totals.where("varies"), keys).selectExpr(
         *keys, "min_gain", "named_struct('position', 0L, 'running', 0D) AS low", "high"
     )
-    levels = []
-    while not levels or not levels[-1].isEmpty():
-        levels.append(checkpointed(_best_cuts(points, segments, keys, rule.min_samples)))
+    levels, unfinished = [], points
+    while True:
+        levels.append(checkpointed(_best_cuts(unfinished, segments, keys, rule.min_samples)))
+        if levels[-1].isEmpty():
+            break
+        unfinished = checkpointed(unfinished.join(levels[-1], keys, "left_semi"))
         halves = "inline(array(struct(low, cut AS high), struct(cut AS low, high)))"
         segments = levels[-1].selectExpr(*keys, "min_gain", halves)
 
@@ -141,20 +110,3 @@ def _segment_with_joins(samples: DataFrame, series: Sequences, rule: CutRule) ->
             F.expr("avg(metric_value) AS mean_value"),
         )
     )
-
-
-def level_segments(
-    samples: DataFrame,
-    series: Sequences = SAMPLE_SERIES,
-    rule: CutRule = DEFAULT_CUT_RULE,
-    max_samples: int = MAX_SAMPLES_IN_MEMORY,
-) -> DataFrame:
-    """One row per stretch of steady level in each series, with its first and last sample, its length and mean."""
-    options = {"series": series, "rule": rule}
-    return by_group_size(
-        samples.select(*series.keys, "sample_id", "metric_value"),
-        series.keys,
-        max_samples,
-        partial(_segment_in_memory, **options),
-        partial(_segment_with_joins, **options),
-    )

@@ -1,4 +1,4 @@
-"""The iterative operators against brute force, on the path for small groups and on the one for huge groups."""
+"""The iterative operators against brute force."""
 
 import itertools
 import random
@@ -7,8 +7,6 @@ from datetime import timedelta
 from fractions import Fraction
 from statistics import fmean, pstdev
 
-import pytest
-
 from latebell.operators.clipping import clipped_means
 from latebell.operators.components import connected_components
 from latebell.operators.level_shifts import level_segments
@@ -36,8 +34,7 @@ def clip_by_hand(values: list[float]) -> tuple:
         kept = inside
 
 
-@pytest.mark.parametrize("max_values", [1000, 2])
-def test_clipping(spark, max_values):
+def test_clipping(spark):
     rng = random.Random(1)
     groups = {
         "single": [7.0],
@@ -48,7 +45,7 @@ def test_clipping(spark, max_values):
     }
     rows = spark.createDataFrame([(name, x) for name in groups for x in groups[name]], "name STRING, x DOUBLE")
     expected = [(name, *clip_by_hand(values)) for name, values in groups.items()]
-    assert_same_rows(clipped_means(rows, ["name"], "x", max_values=max_values), expected)
+    assert_same_rows(clipped_means(rows, ["name"], "x"), expected)
 
 
 def test_clipped_borough_means(spark, odd_data):
@@ -79,8 +76,7 @@ def segments_by_hand(points: list[tuple[int, float]]) -> list[tuple]:
     ]
 
 
-@pytest.mark.parametrize("max_samples", [1000, 9])
-def test_level_shifts(spark, max_samples):
+def test_level_shifts(spark):
     rng = random.Random(2)
     levels = {
         "single": [3.0],
@@ -93,7 +89,7 @@ def test_level_shifts(spark, max_samples):
     points = {name: [(3 * n - 20, x) for n, x in enumerate(values)] for name, values in levels.items()}
     rows = [(name, *point) for name in points for point in points[name]]
     samples = spark.createDataFrame(rng.sample(rows, len(rows)), "name STRING, sample_id BIGINT, metric_value DOUBLE")
-    found = level_segments(samples, Sequences.numbered(("name",), ("sample_id",), 16), max_samples=max_samples)
+    found = level_segments(samples, Sequences.numbered(("name",), ("sample_id",), 16))
     assert_same_rows(found, [(name, *segment) for name in points for segment in segments_by_hand(points[name])])
 
 
