@@ -55,10 +55,10 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"(unix_micros({end}) - unix_micros({start})) / 1e6")
 
 
-def window_label(start: str, grid: Grid) -> Column:
-    """`dd-MM-yyyy`, followed by `HH:mm:ss` if windows of `grid` can start during the day."""
+def window_label(start: str, grid: Grid, with_time: bool | None = None) -> Column:
+    """`dd-MM-yyyy`, followed by `HH:mm:ss` if asked for; by default if windows of `grid` can start during the day."""
     day = ", ".join(f"{part}({_date(start)})" for part in ("day", "month", "year"))
-    if grid.whole_days:
+    if grid.whole_days if with_time is None else not with_time:
         return F.expr(f"format_string('%02d-%02d-%04d', {day})")
     return F.expr(f"format_string('%02d-%02d-%04d %02d:00:00', {day}, {_clock(start)} div {HOUR_MILLIS})")
 

@@ -1,5 +1,7 @@
 """From raw export lines and raw incident rows to typed events, in batch and on streams."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +15,18 @@ from latebell.settings import DAILY, DEFAULT_RULES, EXPORT_POSITIONS, EXPORT_SEP
 # The raw fields that identify a record, and that are shown when it is set aside.
 RECORD_FIELDS = ("incident_id", "occurred_on", "created_on", "boro", "how_long_delayed", "reason")
 
+CLEAN_COLUMNS = (
+    "incident_id",
+    "event_time",
+    "event_day",
+    "boro",
+    "reason",
+    "route_no",
+    "bus_no",
+    "delay_minutes",
+    "delivery_no",
+)
+
 REPORTS = ("delay", "reason")
 ACCEPTED = "accepted"
 SKIPPED = "skipped"
@@ -21,26 +35,26 @@ REJECTED = "rejected"
 _LABELS = {"boro": feed_label, "reason": feed_label, "route_no": blank_to_null, "bus_no": blank_to_null}
 
 
-def scan_records(lines: DataFrame) -> DataFrame:
-    """Split export lines by position, skipping line 1 of each file.
+def scan_records(lines: DataFrame, positions: Mapping[str, int] = EXPORT_POSITIONS) -> DataFrame:
+    """Split export lines by position. Where lines are numbered, line 1 of each file is its header and is skipped.
 
     Adds `status` and the used fields as text. A line that is null, wrongly quoted or too short is
     "malformed" and has null fields; any other is "ok", with null for each empty field.
     """
     split = F.when(is_well_quoted("line_text", EXPORT_SEPARATOR), raw_fields("line_text", EXPORT_SEPARATOR))
-    records = with_once(lines.where("line_no != 1"), "fields", split)
-    complete = f"array_size(fields) > {max(EXPORT_POSITIONS.values())}"
+    records = with_once(lines.where("line_no != 1") if "line_no" in lines.columns else lines, "fields", split)
+    complete = f"array_size(fields) > {max(positions.values())}"
     used = [
         f"""IF({complete} AND fields[{position}] NOT IN ('', '""'), fields[{position}], NULL) AS {name}"""
-        for name, position in EXPORT_POSITIONS.items()
+        for name, position in positions.items()
     ]
     picked = records.selectExpr(*lines.columns, f"IF({complete}, 'ok', 'malformed') AS status", *used)
-    return picked.withColumns({name: unquoted(name) for name in EXPORT_POSITIONS})
+    return picked.withColumns({name: unquoted(name) for name in positions})
 
 
-def readable_records(lines: DataFrame) -> DataFrame:
+def readable_records(lines: DataFrame, positions: Mapping[str, int] = EXPORT_POSITIONS) -> DataFrame:
     """The well-formed records of export lines, as raw incident rows."""
-    return scan_records(lines).where("status = 'ok'").drop("status", "line_text")
+    return scan_records(lines, positions).where("status = 'ok'").drop("status", "line_text")
 
 
 def with_event_time(raw: DataFrame) -> DataFrame:

@@ -12,10 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebell.functions.sql_text import literal
-from latebell.functions.times import window_label
+from latebell.functions.times import band_names, window_label
 from latebell.operators.ranking import band_counts, gather_rankings, top_n
 from latebell.operators.windows import aggregate_windows
-from latebell.settings import Grid, ReportSettings
+from latebell.settings import Band, Grid, ReportSettings
+
+DELAY_SECTION = "delay"
 
 
 def boro_averages(events: DataFrame, grid: Grid) -> DataFrame:
@@ -28,6 +30,19 @@ def reason_counts(events: DataFrame, settings: ReportSettings) -> DataFrame:
     return band_counts(events, settings.grid, settings.bands, "reason")
 
 
+def report_entries(events: DataFrame, bands: Sequence[Band], *carried: str) -> DataFrame:
+    """What each incident adds to either report, so that one aggregation can serve both.
+
+    An entry has `event_time, section, label, minutes`: a borough with its minutes in the section "delay",
+    or a reason in the section of each band that holds the incident.
+    """
+    sections = events.withColumn("section", F.explode(F.array(F.lit(DELAY_SECTION), *band_names("event_time", bands))))
+    is_delay = f"section = '{DELAY_SECTION}'"
+    values = f"IF({is_delay}, boro, reason) AS label", f"IF({is_delay}, delay_minutes, NULL) AS minutes"
+    entries = sections.selectExpr("event_time", "section", *values, *carried)
+    return entries.where(f"label IS NOT NULL AND (NOT {is_delay} OR minutes IS NOT NULL)")
+
+
 def gather_averages(averages: DataFrame, window: Sequence[str] = ("window_start",)) -> DataFrame:
     """One row per window with its boroughs in order as `pairs`: the contents of one report line."""
     return averages.groupBy(*window).agg(F.expr("sort_array(collect_list(struct(boro, events, avg_delay))) AS pairs"))
@@ -40,10 +55,10 @@ def average_line(separator: str, decimals: int | None = None, checking: bool = F
     return F.expr(f"concat_ws({separator}, label, {pairs}, IF({checking}, '', NULL)) AS report_line")
 
 
-def ranking_line(separator: str, band_names: Sequence[str], checking: bool = False) -> Column:
+def ranking_line(separator: str, bands: Sequence[str], checking: bool = False) -> Column:
     """The `report_line` for a row of `gather_rankings` with a `label`. The separator is a SQL expression."""
     fields = ["label"]
-    for name in map(literal, band_names):
+    for name in map(literal, bands):
         own = f"filter(entries, entry -> entry.band = {name})"
         fields += [name, f"flatten(transform({own}, entry -> array(entry.reason, string(entry.events))))"]
         if checking:
@@ -53,9 +68,13 @@ def ranking_line(separator: str, band_names: Sequence[str], checking: bool = Fal
     return F.expr(f"concat_ws({separator}, {', '.join(fields)}) AS report_line")
 
 
+def _label(settings: ReportSettings) -> Column:
+    return window_label("window_start", settings.grid, settings.label_with_time)
+
+
 def average_report(averages: DataFrame, settings: ReportSettings, checking: bool = False) -> DataFrame:
     """`window_start, pairs, label, report_line` from `boro_averages`."""
-    windows = gather_averages(averages).withColumn("label", window_label("window_start", settings.grid))
+    windows = gather_averages(averages).withColumn("label", _label(settings))
     return windows.select("*", average_line(literal(settings.separator), settings.decimals, checking))
 
 
@@ -69,6 +88,6 @@ def average_report_rows(report: DataFrame) -> DataFrame:
 def ranking_report(counts: DataFrame, settings: ReportSettings, checking: bool = False) -> DataFrame:
     """`window_start, entries, report_line` from `reason_counts`."""
     rankings = gather_rankings(top_n(counts, ["window_start", "band"], "reason", settings.top_n))
-    windows = rankings.withColumn("label", window_label("window_start", settings.grid))
+    windows = rankings.withColumn("label", _label(settings))
     line = ranking_line(literal(settings.separator), [band.name for band in settings.bands], checking)
     return windows.select("window_start", "entries", line)

@@ -13,11 +13,12 @@ from latebell.streaming.combined import JoinedFeeds, RevisedReports
 from latebell.streaming.delays import GracefulAverages, PeakHours, RunningAverages, SlidingAverages
 from latebell.streaming.incidents import ExportIngest, FirstSightings, RouteDisruptions
 from latebell.streaming.metrics import ChangePointStream
-from latebell.streaming.replay import replay_deliveries
+from latebell.streaming.replay import in_ranges, replay_deliveries
 from latebell.streaming.reports import AverageReportStream, LiveReports, RankingReportStream
 from latebell.workspace import new_folder
 
 _BYTES_PER_BATCH = 512 * 2**30
+_SAMPLES_PER_BATCH = 10**10
 
 
 def _in_any_order(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -90,7 +91,7 @@ def boro_delay_sliding_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def boro_peak_hour_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each borough's busiest hour and worst hourly average of every day."""
     peaks = PeakHours(spark, new_folder(spark, "peak-hours"))
-    peaks.job(stream_table(spark, data_dir, "delay_lines")).finish(rate_limited=False)
+    peaks.job(_in_any_order(spark, data_dir, "delay_lines")).finish()
     return peaks.read()
 
 
@@ -119,7 +120,7 @@ def incident_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct incident record once, with the delivery in which it was first seen."""
     sightings = FirstSightings(spark, new_folder(spark, "first-sightings"))
     archive = read_table(spark, data_dir, "incidents").select("delivery_no", *RECORD_FIELDS)
-    replay_deliveries(archive, new_folder(spark, "replay"), sightings.job)
+    replay_deliveries(archive, new_folder(spark, "replay"), sightings.job, closes_windows=False)
     return sightings.read()
 
 
@@ -133,5 +134,6 @@ def route_disruption_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def metric_change_points_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polled samples that start a series or change its value."""
     changes = ChangePointStream(spark, new_folder(spark, "change-points"))
-    changes.job(stream_table(spark, data_dir, "metric_samples")).catch_up()
+    archive = in_ranges(read_table(spark, data_dir, "metric_samples"), "sample_id", _SAMPLES_PER_BATCH)
+    replay_deliveries(archive, new_folder(spark, "replay"), changes.job, closes_windows=False)
     return changes.read()

@@ -1,12 +1,11 @@
-"""Creating a Spark session for the jobs, and changing its settings for a moment."""
+"""Creating a Spark session for the jobs, and moving a query to a session of its own."""
 
-import threading
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+import uuid
+from collections.abc import Mapping
+from contextlib import suppress
 
-from pyspark.sql import SparkSession
-
-_CHANGING_SETTINGS = threading.RLock()
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 
 _DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -30,18 +29,21 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-@contextmanager
-def session_settings(spark: SparkSession, conf: Mapping[str, str]) -> Iterator[None]:
-    """Apply `conf` inside the block and restore the caller's values afterwards. Threads take turns."""
-    with _CHANGING_SETTINGS:
-        before = {key: spark.conf.get(key, None) for key in conf}
-        try:
-            for key, value in conf.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in before.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
+def with_settings(rows: DataFrame, conf: Mapping[str, str]) -> DataFrame:
+    """The same table or stream in a new session that has the caller's settings and `conf` on top.
+
+    The caller's session stays as it is, so queries on other threads never see `conf`.
+    """
+    caller, own = rows.sparkSession, rows.sparkSession.newSession()
+    for key, value in caller.conf.getAll.items() - own.conf.getAll.items():
+        # Spark refuses the settings that belong to the application, which the two sessions share anyway.
+        with suppress(AnalysisException):
+            own.conf.set(key, value)
+    for key, value in conf.items():
+        own.conf.set(key, value)
+    view = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(view)
+    try:
+        return own.table(f"{own.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        caller.catalog.dropGlobalTempView(view)

@@ -13,6 +13,7 @@ EXPORT_SEPARATOR = ";"
 
 # Zero-based positions of the fields of an export record that the reports use.
 EXPORT_POSITIONS = {"incident_id": 1, "reason": 5, "occurred_on": 7, "created_on": 8, "boro": 9, "how_long_delayed": 11}
+CLEAN_TABLE_POSITIONS = {**EXPORT_POSITIONS, "bus_no": 3, "route_no": 4}
 
 
 @dataclass(frozen=True)
@@ -78,13 +79,18 @@ SCHOOL_BANDS = (Band.between("AM", "05:00", "11:59"), Band.between("PM", "12:00"
 
 @dataclass(frozen=True)
 class ReportSettings:
-    """The shape of a report. `decimals` fixes the printed digits of a mean; by default all are printed."""
+    """The shape of a report.
+
+    decimals: the printed digits of a mean; by default all are printed.
+    label_with_time: whether a line's label has a time of day; by default only if windows can start during the day.
+    """
 
     grid: Grid = DAILY
     bands: tuple[Band, ...] = SCHOOL_BANDS
     top_n: int = 3
     separator: str = ","
     decimals: int | None = None
+    label_with_time: bool | None = None
 
     def __post_init__(self) -> None:
         if self.top_n < 1:
@@ -121,6 +127,20 @@ class ReportLayout:
             raise ValueError(f"the separator must be one character other than a quote, not {self.separator!r}")
 
 
+@dataclass(frozen=True)
+class LogLayout:
+    """How a throughput log is read: the fields of a reading, and the text whose first character ends the header."""
+
+    id_field: str = "id"
+    value_fields: tuple[str, ...] = ("value",)
+    header_end: str = "}["
+
+    def __post_init__(self) -> None:
+        if not self.header_end or not self.value_fields or self.id_field in self.value_fields:
+            raise ValueError("a log needs a text that ends its header, and value fields other than its id field")
+
+
+DEFAULT_LOG_LAYOUT = LogLayout()
 DEFAULT_SETTINGS = ReportSettings()
 DEFAULT_RULES = DelayRules()
 CHECKING_RULES = DelayRules(skip_blank=False)

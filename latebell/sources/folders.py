@@ -32,6 +32,9 @@ class Folder:
         own = self._fs.makeQualified(self._root)
         return Folder(self.spark, f"{own.getParent().toString()}/.{own.getName()}.{purpose}-{uuid.uuid4().hex[:12]}")
 
+    def exists(self) -> bool:
+        return self._fs.exists(self._root)
+
     def create(self) -> "Folder":
         self._fs.mkdirs(self._root)
         return self
@@ -44,7 +47,7 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries; none if it does not exist."""
-        if not self._fs.exists(self._root):
+        if not self.exists():
             return []
         return [entry.getPath().getName() for entry in self._fs.listStatus(self._root)]
 
@@ -55,7 +58,7 @@ class Folder:
     def write_note(self, name: str, text: str = "") -> None:
         """Create a small file that appears whole or not at all. One that exists already is left as it is."""
         note = Folder(self.spark, self.child(name))
-        if self._fs.exists(note._root):
+        if note.exists():
             return
         draft = note.hidden_sibling("draft") if text else note
         stream = self._fs.create(draft._root)

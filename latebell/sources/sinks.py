@@ -1,19 +1,21 @@
 """Writing results. A batch job replaces its earlier output; a stream adds one subfolder per micro-batch.
 
 Nothing is ever deleted. A rerun is written beside the earlier output and takes its place only once it
-is complete; the earlier output stays behind as the hidden folder `.<name>.replaced-<id>`.
+is complete; the earlier output stays behind as the hidden folder `.<name>.replaced-<id>`. A micro-batch
+appears whole, by one rename, and only once, so another stream can follow the folder that it is added to.
 """
 
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from latebell.sources.folders import Folder
 
 _BATCH = "batch="
-_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_temporary|spark-staging-.*|\w+=.*)")
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_refused.*|_temporary|spark-staging-.*|\w+=.*)")
 
 
 def _save(writer: DataFrameWriter, target: Folder) -> None:
@@ -49,10 +51,59 @@ def write_json(rows: DataFrame, path: str) -> None:
 
 
 def batch_path(path: str, batch_id: int) -> str:
-    """Where a micro-batch appends to `path`. A batch that runs again after a crash replaces its first attempt."""
     return f"{path}/{_BATCH}{batch_id}"
 
 
+def batch_of_row() -> Column:
+    """The micro-batch that a row of `read_batches` came from."""
+    return F.regexp_extract(F.input_file_name(), rf"{_BATCH}(\d+)/[^/]*$", 1).cast("bigint")
+
+
+def partition_folder(spark: SparkSession, path: str, column: str, value: str) -> Folder:
+    """The subfolder in which Spark puts, or would put, the rows with one value of a partition column."""
+    names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
+    return Folder(spark, f"{path}/{names.getPartitionPathString(column, value)}")
+
+
+def consume(batch: DataFrame) -> None:
+    """Compute a micro-batch that was stored before a crash. Spark's state only advances if it is computed again."""
+    batch.write.format("noop").mode("append").save()
+
+
+def _publish(draft: Folder, target: str) -> None:
+    """Move written files into place under plain numbers, so that a later version of a file can have its name."""
+    for number, name in enumerate(sorted(name for name in draft.names() if name.startswith("part-"))):
+        Folder(draft.spark, draft.child(name)).move_to(draft.child(f"part-{number:05}.{name.rpartition('.')[2]}"))
+    draft.move_to(target)
+
+
+def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> DataFrame:
+    """Add a micro-batch to `path`, unless an attempt before a crash has done so, and return a reader of it."""
+    folder, target = Folder(rows.sparkSession, path).create(), Folder(rows.sparkSession, batch_path(path, batch_id))
+    if target.exists():
+        consume(rows)
+    else:
+        draft = folder.hidden_sibling("draft")
+        rows.write.save(draft.path, file_format)
+        _publish(draft, target.path)
+    return rows.sparkSession.read.load(target.path, file_format, rows.schema)
+
+
+def revise_batches(rows: DataFrame, line: str, path: str) -> None:
+    """Make the column `line` the whole text of each `batch` that occurs in `rows`.
+
+    A revised file keeps its name, so a stream that follows `path` does not take its lines for new ones.
+    """
+    folder = Folder(rows.sparkSession, path).create()
+    drafts, replaced = folder.hidden_sibling("draft"), folder.hidden_sibling("replaced").create()
+    write_lines(rows, line, drafts.path, partition_by=["batch"])
+    for batch_id in drafts.numbered(_BATCH):
+        target = Folder(rows.sparkSession, batch_path(path, batch_id))
+        if target.exists():
+            target.move_to(batch_path(replaced.path, batch_id))
+        _publish(Folder(rows.sparkSession, batch_path(drafts.path, batch_id)), target.path)
+
+
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
     """The Parquet rows that micro-batches have appended to `path`: all, or those of the batches `before` one."""
     batch_ids = [number for number in Folder(spark, path).numbered(_BATCH) if before is None or number < before]

@@ -44,6 +44,14 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
 
 
+def read_record_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The non-blank lines of all files under `path` but the first of each, as `line_text`, in a single scan.
+
+    Only the CSV reader can skip a header. Without quoting and with a separator that no line holds, it splits nothing.
+    """
+    return spark.read.csv(path, "line_text STRING", sep="\uffff\ufffe", quote="", header=True, recursiveFileLookup=True)
+
+
 def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under `path`: `line_id, file_name, line_no, line_text`."""
     return number_lines(_with_origin(spark.read.text(path, recursiveFileLookup=True)))

@@ -7,14 +7,13 @@ rebuilds only the windows they belong to, since a stream cannot rank by itself.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from latebell.functions.times import band_names
 from latebell.operators.cleaning import incident_events
 from latebell.operators.feeds import delay_events, reason_events
-from latebell.operators.reports import average_report, average_report_rows, ranking_report
+from latebell.operators.reports import average_report, average_report_rows, ranking_report, report_entries
 from latebell.operators.windows import aggregate_windows
 from latebell.settings import DEFAULT_SETTINGS, HOURLY, Grid, ReportSettings
 from latebell.sources.keyed_table import KeyedTable
-from latebell.streaming.job import StreamJob, small_state, store_totals
+from latebell.streaming.job import StreamJob, growing_state, store_totals
 
 _TOTALS = "window_start TIMESTAMP, section STRING, label STRING, events BIGINT, avg_delay DOUBLE"
 _WINDOW = ["window_start"]
@@ -47,20 +46,8 @@ class RevisedReports:
         self._rankings = KeyedTable(spark, f"{output}/reason", f"{line}, {entries}", _WINDOW)
 
     def job(self, raw: DataFrame) -> StreamJob:
-        sections = F.array(F.lit("delay"), *band_names("event_time", self._settings.bands))
-        entries = (
-            incident_events(raw)
-            .withColumn("section", F.explode(sections))
-            .selectExpr(
-                "event_time",
-                "section",
-                "IF(section = 'delay', boro, reason) AS label",
-                "IF(section = 'delay', delay_minutes, NULL) AS minutes",
-            )
-            .where("label IS NOT NULL AND (section != 'delay' OR minutes IS NOT NULL)")
-        )
-        totals = _running_totals(entries, self._settings.grid)
-        return StreamJob.of(totals, self._output, self._revise, "update", small_state(raw.sparkSession))
+        totals = _running_totals(report_entries(incident_events(raw), self._settings.bands), self._settings.grid)
+        return StreamJob(totals, self._output, self._revise, "update", growing_state(raw.sparkSession))
 
     def read(self) -> DataFrame:
         """One row per entry of both reports, as of the last batch that reached both."""
@@ -103,7 +90,7 @@ class JoinedFeeds:
         )
         reasons = reason_events(reason_lines).selectExpr("event_time", "'reason' AS section", "reason AS label")
         totals = _running_totals(delays.unionByName(reasons, allowMissingColumns=True), self._grid)
-        return StreamJob.of(totals, self._output, self._revise, "update", small_state(totals.sparkSession))
+        return StreamJob(totals, self._output, self._revise, "update", growing_state(totals.sparkSession))
 
     def read(self) -> DataFrame:
         return self._joined.read()

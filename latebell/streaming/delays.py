@@ -12,7 +12,7 @@ from latebell.operators.windows import aggregate_windows
 from latebell.settings import DAILY, DAY_MILLIS, HOURLY, Grid
 from latebell.sources.folders import Folder
 from latebell.sources.keyed_table import KeyedTable
-from latebell.sources.sinks import batch_path, read_batches, write_table
+from latebell.sources.sinks import append_batch, read_batches
 from latebell.streaming.job import CHAINED_WINDOWS, PROMPT_LATENESS, EndOfInput, StreamJob, small_state, store_totals
 from latebell.workspace import cached
 
@@ -23,7 +23,7 @@ _KEYS = ["window_start", "boro"]
 
 
 def _upserting(totals: DataFrame, output: str, table: KeyedTable) -> StreamJob:
-    return StreamJob.of(totals, output, partial(store_totals, table), "update", small_state(totals.sparkSession))
+    return StreamJob(totals, output, partial(store_totals, table), "update", small_state(totals.sparkSession))
 
 
 class RunningAverages:
@@ -110,7 +110,7 @@ class PeakHours:
         )
         rows = days.selectExpr("window.start AS window_start", "* EXCEPT (window)")
         conf = {**CHAINED_WINDOWS, **small_state(self._spark)}
-        return StreamJob.of(rows, self._output, f"{self._output}/days", "append", conf, end)
+        return StreamJob(rows, self._output, f"{self._output}/days", "append", conf, end)
 
     def read(self) -> DataFrame:
         return self._spark.read.schema(self._SCHEMA).parquet(f"{self._output}/days")
@@ -133,7 +133,7 @@ class GracefulAverages:
         closed = boro_averages(events.withWatermark("event_time", f"{self._grace_days} days"), self._grid)
         passing = events.withColumn("window_start", window_start("event_time", self._grid))
         both = closed.unionByName(passing, allowMissingColumns=True)
-        return StreamJob.of(both, self._output, self._append, "append", {**PROMPT_LATENESS, **small_state(self._spark)})
+        return StreamJob(both, self._output, self._append, "append", {**PROMPT_LATENESS, **small_state(self._spark)})
 
     def read(self) -> DataFrame:
         """Per closed window and borough, the `events` counted, their `avg_delay`, and the events `dropped`."""
@@ -150,7 +150,7 @@ class GracefulAverages:
         observed = batch.observe(seen, F.expr("max(unix_millis(event_time)) AS newest"))
         with cached(observed.where(f"event_time IS NULL OR unix_millis(window_start) <= {last_closed_start}")) as kept:
             late = kept.where("event_time IS NOT NULL").select(*_KEYS, "event_time", "delay_minutes")
-            write_table(late, batch_path(f"{self._output}/late", batch_id))
+            append_batch(late, f"{self._output}/late", batch_id)
             closed = kept.where("event_time IS NULL").select(*_KEYS, "events", "avg_delay")
-            write_table(closed, batch_path(f"{self._output}/averages", batch_id))
+            append_batch(closed, f"{self._output}/averages", batch_id)
         self._newest_by_batch.write_note(str(batch_id), str(max(newest, seen.get["newest"] or 0)))

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from latebell.functions.labels import null_to_empty
-from latebell.operators.cleaning import incident_events, scan_records, with_clean_labels, with_verdicts
+from latebell.functions.times import window_start
+from latebell.operators.cleaning import CLEAN_COLUMNS, incident_events, scan_records, with_clean_labels, with_verdicts
 from latebell.operators.sessions import slot_spans, with_session_numbers
-from latebell.settings import MINUTE_MILLIS
+from latebell.settings import CLEAN_TABLE_POSITIONS, DAILY, MINUTE_MILLIS
 from latebell.sources.keyed_table import KeyedTable, matching
-from latebell.sources.sinks import batch_path, read_batches, write_table
+from latebell.sources.sinks import append_batch, read_batches
 from latebell.sources.text_files import number_lines
 from latebell.streaming.job import StreamJob
 from latebell.workspace import cached
@@ -21,8 +22,11 @@ class ExportIngest:
         self._spark, self._output = spark, output
 
     def job(self, lines: DataFrame) -> StreamJob:
-        """`lines` has `file_name, line_no, line_text`, or comes from `stream_file_lines`."""
-        return StreamJob.of(lines, self._output, self._append)
+        """`lines` has `file_name, line_no, line_text`, or comes from `stream_file_lines`.
+
+        Lines without a `delivery_no` take the number of the micro-batch that picks them up.
+        """
+        return StreamJob(lines, self._output, self._append)
 
     def read(self) -> DataFrame:
         """Per file, what was stored and what was quarantined, counted from the written rows."""
@@ -45,22 +49,20 @@ class ExportIngest:
 
     def _append(self, lines: DataFrame, batch_id: int) -> None:
         numbered = lines if "line_no" in lines.columns else number_lines(lines)
-        records = with_clean_labels(with_verdicts(scan_records(numbered))).selectExpr(
+        delivered = numbered if "delivery_no" in lines.columns else numbered.withColumn("delivery_no", F.lit(batch_id))
+        typed = with_clean_labels(with_verdicts(scan_records(delivered, CLEAN_TABLE_POSITIONS)))
+        records = typed.withColumn("event_day", window_start("event_time", DAILY)).selectExpr(
+            *CLEAN_COLUMNS,
             "file_name",
             "line_no",
-            "incident_id",
-            "event_time",
-            "boro",
-            "reason",
-            "delay_minutes",
             "CASE WHEN status = 'malformed' THEN status WHEN event_time IS NULL THEN 'timestamp' END AS cause",
             "IF(event_time IS NULL, line_text, NULL) AS line_text",
         )
         with cached(records):
             good = records.where("cause IS NULL").drop("cause", "line_text")
-            write_table(good, batch_path(f"{self._output}/incidents", batch_id))
+            append_batch(good, f"{self._output}/incidents", batch_id)
             bad = records.where("cause IS NOT NULL").select("file_name", "line_no", "cause", "line_text")
-            write_table(bad, batch_path(f"{self._output}/quarantine", batch_id))
+            append_batch(bad, f"{self._output}/quarantine", batch_id)
 
 
 class FirstSightings:
@@ -78,7 +80,7 @@ class FirstSightings:
 
     def job(self, raw: DataFrame) -> StreamJob:
         records = raw.select("incident_id", *(null_to_empty(name).alias(name) for name in self._TEXTS), "delivery_no")
-        return StreamJob.of(records, self._output, self._append)
+        return StreamJob(records, self._output, self._append)
 
     def read(self, before: int | None = None) -> DataFrame:
         texts = ", ".join(f"{name} STRING" for name in self._TEXTS)
@@ -92,7 +94,7 @@ class FirstSightings:
             .groupBy("incident_id", *self._TEXTS)
             .agg(F.expr("min(delivery_no) AS first_delivery"), F.expr("count(first_delivery) AS stored"))
         )
-        write_table(sightings.where("stored = 0").drop("stored"), batch_path(f"{self._output}/records", batch_id))
+        append_batch(sightings.where("stored = 0").drop("stored"), f"{self._output}/records", batch_id)
 
 
 class RouteDisruptions:
@@ -110,7 +112,7 @@ class RouteDisruptions:
 
     def job(self, raw: DataFrame) -> StreamJob:
         events = incident_events(raw, "route_no").select("route_no", "event_time", "delay_minutes")
-        return StreamJob.of(events, self._output, self._merge)
+        return StreamJob(events, self._output, self._merge)
 
     def read(self) -> DataFrame:
         """The disruptions: chains of at least two events."""

@@ -1,15 +1,17 @@
 """Running a streaming query: without end, until it has caught up, or to the end of its input."""
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from latebell.session import session_settings
+from latebell.session import with_settings
 from latebell.sources.folders import Folder
 from latebell.sources.keyed_table import KeyedTable
+from latebell.sources.sinks import consume
 
 BatchSink = Callable[[DataFrame, int], None]
 
@@ -26,25 +28,34 @@ _LOCAL_CHECKPOINTS = {
 }
 
 STATE_PARTITIONS_SETTING = "spark.latebell.statePartitions"
-_CORES_PER_STATE_PARTITION = 4
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 _END_OF_TIME = "TIMESTAMP '9000-01-01 00:00:00Z'"
 
 
 def small_state(spark: SparkSession) -> dict[str, str]:
-    """Settings for state of one row per window and label.
+    """Settings for state of one row per window and borough, which does not grow with the number of events.
 
-    Events are totalled before the shuffle, so few partitions suffice, and each costs files in every batch.
-    Their number is fixed when a stream first starts; `spark.latebell.statePartitions` chooses it.
+    Events are totalled before the shuffle, so two partitions suffice, and each costs files in every batch.
+    Their number is fixed when a stream first starts; `spark.latebell.statePartitions` chooses another.
     """
-    partitions = max(1, spark.sparkContext.defaultParallelism // _CORES_PER_STATE_PARTITION)
-    return {"spark.sql.shuffle.partitions": spark.conf.get(STATE_PARTITIONS_SETTING, str(partitions))}
+    return {_PARTITIONS: spark.conf.get(STATE_PARTITIONS_SETTING, "2")}
+
+
+def growing_state(spark: SparkSession) -> dict[str, str]:
+    """Settings for state keyed by free text: off the heap, in as many partitions as the session shuffles to."""
+    return {**_STATE_ON_DISK, _PARTITIONS: spark.conf.get(STATE_PARTITIONS_SETTING, spark.conf.get(_PARTITIONS))}
 
 
 def store_totals(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
     """Upsert the rows that a stateful micro-batch has changed."""
     if batch_id in table.versions():
-        # The rows were stored before a crash, but Spark's state only advances if the batch is computed again.
-        changed.write.format("noop").mode("append").save()
+        consume(changed)
     else:
         table.upsert(batch_id, changed)
 
@@ -67,31 +78,29 @@ class EndOfInput:
     def signal(self) -> None:
         self._folder.write_note("ended", "ended")
 
+    def confirm(self) -> None:
+        """Note that the windows which the signal closed have been emitted. The stream passes over such a name."""
+        self._folder.write_note("_emitted")
+
+    @property
+    def confirmed(self) -> bool:
+        return "_emitted" in self._folder.names()
+
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A streaming query that is ready to run. Every way of running it resumes from the same checkpoint."""
+    """A streaming query that is ready to run. Every way of running it resumes from the same checkpoint.
 
-    spark: SparkSession
-    writer: DataStreamWriter
-    conf: Mapping[str, str]
-    end_of_input: EndOfInput | None = None
+    `sink` is a function of each micro-batch of `rows`, or a Parquet folder to append them to. The query
+    runs in a session of its own, which alone has the settings `conf`.
+    """
 
-    @classmethod
-    def of(
-        cls,
-        rows: DataFrame,
-        output: str,
-        sink: BatchSink | str,
-        mode: str = "append",
-        conf: Mapping[str, str] | None = None,
-        end_of_input: EndOfInput | None = None,
-    ) -> "StreamJob":
-        """Send `rows` to a function of each micro-batch, or append them to the Parquet folder `sink`."""
-        writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{output}/checkpoint")
-        writer = writer.foreachBatch(sink) if callable(sink) else writer.format("parquet").option("path", sink)
-        storage = _LOCAL_CHECKPOINTS if Folder(rows.sparkSession, output).is_local else {}
-        return cls(rows.sparkSession, writer, {**storage, **(conf or {})}, end_of_input)
+    rows: DataFrame
+    output: str
+    sink: BatchSink | str
+    mode: str = "append"
+    conf: Mapping[str, str] = field(default_factory=dict)
+    end_of_input: EndOfInput | None = None
 
     def start(self, every: str = "1 minute") -> StreamingQuery:
         """Run in the background until stopped, with one micro-batch per interval."""
@@ -104,18 +113,32 @@ class StreamJob:
         """
         self._launch(not more_to_come, availableNow=True).awaitTermination()
 
-    def finish(self, rate_limited: bool = True) -> None:
+    def finish(self) -> None:
         """Process the rest of an input that has ended and emit every window. Whatever arrives afterwards is late.
 
-        The end must not overtake a source that limits its batches, so such a source is drained first.
+        The end must not overtake a source that limits its batches, so the input is drained first.
         """
+        self.catch_up(more_to_come=self.end_of_input is not None)
         if self.end_of_input:
-            if rate_limited:
-                self.catch_up(more_to_come=True)
             self.end_of_input.signal()
-        self.catch_up()
+            self.catch_up()
+            self.end_of_input.confirm()
+
+    @contextmanager
+    def in_steps(self) -> Iterator[Callable[[], None]]:
+        """Keep the query running for a block, with a function that returns once all that has arrived is processed.
+
+        Only new input starts a micro-batch, so the windows that one step closes are emitted by the next.
+        """
+        query = self._launch(False, processingTime="0 seconds")
+        try:
+            yield query.processAllAvailable
+        finally:
+            query.stop()
 
     def _launch(self, emit_closed_windows: bool, **trigger: str | bool) -> StreamingQuery:
-        conf = {**self.conf, "spark.sql.streaming.noDataMicroBatches.enabled": str(emit_closed_windows).lower()}
-        with session_settings(self.spark, conf):
-            return self.writer.trigger(**trigger).start()
+        storage = _LOCAL_CHECKPOINTS if Folder(self.rows.sparkSession, self.output).is_local else {}
+        batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emit_closed_windows).lower()}
+        writer = with_settings(self.rows, {**storage, **batches, **self.conf}).writeStream.trigger(**trigger)
+        writer = writer.outputMode(self.mode).option("checkpointLocation", f"{self.output}/checkpoint")
+        return writer.foreachBatch(self.sink).start() if callable(self.sink) else writer.start(self.sink, "parquet")

@@ -7,7 +7,7 @@ from latebell.functions.times import seconds_between
 from latebell.operators.ordered import Sequences
 from latebell.operators.series import SAMPLE_SERIES, change_points, usable_samples
 from latebell.sources.keyed_table import KeyedTable
-from latebell.sources.sinks import batch_path, read_batches, write_table
+from latebell.sources.sinks import append_batch, read_batches
 from latebell.sources.tables import SCHEMAS
 from latebell.streaming.job import StreamJob
 
@@ -24,7 +24,7 @@ class ChangePointStream:
         self._state = KeyedTable(spark, f"{output}/series", SCHEMAS["metric_samples"], series.keys)
 
     def job(self, samples: DataFrame) -> StreamJob:
-        return StreamJob.of(usable_samples(samples), self._output, self._append)
+        return StreamJob(usable_samples(samples).drop("delivery_no"), self._output, self._append)
 
     def read(self) -> DataFrame:
         schema = f"{SCHEMAS['metric_samples']}, previous_value DOUBLE, elapsed_seconds DOUBLE"
@@ -35,8 +35,6 @@ class ChangePointStream:
         continued = samples.selectExpr("*", "true AS is_new").unionByName(carried.selectExpr("*", "false AS is_new"))
         points = change_points(continued, self._series).where("is_new")
         elapsed = seconds_between("started_at", "polled_at").alias("elapsed_seconds")
-        written = write_table(
-            points.select(*samples.columns, "previous_value", elapsed, "started_at", "is_last"),
-            batch_path(f"{self._output}/changes", batch_id),
-        )
+        changes = points.select(*samples.columns, "previous_value", elapsed, "started_at", "is_last")
+        written = append_batch(changes, f"{self._output}/changes", batch_id)
         self._state.upsert(batch_id, written.where("is_last").withColumn("polled_at", F.col("started_at")))

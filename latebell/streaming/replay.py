@@ -1,8 +1,10 @@
 """Backfilling a streaming job from an archive, so that it sees the deliveries as they once arrived."""
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from latebell.sources.folders import Folder
 from latebell.sources.sinks import write_table
@@ -13,12 +15,15 @@ _DELIVERY = "delivery="
 _STAGED = "staged"
 
 
-def replay_deliveries(archive: DataFrame, work_folder: str, make_job: Callable[[DataFrame], StreamJob]) -> None:
+def replay_deliveries(
+    archive: DataFrame, work_folder: str, make_job: Callable[[DataFrame], StreamJob], closes_windows: bool = True
+) -> None:
     """Run the job that `make_job` builds on a stream, with one micro-batch per `delivery_no`, and finish it.
 
     One parallel pass sorts the archive into a folder per delivery; these are then moved into the
-    stream's inbox one by one, so a delivery of any size is read by many tasks. Calling this again with
-    the same `work_folder` resumes an interrupted replay.
+    inbox of one running query, one by one, so a delivery of any size is read by many tasks. Calling this
+    again with the same `work_folder` resumes an interrupted replay. A job without a watermark may say
+    that it never `closes_windows`, which saves a micro-batch.
     """
     spark = archive.sparkSession
     work = Folder(spark, work_folder)
@@ -28,11 +33,27 @@ def replay_deliveries(archive: DataFrame, work_folder: str, make_job: Callable[[
         work.write_note(_STAGED)
 
     job = make_job(stream_reader(spark).schema(archive.schema).parquet(inbox.path, recursiveFileLookup=True))
-    unprocessed = bool(inbox.names())
-    for delivery_no in waiting.numbered(_DELIVERY):
-        if unprocessed:
-            job.catch_up(more_to_come=True)
-        name = f"{_DELIVERY}{delivery_no}"
-        Folder(spark, waiting.child(name)).move_to(inbox.child(name))
-        unprocessed = True
-    job.finish(rate_limited=False)
+    with job.in_steps() as process:
+        process()
+        for delivery_no in waiting.numbered(_DELIVERY):
+            name = f"{_DELIVERY}{delivery_no}"
+            Folder(spark, waiting.child(name)).move_to(inbox.child(name))
+            process()
+        if job.end_of_input:
+            job.end_of_input.signal()
+            process()
+        if closes_windows:
+            # An empty file starts one more micro-batch, which emits the windows that the last one closed.
+            inbox.write_note("last")
+            process()
+    if job.end_of_input:
+        job.end_of_input.confirm()
+
+
+def in_ranges(archive: DataFrame, order: str, rows_per_delivery: int) -> DataFrame:
+    """Give an archive without deliveries a `delivery_no` that rises with the numeric column `order`."""
+    deliveries = math.ceil(archive.count() / rows_per_delivery)
+    shares = [step / deliveries for step in range(1, deliveries)]
+    cuts = archive.approxQuantile(order, shares, 0.1 / deliveries) if shares else []
+    passed = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < F.col(order))
+    return archive.withColumn("delivery_no", F.size(passed))

@@ -4,7 +4,7 @@ An event whose window an earlier micro-batch has closed is dropped. Under the ou
 receives the report as text and `windows` the same rows with their types.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,8 +15,8 @@ from latebell.operators.feeds import delay_events, reason_events
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
 from latebell.settings import DEFAULT_SETTINGS, ReportSettings
 from latebell.sources.keyed_table import KeyedTable
-from latebell.sources.sinks import batch_path, read_batches, write_lines, write_table
-from latebell.streaming.job import PROMPT_LATENESS, EndOfInput, StreamJob, small_state
+from latebell.sources.sinks import append_batch, batch_of_row, read_batches, revise_batches
+from latebell.streaming.job import PROMPT_LATENESS, EndOfInput, StreamJob, growing_state, small_state
 from latebell.workspace import checkpointed
 
 Step = Callable[[DataFrame], DataFrame]
@@ -35,19 +35,19 @@ class _WindowReport:
     settings: ReportSettings = DEFAULT_SETTINGS
     quiet_after: str | None = None
 
-    def _job(self, events: DataFrame, key: str, total: Step, format_report: Step) -> StreamJob:
+    def _job(self, events: DataFrame, key: str, total: Step, report: Step, state: Mapping[str, str]) -> StreamJob:
         def publish(closed: DataFrame, batch_id: int) -> None:
-            stored = write_table(closed.where(f"{key} IS NOT NULL"), batch_path(f"{self.output}/windows", batch_id))
-            lines = format_report(stored).sortWithinPartitions("window_start")
-            write_lines(lines, "report_line", batch_path(f"{self.output}/lines", batch_id))
+            stored = append_batch(closed.where(f"{key} IS NOT NULL"), f"{self.output}/windows", batch_id)
+            lines = report(stored).sortWithinPartitions("window_start").select("report_line")
+            append_batch(lines, f"{self.output}/lines", batch_id, "text")
 
         if self.quiet_after:
             clock = self.spark.readStream.format("rate").load()
             ticks = clock.selectExpr(f"timestamp - INTERVAL {self.quiet_after} AS event_time")
             events = events.unionByName(ticks, allowMissingColumns=True)
         end = EndOfInput(self.spark, self.output)
-        conf = {**PROMPT_LATENESS, **small_state(self.spark)}
-        return StreamJob.of(total(end.watermarked(events, "0 seconds")), self.output, publish, "append", conf, end)
+        conf = {**PROMPT_LATENESS, **state}
+        return StreamJob(total(end.watermarked(events, "0 seconds")), self.output, publish, "append", conf, end)
 
     def _closed_windows(self, schema: str) -> DataFrame:
         return read_batches(self.spark, f"{self.output}/windows", schema)
@@ -56,12 +56,14 @@ class _WindowReport:
 class AverageReportStream(_WindowReport):
     """Average delay per borough and window of a delay feed."""
 
-    def job(self, lines: DataFrame) -> StreamJob:
+    def job(self, lines: DataFrame, single_precision: bool = False) -> StreamJob:
+        """With `single_precision`, minutes are narrowed to 32-bit floats before they are averaged."""
         return self._job(
-            delay_events(lines).select("event_time", "boro", "delay_minutes"),
+            delay_events(lines, single_precision).select("event_time", "boro", "delay_minutes"),
             "boro",
             lambda events: boro_averages(events, self.settings.grid),
             lambda averages: average_report(averages, self.settings),
+            small_state(self.spark),
         )
 
     def read(self) -> DataFrame:
@@ -79,47 +81,56 @@ class RankingReportStream(_WindowReport):
             "reason",
             lambda events: reason_counts(events, self.settings),
             lambda counts: ranking_report(counts, self.settings),
+            growing_state(self.spark),
         )
 
     def read(self) -> DataFrame:
         """The report so far, with any repairs applied: `window_start, report_line`."""
-        streamed = ranking_report(self._counts(), self.settings).select("window_start", "report_line")
-        repairs = self._repairs()
-        if not repairs.versions():
-            return streamed
-        return streamed.join(repairs.read(), "window_start", "left_anti").unionByName(repairs.read())
+        return self._repaired(ranking_report(self._counts(), self.settings).select("window_start", "report_line"))
 
     def repair(self, all_lines: DataFrame) -> DataFrame:
-        """Recount the whole feed and upsert the lines that dropped events made wrong. A second call finds none.
+        """Recount the closed windows and upsert the lines that dropped events made wrong. A second call finds none.
 
         Returns `window_start, streamed_line, full_line` and `late_events`, the window's dropped events in a band.
-        `read` then gives the repaired report; the text under `lines` stays a record of what was published.
+        A wrong line is replaced in the text where it stands, and a missing one is added in a batch with a negative
+        number. Windows that the stream may still publish are left alone, so it can keep running meanwhile.
         """
-        counts = checkpointed(reason_counts(reason_events(all_lines), self.settings))
+        ended = EndOfInput(self.spark, self.output).confirmed
+        streamed, repairs = checkpointed(self._counts().withColumn("batch", batch_of_row())), self._repairs()
+        counts = reason_counts(reason_events(all_lines), self.settings)
+        if not ended:
+            newest = streamed.agg(F.max(F.unix_millis("window_start"))).first()[0]
+            counts = counts.where(F.unix_millis("window_start") <= F.lit(newest))
+        counts, version = checkpointed(counts), len(repairs.versions()) + 1
         late = (
-            counts.unionByName(self._counts().withColumn("events", F.expr("-events")))
+            counts.unionByName(streamed.withColumn("events", -F.col("events")), allowMissingColumns=True)
             .groupBy("window_start")
-            .agg(F.expr("sum(events) AS late_events"))
+            .agg(F.sum("events").alias("late_events"), F.coalesce(F.max("batch"), F.lit(-version)).alias("batch"))
         )
+        published = late.join(ranking_report(streamed, self.settings), "window_start", "left")
+        stored = self._repaired(published.select("window_start", "report_line", "batch"))
         full = ranking_report(counts, self.settings).selectExpr("window_start", "report_line AS full_line")
-        stored = self.read().withColumnRenamed("report_line", "streamed_line")
-        wrong = checkpointed(
-            stored.join(full, "window_start", "right")
-            .where("NOT streamed_line <=> full_line")
-            .join(late, "window_start")
-        )
+        compared = checkpointed(stored.join(full, "window_start", "left").join(late.drop("batch"), "window_start"))
+        wrong = compared.where("full_line IS NOT NULL AND NOT report_line <=> full_line")
         if not wrong.isEmpty():
-            repairs = self._repairs()
-            repairs.upsert(len(repairs.versions()), wrong.withColumnRenamed("full_line", "report_line"))
-        return wrong
+            # The text comes first: until the upsert is committed, a repair that was interrupted is done again.
+            mended = compared.withColumn("report_line", F.coalesce("full_line", "report_line"))
+            batches = mended.join(wrong.select("batch"), "batch", "left_semi").repartition("batch")
+            revise_batches(batches.sortWithinPartitions("batch", "window_start"), "report_line", f"{self.output}/lines")
+            repairs.upsert(version, wrong.withColumn("report_line", F.col("full_line")))
+        return wrong.selectExpr("window_start", "report_line AS streamed_line", "full_line", "late_events")
 
     def _counts(self) -> DataFrame:
         return self._closed_windows("window_start TIMESTAMP, band STRING, reason STRING, events BIGINT")
 
     def _repairs(self) -> KeyedTable:
-        schema = "window_start TIMESTAMP, report_line STRING"
+        schema = "window_start TIMESTAMP, report_line STRING, batch BIGINT"
         return KeyedTable(self.spark, f"{self.output}/repairs", schema, ["window_start"])
 
+    def _repaired(self, lines: DataFrame) -> DataFrame:
+        repairs = self._repairs().read().select(lines.columns)
+        return lines.join(repairs, "window_start", "left_anti").unionByName(repairs)
+
 
 class LiveReports:
     """Both reports on feeds that do not end, under `<output>/delay` and `<output>/reason`."""

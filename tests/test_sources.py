@@ -4,12 +4,12 @@ from types import SimpleNamespace
 
 import pytest
 
-from latebell.session import session_settings
+from latebell.session import with_settings
 from latebell.settings import Band, Grid, ReportLayout, ReportSettings
 from latebell.sources.keyed_table import KeyedTable
 from latebell.sources.profiles import average_settings, ranking_settings
 from latebell.sources.sinks import write_lines
-from latebell.sources.text_files import read_numbered_lines
+from latebell.sources.text_files import read_numbered_lines, read_record_lines
 from latebell.workspace import new_folder, shared_folder
 from tests.comparing import assert_same_rows
 from tests.files import write_file, written_lines
@@ -17,14 +17,29 @@ from tests.files import write_file, written_lines
 PAIRS = "name STRING, amount INT"
 
 
-def test_lines_are_numbered_across_splits_and_files(spark, tmp_path):
+@pytest.fixture
+def in_small_splits(spark):
+    conf = {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}
+    return with_settings(spark.range(0), conf).sparkSession
+
+
+def test_lines_are_numbered_across_splits_and_files(in_small_splits, tmp_path):
     lengths = {"a": 3000, "b": 1, "c": 700}
     for name, length in lengths.items():
         write_file(tmp_path / name, "".join(f"{name} {n}\r\n" for n in range(1, length + 1)))
     in_order = [(n, f"{name} {n}") for name, length in lengths.items() for n in range(1, length + 1)]
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4000", "spark.sql.files.openCostInBytes": "1"}):
-        lines = read_numbered_lines(spark, str(tmp_path)).select("line_id", "line_no", "line_text")
-        assert_same_rows(lines, [(line_id, *line) for line_id, line in enumerate(in_order, start=1)])
+    lines = read_numbered_lines(in_small_splits, str(tmp_path)).select("line_id", "line_no", "line_text")
+    assert_same_rows(lines, [(line_id, *line) for line_id, line in enumerate(in_order, start=1)])
+
+
+def test_each_file_loses_its_header_and_nothing_else_however_it_is_split(in_small_splits, tmp_path):
+    odd = ['"open', ' a,"b""c";d\\" ', "#remark", "\ttab\x00nul", "é" * 9000, '""']
+    files = {"a": [f"a;{n}" for n in range(3000)], "b": [], "c": odd}
+    for name, records in files.items():
+        write_file(tmp_path / name, "".join(f"{line}\r\n" for line in ["header", *records]))
+    lines = read_record_lines(in_small_splits, str(tmp_path))
+    assert lines.selectExpr("spark_partition_id()").distinct().count() > len(files)
+    assert_same_rows(lines, [(line,) for records in files.values() for line in records])
 
 
 @pytest.mark.parametrize("snapshot_every", [None, 1, 2])

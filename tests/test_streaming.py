@@ -9,18 +9,21 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
+from pyspark.sql.conf import RuntimeConfig
 
 from latebell.operators.cleaning import RECORD_FIELDS
 from latebell.operators.reports import average_report_rows
 from latebell.plans.streams.queries import live_feed_reports_stream
 from latebell.settings import DAY_MILLIS, HOUR_MILLIS, Grid, ReportSettings
+from latebell.sources.folders import Folder
 from latebell.sources.tables import read_table, stream_as
-from latebell.sources.text_files import stream_lines
+from latebell.sources.text_files import read_lines, stream_lines
 from latebell.streaming.combined import JoinedFeeds, RevisedReports
 from latebell.streaming.delays import GracefulAverages, PeakHours, RunningAverages, SlidingAverages
 from latebell.streaming.incidents import ExportIngest, FirstSightings, RouteDisruptions
+from latebell.streaming.job import StreamJob
 from latebell.streaming.metrics import ChangePointStream
-from latebell.streaming.replay import replay_deliveries
+from latebell.streaming.replay import in_ranges, replay_deliveries
 from latebell.streaming.reports import AverageReportStream, LiveReports, RankingReportStream
 from tests.comparing import assert_matches_definition, assert_same_rows, defined_rows, rows_of
 from tests.files import write_file, written_lines
@@ -62,6 +65,18 @@ def deliver(tmp_path) -> Callable:
     return lambda *lines: write_file(tmp_path / "feed" / str(time.time_ns()), "\n".join(lines))
 
 
+@pytest.fixture
+def follow(spark, tmp_path) -> Callable:
+    """Let another stream catch up with the published lines, and return all that it has ever received."""
+
+    def received() -> list[str]:
+        lines = spark.readStream.text(str(tmp_path / "out/lines"), recursiveFileLookup=True)
+        StreamJob(lines, str(tmp_path / "follower"), str(tmp_path / "received")).catch_up()
+        return sorted(line for (line,) in rows_of(spark.read.parquet(str(tmp_path / "received"))))
+
+    return received
+
+
 ANY_ORDER = "pmod(xxhash64(*), 3)"
 BY_SAMPLE_ID = "CASE WHEN sample_id < -902000000 THEN 0 WHEN sample_id < 600 THEN 1 ELSE 2 END"
 
@@ -124,6 +139,45 @@ def test_a_window_is_published_once_when_it_closes(spark, tmp_path, feed, delive
     assert lines_after("finish", f"{at(2, 6)} after_the_end 1") == both
 
 
+@pytest.mark.parametrize(
+    ("stream", "line"), [(AverageReportStream, "01-01-1970,a,10.0"), (RankingReportStream, "01-01-1970,AM,a,1,PM,")]
+)
+def test_a_crash_just_after_publishing_repeats_no_line(spark, tmp_path, feed, deliver, follow, monkeypatch, stream, line):
+    job, move = stream(spark, str(tmp_path / "out")).job(feed), Folder.move_to
+
+    def publish_then_fail(folder: Folder, path: str) -> None:
+        move(folder, path)
+        if path.endswith("lines/batch=1"):
+            raise RuntimeError("crashed on purpose")
+
+    deliver(f"{at(1, 6)} a 10", f"{at(2, 6)} a 1")
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="crashed on purpose"):
+        patched.setattr(Folder, "move_to", publish_then_fail)
+        job.catch_up()
+    assert follow() == [line]
+    job.catch_up()
+    assert follow() == [line]
+    assert sorted(entry.name for entry in (tmp_path / "out/lines").iterdir()) == ["batch=0", "batch=1"]
+
+
+def test_a_replay_is_one_query_in_a_session_of_its_own(spark, tmp_path, monkeypatch):
+    lines = [(day, f"{at(day, 6)} rain") for day in (1, 2)]
+    report, change, changed = RankingReportStream(spark, str(tmp_path / "out")), RuntimeConfig.set, []
+    monkeypatch.setattr(RuntimeConfig, "set", lambda conf, *entry: changed.append((conf, entry)) or change(conf, *entry))
+    replay_deliveries(spark.createDataFrame(lines, "delivery_no INT, line_text STRING"), str(tmp_path), report.job)
+    assert [conf is spark.conf for conf, entry in changed if entry == ("spark.sql.shuffle.partitions", "4")] == [False]
+    assert len({log.parent for log in (tmp_path / "out/checkpoint/state").rglob("*.changelog")}) == 4
+    assert written_lines(tmp_path / "out/lines") == ["01-01-1970,AM,rain,1,PM,", "02-01-1970,AM,rain,1,PM,"]
+
+
+def test_samples_can_be_replayed_in_ascending_ranges(spark, odd_data, tmp_path):
+    samples, changes = read_table(spark, odd_data, "metric_samples"), ChangePointStream(spark, str(tmp_path / "out"))
+    archive = in_ranges(samples, "sample_id", samples.count() // 2 + 1)
+    replay_deliveries(archive, str(tmp_path), changes.job, closes_windows=False)
+    assert len(list((tmp_path / "out/changes").iterdir())) == 2
+    assert_matches_definition(changes.read(), "metric_change_points_stream", odd_data)
+
+
 def test_a_file_that_was_copied_with_its_old_date_is_still_read(spark, tmp_path, feed, deliver):
     averages = RunningAverages(spark, str(tmp_path / "out"))
     deliver(f"{at(1)} a 1")
@@ -159,7 +213,25 @@ def test_repair_makes_the_stored_report_whole_and_is_then_done(spark, tmp_path,
     repaired = report.repair(all_lines).drop("window_start")
     assert_same_rows(repaired, [("01-01-1970,AM,rain,1,PM,", full[0], 1), (None, full[1], 1)])
     assert report.repair(all_lines).isEmpty()
-    assert sorted(row.report_line for row in report.read().collect()) == full
+    assert sorted(row.report_line for row in report.read().collect()) == full == written_lines(tmp_path / "out/lines")
+
+
+def test_a_repair_in_mid_stream_leaves_open_windows_alone(spark, tmp_path, feed, deliver, follow):
+    report = RankingReportStream(spark, str(tmp_path / "out"))
+
+    def repaired_after(*lines: str) -> list[tuple]:
+        deliver(*lines)
+        report.job(feed).catch_up()
+        return sorted(rows_of(report.repair(read_lines(spark, str(tmp_path / "feed"))).select("full_line")))
+
+    assert repaired_after(f"{at(2, 6)} rain", f"{at(3, 6)} snow", f"{at(4, 6)} rain") == []
+    streamed = follow()
+    mended = ["01-01-1970,AM,fog,1,PM,", "02-01-1970,AM,rain,2,PM,"]
+    assert repaired_after(f"{at(1, 6)} fog", f"{at(2, 7)} rain") == [(line,) for line in mended]
+    assert follow() == [mended[0], *streamed]
+    assert repaired_after(f"{at(1, 7)} fog", f"{at(4, 7)} rain", f"{at(5)} x") == [("01-01-1970,AM,fog,2,PM,",)]
+    full = ["01-01-1970,AM,fog,2,PM,", mended[1], streamed[1], "04-01-1970,AM,rain,2,PM,"]
+    assert sorted(row.report_line for row in report.read().collect()) == full == written_lines(tmp_path / "out/lines")
 
 
 def test_events_past_the_grace_period_are_kept_apart(spark, tmp_path, feed, deliver, crashing):
