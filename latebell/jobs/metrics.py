@@ -13,25 +13,30 @@ from latebell.operators.series import (
     usable_samples,
     whole_series,
 )
+from latebell.settings import DEFAULT_LOG_LAYOUT, LogLayout
 from latebell.sources.sinks import write_json
 from latebell.workspace import checkpointed
 
-POINTS_PER_RECORD = 10_000
 
-
-def export_curves(logs: DataFrame, output: str, value_field: str = "value", horizon_seconds: float = 60) -> DataFrame:
+def export_curves(
+    logs: DataFrame,
+    output: str,
+    layout: LogLayout = DEFAULT_LOG_LAYOUT,
+    horizon_seconds: float = 60,
+    points_per_record: int = 10_000,
+) -> DataFrame:
     """Write each metric of each log as a compact curve that lasts at least `horizon_seconds`.
 
     A JSON record holds a series' vertex name, its mean before thinning and its `[seconds, value]` points.
-    A very long curve continues in records with the next `part_no`.
+    A curve of more than `points_per_record` continues in records with the next `part_no`.
     """
-    points = change_points(log_samples(logs, [value_field]), LOG_SERIES, keep_last=True)
+    points = change_points(log_samples(logs, layout), LOG_SERIES, keep_last=True)
     curves = checkpointed(
         pad_to_horizon(points, round(horizon_seconds * 1_000_000)).select(
             *LOG_SERIES.keys, "point_no", "elapsed_seconds", "metric_value", "padded", "series_mean"
         )
     )
-    part_no = F.expr(f"(point_no - 1) div {POINTS_PER_RECORD} + 1 AS part_no")
+    part_no = F.expr(f"(point_no - 1) div {points_per_record} + 1 AS part_no")
     in_order = "sort_array(collect_list(struct(point_no, array(elapsed_seconds, metric_value) AS point))).point"
     write_json(curves.groupBy(*LOG_SERIES.keys, "series_mean", part_no).agg(F.expr(f"{in_order} AS points")), output)
     return curves

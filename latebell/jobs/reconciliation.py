@@ -2,23 +2,25 @@
 
 from pyspark.sql import DataFrame
 
-from latebell.operators.reconcile import aligned_groups, error_summary, findings
-from latebell.operators.report_parsing import canonical_lines, unreadable_lines
+from latebell.operators.reconcile import ValueTest, error_summary, findings, groups_and_unreadable
+from latebell.operators.report_parsing import canonical_lines
 from latebell.settings import DEFAULT_LAYOUT, ReportLayout
 from latebell.sources.sinks import write_lines, write_table
 from latebell.workspace import checkpointed
 
 
-def reconcile_reports(lines: DataFrame, output: str, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+def reconcile_reports(
+    lines: DataFrame, output: str, layout: ReportLayout = DEFAULT_LAYOUT, differs: ValueTest | None = None
+) -> DataFrame:
     """Compare the two sides of every comparison and return its totals.
 
     Each difference and malformed group goes to `<output>/findings`, each line that cannot be read to
-    `<output>/unreadable`.
+    `<output>/unreadable`. With `differs`, such as `beyond(0.001)`, only the values that it tells apart count.
     """
-    write_table(unreadable_lines(lines, layout), f"{output}/unreadable")
-    groups = checkpointed(aligned_groups(lines, layout).drop("fields"))
-    write_table(findings(groups), f"{output}/findings")
-    return error_summary(groups, lines)
+    groups, unreadable = groups_and_unreadable(lines, layout)
+    write_table(unreadable, f"{output}/unreadable")
+    write_table(findings(groups, differs), f"{output}/findings")
+    return error_summary(groups, unreadable, differs)
 
 
 def rewrite_canonically(lines: DataFrame, output: str, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:

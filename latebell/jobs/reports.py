@@ -1,19 +1,26 @@
 """The average report and the ranking report over all history."""
 
+import json
+from collections.abc import Callable, Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame
 
 from latebell.operators.checking import average_check, ranking_check
 from latebell.operators.profile_reports import average_reports, ranking_reports
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
 from latebell.settings import DEFAULT_SETTINGS, ReportSettings
-from latebell.sources.profiles import average_settings, load_profiles, ranking_settings
-from latebell.sources.sinks import write_lines, write_table
+from latebell.sources.folders import Folder
+from latebell.sources.profiles import PROFILES_PER_PASS, Profiles, average_settings, load_profiles, ranking_settings
+from latebell.sources.sinks import partition_folder, write_lines, write_table
 from latebell.workspace import checkpointed
 
+ProfileReports = Callable[[DataFrame, Mapping[str, ReportSettings]], DataFrame]
+
 
-def _publish(report: DataFrame, output: str, *partition_by: str) -> DataFrame:
+def _publish(report: DataFrame, output: str) -> DataFrame:
     report = checkpointed(report)
-    write_lines(report.sortWithinPartitions(*partition_by, "window_start"), "report_line", output, partition_by)
+    write_lines(report.sortWithinPartitions("window_start"), "report_line", output)
     return report
 
 
@@ -41,11 +48,26 @@ def publish_ranking_check(raw: DataFrame, output: str, rejected: str, settings:
     return _publish(check.report, output)
 
 
-def publish_average_profiles(events: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
-    """Write the average report of each usable profile to the folder `profile_name=<name>`."""
-    return _publish(average_reports(events, load_profiles(profiles, average_settings).accepted), output, "profile_name")
+def _publish_profiles(events: DataFrame, passes: Iterable[Profiles], report: ProfileReports, output: str) -> DataFrame:
+    passes = list(passes)
+    reports = reduce(DataFrame.unionByName, (checkpointed(report(events, each.accepted)) for each in passes))
+    write_lines(reports.sortWithinPartitions("profile_name", "window_start"), "report_line", output, ["profile_name"])
+    for name in (name for each in passes for name in each.accepted):
+        partition_folder(events.sparkSession, output, "profile_name", name).create()
+    refused = {name: cause for each in passes for name, cause in each.refused.items()}
+    Folder(events.sparkSession, output).write_note("_refused.json", json.dumps(refused, indent=1, sort_keys=True))
+    return reports
+
+
+def publish_average_profiles(
+    events: DataFrame, profiles: DataFrame, output: str, per_pass: int = PROFILES_PER_PASS
+) -> DataFrame:
+    """Write each usable profile's average report to `profile_name=<name>`, and the others' faults to `_refused.json`."""
+    return _publish_profiles(events, load_profiles(profiles, average_settings, per_pass), average_reports, output)
 
 
-def publish_ranking_profiles(events: DataFrame, profiles: DataFrame, output: str) -> DataFrame:
-    """Write the ranking report of each usable profile to the folder `profile_name=<name>`."""
-    return _publish(ranking_reports(events, load_profiles(profiles, ranking_settings).accepted), output, "profile_name")
+def publish_ranking_profiles(
+    events: DataFrame, profiles: DataFrame, output: str, per_pass: int = PROFILES_PER_PASS
+) -> DataFrame:
+    """The same for the ranking report. A profile whose bands hold no event gets an empty folder."""
+    return _publish_profiles(events, load_profiles(profiles, ranking_settings, per_pass), ranking_reports, output)

@@ -1,9 +1,7 @@
 """How far a feed's events are out of order, and how many of them a closing window would lose."""
 
-import math
 from collections.abc import Sequence
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,33 +9,12 @@ from latebell.operators.feeds import delay_events, reason_events
 from latebell.operators.ordered import EARLIER, Sequences
 from latebell.operators.windows import aggregate_windows, in_each_size
 from latebell.settings import DAILY, DAY_MILLIS, STANDARD_WINDOW_DAYS
+from latebell.workspace import checkpointed
 
-_SLICES_PER_CORE = 4
-_MAX_SLICES = 4096
-_EXACT_IN_A_DOUBLE = 2**53
 
-
-def _arrival_slicer(arrivals: DataFrame, slices: int) -> Bucketizer:
-    """Cut arrival time at its quantiles, making each cut an odd-numbered slice of a single instant.
-
-    A burst of lines with one arrival time is bound to be a cut, so it can be split further by line id.
-    """
-    micros = arrivals.selectExpr("double(unix_micros(received_at)) AS micros")
-    quantiles = micros.approxQuantile("micros", [step / slices for step in range(slices + 1)], 0.25 / slices)
-    cuts = sorted({cut for cut in quantiles if abs(cut) < _EXACT_IN_A_DOUBLE / 2} | {0.0})
-    edges = [-math.inf, *(edge for cut in cuts for edge in (cut, cut + 0.5)), math.inf]
-    return Bucketizer(splits=edges, inputCol="arrival_micros", outputCol="arrival_slice")
-
-
-def with_marks(events: DataFrame, slicer: Bucketizer, id_span: int = 100_000) -> DataFrame:
+def with_marks(events: DataFrame) -> DataFrame:
     """Add `mark`: the greatest event time that the event's feed carried before it, null for the first."""
-    feeds = Sequences(
-        ("feed",),
-        ("received_at", "line_id"),
-        f"struct(arrival_slice, IF(arrival_slice % 2 = 1, line_id div {id_span}, 0) AS id_slice)",
-    )
-    arrivals = events.withColumn("arrival_micros", F.expr("double(unix_micros(received_at))"))
-    rows = feeds.split(slicer.transform(arrivals))
+    feeds, rows = Sequences.ranged(checkpointed(events), ("feed",), ("received_at", "line_id"))
     summaries = feeds.summarise(rows, newest="max(event_time)")
     rows = feeds.inherit(rows, summaries, earlier_mark=f"max(newest) {feeds.over_blocks(EARLIER)}")
     mark = f"greatest(earlier_mark, max(event_time) {feeds.over_rows(EARLIER)}) AS mark"
@@ -54,16 +31,12 @@ def lateness_profile(
         .selectExpr("'delay' AS feed", *columns)
         .unionByName(reason_events(reason_lines).selectExpr("'reason' AS feed", *columns))
     )
-    arrivals = delay_lines.select("received_at").unionByName(reason_lines.select("received_at"))
-    cores = events.sparkSession.sparkContext.defaultParallelism
-    slicer = _arrival_slicer(arrivals, min(_SLICES_PER_CORE * cores, _MAX_SLICES))
-
     late_by_size = ", ".join(
         f"{days}, count_if(unix_millis(mark) div {days * DAY_MILLIS} > unix_millis(event_time) div {days * DAY_MILLIS})"
         for days in window_days
     )
     daily = aggregate_windows(
-        with_marks(events, slicer),
+        with_marks(events),
         DAILY,
         ["feed"],
         out_of_order=F.expr("count_if(event_time < mark)"),

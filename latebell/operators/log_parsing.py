@@ -16,6 +16,7 @@ from latebell.functions.sql_text import identifier, let, literal
 from latebell.functions.strict_json import json_integer_sql, json_string_sql, parse_whole
 from latebell.functions.times import seconds_between
 from latebell.operators.columns import with_once
+from latebell.settings import DEFAULT_LOG_LAYOUT, LogLayout
 
 UNNAMED_VERTEX = "missing"
 VALUE_FIELDS = ("value", "min", "max", "avg", "sum")
@@ -25,7 +26,6 @@ _UNTIL_STAMP = rf"[^\[]*+(?:(?!{_STAMP})\[[^\[]*+)*+"
 _HEADER = "STRUCT<name: VARIANT, parallelism: VARIANT>"
 _LOG = ["log_id", "vertex_name", "parallelism"]
 _POLLS_PER_CHUNK = 512
-_TASKS_PER_CORE = 2
 
 # The objects of a poll from `_with_elements`; null if it is corrupt or was never stamped.
 _ITEMS = "IF(polled_at IS NULL OR exists(elements, element -> element IS NULL), NULL, elements)"
@@ -36,23 +36,27 @@ def _stamp_time(stamp: str) -> str:
     return f"IF({stamp} != '', timestamp_seconds(CAST({seconds} AS DECIMAL(16, 6))), NULL)"
 
 
-def _with_headers(logs: DataFrame) -> DataFrame:
-    header_length = """CASE WHEN NOT startswith(log_text, '{') THEN 0
-                            WHEN contains(log_text, '}[') THEN instr(log_text, '}[') ELSE length(log_text) END"""
+def log_headers(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
+    """Each log with the `given_name` and `parallelism` in its header, or null, and the `body` after that."""
+    end = literal(layout.header_end)
+    header_length = f"""CASE WHEN NOT startswith(log_text, '{{') THEN 0
+                             WHEN contains(log_text, {end}) THEN instr(log_text, {end}) ELSE length(log_text) END"""
     parts = logs.selectExpr(
         "log_id",
+        "log_name",
         f"left(log_text, {header_length}) AS header_text",
         f"coalesce(substr(log_text, {header_length} + 1), '') AS body",
     )
     return with_once(parts, "header", parse_whole("header_text", _HEADER)).selectExpr(
         "log_id",
-        f"coalesce({json_string_sql('header.name')}, '{UNNAMED_VERTEX}') AS vertex_name",
+        "log_name",
+        f"{json_string_sql('header.name')} AS given_name",
         f"{json_integer_sql('header.parallelism')} AS parallelism",
         "body",
     )
 
 
-def _chunks(logs: DataFrame) -> DataFrame:
+def _chunks(logs: DataFrame, layout: LogLayout) -> DataFrame:
     """Deal each log out in chunks of whole polls, so that a very long log keeps all cores busy instead of one.
 
     The only work left to the task that reads a log is this single scan for the chunks' ends.
@@ -61,14 +65,14 @@ def _chunks(logs: DataFrame) -> DataFrame:
     stamp_before = "IF(i > 0, substring_index(chunks[i - 1], '[', -1), NULL)"
     each = f"transform(chunks, (chunk, i) -> struct(i AS chunk_no, chunk AS chunk, {stamp_before} AS stamp_before))"
     numbered = let("chunks", f"regexp_extract_all(body, r'{chunk}', 0)", each)
-    chunks = _with_headers(logs).selectExpr(*_LOG, f"inline({numbered})")
-    return chunks.repartition(_TASKS_PER_CORE * logs.sparkSession.sparkContext.defaultParallelism, "log_id", "chunk_no")
+    named = log_headers(logs, layout).withColumn("vertex_name", F.coalesce("given_name", F.lit(UNNAMED_VERTEX)))
+    return named.selectExpr(*_LOG, f"inline({numbered})").hint("rebalance", "log_id", "chunk_no")
 
 
-def split_polls(logs: DataFrame) -> DataFrame:
+def split_polls(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
     """One row per poll. Each log also has a row without a time for what follows its last stamp, even if nothing."""
     texts, stamps = (rf"regexp_extract_all(chunk, r'\G({_UNTIL_STAMP})({_STAMP}|\z)', {group})" for group in (1, 2))
-    cut = _chunks(logs).selectExpr("*", f"{texts} AS texts", f"{stamps} AS stamps")
+    cut = _chunks(logs, layout).selectExpr("*", f"{texts} AS texts", f"{stamps} AS stamps")
     polls = cut.withColumn("previous", F.expr("array_prepend(stamps, stamp_before)")).selectExpr(
         *_LOG, "chunk_no", "posexplode(arrays_zip(texts, stamps, previous)) AS (position, poll)"
     )
@@ -81,16 +85,16 @@ def split_polls(logs: DataFrame) -> DataFrame:
     )
 
 
-def _with_elements(polls: DataFrame, id_field: str, value_fields: Sequence[str]) -> DataFrame:
-    """Add `elements`, the poll's array; null unless its elements are all objects or nulls."""
-    readings = ", ".join(f"{identifier(name)}: STRING" for name in value_fields)
-    shape = f"ARRAY<STRUCT<{identifier(id_field)}: VARIANT, {readings}>>"
-    return with_once(polls, "elements", parse_whole("poll_text", shape))
+def _parsed_polls(logs: DataFrame, layout: LogLayout) -> DataFrame:
+    """The polls with `elements`, the poll's array; null unless its elements are all objects or nulls."""
+    readings = ", ".join(f"{identifier(name)}: STRING" for name in layout.value_fields)
+    shape = f"ARRAY<STRUCT<{identifier(layout.id_field)}: VARIANT, {readings}>>"
+    return with_once(split_polls(logs, layout), "elements", parse_whole("poll_text", shape))
 
 
-def log_samples(logs: DataFrame, value_fields: Sequence[str] = ("value",), id_field: str = "id") -> DataFrame:
+def log_samples(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
     """One row per object with a string id and per value field in which it holds a finite number, bare or quoted."""
-    polls = _with_elements(split_polls(logs), id_field, value_fields)
+    polls, id_field, value_fields = _parsed_polls(logs, layout), layout.id_field, layout.value_fields
     items = polls.selectExpr(*_LOG, "poll_no", "polled_at", f"posexplode({_ITEMS}) AS (position, item)")
     readings = ", ".join(f"{literal(name)}, {json_number_sql(f'item.{identifier(name)}')}" for name in value_fields)
     samples = items.selectExpr(
@@ -107,7 +111,7 @@ def log_samples(logs: DataFrame, value_fields: Sequence[str] = ("value",), id_fi
 def field_means(logs: DataFrame, value_fields: Sequence[str] = VALUE_FIELDS) -> DataFrame:
     """Count, mean and last value of each metric of each log, for every value field that it carries."""
     return (
-        log_samples(logs, value_fields)
+        log_samples(logs, LogLayout(value_fields=tuple(value_fields)))
         .groupBy("log_id", "metric_id", "value_field")
         .agg(
             F.expr("count(*) AS samples"),
@@ -121,7 +125,7 @@ def log_health(logs: DataFrame) -> DataFrame:
     """For every log: its corrupt and empty polls, its samples, clock steps and pauses, and whether it was cut off."""
     is_sample = f"{json_string_sql('item.id')} IS NOT NULL AND {is_finite_sql(json_number_sql('item.value'))}"
     return (
-        _with_elements(split_polls(logs), "id", ["value"])
+        _parsed_polls(logs, DEFAULT_LOG_LAYOUT)
         .withColumn("items", F.expr(_ITEMS))
         .groupBy("log_id", "vertex_name")
         .agg(

@@ -10,6 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from latebell.workspace import checkpointed
+
 BLOCK = "block"
 EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 ALL = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
@@ -32,6 +34,15 @@ class Sequences:
         """Sequences whose first order column is a whole number; a block covers `span` consecutive numbers."""
         return cls(keys, order, f"coalesce({order[0]} div {span}, 0)")
 
+    @classmethod
+    def ranged(cls, rows: DataFrame, keys: tuple[str, ...], order: tuple[str, ...]) -> tuple["Sequences", DataFrame]:
+        """Sequences in any order that has no ties, and their rows in blocks that Spark sizes by sampling them.
+
+        The sample costs a pass over `rows`, so these should be stored or cheap to compute.
+        """
+        blocks = rows.repartitionByRange(*keys, *order).withColumn(BLOCK, F.spark_partition_id())
+        return cls(keys, order, BLOCK), checkpointed(blocks)
+
     def split(self, rows: DataFrame) -> DataFrame:
         named = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in self.keys))
         return named.withColumn(BLOCK, F.expr(self.block))
@@ -45,6 +56,11 @@ class Sequences:
         inherited = summaries.selectExpr(*self.keys, BLOCK, *(f"{sql} AS {name}" for name, sql in values.items()))
         return rows.join(inherited, [*self.keys, BLOCK])
 
+    def with_positions(self, rows: DataFrame, name: str) -> DataFrame:
+        """Number the rows of each sequence from 1, in the column `name`. They must be in blocks already."""
+        placed = self.inherit(rows, self.summarise(rows, n="count(*)"), **{name: f"sum(n) {self.over_blocks()} - n"})
+        return placed.withColumn(name, F.expr(f"{name} + row_number() {self.over_rows()}")).drop(BLOCK)
+
     def over_rows(self, frame: str = "") -> str:
         """The SQL window of the rows of one block, in order; by default up to the current row."""
         return f"OVER (PARTITION BY {', '.join(self.keys)}, {BLOCK} ORDER BY {', '.join(self.order)} {frame})"

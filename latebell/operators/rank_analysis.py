@@ -70,12 +70,11 @@ def ties_at_the_cut(events: DataFrame, settings: ReportSettings = DEFAULT_SETTIN
         .agg(F.expr("min(rank_no) AS first_rank"), F.expr("max(rank_no) AS last_rank"))
         .where(f"first_rank <= {n} AND last_rank > {n}")
     )
-    # A tie at a count of 1 can take in the whole tail of typed reasons, so it is numbered in blocks by initial.
-    ties = Sequences(tuple(_RANKING), ("reason",), "coalesce(left(reason, 1), '')")
-    tied = ties.split(counts.join(cuts, [*_RANKING, "events"]))
-    ahead = f"sum(reasons) {ties.over_blocks()} - reasons"
-    placed = ties.inherit(tied, ties.summarise(tied, reasons="count(*)"), ahead=ahead).selectExpr(
-        *_RANKING, "reason", "events", f"int(first_rank + ahead + row_number() {ties.over_rows()} - 1) AS rank_no"
+    # A tie at a count of 1 can take in the whole tail of typed reasons, so it is numbered in blocks.
+    tied = checkpointed(counts.join(cuts, [*_RANKING, "events"]))
+    ties, blocks = Sequences.ranged(tied, tuple(_RANKING), ("reason",))
+    placed = ties.with_positions(blocks, "place").selectExpr(
+        *_RANKING, "reason", "events", "int(first_rank + place - 1) AS rank_no"
     )
     return placed.selectExpr("*", f"rank_no <= {n} AS reported")
 

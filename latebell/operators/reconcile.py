@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from latebell.functions.numbers import finite_decimal
 from latebell.functions.report_groups import fields_by_group, group_state, pair_differences, pairs
-from latebell.operators.report_parsing import SIDES, readable_lines
+from latebell.operators.report_parsing import SIDES, all_lines, readable_lines
 from latebell.settings import DEFAULT_LAYOUT, DEFAULT_SETTINGS, ReportLayout
+from latebell.workspace import checkpointed
 
 ValueTest = Callable[[Column, Column], Column]
 
@@ -47,6 +48,10 @@ _ERRORS = ("missing_rows", "extra_rows", "missing_groups", "missing_pairs", "ext
 
 def aligned_rows(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
     """One row per comparison and row key: its `status`, and each side's number of lines and last line."""
+    return _rows(readable_lines(lines, layout), _ROW)
+
+
+def _rows(keyed: DataFrame, keys: list[str]) -> DataFrame:
     measures = []
     for side in SIDES:
         measures += [
@@ -54,7 +59,7 @@ def aligned_rows(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> Dat
             F.expr(f"max_by(line_text, IF(report_side = '{side}', line_id, NULL)) AS {side}_text"),
         ]
     status = "CASE WHEN actual_lines = 0 THEN 'missing' WHEN expected_lines = 0 THEN 'extra' ELSE 'common' END"
-    return readable_lines(lines, layout).groupBy(*_ROW).agg(*measures).withColumn("status", F.expr(status))
+    return keyed.groupBy(*keys).agg(*measures).withColumn("status", F.expr(status))
 
 
 def aligned_groups(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
@@ -62,9 +67,19 @@ def aligned_groups(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> D
 
     A side "has" a group if the group is there and not malformed. The diffs below all start from this table.
     """
-    rows = aligned_rows(lines, layout).withColumns({side: fields_by_group(f"{side}_text", layout) for side in SIDES})
+    return _groups(readable_lines(lines, layout), _ROW, layout)
+
+
+def groups_and_unreadable(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> tuple[DataFrame, DataFrame]:
+    """`aligned_groups` without their fields, and the lines that cannot be read, both stored from one scan."""
+    both = checkpointed(_groups(all_lines(lines, layout), [*_ROW, "unreadable"], layout).drop("fields"))
+    return both.where("unreadable IS NULL"), both.where("unreadable IS NOT NULL").select("unreadable.*")
+
+
+def _groups(keyed: DataFrame, keys: list[str], layout: ReportLayout) -> DataFrame:
+    rows = _rows(keyed, keys).withColumns({side: fields_by_group(f"{side}_text", layout) for side in SIDES})
     groups = rows.selectExpr(
-        *_ROW,
+        *keys,
         "status AS row_status",
         *(f"size(map_filter({side}, (name, fields) -> size(fields) % 2 = 0)) AS {side}_groups" for side in SIDES),
         """posexplode(map_zip_with(expected, actual, (name, wanted, found) ->
@@ -149,6 +164,11 @@ def tie_aware_verdicts(groups: DataFrame, top_n: int = DEFAULT_SETTINGS.top_n) -
     )
 
 
+def _stays(expected: Column, actual: Column, differs: ValueTest) -> Column:
+    """Whether a difference is left after a value test, which only judges values that both sides have."""
+    return expected.isNull() | actual.isNull() | differs(expected, actual)
+
+
 def findings(groups: DataFrame, differs: ValueTest | None = None) -> DataFrame:
     """Every difference and every malformed group as one row: its `level`, its `status` and where it is.
 
@@ -169,11 +189,14 @@ def findings(groups: DataFrame, differs: ValueTest | None = None) -> DataFrame:
     )
     if differs is None:
         return found
-    return found.where(F.expr("level != 'value'") | differs(F.col("expected_value"), F.col("actual_value")))
+    return found.where(_stays(F.col("expected_value"), F.col("actual_value"), differs))
 
 
-def error_summary(groups: DataFrame, lines: DataFrame) -> DataFrame:
-    """Totals for every comparison in `lines`. Extra groups and unequal values are counted, but not as errors."""
-    tallies = groups.groupBy("comparison_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in _TALLIES.items()))
-    comparisons = lines.select("comparison_id").distinct().join(tallies, "comparison_id", "left")
-    return comparisons.fillna(0, list(_TALLIES)).withColumn("errors", F.expr(" + ".join(_ERRORS)))
+def error_summary(groups: DataFrame, unreadable: DataFrame, differs: ValueTest | None = None) -> DataFrame:
+    """Totals for every comparison with a line of either kind. Extra groups and unequal values are not errors."""
+    if differs is not None:
+        counted = F.filter("differences", lambda pair: _stays(pair["expected_value"], pair["actual_value"], differs))
+        groups = groups.withColumn("differences", counted)
+    everything = groups.unionByName(unreadable.select("comparison_id"), allowMissingColumns=True)
+    tallies = (F.expr(f"coalesce({sql}, 0) AS {name}") for name, sql in _TALLIES.items())
+    return everything.groupBy("comparison_id").agg(*tallies).withColumn("errors", F.expr(" + ".join(_ERRORS)))

@@ -26,8 +26,12 @@ def readable_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> D
     return lines.where(_is_readable(layout)).withColumn("row_key", first_field("line_text", layout.separator))
 
 
-def unreadable_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
-    return lines.where(~_is_readable(layout))
+def all_lines(lines: DataFrame, layout: ReportLayout = DEFAULT_LAYOUT) -> DataFrame:
+    """Like `readable_lines`, but any other line stays: whole in `unreadable`, behind a stand-in of one field."""
+    marked = with_once(lines, "unreadable", F.when(~_is_readable(layout), F.struct(*lines.columns)))
+    stand_ins = {"line_text": "'-'", "report_side": f"'{SIDES[0]}'"}
+    masked = marked.withColumns({c: F.expr(f"IF(unreadable IS NULL, {c}, {text})") for c, text in stand_ins.items()})
+    return masked.withColumn("row_key", first_field("line_text", layout.separator))
 
 
 def _current_rows(lines: DataFrame, layout: ReportLayout) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from latebell.operators.windows import aggregate_windows, in_each_size
 from latebell.settings import DAILY, STANDARD_WINDOW_DAYS, THIRTY_DAYS, Grid
+from latebell.workspace import stored
 
-_SKETCHES_PER_CORE = 4
+_SKETCHES_PER_MERGE = 512
 
 
 def delay_quantiles(
@@ -42,16 +43,19 @@ def frequent_combinations(events: DataFrame, keys: Sequence[str], min_share: flo
     A frequent-items sketch nominates at most `2 / min_share` candidates and cannot miss a frequent one.
     A second pass counts just those, so the long tail of rare combinations is never shuffled.
     """
-    combinations = events.select(F.struct(*keys).alias("combination"))
-    # One task merges the sketches of all partitions, so their number is tied to the cores and not to the input.
-    shares = combinations.coalesce(_SKETCHES_PER_CORE * events.sparkSession.sparkContext.defaultParallelism)
-    candidates = shares.freqItems(["combination"], min_share / 2).selectExpr("explode(combination_freqItems) candidate")
+    combinations = stored(events.select(*keys), "combinations").withColumn("code", F.xxhash64(*keys))
+    tracked, nominated = round(8 / min_share), round(2 / min_share)
+    # Each partition has a sketch. They are merged in two levels, so that no task receives all of them.
+    merges = combinations.withColumn("merge_no", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
+    sketches = merges.groupBy("merge_no").agg(F.expr(f"approx_top_k_accumulate(code, {tracked}) AS sketch"))
+    leaders = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {nominated}) AS top")
+    candidates = leaders.selectExpr("explode(top.item) AS candidate")
     counts = (
-        combinations.join(F.broadcast(candidates), F.expr("combination = candidate"), "left")
-        .groupBy("candidate")
+        combinations.join(F.broadcast(candidates), F.expr("code = candidate"), "left")
+        .groupBy(F.when(F.isnotnull("candidate"), F.struct(*keys)).alias("combination"))
         .agg(F.expr("count(*) AS estimated_events"))
     )
     # One row per candidate is left, and one for all other combinations together.
     totalled = counts.withColumn("all_events", F.sum("estimated_events").over(Window.partitionBy()))
-    frequent = totalled.where(f"candidate IS NOT NULL AND estimated_events >= {min_share} * all_events")
-    return frequent.select("candidate.*", "estimated_events", "all_events")
+    frequent = totalled.where(f"combination IS NOT NULL AND estimated_events >= {min_share} * all_events")
+    return frequent.select("combination.*", "estimated_events", "all_events")

@@ -2,17 +2,18 @@
 
 import logging
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, replace
+from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 
 from latebell.settings import Band, Grid, ReportSettings
 
 log = logging.getLogger(__name__)
 
-# Every profile becomes part of the query plan, so the table must stay a list that people maintain.
-MAX_PROFILES = 1_000
+# The profiles of one pass over the events become part of its query plan.
+PROFILES_PER_PASS = 500
 
 Profile = Mapping[str, str | None]
 
@@ -50,16 +51,22 @@ def ranking_settings(profile: Profile) -> ReportSettings:
     return replace(average_settings(profile), bands=bands, top_n=_count(profile, "top_n"))
 
 
-def load_profiles(table: DataFrame, parse: Callable[[Profile], ReportSettings]) -> Profiles:
-    """Validate every profile with `parse`. A bad one is logged by name and never stops the others."""
-    rows = table.take(MAX_PROFILES + 1)
-    if len(rows) > MAX_PROFILES:
-        raise ValueError(f"the settings table holds more than {MAX_PROFILES} profiles; run them in several jobs")
+def _validated(rows: list[Row], parse: Callable[[Profile], ReportSettings]) -> Profiles:
     profiles = Profiles({}, {})
-    for row in sorted(rows, key=lambda row: row.profile_name):
+    for row in rows:
         try:
             profiles.accepted[row.profile_name] = parse(row.asDict())
         except ValueError as problem:
             log.warning("profile %s is refused: %s", row.profile_name, problem)
             profiles.refused[row.profile_name] = str(problem)
     return profiles
+
+
+def load_profiles(
+    table: DataFrame, parse: Callable[[Profile], ReportSettings], per_pass: int = PROFILES_PER_PASS
+) -> Iterator[Profiles]:
+    """Validate all profiles with `parse`, `per_pass` at a time. A bad one is logged and never stops the others."""
+    rows = table.toLocalIterator()
+    yield _validated(list(islice(rows, per_pass)), parse)
+    while more := list(islice(rows, per_pass)):
+        yield _validated(more, parse)

@@ -7,14 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from latebell.jobs.amendments import AmendedAverages, CurrentIncidents
-from latebell.jobs.incidents import scan_exports, validate_for_reports
+from latebell.jobs.incidents import build_clean_table, scan_exports, validate_for_reports
 from latebell.jobs.metrics import export_series
 from latebell.jobs.reconciliation import reconcile_reports, rewrite_canonically
+from latebell.jobs.reports import publish_ranking_profiles
 from latebell.operators.checking import cross_check
 from latebell.operators.reconcile import aligned_groups, beyond, value_diff
 from latebell.operators.report_parsing import canonical_lines
 from latebell.settings import DEFAULT_SETTINGS
-from latebell.sources.tables import read_table
+from latebell.sources.tables import SCHEMAS, read_table, stream_as
+from latebell.streaming.incidents import ExportIngest
 from tests.comparing import assert_matches_definition, assert_same_rows, rows_of
 from tests.files import written_lines
 
@@ -41,6 +43,29 @@ def test_each_row_has_one_outcome_per_report(spark, odd_data, tmp_path):
         assert_same_rows(written.select("incident_id", "occurred_on"), raw.select("incident_id", "occurred_on"))
 
 
+def test_ingested_records_are_stored_like_the_clean_table(spark, tmp_path):
+    record = ["y", "7", "t", "B1", "", "Flat Tire", "s", "2023-01-02T07:00:00.1239", "", "South Isle", "c", "1/2 hr", "3"]
+    raw = spark.createDataFrame([(7, record[0], *record[2:], 4)], SCHEMAS["incidents"])
+    clean = build_clean_table(raw.withColumn("incident_id", F.lit("7")), str(tmp_path / "clean"), str(tmp_path / "bad"))
+    spark.createDataFrame([(1, "f", 2, 4, ";".join(record))], SCHEMAS["incident_csv"]).write.save(str(tmp_path / "in"))
+    ExportIngest(spark, str(tmp_path)).job(stream_as(spark, str(tmp_path / "in"), "incident_csv")).catch_up()
+    ingested = spark.read.parquet(str(tmp_path / "incidents")).drop("file_name", "line_no", "batch")
+    assert ingested.schema == clean.schema and len(clean.columns) == 9
+    assert_same_rows(ingested, clean)
+
+
+def test_every_profile_gets_a_folder_or_a_stored_refusal(spark, tmp_path):
+    bands = {"day": ("05:00", "09:00"), "night/shift": ("22:00", "04:00"), "broken": ("5", "9")}
+    profiles = [(name, None, "1", *band, *band, "1", ",") for name, band in bands.items()]
+    table = spark.createDataFrame(profiles, SCHEMAS["report_settings"])
+    events = spark.sql("SELECT timestamp_seconds(6 * 3600) AS event_time, 'rain' AS reason")
+    for per_pass in (3, 2):
+        publish_ranking_profiles(events, table, str(tmp_path / "out"), per_pass)
+        folders = {folder.name.partition("=")[2]: written_lines(folder) for folder in tmp_path.glob("out/*=*")}
+        assert folders == {"day": ["01-01-1970,AM,rain,1,PM,rain,1"], "night%2Fshift": []}
+        assert list(json.loads((tmp_path / "out/_refused.json").read_text())) == ["broken"]
+
+
 def test_merging_resumes_and_ignores_deliveries_it_has_seen(spark, odd_data, tmp_path):
     raw = read_table(spark, odd_data, "incidents")
     for arrived in (raw.where("delivery_no <= 2"), raw, raw):
