@@ -7,19 +7,24 @@ from datetime import date
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from latebell.jobs import incidents, metrics, reconciliation, reports
+from latebell.jobs import feeds, incidents, metrics, reconciliation, reports
 from latebell.operators.cleaning import REPORTS, incident_events, readable_records
 from latebell.operators.feeds import delay_events, reason_events
+from latebell.operators.reconcile import beyond
+from latebell.operators.throughput import run_summaries
 from latebell.plans.definitions import named_queries
 from latebell.session import build_session
 from latebell.settings import (
     CHECKING_ORIGIN,
+    CLEAN_TABLE_POSITIONS,
     DEFAULT_LAYOUT,
+    DEFAULT_LOG_LAYOUT,
     DEFAULT_SETTINGS,
     EPOCH,
     Band,
     DelayRules,
     Grid,
+    LogLayout,
     ReportLayout,
     ReportSettings,
 )
@@ -47,19 +52,25 @@ def _option(text: str) -> tuple[str, str]:
 
 def _settings(args: Arguments) -> ReportSettings:
     grid = Grid(24 * args.days if args.hours is None else args.hours, args.origin)
-    return ReportSettings(grid, tuple(args.bands), args.top, args.separator, args.decimals)
+    with_time = args.label and args.label == "time"
+    return ReportSettings(grid, tuple(args.bands), args.top, args.separator, args.decimals, with_time)
+
+
+def _log_layout(args: Arguments) -> LogLayout:
+    return LogLayout(args.id_field, (args.value_field,), args.header_end)
 
 
 def _rules(args: Arguments) -> DelayRules:
     return DelayRules(not args.keep_blank_delays, not args.no_arrivals, args.single_precision)
 
 
-def _raw_incidents(spark: SparkSession, args: Arguments) -> DataFrame:
+def _raw_incidents(spark: SparkSession, args: Arguments, numbered: bool = False) -> DataFrame:
     if args.input_kind == "table":
         return read_as(spark, args.input, "incidents")
     if args.input_kind == "multi-line-exports":
         return text_files.read_multi_line_exports(spark, args.input)
-    return readable_records(text_files.read_numbered_lines(spark, args.input))
+    read = text_files.read_numbered_lines if numbered else text_files.read_record_lines
+    return readable_records(read(spark, args.input), CLEAN_TABLE_POSITIONS)
 
 
 def _events(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -107,14 +118,29 @@ def report(spark: SparkSession, args: Arguments) -> None:
 def check(spark: SparkSession, args: Arguments) -> None:
     """Write the checking form of a report to OUTPUT/report and the rows it refuses to OUTPUT/rejected."""
     publish = reports.publish_average_check if args.report == "delay" else reports.publish_ranking_check
-    publish(_raw_incidents(spark, args), f"{args.output}/report", f"{args.output}/rejected", _settings(args))
+    raw = _raw_incidents(spark, args, numbered=True)
+    publish(raw, f"{args.output}/report", f"{args.output}/rejected", _settings(args))
+
+
+def rejects(spark: SparkSession, args: Arguments) -> None:
+    """Write the export records that the checks refuse to OUTPUT/records, and their incidents' fate to OUTPUT/worklist."""
+    worklist = incidents.trace_rejects(text_files.read_numbered_lines(spark, args.input), f"{args.output}/records")
+    write_table(worklist, f"{args.output}/worklist")
+
+
+def reorder(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite a stored table of feed lines as text files in the order of event time."""
+    feeds.export_in_time_order(read_as(spark, args.input, f"{args.report}_lines"), args.report, args.output)
 
 
 def stream(spark: SparkSession, args: Arguments) -> None:
     """Follow an event feed and append a report line to OUTPUT/lines whenever a window closes."""
     lines = text_files.stream_lines(spark, args.source_format, **dict(args.source))
-    kind = AverageReportStream if args.report == "delay" else RankingReportStream
-    _run_stream(kind(spark, args.output, _settings(args), args.quiet_after).job(lines), args)
+    setup = spark, args.output, _settings(args), args.quiet_after
+    if args.report == "delay":
+        _run_stream(AverageReportStream(*setup).job(lines, args.single_precision), args)
+    else:
+        _run_stream(RankingReportStream(*setup).job(lines), args)
 
 
 def ingest(spark: SparkSession, args: Arguments) -> None:
@@ -126,7 +152,8 @@ def reconcile(spark: SparkSession, args: Arguments) -> int:
     """Compare two reports, write every difference to OUTPUT/findings, and exit with 1 if there are errors."""
     lines = text_files.read_report_pair(spark, args.expected, args.actual)
     layout = ReportLayout(args.separator, tuple(args.markers))
-    totals = reconciliation.reconcile_reports(lines, args.output, layout).drop("comparison_id").first()
+    differs = None if args.tolerance is None else beyond(args.tolerance)
+    totals = reconciliation.reconcile_reports(lines, args.output, layout, differs).drop("comparison_id").first()
     for name, count in totals.asDict().items() if totals else ():
         print(f"{name}: {count}")
     return 1 if totals and totals.errors else 0
@@ -134,7 +161,12 @@ def reconcile(spark: SparkSession, args: Arguments) -> int:
 
 def curves(spark: SparkSession, args: Arguments) -> None:
     """Turn throughput logs into one JSON curve per metric."""
-    metrics.export_curves(text_files.read_logs(spark, args.input), args.output, args.value_field, args.horizon)
+    metrics.export_curves(text_files.read_logs(spark, args.input), args.output, _log_layout(args), args.horizon)
+
+
+def vertices(spark: SparkSession, args: Arguments) -> None:
+    """Turn throughput logs into a table with one account per vertex."""
+    write_table(run_summaries(text_files.read_logs(spark, args.input), _log_layout(args)), args.output)
 
 
 def query(spark: SparkSession, args: Arguments) -> None:
@@ -163,9 +195,19 @@ def _add_input_kind(parser: Parser, *more: str) -> None:
 def _add_rules(parser: Parser) -> None:
     parser.add_argument("--keep-blank-delays", action="store_true", help='count empty and "0" delays as 0 minutes')
     parser.add_argument("--no-arrivals", action="store_true", help='treat "est 7:45am" as unparsable')
+    _add_precision(parser)
+
+
+def _add_precision(parser: Parser) -> None:
     parser.add_argument("--single-precision", action="store_true", help="narrow minutes to 32-bit floats")
 
 
+def _add_log_layout(parser: Parser) -> None:
+    parser.add_argument("--id-field", default=DEFAULT_LOG_LAYOUT.id_field, help="the field that names a metric")
+    parser.add_argument("--value-field", default=DEFAULT_LOG_LAYOUT.value_fields[0])
+    parser.add_argument("--header-end", default=DEFAULT_LOG_LAYOUT.header_end, help="a header's last character and on")
+
+
 def _add_settings(parser: Parser) -> None:
     parser.add_argument("--days", type=int, default=1, help="window size in days (default 1)")
     parser.add_argument("--hours", type=int, help="window size in hours; wins over --days")
@@ -174,6 +216,7 @@ def _add_settings(parser: Parser) -> None:
     parser.add_argument("--top", type=int, default=DEFAULT_SETTINGS.top_n, help="length of a ranking")
     parser.add_argument("--separator", default=DEFAULT_SETTINGS.separator)
     parser.add_argument("--decimals", type=int, help="printed digits of a mean (default all)")
+    parser.add_argument("--label", choices=["day", "time"], help="what a line starts with (default by window size)")
 
 
 def _add_stream_options(parser: Parser) -> None:
@@ -195,13 +238,16 @@ def build_parser() -> Parser:
     command(clean, _add_paths, _add_input_kind, _add_rules)
     command(feed, _add_report, _add_paths, _add_input_kind, _add_rules)
     command(check, _add_report, _add_paths, _add_input_kind, _add_settings).set_defaults(origin=CHECKING_ORIGIN)
+    command(rejects, _add_paths)
+    command(reorder, _add_report, _add_paths)
+    command(vertices, _add_paths, _add_log_layout)
     command(ingest, _add_paths, _add_stream_options)
 
     own = command(report, _add_report, _add_paths, _add_rules, _add_settings)
     _add_input_kind(own, "feed")
     own.add_argument("--profiles", help="a Parquet table of settings profiles, used instead of the settings above")
 
-    own = command(stream, _add_report, _add_settings, _add_stream_options)
+    own = command(stream, _add_report, _add_settings, _add_precision, _add_stream_options)
     own.add_argument("output", help="a folder")
     own.add_argument("--format", dest="source_format", default="text", help="a Spark source: text, socket or kafka")
     own.add_argument("--source", type=_option, nargs="+", required=True, metavar="KEY=VALUE", help="such as path=DIR")
@@ -212,9 +258,9 @@ def build_parser() -> Parser:
         own.add_argument(name)
     own.add_argument("--markers", nargs="*", default=DEFAULT_LAYOUT.markers, help="the fields that open a group")
     own.add_argument("--separator", default=DEFAULT_LAYOUT.separator)
+    own.add_argument("--tolerance", type=float, help="take numbers as equal if they are at most this far apart")
 
-    own = command(curves, _add_paths)
-    own.add_argument("--value-field", default="value")
+    own = command(curves, _add_paths, _add_log_layout)
     own.add_argument("--horizon", type=float, default=60, help="least length of a curve in seconds")
 
     own = command(query)

@@ -1,23 +1,23 @@
 """Cleaning jobs: from raw exports to tables and event feeds, with bad rows set aside."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from latebell.operators.cleaning import incident_events, rejects, report_outcomes, scan_records, with_event_time
+from latebell.operators.cleaning import (
+    ACCEPTED,
+    CLEAN_COLUMNS,
+    REPORTS,
+    incident_events,
+    rejects,
+    report_outcomes,
+    scan_records,
+    with_event_time,
+    with_verdicts,
+)
 from latebell.operators.feeds import encode_events
-from latebell.settings import DEFAULT_RULES, DelayRules
+from latebell.settings import CHECKING_RULES, DEFAULT_RULES, DelayRules
 from latebell.sources.sinks import write_lines, write_table
-
-CLEAN_COLUMNS = (
-    "incident_id",
-    "event_time",
-    "event_day",
-    "boro",
-    "reason",
-    "route_no",
-    "bus_no",
-    "delay_minutes",
-    "delivery_no",
-)
+from latebell.workspace import lookup_table, stored
 
 
 def scan_exports(lines: DataFrame, quarantine: str) -> DataFrame:
@@ -39,6 +39,30 @@ def validate_for_reports(raw: DataFrame, output: str, rules: DelayRules = DEFAUL
     return rejects(write_table(report_outcomes(raw, rules=rules), output, partition_by=["report", "outcome"]))
 
 
+def trace_rejects(lines: DataFrame, output: str) -> DataFrame:
+    """Write the export records that the checking reports refuse, with file, line number, cause and raw text.
+
+    Returns them with the number of `accepted_records` of the same incident, and the first later delivery with one.
+    """
+    delivered = lines if "delivery_no" in lines.columns else lines.withColumn("delivery_no", F.expr("int(NULL)"))
+    causes = (f"'{name}', IF(status = 'ok', nullif({name}_verdict, '{ACCEPTED}'), status)" for name in REPORTS)
+    each = with_verdicts(scan_records(delivered), CHECKING_RULES).selectExpr(
+        *delivered.columns, "incident_id", f"stack({len(REPORTS)}, {', '.join(causes)}) AS (report, cause)"
+    )
+    judged = stored(each.withColumn("line_text", F.expr("IF(cause IS NULL, NULL, line_text)")), "judged-records")
+    place = ["line_id", "report", "cause", "file_name", "line_no", "incident_id"]
+    rejected = write_table(judged.where("cause IS NOT NULL").select(*place, "delivery_no", "line_text"), output)
+
+    incident = ["report", "incident_id"]
+    accepted = judged.where("cause IS NULL").join(rejected, incident, "left_semi").groupBy(incident)
+    others = lookup_table(accepted.agg(F.count("*").alias("records"), F.collect_set("delivery_no").alias("deliveries")))
+    return rejected.join(others, incident, "left").selectExpr(
+        *place,
+        "coalesce(records, 0) AS accepted_records",
+        "array_min(filter(deliveries, other -> other > delivery_no)) AS mended_delivery",
+    )
+
+
 def export_delay_feed(raw: DataFrame, output: str, rules: DelayRules = DEFAULT_RULES) -> DataFrame:
     """Write the usable raw incidents as `millis boro minutes` lines. `rules.skip_blank` decides on blank delays."""
     events = incident_events(raw, "boro", "delay_minutes", rules=rules)

@@ -148,8 +148,11 @@ def stalls(samples: DataFrame, series: Sequences = SAMPLE_SERIES) -> DataFrame:
     return spells.drop("stall_run").withColumn("stall_seconds", seconds_between("started_at", "recovered_at"))
 
 
-def series_means(samples: DataFrame, keys: tuple[str, ...] = SAMPLE_SERIES.keys) -> DataFrame:
-    """Each series' plain mean and peak, and its mean over time, in which a value holds until the next sample."""
+def series_totals(samples: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Each series' `samples`, their `total` and `peak`, its `first_micros` and `last_micros`, and its `area`.
+
+    The area adds up value times microseconds, where a value holds until the next sample by time and `sample_id`.
+    """
     # Of the samples that share an instant only the last holds for any time. Merging them also bounds the blocks.
     instants = samples.groupBy(*keys, F.unix_micros("polled_at").alias("micros")).agg(
         F.expr("max_by(metric_value, sample_id) AS held"),
@@ -168,21 +171,32 @@ def series_means(samples: DataFrame, keys: tuple[str, ...] = SAMPLE_SERIES.keys)
         last_held="max_by(held, micros)",
         area="sum(held * coalesce(next_micros - micros, 0))",
     )
-    span = "max(last_micros) - min(first_micros)"
-    area = "sum(area + last_held * coalesce(next_micros - last_micros, 0))"
     return (
         blocks.selectExpr("*", f"lead(first_micros) {series.over_blocks()} AS next_micros")
         .groupBy(*keys)
         .agg(
             F.expr("sum(samples) AS samples"),
-            F.expr("sum(total) / sum(samples) AS mean_value"),
-            F.expr("max(peak) AS peak_value"),
-            F.expr(f"({span}) / 1e6 AS span_seconds"),
-            F.expr(f"try_divide({area}, {span}) AS weighted_mean"),
+            F.expr("sum(total) AS total"),
+            F.expr("max(peak) AS peak"),
+            F.expr("min(first_micros) AS first_micros"),
+            F.expr("max(last_micros) AS last_micros"),
+            F.expr("sum(area + last_held * coalesce(next_micros - last_micros, 0)) AS area"),
         )
     )
 
 
+def series_means(samples: DataFrame, keys: tuple[str, ...] = SAMPLE_SERIES.keys) -> DataFrame:
+    """Each series' plain mean and peak, and its mean over time, in which a value holds until the next sample."""
+    return series_totals(samples, keys).selectExpr(
+        *keys,
+        "samples",
+        "total / samples AS mean_value",
+        "peak AS peak_value",
+        "(last_micros - first_micros) / 1e6 AS span_seconds",
+        "try_divide(area, last_micros - first_micros) AS weighted_mean",
+    )
+
+
 def series_parts(samples: DataFrame, series: Sequences) -> DataFrame:
     """Each series as records of bounded length, numbered by `part_no`, with its points in order as two lists."""
     rows = series.split(samples)

@@ -5,8 +5,17 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from latebell.operators.log_parsing import UNNAMED_VERTEX, log_headers, log_samples
 from latebell.operators.ordered import Sequences
-from latebell.operators.series import LOG_SERIES, SAMPLE_SERIES, change_points, pad_to_horizon, steady_rates
+from latebell.operators.series import (
+    LOG_SERIES,
+    SAMPLE_SERIES,
+    change_points,
+    pad_to_horizon,
+    series_totals,
+    steady_rates,
+)
+from latebell.settings import DEFAULT_LOG_LAYOUT, LogLayout
 from latebell.workspace import lookup_table
 
 # The endings of the metric ids that count records into and out of a subtask.
@@ -65,12 +74,35 @@ def in_out_ratios(samples: DataFrame) -> DataFrame:
     )
 
 
-def scaling_efficiency(log_samples: DataFrame) -> DataFrame:
+def scaling_efficiency(logged: DataFrame) -> DataFrame:
     """Steady rate per subtask of each stage at each parallelism, relative to the lowest parallelism it ran at."""
-    samples = _with_direction(log_samples.where(f"parallelism BETWEEN 1 AND {MAX_PARALLELISM}"))
+    samples = _with_direction(logged.where(f"parallelism BETWEEN 1 AND {MAX_PARALLELISM}"))
     rates = steady_rates(samples, replace(LOG_SERIES, keys=(*LOG_SERIES.keys, "direction", "parallelism")))
     stages = rates.groupBy("vertex_name", "direction", F.expr("int(parallelism) AS parallelism")).agg(
         F.expr("count(*) AS series_count"), F.expr("avg(steady_rate) AS mean_rate")
     )
     base_rate = F.first("mean_rate").over(Window.partitionBy("vertex_name", "direction").orderBy("parallelism"))
     return stages.withColumn("efficiency", F.try_divide("mean_rate", base_rate))
+
+
+def run_summaries(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
+    """Per vertex: its name and parallelism, its logs, when it was monitored, and the records it took in and put out."""
+    samples = log_samples(logs, layout).withColumn("sample_id", F.expr("shiftleft(bigint(poll_no), 32) + item_no"))
+    by_log = series_totals(samples, ("log_id", "metric_id")).groupBy("log_id")
+    sampled = by_log.agg(
+        F.expr("min(first_micros) AS first_micros"),
+        F.expr("max(last_micros) AS last_micros"),
+        F.expr(f"sum(area) FILTER (WHERE endswith(metric_id, '{INBOUND_METRIC}')) AS area_in"),
+        F.expr(f"sum(area) FILTER (WHERE endswith(metric_id, '{OUTBOUND_METRIC}')) AS area_out"),
+    )
+    vertices = log_headers(logs, layout).drop("body").join(sampled, "log_id", "left").groupBy(_vertex())
+    return vertices.agg(
+        F.expr(f"coalesce(min_by(given_name, IF(given_name IS NULL, NULL, log_id)), '{UNNAMED_VERTEX}') vertex_name"),
+        F.expr(f"int(min_by(parallelism, IF(parallelism BETWEEN 1 AND {MAX_PARALLELISM}, log_id, NULL))) parallelism"),
+        F.expr("count(*) AS logs"),
+        F.expr("count_if(first_micros IS NULL) AS silent_logs"),
+        F.expr("timestamp_micros(min(first_micros)) AS started_at"),
+        F.expr("(max(last_micros) - min(first_micros)) / 1e6 AS span_seconds"),
+        F.expr("sum(area_in) / 1e6 AS records_in"),
+        F.expr("sum(area_out) / 1e6 AS records_out"),
+    )

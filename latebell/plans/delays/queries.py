@@ -10,6 +10,7 @@ from latebell.operators.cleaning import incident_events, readable_records
 from latebell.operators.clipping import clipped_means
 from latebell.operators.feeds import delay_events
 from latebell.operators.reports import average_report_rows
+from latebell.operators.scorecard import company_scores
 from latebell.operators.sketches import delay_quantiles
 from latebell.settings import CHECKING_ORIGIN, THIRTY_DAYS, Grid, ReportSettings
 from latebell.sources.sinks import write_table
@@ -75,6 +76,11 @@ def boro_delay_amended_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read()
 
 
+def company_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each company's delays per 30 days beside its peers' for the same borough and reason, and how soon it files."""
+    return company_scores(incident_events(read_table(spark, data_dir, "incidents")))
+
+
 def delay_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated median, 90th and 99th percentile of the delay per borough and 30 days."""
     return delay_quantiles(_feed_delays(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebell.functions.times import band_names, window_start
+from latebell.jobs.feeds import export_in_time_order
 from latebell.jobs.incidents import export_delay_feed, export_reason_feed
 from latebell.operators.cleaning import readable_records
 from latebell.operators.feeds import decode_delay_lines, decode_reason_lines
@@ -47,6 +48,16 @@ def reason_line_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def feeds_time_ordered_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both feeds rewritten in order of event time, with each event's place in that order and in that of arrival."""
+    output = new_folder(spark, "ordered-feeds")
+    delays, reasons = (
+        export_in_time_order(read_table(spark, data_dir, f"{feed}_lines"), feed, f"{output}/{feed}")
+        for feed in ("delay", "reason")
+    )
+    return delays.unionByName(reasons)
+
+
 def feed_lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How disordered both feeds are, and what windows of each size lose by closing on the first newer event."""
     return lateness_profile(read_table(spark, data_dir, "delay_lines"), read_table(spark, data_dir, "reason_lines"))

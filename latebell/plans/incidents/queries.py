@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from latebell.jobs.amendments import CurrentIncidents
-from latebell.jobs.incidents import build_clean_table, scan_exports, validate_for_reports
+from latebell.jobs.incidents import build_clean_table, scan_exports, trace_rejects, validate_for_reports
 from latebell.operators import audits, sketches
 from latebell.operators.cleaning import incident_events
 from latebell.operators.linking import linked_groups
@@ -40,6 +40,11 @@ def incident_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return validate_for_reports(read_table(spark, data_dir, "incidents"), new_folder(spark, "validated-incidents"))
 
 
+def export_reject_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The export records that the checking reports refuse, by file and line, and whether their incident got through."""
+    return trace_rejects(read_table(spark, data_dir, "incident_csv"), new_folder(spark, "rejected-records"))
+
+
 def incident_quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each delivery and company reach each report, and where the rest are lost."""
     return audits.quality_funnel(read_table(spark, data_dir, "incidents"))

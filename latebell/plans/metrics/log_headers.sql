@@ -6,7 +6,8 @@ WITH parts AS (
            TRY_CAST(header_text AS JSON) AS header
     FROM metric_logs
 )
-SELECT log_id, IF(json_type(header, '$.name') = 'VARCHAR', header ->> '$.name', 'missing') AS vertex_name,
+SELECT log_id, IF(json_type(header, '$.name') = 'VARCHAR', header ->> '$.name', NULL) AS given_name,
+       coalesce(given_name, 'missing') AS vertex_name,
        CASE WHEN json_type(header, '$.parallelism') = 'UBIGINT'
             THEN TRY_CAST(header ->> '$.parallelism' AS INT) END AS parallelism,
        text[len(header_text) + 1:] AS body

@@ -38,6 +38,11 @@ def throughput_by_parallelism(spark: SparkSession, data_dir: str) -> DataFrame:
     return throughput.scaling_efficiency(log_parsing.log_samples(read_table(spark, data_dir, "metric_logs")))
 
 
+def vertex_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One account per vertex: its name, how long it was monitored, and the records that it took in and put out."""
+    return throughput.run_summaries(read_table(spark, data_dir, "metric_logs"))
+
+
 def metric_series_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each series as one record with all of its points, written as JSON."""
     return export_series(read_table(spark, data_dir, "metric_samples"), new_folder(spark, "series"))

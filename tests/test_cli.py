@@ -92,11 +92,46 @@ def test_each_usable_profile_gets_a_folder(spark, export, tmp_path, caplog):
     assert "profile broken is refused" in caplog.text
 
 
+def test_labels_can_have_or_lack_a_time_whatever_the_window(export, tmp_path):
+    run("report", "delay", export, tmp_path / "timed", "--label", "time")
+    run("report", "delay", export, tmp_path / "dated", "--label", "day", "--hours", 12)
+    assert written_lines(tmp_path / "timed") == [line.replace(",", " 00:00:00,", 1) for line in AVERAGE_LINES]
+    assert written_lines(tmp_path / "dated") == AVERAGE_LINES
+
+
+def test_the_stream_can_narrow_minutes(tmp_path):
+    source = f"path={os.path.dirname(write_file(tmp_path / 'feed' / '1', '0 a 0.1'))}"
+    run("stream", "delay", tmp_path / "out", "--until", "end", "--single-precision", "--source", source)
+    assert written_lines(tmp_path / "out/lines") == ["01-01-1970,a,0.10000000149011612"]
+
+
 def test_checking_report_of_delays(spark, export, tmp_path):
     run("check", "delay", export, tmp_path, "--days", 30)
     assert written_lines(tmp_path / "report") == [f"27-08-2015,Harbour,25.0,Quarry,{50 / 3},South_Isle,30.0,Île,45.0,"]
-    rejected = spark.read.parquet(str(tmp_path / "rejected")).select("incident_id", "cause", "how_long_delayed")
-    assert_same_rows(rejected, [("5", "boro", "1/0"), ("7", "delay", "1.2.3"), ("11", "timestamp", "45")])
+    rejected = spark.read.parquet(str(tmp_path / "rejected")).where("endswith(file_name, 'first.csv')")
+    expected = [(6, "5", "boro", "1/0"), (8, "7", "delay", "1.2.3"), (13, "11", "timestamp", "45")]
+    assert_same_rows(rejected.select("line_no", "incident_id", "cause", "how_long_delayed"), expected)
+
+
+def test_rejected_records_are_traced_to_their_lines(spark, export, tmp_path):
+    write_file(tmp_path / "exports" / "second.csv", "header\n;8;;;;Other;;2015-09-02T00:00:00.000;;Quarry;;20\n")
+    run("rejects", tmp_path / "exports", tmp_path)
+    worklist = spark.read.parquet(str(tmp_path / "worklist")).where("report = 'reason'")
+    expected = [(9, "reason", 1), (10, "malformed", 0), (13, "timestamp", 0), (14, "malformed", 0)]
+    assert_same_rows(worklist.select("line_no", "cause", "accepted_records"), expected)
+    records = spark.read.parquet(str(tmp_path / "records")).collect()
+    assert len(records) == 9 and all(row.line_text == EXPORT.splitlines()[row.line_no - 1] for row in records)
+
+
+def test_a_reordered_feed_reads_in_time_order_by_file_name(spark, tmp_path):
+    line = "IF(id % 100 = 0, 'noise', concat(pmod(hash(id), 9000), '\tb', id, ' 1.50 extra')) AS line_text"
+    lines = spark.range(40_000).selectExpr("id AS line_id", "timestamp_seconds(-id) AS received_at", line)
+    lines.write.parquet(str(tmp_path / "table"))
+    run("reorder", "delay", tmp_path / "table", tmp_path / "feed")
+    fields = [row.line_text.split()[:3] for row in reversed(lines.collect()) if row.line_text != "noise"]
+    files = sorted((tmp_path / "feed").glob("part-*"))
+    written = [line for file in files for line in file.read_text().splitlines()]
+    assert len(files) > 1 and written == [" ".join(event) for event in sorted(fields, key=lambda event: int(event[0]))]
 
 
 def test_ranking_report_reconciles_with_its_checking_report(export, tmp_path, capsys):
@@ -130,6 +165,13 @@ def test_reconcile_finds_each_planted_difference_once(spark, tmp_path, capsys):
     assert_same_rows(spark.read.parquet(str(tmp_path / "diff/unreadable")).select("line_text"), [('"d6',)])
 
 
+def test_reconcile_can_overlook_rounding(spark, tmp_path, capsys):
+    sides = write_file(tmp_path / "a", "d,a,1.0,b,2.0,c,3\n"), write_file(tmp_path / "b", "d,a,1.0004,b,2.5\n")
+    run("reconcile", *sides, tmp_path / "diff", "--tolerance", 0.001)
+    assert {"value_mismatches: 1", "missing_pairs: 1"} <= set(capsys.readouterr().out.splitlines())
+    assert_same_rows(spark.read.parquet(str(tmp_path / "diff/findings")).select("pair_key"), [("b",), ("c",)])
+
+
 @pytest.mark.parametrize(("markers", "exit_code"), [([], 0), (["X"], 1)])
 def test_reconcile_takes_other_markers_and_separators(tmp_path, markers, exit_code):
     sides = write_file(tmp_path / "a", "d|X|X|k|1\n"), write_file(tmp_path / "b", "d|k|1|X|X\n")
@@ -150,6 +192,17 @@ def test_curves_from_a_log_with_corrupt_polls(tmp_path):
     assert curve["points"] == [[0, 0], [2, 5], [4, 5], [10, 5]]
 
 
+def test_logs_may_name_their_fields_and_end_their_header_otherwise(spark, tmp_path):
+    polls = (json.dumps([{"key": "numRecordsInPerSecond", "sum": 3 * n}]) + f'["{10 * n}"]' for n in (1, 2))
+    log = write_file(tmp_path / "v.0.json", '{"name":"a}[b","parallelism":2} ' + "".join(polls))
+    layout = ["--id-field", "key", "--value-field", "sum", "--header-end", "} ["]
+    run("vertices", log, tmp_path / "vertices", *layout)
+    run("curves", log, tmp_path / "curves", "--horizon", 0, *layout)
+    vertices = spark.read.parquet(str(tmp_path / "vertices")).drop("started_at")
+    assert_same_rows(vertices, [("v", "a}[b", 2, 1, 0, 10.0, 30.0, None)])
+    assert json.loads(*written_lines(tmp_path / "curves"))["points"] == [[0, 3], [10, 6]]
+
+
 def test_clean_sets_bad_times_aside(spark, export, tmp_path):
     run("clean", export, tmp_path)
     assert spark.read.parquet(str(tmp_path / "table")).count() == 10
@@ -161,7 +214,7 @@ def test_ingest_takes_each_file_once_however_old(spark, export, tmp_path):
         for name in new_files:
             os.utime(write_file(tmp_path / "exports" / name, EXPORT), (1e9, 1e9))
         run("ingest", tmp_path / "exports", tmp_path / "out", "--until", "caught-up")
-    assert spark.read.parquet(str(tmp_path / "out/incidents")).count() == 30
+    assert spark.read.parquet(str(tmp_path / "out/incidents")).where("delivery_no IN (0, 1)").count() == 30
     quarantined = spark.read.parquet(str(tmp_path / "out/quarantine")).select("line_no", "cause")
     assert_same_rows(quarantined, [(10, "malformed"), (13, "timestamp"), (14, "malformed")] * 3)
 

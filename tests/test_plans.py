@@ -3,13 +3,22 @@
 import pytest
 from pyspark.sql import DataFrame
 
-from latebell.operators.cleaning import incident_events
-from latebell.operators.rank_analysis import top_reasons_in_all_sizes
+from latebell.jobs.reconciliation import reconcile_reports
+from latebell.operators.checking import cross_check
+from latebell.operators.cleaning import incident_events, readable_records
+from latebell.operators.feeds import reason_events
+from latebell.operators.lateness import lateness_profile
+from latebell.operators.rank_analysis import ties_at_the_cut, top_reasons_in_all_sizes
+from latebell.operators.reconcile import beyond
 from latebell.operators.reports import boro_averages
+from latebell.operators.scorecard import company_scores
+from latebell.operators.sketches import frequent_combinations
 from latebell.plans.definitions import named_queries
-from latebell.settings import DAILY
+from latebell.settings import DAILY, DEFAULT_SETTINGS
 from latebell.sources.tables import read_table
+from latebell.sources.text_files import read_record_lines
 from latebell.workspace import lookup_table
+from tests.files import EXPORT, write_file
 
 
 @pytest.fixture
@@ -47,7 +56,7 @@ def test_report_diffs_shuffle_once(spark, odd_data, final_plan, name):
 
 
 @pytest.mark.parametrize(
-    "name", ["top_routes_by_band", "rank_cut_ties", "label_variant_audit", "metric_warmup_trim", "metric_stall_spells"]
+    "name", ["top_routes_by_band", "label_variant_audit", "metric_warmup_trim", "metric_stall_spells"]
 )
 def test_both_sides_of_a_self_join_share_one_scan(spark, odd_data, final_plan, name):
     assert final_plan(named_queries()[name](spark, odd_data)).count("FileScan") == 1
@@ -56,3 +65,42 @@ def test_both_sides_of_a_self_join_share_one_scan(spark, odd_data, final_plan, n
 @pytest.mark.parametrize(("max_bytes", "join"), [(10_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
 def test_a_lookup_table_is_broadcast_only_if_measured_small(spark, final_plan, max_bytes, join):
     assert join in final_plan(spark.range(1000).join(lookup_table(spark.range(50), max_bytes), "id"))
+
+
+def test_a_report_scans_raw_exports_once_and_joins_nothing(spark, tmp_path, final_plan):
+    raw = readable_records(read_record_lines(spark, write_file(tmp_path / "export.csv", EXPORT)))
+    plan = final_plan(boro_averages(incident_events(raw, "boro", "delay_minutes"), DAILY))
+    assert plan.count("FileScan") == plan.count("Exchange") == 1 and "Join" not in plan
+
+
+def test_log_chunks_are_dealt_out_by_their_bytes(spark, odd_data, final_plan):
+    plan = final_plan(named_queries()["metric_log_scan"](spark, odd_data))
+    assert "REBALANCE" in plan and "REPARTITION" not in plan
+
+
+def test_the_delay_model_is_applied_without_a_shuffle(spark, odd_data, final_plan):
+    assert "Exchange" not in final_plan(named_queries()["missing_delay_model"](spark, odd_data))
+
+
+JOBS_OF_SEVERAL_STEPS = {
+    "reconcile": ("report_lines", reconcile_reports),
+    "cross-check": ("incidents", lambda raw, _: cross_check(raw, DEFAULT_SETTINGS, beyond(0))),
+    "lateness": ("delay_lines", lambda lines, _: lateness_profile(lines, lines.limit(0))),
+    "ties": ("reason_lines", lambda lines, _: ties_at_the_cut(reason_events(lines))),
+    "frequent": ("incidents", lambda raw, _: frequent_combinations(raw, ["route_no", "reason"])),
+    "scorecard": ("incidents", lambda raw, _: company_scores(incident_events(raw))),
+}
+
+
+@pytest.mark.parametrize("name", JOBS_OF_SEVERAL_STEPS)
+def test_a_job_of_several_steps_reads_each_row_once(spark, odd_data, tmp_path, name):
+    table, job = JOBS_OF_SEVERAL_STEPS[name]
+    rows, read = read_table(spark, odd_data, table), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    job(rows.mapInArrow(counting, rows.schema), str(tmp_path)).toArrow()
+    assert read.value == rows.count()
