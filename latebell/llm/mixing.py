@@ -41,12 +41,9 @@ def cyclic_weights(cycle: Sequence[float] = (1, 2, 3)) -> Weights:
     """The weights of `cycle`, dealt out again and again to the sources in code point order, the null source last."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        spread = sources.repartitionByRange(F.asc_nulls_last("source"))
-        order = Sequences(("listing",), ("source NULLS LAST",), "part")
-        rows = order.split(checkpointed(spread.selectExpr("*", "0 AS listing", "spark_partition_id() AS part")))
-        earlier = f"coalesce(sum(n) {order.over_blocks(EARLIER)}, 0)"
-        placed = order.inherit(rows, order.summarise(rows, n="count(*)"), earlier=earlier)
-        turn = F.expr(f"CAST((earlier + row_number() {order.over_rows()} - 1) % {len(cycle)} AS INT)")
+        listed = checkpointed(sources.selectExpr("*", "0 AS listing", "source IS NULL AS unnamed"))
+        order, blocks = Sequences.ranged(listed, ("listing",), ("unnamed", "source"))
+        placed, turn = order.with_positions(blocks, "place"), F.expr(f"int((place - 1) % {len(cycle)})")
         return placed.select(*sources.columns, F.get(F.lit([float(weight) for weight in cycle]), turn).alias("weight"))
 
     return weigh
