@@ -112,17 +112,16 @@ def _search_tile(visits: pa.Table, filed: pa.Table, k: int) -> pa.Table:
     return found.filter(query_ids[query] != row_ids[row])
 
 
-def _search(visits: DataFrame, filed: DataFrame, k: int, tile_rows: int) -> DataFrame:
-    """Search `cell, query_id, query, buckets` in `cell, bucket, vec_id, embedding`, and rank what all tiles find."""
+def _search(visits: DataFrame, filed: DataFrame, k: int) -> DataFrame:
+    """Search `query_id, query, buckets` in `bucket, vec_id, embedding`, and rank what all tiles find.
 
-    def parts(rows: DataFrame, name: str) -> DataFrame:
-        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {tile_rows})) AS {name}_parts"))
+    Both sides name their `cell`, and the `query_parts` and `row_parts` into which its two sides are cut.
+    """
 
     def tiled(rows: DataFrame, key: str, own: str, other: str) -> DataFrame:
         dealt = f"int(pmod(xxhash64({key}), {own}_parts)) AS {own}_part"
-        return rows.join(grid, "cell").selectExpr("*", dealt, f"explode(sequence(0, {other}_parts - 1)) AS {other}_part")
+        return rows.selectExpr("*", dealt, f"explode(sequence(0, {other}_parts - 1)) AS {other}_part")
 
-    grid = checkpointed(parts(visits, "query").join(parts(filed, "row"), "cell"))
     asking = tiled(visits, "query_id", "query", "row").select(*_TILE, "query_id", "query", "buckets")
     holding = tiled(filed, "vec_id", "row", "query").select(*_TILE, "bucket", "vec_id", "embedding")
     tiles = asking.groupBy(_TILE).cogroup(holding.groupBy(_TILE))
@@ -180,15 +179,23 @@ class VectorSearch:
         if hashing is None:
             return self.exact()
         cells = max(math.ceil(2 * self._size / self._tile_rows), _MIN_CELLS_PER_TABLE)
-        found = checkpointed(_search(self._visits(hashing, cells), self._filed(hashing, cells), self._k, self._tile_rows))
+        visits, filed = self._visits(hashing, cells), self._filed(hashing, cells)
+        grid = checkpointed(self._parts(visits, "query").join(self._parts(filed, "row"), "cell"))
+        found = checkpointed(_search(visits.join(grid, "cell"), filed.join(grid, "cell"), self._k))
         unanswered = checkpointed(self._queries.join(found.where(F.col("rank") == self._k), "query_id", "left_anti"))
         if unanswered.isEmpty():
             return found
         return found.join(unanswered, "query_id", "left_anti").unionByName(self._brute_force(unanswered))
 
     def _brute_force(self, queries: DataFrame) -> DataFrame:
-        visits = queries.selectExpr("0L AS cell", "*", "array(0L) AS buckets")
-        return _search(visits, self._rows.selectExpr("0L AS cell", "0L AS bucket", "*"), self._k, self._tile_rows)
+        """The search with a single bucket, which holds all rows and which every query visits."""
+        sizes = {"query": queries.count(), "row": self._size}
+        grid = ["0L AS cell", *(f"{size // self._tile_rows + 1} AS {side}_parts" for side, size in sizes.items())]
+        visits = queries.selectExpr("*", *grid, "array(0L) AS buckets")
+        return _search(visits, self._rows.selectExpr("*", *grid, "0L AS bucket"), self._k)
+
+    def _parts(self, rows: DataFrame, side: str) -> DataFrame:
+        return rows.groupBy("cell").agg(F.expr(f"int(ceil(count(*) / {self._tile_rows})) AS {side}_parts"))
 
     def _filed(self, hashing: Hashing, cells: int) -> DataFrame:
         def locate(rows: pa.RecordBatch) -> dict:

@@ -11,7 +11,7 @@ from latebell.llm.neighbours import SearchSettings, VectorSearch, recall
 from latebell.llm.queries import nearest_embeddings
 from latebell.llm.stable_hashing import Hashing, perturbations
 from tests.comparing import assert_same_rows, rows_of
-from tests.llm.corpus import with_clashing_columns
+from tests.llm.corpus import plan_of, with_clashing_columns
 
 VECTORS = "vec_id BIGINT, embedding ARRAY<DOUBLE>"
 
@@ -58,6 +58,7 @@ def test_unequal_norms_and_a_hot_vector_in_small_tiles(spark):
     table = spark.createDataFrame(vectors.items(), VECTORS)
     search = VectorSearch(table, table.where("vec_id % 5 = 0"), 7, SearchSettings(4, tile_components=12 * 150))
     exact, found = search.exact(), search.approximate()
+    assert "Join" not in plan_of(exact) and "Cartesian" not in plan_of(exact)
     assert_same_rows(exact, nearest_by_hand(vectors, 5, 7))
     check_search(rows_of(found), vectors, 5, 7)
     assert [row.vec_id for row in found.where("query_id = 15").orderBy("rank").collect()] == [0, 3, 6, 9, 12, 18, 21]
