@@ -43,9 +43,9 @@ def hashed(text: str, seed: int = 0) -> int:
 
 
 def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
-    """An element's kind (its tag with its class, id and role, less digits), their words, and whether it is hidden."""
+    """An element's kind (its tag, class, id and role, less serial numbers), their words, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = re.sub(r"\d+", "", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
+    names = re.sub(r"[-_]\d{3,}", "", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
     own_names = (name for name in names if not re.match(r"(has|no|with|without|tag|category)[-_]", name))
     styled_away = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(styled_away)
@@ -60,7 +60,7 @@ class Element:
         self.children: dict[str, list[Element]] = {}
         self.inline: Counter[str] = Counter()
         self.chars = self.link_chars = self.token = 0
-        self.slot = self
+        self.slot, self.article = self, self if tag == "article" else parent and parent.article
         self.in_link = bool(parent and (parent.in_link or parent.inline["a"]))
         self.in_article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS or parent and parent.in_article)
         is_header = tag == "header" or "header" in words
@@ -181,6 +181,13 @@ class Page:
         for block in self.blocks:
             block.token = hashed(f">{block.text}", block.element.slot.token)
 
+    def fitting(self, template: Mapping[int, float]) -> list[Element]:
+        """The elements that are in the template together with all that they nest in."""
+        fits = {None: True}
+        for element in self.elements:
+            fits[element] = fits[element.parent] and element.token in template
+        return [element for element in self.elements if fits[element]]
+
     def tokens(self) -> Iterator[tuple[int, int, int | None, int, int]]:
         """Each token once: itself, its enclosing token, its prose if it is text, its first position and its count."""
         found = [(e.token, (e.parent or e).token, None, e.position) for e in self.elements]
@@ -200,22 +207,17 @@ def _main_slot(page: Page, values: list[Block], template: Mapping[int, float]) -
         own[block.element.slot] += block.prose
         if block.prose:
             first.setdefault(block.element.slot, block.position)
-    fitting = set()
-    for element in page.elements:
-        if element.token in template and (element.parent is None or element.parent in fitting):
-            fitting.add(element)
-    scores = {slot: (prose + template[slot.token]) / 2 if slot in fitting else prose for slot, prose in own.items()}
+    scores = {**own, **{slot: (own[slot] + template[slot.token]) / 2 for slot in page.fitting(template)}}
     scores = {slot: score * (_ARTICLE_BONUS if slot.in_article else 1) for slot, score in scores.items()}
     best = max(scores, key=scores.get)
     headlines = [b for b in values if b.element.tag == "h1" and b.position <= first.get(best, b.position)]
     if not headlines:
         return next((slot for slot in first if 2 * scores[slot] >= scores[best]), best), None
     headline = headlines[-1]
-    if any(element.tag == "article" for element in headline.element.lineage()):
-        article = next(element for element in headline.element.lineage() if element.tag == "article")
-        best = max((slot for slot in scores if article in slot.lineage()), key=scores.get, default=best)
-    after = (slot for slot, position in first.items() if position > headline.position)
-    return next((slot for slot in after if 4 * scores[slot] >= scores[best] > 0 and own[best]), best), headline
+    if article := headline.element.article:
+        best = max((slot for slot in scores if slot.article is article), key=scores.get, default=best)
+    after = (slot for slot, position in first.items() if position > headline.position and best in first)
+    return next((slot for slot in after if 4 * scores[slot] >= scores[best]), best), headline
 
 
 def article_text(page: Page, template: Mapping[int, float]) -> str:
@@ -232,10 +234,9 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
     if not values:
         return ""
     main, headline = _main_slot(page, values, template)
-    around, filled = list(main.lineage()), {block.element.slot for block in values if block.prose}
+    around, filled = set(main.lineage()), {block.element.slot for block in values if block.prose}
     siblings = main.parent.children[main.kind] if main.kind != main.tag or main.tag == "section" else []
-    inside = {main, *filled.intersection(siblings), *[element for element in around if element.tag == "article"][:1]}
-    around = set(around)
+    inside = {main, main.article or main, *filled.intersection(siblings)}
     for element in page.elements:
         is_box = element in labelled or element.slot is element and element.link_chars > _LINK_SHARE * element.chars
         if element.parent in inside and (element in around or not is_box):

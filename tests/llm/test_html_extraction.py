@@ -22,6 +22,7 @@ NOTICE = "By reading on you agree to every one of the terms that nobody has ever
 LAYOUTS = {
     "named": """<div class=k1>{links}</div><div class=k2>{notice}</div><div class=k3><div class=k4><h1>{title}</h1>{body}
         <p>Printed on recycled electrons.</p></div><div class=k5><h3>Voices</h3>{comments}</div></div><div class=k6>{blurb}</div>""",
+    "flat": """<div class=c1>{links}</div><div class=c2><h1>{title}</h1>{body}</div><div class=c3><p>{blurb}</div>""",
     "bare": """<div>{links}</div><div>{blurb}</div><div><h2>{title}</h2>{body}</div><div>{comments}</div><div>{notice}</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{notice}<tr><td>{blurb}</table>""",
     "boxed": """<h1>The Daily Boxed</h1><article><h1>{title}</h1><div class=q1>{body}</div>
@@ -44,6 +45,7 @@ def made_up_page(rng: random.Random, layout: str) -> tuple[str, str]:
 def test_templates_tell_articles_from_unmarked_surroundings(spark):
     rng = random.Random(6)
     built = [(host, *made_up_page(rng, layout)) for host, layout in LAYOUTS.items() for _ in range(25)]
+    built.append(("flat", LAYOUTS["flat"].format(links="", title="", body="", blurb="a page without an article"), ""))
     rows = [(n, f"https://{host.upper() if n % 2 else host}.example:80/{n}", page) for n, (host, page, _) in enumerate(built)]
     pages = spark.createDataFrame(rows, PAGES)
     found = extract_main_texts(pages, deduce_templates(pages.where("page_id % 5 != 0")))
