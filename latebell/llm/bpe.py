@@ -56,7 +56,7 @@ class Vocabulary:
         """The bytes that each list of ids spells. A null list is empty, and a null or unknown id gives U+FFFD."""
         ids = token_ids.flatten()
         known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(self.token_bytes)))
-        pieces = self.token_bytes.take(pc.if_else(known, ids, None)).fill_null("�".encode())
+        pieces = self.token_bytes.take(pc.if_else(known, ids, None)).fill_null("\ufffd".encode())
         return pc.binary_join(lists_of(pieces, bounds_of(token_ids.value_lengths().fill_null(0).to_numpy())), b"")
 
 

@@ -74,7 +74,8 @@ def _messages(evidence: np.ndarray, opens: np.ndarray, transitions: np.ndarray)
     size, labels = evidence.shape
     steps = min(_LANE_WORDS, math.isqrt(size) + 1)
     spare, flat = -size % steps, np.float32(1 / labels)
-    lanes = np.pad(evidence, ((0, spare), (0, 0)), constant_values=1).reshape(-1, steps, labels).transpose(1, 2, 0).copy()
+    padded = np.pad(evidence, ((0, spare), (0, 0)), constant_values=1)
+    lanes = padded.reshape(-1, steps, labels).transpose(1, 2, 0).copy()
     restarts = np.pad(opens, (0, spare)).reshape(-1, steps).T.copy()
     messages, entering = np.empty_like(lanes), np.full(lanes.shape[1:], flat)
     while True:
@@ -163,7 +164,8 @@ def train(texts: pa.Array, languages: list[str], seed: int) -> LanguageModel:
 
     random, squares = np.random.default_rng(seed), [np.ones_like(part) for part in weights]
     for _ in range(_STEPS if len(sample.entries) else 0):
-        for part, square, gradient in zip(weights, squares, model.gradients(*_spliced(sample, labels, random)), strict=True):
+        gradients = model.gradients(*_spliced(sample, labels, random))
+        for part, square, gradient in zip(weights, squares, gradients, strict=True):
             step = gradient.astype(np.float32) - _DECAY * part
             square += step * step
             part += _LEARNING_RATE * step / np.sqrt(square)

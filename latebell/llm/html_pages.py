@@ -20,12 +20,15 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _VOID = set("area base br col embed hr img input link meta param source track wbr html head body".split())
 _HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _PARAGRAPHS = _HEADINGS | set("address blockquote caption dd dt figcaption figure hgroup li p pre summary".split())
-_CONTAINERS = set("article center details div dl fieldset form main ol section table tbody td tfoot th thead tr ul".split())
+_CELLS, _TERMS = {"td", "th"}, {"dd", "dt"}
+_CONTAINERS = _CELLS | set(
+    "article center details div dl fieldset form main ol section table tbody tfoot thead tr ul".split()
+)
 _EMBEDDED = set("audio button canvas iframe noscript object select svg template video".split())
 _FURNITURE = set("aside dialog footer header menu nav".split())
 _BLOCKS = _PARAGRAPHS | _CONTAINERS | _FURNITURE
 # The open elements that a start tag ends, besides a paragraph.
-_ENDS = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"td", "th", "tr"}}
+_ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 # Words in a class, id or role that name the things around an article, and those that name the article.
 _FURNITURE_WORDS = set(
     """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
@@ -241,6 +244,7 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
         is_box = element in labelled or element.slot is element and element.link_chars > _LINK_SHARE * element.chars
         if element.parent in inside and (element in around or not is_box):
             inside.add(element)
-    lead_in = range(headline.position, main.position) if headline else range(0)
-    kept = (b for b in values if b.element in inside or b is headline or b.position in lead_in and b.element.slot in around)
+    places = range(headline.position, main.position) if headline else ()
+    lead_in = {headline, *(block for block in values if block.position in places and block.element.slot in around)}
+    kept = (block for block in values if block.element in inside or block in lead_in)
     return " ".join(block.text for block in kept if main in filled or not block.link_chars)

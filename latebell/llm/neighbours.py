@@ -151,10 +151,12 @@ class VectorSearch:
     def __init__(self, vectors: DataFrame, queries: DataFrame, k: int, settings: SearchSettings = SearchSettings()):
         usable = checkpointed(usable_vectors(vectors))
         norm = "sqrt(aggregate(embedding, 0D, (total, x) -> total + double(x) * x))"
-        shapes = usable.groupBy(F.size("embedding").alias("length")).agg(F.expr("count(*) AS n"), F.expr(f"max({norm})"))
+        by_length = usable.groupBy(F.size("embedding").alias("length"))
+        shapes = by_length.agg(F.expr("count(*) AS n"), F.expr(f"max({norm}) AS radius"))
         length, self._size, self._radius = shapes.orderBy(F.desc("n"), "length").first() or (1, 0, 1.0)
-        self._rows = usable.where(F.size("embedding") == length)
-        self._queries = checkpointed(usable_vectors(queries).where(F.size("embedding") == length).toDF("query_id", "query"))
+        fits = F.size("embedding") == length
+        self._rows = usable.where(fits)
+        self._queries = checkpointed(usable_vectors(queries).where(fits).toDF("query_id", "query"))
         self._k, self._settings, self._tile_rows = k, settings, max(settings.tile_components // length, 1)
 
     def exact(self) -> DataFrame:

@@ -80,7 +80,8 @@ class Hashing:
         """The buckets that each query visits in each table, in the order of their estimated success."""
         own, fraction = self._located(lifted_queries(queries))
         nearest_first = np.argsort(np.concatenate([fraction, 1 - fraction], axis=2), axis=2)
-        steps = np.take_along_axis(np.concatenate([-self.multipliers, self.multipliers], axis=1)[None], nearest_first, 2)
+        beyond_wall = np.concatenate([-self.multipliers, self.multipliers], axis=1)
+        steps = np.take_along_axis(beyond_wall[None], nearest_first, axis=2)
         return mixed(own[:, :, None] + steps @ self.crossings.T).view(np.int64)
 
 

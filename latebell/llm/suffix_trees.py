@@ -58,7 +58,8 @@ def sampled_suffixes(words: Words, windows: Windows) -> tuple[np.ndarray, dict[s
     runs = run_bounds(anchors)
     starts, anchors = starts[runs[:-1]], anchors[runs[:-1]]
     owners = np.searchsorted(words.bounds, anchors, "right") - 1
-    spans = {"start": starts - words.bounds[owners], "lead": anchors - starts, "length": np.diff(runs) + windows.words - 1}
+    lengths = np.diff(runs) + windows.words - 1
+    spans = {"start": starts - words.bounds[owners], "lead": anchors - starts, "length": lengths}
     spans = {name: values.astype(np.int32) for name, values in spans.items()}
     return owners, {"seed": _seed_keys(hashes, anchors, windows.seed_words), **spans}
 

@@ -19,7 +19,7 @@ ODD_TEXTS = [
     "one",
     "One  two\tthree",
     "one two\nthree",
-    "ÉCOLE école x y \x1c\x85 z",
+    "ÉCOLE école\xa0x\u2003y \x1c\x85 z",
     "日本語のテキスト 😀😀 \x00 nul",
     "12 345 !!! ...",
     "echo " * 300,

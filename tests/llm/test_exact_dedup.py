@@ -27,7 +27,7 @@ def test_no_two_arrangements_of_the_same_blocks_share_a_name_and_no_python_runs(
     plans, checkpointed = [], exact_dedup.checkpointed
     monkeypatch.setattr(exact_dedup, "checkpointed", lambda rows: plans.append(plan_of(rows)) or checkpointed(rows))
     arrangements = ["".join(letters) for size in range(7) for letters in itertools.product("a😀 ", repeat=size)]
-    texts = [None, *arrangements, *["a😀a😀a"] * 600, "a\t\n😀", "a\x0b😀", "a 😀"]
+    texts = [None, *arrangements, *["a😀a😀a"] * 600, "a\t\n😀", "a\x0b😀", "a\xa0😀"]
     result = exact_duplicates(documents(spark, enumerate(texts)), block_chars=2)
     assert_same_rows(result, grouped_by_hand(texts))
     assert not re.search("Python|Arrow|Pandas", "".join([*plans, plan_of(result)]))

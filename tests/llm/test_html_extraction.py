@@ -20,10 +20,12 @@ NOTICE = "By reading on you agree to every one of the terms that nobody has ever
 
 # Layouts in which no tag or class says what a part is for. Only the comparison of pages tells them apart.
 LAYOUTS = {
-    "named": """<div class=k1>{links}</div><div class=k2>{notice}</div><div class=k3><div class=k4><h1>{title}</h1>{body}
-        <p>Printed on recycled electrons.</p></div><div class=k5><h3>Voices</h3>{comments}</div></div><div class=k6>{blurb}</div>""",
+    "named": """<div class=k1>{links}</div><div class=k2>{notice}</div><div class=k3>
+        <div class=k4><h1>{title}</h1>{body}<p>Printed on recycled electrons.</p></div>
+        <div class=k5><h3>Voices</h3>{comments}</div></div><div class=k6>{blurb}</div>""",
     "flat": """<div class=c1>{links}</div><div class=c2><h1>{title}</h1>{body}</div><div class=c3><p>{blurb}</div>""",
-    "bare": """<div>{links}</div><div>{blurb}</div><div><h2>{title}</h2>{body}</div><div>{comments}</div><div>{notice}</div>""",
+    "bare": """<div>{links}</div><div>{blurb}</div><div><h2>{title}</h2>{body}</div>
+        <div>{comments}</div><div>{notice}</div>""",
     "table": """<table><tr><td>{links}<td><h1>{title}</h1>{body}<td>{notice}<tr><td>{blurb}</table>""",
     "boxed": """<h1>The Daily Boxed</h1><article><h1>{title}</h1><div class=q1>{body}</div>
         <div class=q2><h3>Voices</h3>{comments}</div><ul><li>{links}</ul></article>""",
@@ -39,14 +41,15 @@ def made_up_page(rng: random.Random, layout: str) -> tuple[str, str]:
     comments = "".join(f"<div><b>{prose(1, 1)}</b><p>{prose(5, 40)}</p></div>" for _ in range(rng.randrange(7)))
     parts = {"links": "".join(f"<a href=/{word}>{word}</a> " for word in words(rng, 30)), "blurb": prose(5, 15)}
     body = "".join(f"<p>{paragraph}" for paragraph in paragraphs)
-    return layout.format(title=title, body=body, comments=comments, notice=NOTICE, **parts), " ".join([title, *paragraphs])
+    page = layout.format(title=title, body=body, comments=comments, notice=NOTICE, **parts)
+    return page, " ".join([title, *paragraphs])
 
 
 def test_templates_tell_articles_from_unmarked_surroundings(spark):
     rng = random.Random(6)
     built = [(host, *made_up_page(rng, layout)) for host, layout in LAYOUTS.items() for _ in range(25)]
     built.append(("flat", LAYOUTS["flat"].format(links="", title="", body="", blurb="a page without an article"), ""))
-    rows = [(n, f"https://{host.upper() if n % 2 else host}.example:80/{n}", page) for n, (host, page, _) in enumerate(built)]
+    rows = [(n, f"https://{host.upper() if n % 2 else host}:80/{n}", page) for n, (host, page, _) in enumerate(built)]
     pages = spark.createDataFrame(rows, PAGES)
     found = extract_main_texts(pages, deduce_templates(pages.where("page_id % 5 != 0")))
     assert_same_rows(found.select("page_id", "text"), [(n, article) for n, (*_, article) in enumerate(built)])
@@ -54,10 +57,10 @@ def test_templates_tell_articles_from_unmarked_surroundings(spark):
 
 def test_only_ordered_and_nested_classes_enter_a_template(spark):
     def page(n: int) -> str:
-        optional = "<div id=optional><p>label</p></div>" * (n % 2)
+        straddling = "<ol></ol>" * (n in (1, 3, 5))
+        optional = f"<div id=optional><p>label</p>{straddling}</div>" * (n % 2)
         unordered = "".join(["<div id=up></div>", "<div id=down></div>"][:: 1 if n % 2 else -1]) * (n < 8)
-        straddling = ["<ol></ol>" * (n in (1, 3, 5))] * 2
-        return f"<main>{optional.replace('</div>', straddling[0] + '</div>')}{unordered}{straddling[1]}<p>text {n}</main>"
+        return f"<main>{optional}{unordered}{straddling}<p>text {n}</main>"
 
     template = deduce_templates(spark.createDataFrame([(n, "http://a/", page(n)) for n in range(12)], PAGES)).collect()
     (root,) = {row.vector for row in template if row.enclosing_vector is None}
@@ -89,15 +92,16 @@ def test_odd_rows_and_copies_of_one_page_keep_their_text(spark):
     ("markup", "text"),
     [
         ("plain\n text, 1 < 2", "plain text, 1 < 2"),
-        ("<P>un<b>bro</b>ken<br>next&nbsp;&amp;lt; &#x1F600;&eacute;<p>two</p>three", "unbroken next &lt; 😀é two three"),
-        ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c --><p title='a>b'>kept<script>cut", "kept"),
+        ("<P>un<b>bro</b>ken<br>next&nbsp;&amp;lt; &#x1F600;&eacute;<p>2</p>3", "unbroken next &lt; 😀é 2 3"),
+        ("<title>t</title><script>x='</p>'</script><style>p{}</style>kept", "kept"),
+        ("<!-- <p>c --><p title='a>b'>kept<script>cut", "kept"),
         ("<nav>menu</nav><div class='cookie-notice'>a long notice</div><footer>end</footer>", ""),
         ("<header><h1>Site</h1></header><article><header><h1>Head</h1></header><p>Body<footer>f</footer>", "Head Body"),
         ("<article><p>a<aside>s</aside><div class=ad>x</div><p>b <span hidden>h</span><form>f</form><p>c", "a b c"),
-        ("<article><p>short<section id=comments><article><p>a much longer comment</article></section></article>", "short"),
+        ("<article><p>short<section id=comments><article><p>a much longer comment</article></section>", "short"),
         ("<form><div class='layout sidebar-left'><h1>Head</h1><p>Body</div></form>", "Head Body"),
-        ("<div><h1>Head</h1><p>Lead<section><p>first part</section><section><p>second part</section></div>", "Head Lead first part second part"),
-        ("<article><p>see<p><a href=x>this</a><ul><li>one<li>two</ul><table><tr><td>1<td>2</table>", "see this one two 1 2"),
+        ("<div><h1>Head</h1><p>Lead<section><p>first</section><section><p>second</div>", "Head Lead first second"),
+        ("<article><p>see<p><a href=x>this</a><ul><li>1<li>2</ul><table><tr><td>3<td>4</table>", "see this 1 2 3 4"),
         ("<article><pre>x = 1 <span class=comment># why</span></pre></article>", "x = 1 # why"),
         ("<div><a href=/>only</a> <a href=/>links</a></div>", ""),
         ("<div>" * 20_000 + "deep", "deep"),
@@ -111,10 +115,11 @@ def test_a_page_without_a_template_is_judged_by_its_markup(markup, text):
 
 
 TAGS = "p div a h1 li td tr article main nav form svg script b br header".split()
+PIECES = [*(f"<{slash}{tag}>" for tag in TAGS for slash in ("", "/")), "<a href=x>", "x", " ", "<", "&", "<!--"]
 
 
 @settings(deadline=None, max_examples=500, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*(f"<{s}{tag}>" for tag in TAGS for s in ("", "/")), "<a href=x>", "x", " ", "<", "&", "<!--"])))
+@given(st.lists(st.sampled_from(PIECES)))
 def test_any_tag_soup_gives_a_trimmed_text(pieces):
     text = article_text(Page("".join(pieces), 0), {})
     assert text == " ".join(text.split())

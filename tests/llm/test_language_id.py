@@ -68,7 +68,8 @@ def test_a_word_of_both_languages_takes_the_label_of_its_neighbours(model):
 
 
 def test_whole_texts_are_labelled_with_their_switches(spark, model):
-    texts = ["KAKO, kiko 42 koka! lule molu lemo lulu жива доре", "kako " * 2000 + "lule " * 500_000, None, "", "1 + ́"]
+    texts = ["KAKO, kiko 42 koka! lule molu lemo lulu жива доре", "kako " * 2000 + "lule " * 500_000]
+    texts += [None, "", "1 + \u0301"]
     verdicts = documents(spark, enumerate(texts)).select("doc_id", language_of(F.col("text"), model).alias("v"))
     switching, long, *letterless = (verdict for _, verdict in sorted(rows_of(verdicts)))
     assert switching == ("lu", pytest.approx(4 / 9, abs=0.02), (("ka", 0, 4), ("lu", 4, 8), ("жи", 8, 10)))
@@ -77,7 +78,8 @@ def test_whole_texts_are_labelled_with_their_switches(spark, model):
 
 
 def test_filtering_keeps_rows_as_they_are_and_labels_each_once(spark, model):
-    docs = documents(spark, [(1, "kako"), (1, "kako"), (None, "lule"), (2, "kako kiko lule molu жива доре"), (3, "42"), (4, None)])
+    rows = [(1, "kako"), (1, "kako"), (None, "lule"), (2, "kako kiko lule molu жива доре"), (3, "42"), (4, None)]
+    docs = documents(spark, rows)
     kept = keep_identified(docs, model)
     assert plan_of(kept).count("label(") == 1
     assert_same_rows(kept, rows_of(docs)[:3])

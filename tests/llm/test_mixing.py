@@ -26,7 +26,7 @@ def targets_by_hand(sizes: dict, weights: dict) -> dict:
 
 
 @pytest.mark.parametrize(
-    ("share", "targets"), [(0.01, [4.0, 4.0, 2.0, 0.0, 0.0]), (1, [30.0, 450.0, 520.0, 0.0, 0.0]), (9, [30, 450, 2400, 0, 0])]
+    ("share", "targets"), [(0.01, [4, 4, 2, 0, 0]), (1, [30, 450, 520, 0, 0]), (9, [30, 450, 2400, 0, 0])]
 )
 def test_excess_is_shared_out_until_no_source_is_above_its_cap(spark, share, targets):
     rows = [("a", 10, 2.0), ("b", 150, 2.0), ("c", 800, 1.0), ("d", 0, 5.0), ("e", 40, None)]

@@ -73,4 +73,5 @@ def test_unusable_vectors_take_no_part_and_few_candidates_are_all_returned(spark
     search = VectorSearch(table, table.where("vec_id % 2 = 0"), 20)
     hashing = search.fit()
     assert hashing.sample_recall == 1
-    assert_same_rows(search.approximate(replace(hashing, crossings=hashing.crossings[:1])), nearest_by_hand(usable, 2, 20))
+    own_bucket_only = replace(hashing, crossings=hashing.crossings[:1])
+    assert_same_rows(search.approximate(own_bucket_only), nearest_by_hand(usable, 2, 20))

@@ -18,7 +18,8 @@ QUERIES = [query for query in vars(queries).values() if getattr(query, "__module
 def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, vocabulary):
     given = spark.read.parquet(str(data_root / "sf0.001/documents.parquet"))
     clean = " ".join(reversed(given.where("lang = 'en' AND n_chars > 3000").first().text.split()))
-    planted = {1000: clean, 1001: clean.replace(" ", "\n "), 1002: f"{clean} the end", 1003: "12 + 34", 1004: None, None: "the"}
+    planted = {1000: clean, 1001: clean.replace(" ", "\n "), 1002: f"{clean} the end"}
+    planted |= {1003: "12 + 34", 1004: None, None: "the"}
     rows = [(doc_id, text, None, None, None) for doc_id, text in planted.items()]
     docs, outputs = with_clashing_columns(given.union(spark.createDataFrame([*rows, rows[0]], given.schema))), []
     for name, stage in corpus_pipeline.STAGES:
@@ -37,7 +38,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_root, vocabular
     assert set(mixed) < set(dissimilar) and tokenized == mixed
     tokens = outputs[-1].combine_chunks()
     decoded = vocabulary.bytes_of(tokens["token_ids"].chunk(0)).cast(pa.string())
-    assert sorted(decoded.to_pylist()) == sorted(outputs[-2]["text"].to_pylist()) and all(tokens["round_trip"].to_pylist())
+    assert sorted(decoded.to_pylist()) == sorted(outputs[-2]["text"].to_pylist())
+    assert all(tokens["round_trip"].to_pylist())
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])

@@ -18,7 +18,8 @@ def removed_by_hand(texts: list[list[str]], window: int) -> list[tuple]:
         for at in range(len(text) - window + 1):
             if earliest.setdefault(tuple(text[at : at + window]), doc_id) < doc_id:
                 gone.update(range(at, at + window))
-        starts, ends = sorted(at for at in gone if at - 1 not in gone), sorted(at + 1 for at in gone if at + 1 not in gone)
+        starts = sorted(at for at in gone if at - 1 not in gone)
+        ends = sorted(at + 1 for at in gone if at + 1 not in gone)
         kept = " ".join(word for at, word in enumerate(text) if at not in gone)
         rows.append((doc_id, len(text), len(gone), list(zip(starts, ends, strict=True)), kept))
     return rows

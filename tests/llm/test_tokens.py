@@ -23,6 +23,7 @@ from tests.comparing import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, plan_of
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+TRICKY_CHARACTERS = " \n\t\r\x0b\x1c\x85\xa0\u1680\u2003\u2028\u3000'stall1.é€«あ😀"
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +44,7 @@ def texts(corpus_dir) -> dict[int, str]:
 
 
 @settings(deadline=None, max_examples=300, database=None, derandomize=True)
-@given(st.lists(st.none() | st.text("  \n\t\r\x0b\x1c\x85\xa0   　'stall1.é€«あ😀") | st.text(), min_size=1))
+@given(st.lists(st.none() | st.text(TRICKY_CHARACTERS) | st.text(), min_size=1))
 def test_any_texts_get_the_ids_of_tiktoken(encoder, expected_ids, texts):
     assert encoder.encode(pa.array(texts, pa.string())).to_pylist() == [expected_ids(text or "") for text in texts]
 
@@ -69,7 +70,8 @@ def test_ids_and_offsets_of_a_json_tokenizer_are_the_librarys_own(spark):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     library, vocabulary = Tokenizer.from_file(path), Vocabulary.load(path)
     library.post_processor = None
-    tokens = documents(spark, [(None, text) for text in ODD_TEXTS]).select(encoded(F.col("text"), vocabulary, True).alias("t"))
+    docs = documents(spark, [(None, text) for text in ODD_TEXTS])
+    tokens = docs.select(encoded(F.col("text"), vocabulary, offsets=True).alias("t"))
     found = tokens.select("t.*", decoded_text(F.col("t.token_ids"), vocabulary))
     own = {text: library.encode(text or "") for text in ODD_TEXTS}
     assert_same_rows(found, [(own[text].ids, own[text].offsets, text or "") for text in ODD_TEXTS])

@@ -38,7 +38,8 @@ def test_every_record_reads_back_whole(archive):
     folder, index = archive
     urls = {1: "http://example.org/a%20b%0D%0AWARC-Type:%20revisit", 2: "about:blank", 3: "about:blank"}
     payloads = {page_id: (html or "").encode() for page_id, (_, html) in PAGES.items()}
-    stored = {page_id: ("response", None, payload) for page_id, payload in payloads.items()} | {1: ("revisit", -7, None)}
+    stored = {page_id: ("response", None, payload) for page_id, payload in payloads.items()}
+    stored[1] = "revisit", -7, None
     expected = [(n, urls.get(n, PAGES[n][0]), sha256(payloads[n]).hexdigest(), *stored[n]) for n in PAGES]
     assert_same_rows(read_records(index, str(folder)), expected)
 
