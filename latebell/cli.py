@@ -123,7 +123,7 @@ def check(spark: SparkSession, args: Arguments) -> None:
 
 
 def rejects(spark: SparkSession, args: Arguments) -> None:
-    """Write the export records that the checks refuse to OUTPUT/records, and their incidents' fate to OUTPUT/worklist."""
+    """Write the records that the checks refuse to OUTPUT/records, and their incidents' fate to OUTPUT/worklist."""
     worklist = incidents.trace_rejects(text_files.read_numbered_lines(spark, args.input), f"{args.output}/records")
     write_table(worklist, f"{args.output}/worklist")
 

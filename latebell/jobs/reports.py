@@ -62,7 +62,7 @@ def _publish_profiles(events: DataFrame, passes: Iterable[Profiles], report: Pro
 def publish_average_profiles(
     events: DataFrame, profiles: DataFrame, output: str, per_pass: int = PROFILES_PER_PASS
 ) -> DataFrame:
-    """Write each usable profile's average report to `profile_name=<name>`, and the others' faults to `_refused.json`."""
+    """Write each usable profile's average report to `profile_name=<name>`, and the refusals to `_refused.json`."""
     return _publish_profiles(events, load_profiles(profiles, average_settings, per_pass), average_reports, output)
 
 

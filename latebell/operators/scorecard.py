@@ -1,4 +1,4 @@
-"""Bus companies against their peers: how long their delays are for the same borough and reason, and how soon they file."""
+"""Bus companies against their peers: their delays for the same borough and reason, and how soon they file."""
 
 from collections.abc import Sequence
 
@@ -51,7 +51,7 @@ def company_scores(events: DataFrame, grid: Grid = THIRTY_DAYS) -> DataFrame:
         (F.unix_millis(parse_event_time("created_on")) - F.unix_millis("event_time")).alias("filing_millis"),
     )
     sets = [[*_COMPANY, "boro", "reason"], [*_COMPANY, "filing_millis"], _COMPANY]
-    measures = "count(*) AS events", "sum(delay_minutes) AS minutes", "grouping(boro) + grouping(filing_millis) AS pooled"
+    measures = "count(*) AS events", "sum(delay_minutes) AS minutes", "grouping(boro) + grouping(filing_millis) pooled"
     totals = checkpointed(measured.groupingSets(sets, *sets[0], "filing_millis").agg(*map(F.expr, measures)))
     delays = _against_peers(totals.where("boro IS NOT NULL AND reason IS NOT NULL"))
     medians = exact_medians(totals.where("filing_millis IS NOT NULL"), _COMPANY, "filing_millis", MINUTE_MILLIS)

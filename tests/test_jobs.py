@@ -44,7 +44,7 @@ def test_each_row_has_one_outcome_per_report(spark, odd_data, tmp_path):
 
 
 def test_ingested_records_are_stored_like_the_clean_table(spark, tmp_path):
-    record = ["y", "7", "t", "B1", "", "Flat Tire", "s", "2023-01-02T07:00:00.1239", "", "South Isle", "c", "1/2 hr", "3"]
+    record = "y;7;t;B1;;Flat Tire;s;2023-01-02T07:00:00.1239;;South Isle;c;1/2 hr;3".split(";")
     raw = spark.createDataFrame([(7, record[0], *record[2:], 4)], SCHEMAS["incidents"])
     clean = build_clean_table(raw.withColumn("incident_id", F.lit("7")), str(tmp_path / "clean"), str(tmp_path / "bad"))
     spark.createDataFrame([(1, "f", 2, 4, ";".join(record))], SCHEMAS["incident_csv"]).write.save(str(tmp_path / "in"))

@@ -183,5 +183,5 @@ def test_the_intent_query_reads_labelled_texts_that_it_has_never_seen(spark, dat
     given.unionByName(labelled).write.parquet(str(tmp_path / "incidents.parquet"))
     proposals = frame(queries.delay_text_intent_model(spark, str(tmp_path)))
     own = proposals[proposals.incident_id == -1]
-    assert dict(zip(own.how_long_delayed, own.proposed_minutes, strict=True)) == dict(meant.items() - left_alone.items())
+    assert set(zip(own.how_long_delayed, own.proposed_minutes, strict=True)) == meant.items() - left_alone.items()
     assert proposals.confidence.between(0, 1).all() and proposals.confidence.std() > 0.1

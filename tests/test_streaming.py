@@ -142,7 +142,7 @@ def test_a_window_is_published_once_when_it_closes(spark, tmp_path, feed, delive
 @pytest.mark.parametrize(
     ("stream", "line"), [(AverageReportStream, "01-01-1970,a,10.0"), (RankingReportStream, "01-01-1970,AM,a,1,PM,")]
 )
-def test_a_crash_just_after_publishing_repeats_no_line(spark, tmp_path, feed, deliver, follow, monkeypatch, stream, line):
+def test_a_crash_after_publishing_repeats_no_line(spark, tmp_path, feed, deliver, follow, monkeypatch, stream, line):
     job, move = stream(spark, str(tmp_path / "out")).job(feed), Folder.move_to
 
     def publish_then_fail(folder: Folder, path: str) -> None:
@@ -163,7 +163,7 @@ def test_a_crash_just_after_publishing_repeats_no_line(spark, tmp_path, feed, de
 def test_a_replay_is_one_query_in_a_session_of_its_own(spark, tmp_path, monkeypatch):
     lines = [(day, f"{at(day, 6)} rain") for day in (1, 2)]
     report, change, changed = RankingReportStream(spark, str(tmp_path / "out")), RuntimeConfig.set, []
-    monkeypatch.setattr(RuntimeConfig, "set", lambda conf, *entry: changed.append((conf, entry)) or change(conf, *entry))
+    monkeypatch.setattr(RuntimeConfig, "set", lambda conf, *pair: changed.append((conf, pair)) or change(conf, *pair))
     replay_deliveries(spark.createDataFrame(lines, "delivery_no INT, line_text STRING"), str(tmp_path), report.job)
     assert [conf is spark.conf for conf, entry in changed if entry == ("spark.sql.shuffle.partitions", "4")] == [False]
     assert len({log.parent for log in (tmp_path / "out/checkpoint/state").rglob("*.changelog")}) == 4

@@ -155,10 +155,15 @@ def test_a_company_is_compared_with_the_others_only(run):
     filings += [("", "r", "301", ":01"), ("C", "r", "30", ":05"), ("D", None, "30", "x")]
     usual = {"occurred_on": "1970-01-02T07:00:05.0", "boro": "X"}
     rows = [
-        {**usual, "company": company, "reason": reason, "how_long_delayed": delay, "created_on": f"1970-01-02T07:00{s}.0"}
-        for company, reason, delay, s in filings
+        {**usual, "company": name, "reason": reason, "how_long_delayed": delay, "created_on": f"1970-01-02T07:00{s}.0"}
+        for name, reason, delay, s in filings
     ]
     assert_same_rows(
         run("company_scorecard", incidents=rows).drop("window_start"),
-        [("A", 3, 2, 15.0, 45.0, 15.0), ("", 2, 1, 60.0, 20.0, -4.5), ("C", 1, 1, 30.0, 30.0, 0.0), ("D", 1, 0, *[None] * 3)],
+        [
+            ("A", 3, 2, 15.0, 45.0, 15.0),
+            ("", 2, 1, 60.0, 20.0, -4.5),
+            ("C", 1, 1, 30.0, 30.0, 0.0),
+            ("D", 1, 0, None, None, None),
+        ],
     )
