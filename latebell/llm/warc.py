@@ -48,6 +48,11 @@ def _uri(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda found: quote(found[0]), url) if url else "about:blank"
 
 
+def _opened(folder_uri: str) -> tuple[FileSystem, str]:
+    """The file system and path of a folder. Hadoop and Arrow have different names for S3."""
+    return FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", folder_uri))
+
+
 def _record(page: dict, date: str) -> bytes:
     """A page as a compressed record. A revisit has the HTTP header of its response, but not the payload."""
     fields = {
@@ -90,7 +95,7 @@ def _parsed(member: bytes) -> dict:
 
 def _write_file(pages: Iterator[dict], folder_uri: str, date: str, file_bytes: int) -> list[dict]:
     """Write pages until the file is full, and return their index rows."""
-    store, folder = FileSystem.from_uri(folder_uri)
+    store, folder = _opened(folder_uri)
     draft, content, offset, entries = f"{folder}/.{uuid.uuid4().hex}.open", hashlib.sha256(), 0, []
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         for page in itertools.islice(pages, _MAX_FILE_RECORDS):
@@ -177,7 +182,7 @@ def read_records(selection: DataFrame, path: str, max_gap: int = 64 << 10, read_
     schema = arrow_schema(RECORDS)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = FileSystem.from_uri(folder_uri)
+        store, folder = _opened(folder_uri)
         wanted = (row for batch in batches for row in zip(*batch.to_pydict().values(), strict=True))
         for name, rows in itertools.groupby(wanted, key=lambda row: row[0]):
             with store.open_input_file(f"{folder}/{name}") as file:
