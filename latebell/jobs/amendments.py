@@ -14,6 +14,7 @@ from latebell.functions.times import window_start
 from latebell.operators.cleaning import ACCEPTED, with_clean_labels, with_verdicts
 from latebell.settings import DAILY, Grid
 from latebell.sources.keyed_table import VERSION, KeyedTable
+from latebell.workspace import lookup_table
 
 DELIVERIES_PER_PASS = 16
 
@@ -82,6 +83,11 @@ class CurrentIncidents:
         return self._table.read(before)
 
 
+def _signed_entries(ledger: DataFrame) -> DataFrame:
+    signed = ledger.selectExpr("delivery_no", "stack(2, added, 1, withdrawn, -1) AS (entry, sign)")
+    return signed.where("entry IS NOT NULL").select("delivery_no", "entry.*", "sign")
+
+
 class AmendedAverages:
     """Borough averages per window in which each incident counts once, as last amended.
 
@@ -120,22 +126,20 @@ class AmendedAverages:
         _upsert_deliveries(self._ledger, deliveries, entries.withColumn("withdrawn", withdrawn))
 
     def _entries_behind(self, deliveries: list[int]) -> DataFrame:
-        """The ledger from the oldest window that these deliveries affect onwards."""
+        """All entries of the windows and boroughs that these deliveries affect."""
+        own = _signed_entries(self._ledger.history(deliveries))
         if deliveries == self._ledger.versions():
-            return self._ledger.history()
-        oldest = "coalesce(unix_millis(min(least(added.window_start, withdrawn.window_start))), 0)"
-        since = f"timestamp_millis({self._ledger.history(deliveries).selectExpr(oldest).first()[0]})"
-        return self._ledger.history().where(f"added.window_start >= {since} OR withdrawn.window_start >= {since}")
+            return own
+        affected = lookup_table(own.select("window_start", "boro").distinct())
+        since = f"timestamp_millis({affected.selectExpr('coalesce(unix_millis(min(window_start)), 0)').first()[0]})"
+        recent = self._ledger.history().where(f"added.window_start >= {since} OR withdrawn.window_start >= {since}")
+        return _signed_entries(recent).join(affected, affected.columns, "left_semi")
 
     def _revise(self, deliveries: list[int]) -> None:
+        booked_in = F.expr(f"greatest(delivery_no, {deliveries[0] - 1}) AS booked_in")
         booked = (
             self._entries_behind(deliveries)
-            .selectExpr(
-                f"greatest(delivery_no, {deliveries[0] - 1}) AS booked_in",
-                "stack(2, added, 1, withdrawn, -1) AS (entry, sign)",
-            )
-            .where("entry IS NOT NULL")
-            .groupBy("entry.window_start", "entry.boro", "entry.delay_minutes", "booked_in")
+            .groupBy("window_start", "boro", "delay_minutes", booked_in)
             .agg(F.expr("sum(sign) AS incidents"))
         )
         tallies = (

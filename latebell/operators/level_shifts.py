@@ -81,8 +81,9 @@ def level_segments(
             F.expr("min(metric_value) < max(metric_value) AS varies"),
         )
     )
-    centred = samples.join(totals, keys).withColumn("deviation", F.expr("metric_value - mean"))
-    points = checkpointed(_with_running_sums(centred, series))
+    # Stored in between, or a join by series would leave each series in one task for the running sums as well.
+    centred = samples.join(totals, keys).selectExpr(*keys, "sample_id", "metric_value", "metric_value - mean deviation")
+    points = checkpointed(_with_running_sums(checkpointed(centred), series))
     ends = points.groupBy(*keys).agg(
         F.expr("named_struct('position', max(position), 'running', max_by(running, position)) AS high")
     )

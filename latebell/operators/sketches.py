@@ -9,8 +9,6 @@ from latebell.operators.windows import aggregate_windows, in_each_size
 from latebell.settings import DAILY, STANDARD_WINDOW_DAYS, THIRTY_DAYS, Grid
 from latebell.workspace import stored
 
-_SKETCHES_PER_MERGE = 512
-
 
 def delay_quantiles(
     events: DataFrame, grid: Grid = THIRTY_DAYS, percents: Sequence[int] = (50, 90, 99), rank_error: float = 0.001
@@ -37,19 +35,21 @@ def distinct_buses(
     )
 
 
-def frequent_combinations(events: DataFrame, keys: Sequence[str], min_share: float = 0.002) -> DataFrame:
+def frequent_combinations(
+    events: DataFrame, keys: Sequence[str], min_share: float = 0.002, sketches_per_merge: int = 512
+) -> DataFrame:
     """The combinations of `keys` that hold at least `min_share` of the events.
 
-    A frequent-items sketch nominates at most `2 / min_share` candidates and cannot miss a frequent one.
+    Frequent-items sketches nominate at most `8 / min_share` candidates and cannot miss a frequent one.
     A second pass counts just those, so the long tail of rare combinations is never shuffled.
     """
     combinations = stored(events.select(*keys), "combinations").withColumn("code", F.xxhash64(*keys))
-    tracked, nominated = round(8 / min_share), round(2 / min_share)
+    tracked = round(8 / min_share)
     # Each partition has a sketch. They are merged in two levels, so that no task receives all of them.
-    merges = combinations.withColumn("merge_no", F.expr(f"spark_partition_id() div {_SKETCHES_PER_MERGE}"))
-    sketches = merges.groupBy("merge_no").agg(F.expr(f"approx_top_k_accumulate(code, {tracked}) AS sketch"))
-    leaders = sketches.selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {nominated}) AS top")
-    candidates = leaders.selectExpr("explode(top.item) AS candidate")
+    merges = combinations.withColumn("merge_no", F.expr(f"spark_partition_id() div {sketches_per_merge}"))
+    leaders = merges.groupBy("merge_no").agg(F.expr(f"approx_top_k(code, {tracked}, {tracked}) AS top"))
+    estimates = leaders.selectExpr("inline(top)").groupBy("item").agg(F.sum("count").alias("estimate"))
+    candidates = estimates.orderBy(F.desc("estimate"), "item").limit(tracked).selectExpr("item AS candidate")
     counts = (
         combinations.join(F.broadcast(candidates), F.expr("code = candidate"), "left")
         .groupBy(F.when(F.isnotnull("candidate"), F.struct(*keys)).alias("combination"))

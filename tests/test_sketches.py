@@ -65,4 +65,5 @@ def test_distinct_buses(spark, odd_data, many_events):
 
 def test_frequent_combinations(spark, odd_data, many_events):
     check_frequent(frequent_combinations(many_events, ["route_no", "reason"]), many_events)
+    check_frequent(frequent_combinations(many_events, ["route_no", "reason"], sketches_per_merge=1), many_events)
     check_frequent(frequent_route_reasons_approx(spark, odd_data), defined_rows("incident_clean_table", odd_data))
