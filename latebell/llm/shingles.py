@@ -6,8 +6,9 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
-from latebell.llm.batches import GOLDEN, Words, mixed, ranges, run_bounds
+from latebell.llm.batches import GOLDEN, Words, mixed, ranges, run_bounds, split_words
 
 _EMPTY = np.uint64(2**64 - 1)
 _DRAW_BITS = 40
@@ -28,6 +29,10 @@ class Resemblance:
     bands: int = 40
     band_width: int = 5
 
+    def holds(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
+        """Whether two sets of these sizes with so many shingles in `common` resemble each other."""
+        return 100 * common >= self.percent * (size + other_size - common)
+
     @property
     def coordinates(self) -> int:
         return self.bands * self.band_width
@@ -44,6 +49,10 @@ class Resemblance:
         return next(equal for equal in range(size + 1) if risk(equal / size) > _SCREENING_RISK)
 
 
+def lower_words(texts: pa.Array | pa.ChunkedArray) -> Words:
+    return split_words(pc.ascii_lower(texts))
+
+
 def distinct(values: np.ndarray) -> np.ndarray:
     ordered = np.sort(values)
     return ordered[run_bounds(ordered)[:-1]]
@@ -119,7 +128,7 @@ def resembling_classes(words: Words, rule: Resemblance) -> np.ndarray:
     """
     common = _intersections(words, rule.shingle_words)
     sizes = common.diagonal()
-    linked = 100 * common >= rule.percent * (sizes[:, None] + sizes - common)
+    linked = rule.holds(common, sizes[:, None], sizes)
     labels = np.arange(len(sizes))
     while ((reached := np.where(linked, labels, len(sizes)).min(axis=1)) != labels).any():
         labels = reached[reached]
