@@ -120,7 +120,7 @@ def incident_dedup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every distinct incident record once, with the delivery in which it was first seen."""
     sightings = FirstSightings(spark, new_folder(spark, "first-sightings"))
     archive = read_table(spark, data_dir, "incidents").select("delivery_no", *RECORD_FIELDS)
-    replay_deliveries(archive, new_folder(spark, "replay"), sightings.job, closes_windows=False)
+    replay_deliveries(archive, new_folder(spark, "replay"), sightings.job)
     return sightings.read()
 
 
@@ -135,5 +135,5 @@ def metric_change_points_stream(spark: SparkSession, data_dir: str) -> DataFrame
     """The polled samples that start a series or change its value."""
     changes = ChangePointStream(spark, new_folder(spark, "change-points"))
     archive = in_ranges(read_table(spark, data_dir, "metric_samples"), "sample_id", _SAMPLES_PER_BATCH)
-    replay_deliveries(archive, new_folder(spark, "replay"), changes.job, closes_windows=False)
+    replay_deliveries(archive, new_folder(spark, "replay"), changes.job)
     return changes.read()

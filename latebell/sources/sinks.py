@@ -8,8 +8,7 @@ appears whole, by one rename, and only once, so another stream can follow the fo
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from latebell.sources.folders import Folder
@@ -54,11 +53,6 @@ def batch_path(path: str, batch_id: int) -> str:
     return f"{path}/{_BATCH}{batch_id}"
 
 
-def batch_of_row() -> Column:
-    """The micro-batch that a row of `read_batches` came from."""
-    return F.regexp_extract(F.input_file_name(), rf"{_BATCH}(\d+)/[^/]*$", 1).cast("bigint")
-
-
 def partition_folder(spark: SparkSession, path: str, column: str, value: str) -> Folder:
     """The subfolder in which Spark puts, or would put, the rows with one value of a partition column."""
     names = getattr(spark._jvm, "org.apache.spark.sql.catalyst.catalog.ExternalCatalogUtils")
@@ -70,23 +64,26 @@ def consume(batch: DataFrame) -> None:
     batch.write.format("noop").mode("append").save()
 
 
-def _publish(draft: Folder, target: str) -> None:
-    """Move written files into place under plain numbers, so that a later version of a file can have its name."""
-    for number, name in enumerate(sorted(name for name in draft.names() if name.startswith("part-"))):
-        Folder(draft.spark, draft.child(name)).move_to(draft.child(f"part-{number:05}.{name.rpartition('.')[2]}"))
-    draft.move_to(target)
-
-
-def append_batch(rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet") -> DataFrame:
-    """Add a micro-batch to `path`, unless an attempt before a crash has done so, and return a reader of it."""
+def append_batch(
+    rows: DataFrame, path: str, batch_id: int, file_format: str = "parquet", partition_by: Sequence[str] = ()
+) -> Folder:
+    """Add a micro-batch to `path`, unless an attempt before a crash has done so, and return its folder."""
     folder, target = Folder(rows.sparkSession, path).create(), Folder(rows.sparkSession, batch_path(path, batch_id))
     if target.exists():
         consume(rows)
     else:
         draft = folder.hidden_sibling("draft")
-        rows.write.save(draft.path, file_format)
-        _publish(draft, target.path)
-    return rows.sparkSession.read.load(target.path, file_format, rows.schema)
+        rows.write.partitionBy(*partition_by).save(draft.path, file_format)
+        draft.move_to(target.path)
+    return target
+
+
+def publish_text(written: Folder, target: str) -> None:
+    """Move text files into place under plain numbers, so that a later version of a file can have its name."""
+    for number, name in enumerate(sorted(name for name in written.names() if name.startswith("part-"))):
+        if name != (numbered := f"part-{number:05}.txt"):
+            Folder(written.spark, written.child(name)).move_to(written.child(numbered))
+    written.move_to(target)
 
 
 def revise_batches(rows: DataFrame, line: str, path: str) -> None:
@@ -101,7 +98,7 @@ def revise_batches(rows: DataFrame, line: str, path: str) -> None:
         target = Folder(rows.sparkSession, batch_path(path, batch_id))
         if target.exists():
             target.move_to(batch_path(replaced.path, batch_id))
-        _publish(Folder(rows.sparkSession, batch_path(drafts.path, batch_id)), target.path)
+        publish_text(Folder(rows.sparkSession, batch_path(drafts.path, batch_id)), target.path)
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:

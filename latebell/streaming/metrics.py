@@ -7,7 +7,7 @@ from latebell.functions.times import seconds_between
 from latebell.operators.ordered import Sequences
 from latebell.operators.series import SAMPLE_SERIES, change_points, usable_samples
 from latebell.sources.keyed_table import KeyedTable
-from latebell.sources.sinks import append_batch, read_batches
+from latebell.sources.sinks import append_batch, read_batches, read_folders
 from latebell.sources.tables import SCHEMAS
 from latebell.streaming.job import StreamJob
 
@@ -36,5 +36,6 @@ class ChangePointStream:
         points = change_points(continued, self._series).where("is_new")
         elapsed = seconds_between("started_at", "polled_at").alias("elapsed_seconds")
         changes = points.select(*samples.columns, "previous_value", elapsed, "started_at", "is_last")
-        written = append_batch(changes, f"{self._output}/changes", batch_id)
+        folder = append_batch(changes, f"{self._output}/changes", batch_id)
+        written = read_folders(self._spark, [folder.path], changes.schema)
         self._state.upsert(batch_id, written.where("is_last").withColumn("polled_at", F.col("started_at")))

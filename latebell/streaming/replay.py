@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,15 +16,12 @@ _DELIVERY = "delivery="
 _STAGED = "staged"
 
 
-def replay_deliveries(
-    archive: DataFrame, work_folder: str, make_job: Callable[[DataFrame], StreamJob], closes_windows: bool = True
-) -> None:
+def replay_deliveries(archive: DataFrame, work_folder: str, make_job: Callable[[DataFrame], StreamJob]) -> None:
     """Run the job that `make_job` builds on a stream, with one micro-batch per `delivery_no`, and finish it.
 
-    One parallel pass sorts the archive into a folder per delivery; these are then moved into the
-    inbox of one running query, one by one, so a delivery of any size is read by many tasks. Calling this
-    again with the same `work_folder` resumes an interrupted replay. A job without a watermark may say
-    that it never `closes_windows`, which saves a micro-batch.
+    One parallel pass sorts the archive into a folder per delivery, so a delivery of any size is read by many
+    tasks. A single query then runs through them: as each micro-batch ends, its sink, which must be a function,
+    moves the next delivery into the inbox. Calling this again with the same `work_folder` resumes a replay.
     """
     spark = archive.sparkSession
     work = Folder(spark, work_folder)
@@ -33,19 +31,24 @@ def replay_deliveries(
         work.write_note(_STAGED)
 
     job = make_job(stream_reader(spark).schema(archive.schema).parquet(inbox.path, recursiveFileLookup=True))
-    with job.in_steps() as process:
-        process()
-        for delivery_no in waiting.numbered(_DELIVERY):
-            name = f"{_DELIVERY}{delivery_no}"
-            Folder(spark, waiting.child(name)).move_to(inbox.child(name))
-            process()
-        if job.end_of_input:
+    deliveries = [f"{_DELIVERY}{number}" for number in inbox.numbered(_DELIVERY) + waiting.numbered(_DELIVERY)]
+
+    def deliver_for(batch_id: int) -> None:
+        if batch_id < len(deliveries) and (due := Folder(spark, waiting.child(deliveries[batch_id]))).exists():
+            due.move_to(inbox.child(deliveries[batch_id]))
+        if batch_id == len(deliveries) - 1 and job.end_of_input:
             job.end_of_input.signal()
-            process()
-        if closes_windows:
-            # An empty file starts one more micro-batch, which emits the windows that the last one closed.
-            inbox.write_note("last")
-            process()
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        job.sink(batch, batch_id)
+        deliver_for(batch_id + 1)
+
+    deliver_for(0)
+    query = replace(job, sink=sink).start(every="0 seconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
     if job.end_of_input:
         job.end_of_input.confirm()
 

@@ -1,7 +1,7 @@
 """The two reports on line feeds: each window is published once, when a newer event closes it.
 
 An event whose window an earlier micro-batch has closed is dropped. Under the output folder, `lines`
-receives the report as text and `windows` the same rows with their types.
+receives the report as text and `windows` the same rows as JSON records.
 """
 
 from collections.abc import Callable, Mapping
@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from latebell.operators.feeds import delay_events, reason_events
+from latebell.operators.ranking import in_bands
 from latebell.operators.reports import average_report, boro_averages, ranking_report, reason_counts
+from latebell.operators.windows import aggregate_windows
 from latebell.settings import DEFAULT_SETTINGS, ReportSettings
+from latebell.sources.folders import Folder
 from latebell.sources.keyed_table import KeyedTable
-from latebell.sources.sinks import append_batch, batch_of_row, read_batches, revise_batches
+from latebell.sources.sinks import append_batch, batch_path, publish_text, revise_batches
 from latebell.streaming.job import PROMPT_LATENESS, EndOfInput, StreamJob, growing_state, small_state
 from latebell.workspace import checkpointed
 
@@ -36,10 +39,17 @@ class _WindowReport:
     quiet_after: str | None = None
 
     def _job(self, events: DataFrame, key: str, total: Step, report: Step, state: Mapping[str, str]) -> StreamJob:
+        lines = Folder(self.spark, f"{self.output}/lines").create()
+        record = "to_json(struct(unix_millis(window_start) AS start_millis, * EXCEPT (window_start)))"
+
         def publish(closed: DataFrame, batch_id: int) -> None:
-            stored = append_batch(closed.where(f"{key} IS NOT NULL"), f"{self.output}/windows", batch_id)
-            lines = report(stored).sortWithinPartitions("window_start").select("report_line")
-            append_batch(lines, f"{self.output}/lines", batch_id, "text")
+            # One job writes both forms and one rename commits them; the text then moves on by a second rename.
+            rows = report(closed.where(f"{key} IS NOT NULL"))
+            both = rows.selectExpr("window_start", f"stack(2, 'text', report_line, 'json', {record}) AS (form, line)")
+            ordered = both.sortWithinPartitions("form", "window_start").drop("window_start")
+            batch = append_batch(ordered, f"{self.output}/windows", batch_id, "text", partition_by=["form"])
+            if (text := Folder(self.spark, batch.child("form=text"))).exists():
+                publish_text(text, batch_path(lines.path, batch_id))
 
         if self.quiet_after:
             clock = self.spark.readStream.format("rate").load()
@@ -49,8 +59,12 @@ class _WindowReport:
         conf = {**PROMPT_LATENESS, **state}
         return StreamJob(total(end.watermarked(events, "0 seconds")), self.output, publish, "append", conf, end)
 
-    def _closed_windows(self, schema: str) -> DataFrame:
-        return read_batches(self.spark, f"{self.output}/windows", schema)
+    def _published(self, fields: str) -> DataFrame:
+        """`window_start`, the given `fields` and the `batch` of every published line."""
+        folder = Folder(self.spark, f"{self.output}/windows").create()
+        schema = f"start_millis BIGINT, {fields}, batch BIGINT, form STRING"
+        records = self.spark.read.json(folder.path, schema).where("form = 'json'")
+        return records.selectExpr("timestamp_millis(start_millis) AS window_start", "* EXCEPT (start_millis, form)")
 
 
 class AverageReportStream(_WindowReport):
@@ -68,25 +82,20 @@ class AverageReportStream(_WindowReport):
 
     def read(self) -> DataFrame:
         """The report so far, as `average_report` gives it."""
-        averages = self._closed_windows("window_start TIMESTAMP, boro STRING, events BIGINT, avg_delay DOUBLE")
-        return average_report(averages, self.settings)
+        pairs = "pairs ARRAY<STRUCT<boro: STRING, events: BIGINT, avg_delay: DOUBLE>>"
+        return self._published(f"{pairs}, label STRING, report_line STRING").drop("batch")
 
 
 class RankingReportStream(_WindowReport):
     """The leading reasons of each band per window of a reason feed."""
 
     def job(self, lines: DataFrame) -> StreamJob:
-        return self._job(
-            reason_events(lines).select("event_time", "reason"),
-            "reason",
-            lambda events: reason_counts(events, self.settings),
-            lambda counts: ranking_report(counts, self.settings),
-            growing_state(self.spark),
-        )
+        events = reason_events(lines).select("event_time", "reason")
+        return self._job(events, "reason", self._counts, self._report, growing_state(self.spark))
 
     def read(self) -> DataFrame:
         """The report so far, with any repairs applied: `window_start, report_line`."""
-        return self._repaired(ranking_report(self._counts(), self.settings).select("window_start", "report_line"))
+        return self._repaired(self._published("report_line STRING").drop("batch"))
 
     def repair(self, all_lines: DataFrame) -> DataFrame:
         """Recount the closed windows and upsert the lines that dropped events made wrong. A second call finds none.
@@ -96,21 +105,18 @@ class RankingReportStream(_WindowReport):
         number. Windows that the stream may still publish are left alone, so it can keep running meanwhile.
         """
         ended = EndOfInput(self.spark, self.output).confirmed
-        streamed, repairs = checkpointed(self._counts().withColumn("batch", batch_of_row())), self._repairs()
+        streamed = checkpointed(self._published("report_line STRING, events BIGINT"))
         counts = reason_counts(reason_events(all_lines), self.settings)
         if not ended:
             newest = streamed.agg(F.max(F.unix_millis("window_start"))).first()[0]
             counts = counts.where(F.unix_millis("window_start") <= F.lit(newest))
-        counts, version = checkpointed(counts), len(repairs.versions()) + 1
-        late = (
-            counts.unionByName(streamed.withColumn("events", -F.col("events")), allowMissingColumns=True)
-            .groupBy("window_start")
-            .agg(F.sum("events").alias("late_events"), F.coalesce(F.max("batch"), F.lit(-version)).alias("batch"))
-        )
-        published = late.join(ranking_report(streamed, self.settings), "window_start", "left")
-        stored = self._repaired(published.select("window_start", "report_line", "batch"))
+        counts, repairs = checkpointed(counts), self._repairs()
+        version = len(repairs.versions()) + 1
         full = ranking_report(counts, self.settings).selectExpr("window_start", "report_line AS full_line")
-        compared = checkpointed(stored.join(full, "window_start", "left").join(late.drop("batch"), "window_start"))
+        balance = counts.select("window_start", "events").union(streamed.selectExpr("window_start", "-events"))
+        late = balance.groupBy("window_start").agg(F.sum("events").alias("late_events"))
+        both = self._repaired(streamed.drop("events")).join(full, "window_start", "full").fillna(-version, ["batch"])
+        compared = checkpointed(both.join(late, "window_start", "left"))
         wrong = compared.where("full_line IS NOT NULL AND NOT report_line <=> full_line")
         if not wrong.isEmpty():
             # The text comes first: until the upsert is committed, a repair that was interrupted is done again.
@@ -120,8 +126,15 @@ class RankingReportStream(_WindowReport):
             repairs.upsert(version, wrong.withColumn("report_line", F.col("full_line")))
         return wrong.selectExpr("window_start", "report_line AS streamed_line", "full_line", "late_events")
 
-    def _counts(self) -> DataFrame:
-        return self._closed_windows("window_start TIMESTAMP, band STRING, reason STRING, events BIGINT")
+    def _counts(self, events: DataFrame) -> DataFrame:
+        """`reason_counts`, and each window's total as the only entry of a null band, which no line prints."""
+        banded = in_bands(events, self.settings.bands)
+        twice = banded.selectExpr("event_time", "stack(2, band, reason, NULL, left(reason, 0)) AS (band, reason)")
+        return aggregate_windows(twice, self.settings.grid, ["band", "reason"])
+
+    def _report(self, counts: DataFrame) -> DataFrame:
+        total = "filter(entries, entry -> entry.band IS NULL)[0].events AS events"
+        return ranking_report(counts, self.settings).selectExpr("window_start", "report_line", total)
 
     def _repairs(self) -> KeyedTable:
         schema = "window_start TIMESTAMP, report_line STRING, batch BIGINT"

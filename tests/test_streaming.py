@@ -119,7 +119,8 @@ def test_an_interrupted_replay_neither_loses_nor_repeats_a_line(spark, odd_data,
     def replay() -> None:
         replay_deliveries(read_table(spark, odd_data, "delay_lines"), str(tmp_path / "work"), report.job)
 
-    crashing(replay, after_writes=7)
+    crashing(replay, after_writes=4)
+    crashing(replay, after_writes=4)
     replay()
     replay()
     assert_matches_definition(average_report_rows(report.read()).drop("events"), "boro_delay_report_stream", odd_data)
@@ -157,7 +158,7 @@ def test_a_crash_after_publishing_repeats_no_line(spark, tmp_path, feed, deliver
     assert follow() == [line]
     job.catch_up()
     assert follow() == [line]
-    assert sorted(entry.name for entry in (tmp_path / "out/lines").iterdir()) == ["batch=0", "batch=1"]
+    assert sorted(entry.name for entry in (tmp_path / "out/lines").iterdir()) == ["batch=1"]
 
 
 def test_a_replay_is_one_query_in_a_session_of_its_own(spark, tmp_path, monkeypatch):
@@ -173,7 +174,7 @@ def test_a_replay_is_one_query_in_a_session_of_its_own(spark, tmp_path, monkeypa
 def test_samples_can_be_replayed_in_ascending_ranges(spark, odd_data, tmp_path):
     samples, changes = read_table(spark, odd_data, "metric_samples"), ChangePointStream(spark, str(tmp_path / "out"))
     archive = in_ranges(samples, "sample_id", samples.count() // 2 + 1)
-    replay_deliveries(archive, str(tmp_path), changes.job, closes_windows=False)
+    replay_deliveries(archive, str(tmp_path), changes.job)
     assert len(list((tmp_path / "out/changes").iterdir())) == 2
     assert_matches_definition(changes.read(), "metric_change_points_stream", odd_data)
 
