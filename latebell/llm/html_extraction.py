@@ -20,7 +20,7 @@ from latebell.llm.rows import arrow_schema
 from latebell.workspace import checkpointed, lookup_table, stored
 
 MIN_HOST_SHARE = 0.05
-MIN_PAGES_FOR_TEXT = 4
+MIN_PAGES = 4
 _HOST = r"^\s*(?:[a-z][a-z0-9+.-]*://|//)?(?:[^/?#@]*@)?([^/?#:\s]*)"
 _TOKENS = "host BIGINT, page BIGINT, token BIGINT, parent BIGINT, prose INT, position INT, times INT"
 
@@ -67,17 +67,15 @@ def _ordered_classes(occurrences: DataFrame, tokens: DataFrame) -> DataFrame:
     on_pages = occurrences.join(tokens.select("token", "vector"), "token").groupBy("host", "vector", "page").agg(order)
     orders = on_pages.groupBy("host", "vector", "token_order").count()
     classes = orders.groupBy("host", "vector").agg(F.sum("count").alias("support"), F.max("count").alias("agreeing"))
-    return classes.where("support > 1 AND 2 * agreeing > support").drop("agreeing")
+    return classes.where("2 * agreeing > support").drop("agreeing")
 
 
-def deduce_templates(
-    pages: DataFrame, min_share: float = MIN_HOST_SHARE, min_pages_for_text: int = MIN_PAGES_FOR_TEXT
-) -> DataFrame:
+def deduce_templates(pages: DataFrame, min_share: float = MIN_HOST_SHARE, min_pages: int = MIN_PAGES) -> DataFrame:
     """The template of each host: `host, token, vector, enclosing_vector, is_text, weight`.
 
     `vector` names a token's class, and `enclosing_vector` the class that it nests in; a class that straddles
-    several is a coincidence and is dropped. Text is part of the template if it is in the class of its container
-    on at least `min_pages_for_text` different pages. A template has at most `1 / min_share` times the tokens of
+    several, or is on fewer than `min_pages` different pages, is a coincidence and is dropped. Text is part of the
+    template if it is in the class of its container. A template has at most `1 / min_share` times the tokens of
     an average page.
     """
     occurrences = stored(_occurrences(pages), "page-tokens")
@@ -86,7 +84,7 @@ def deduce_templates(
     placed = placed.withColumn("outer", F.nullif("parent_vector", "vector")).where("NOT is_text OR outer IS NULL")
     nests = placed.groupBy("host", "vector").agg(F.min("outer").alias("enclosing_vector"), F.max("outer").alias("last"))
     valid = nests.where("enclosing_vector <=> last").join(_ordered_classes(occurrences, tokens), ["host", "vector"])
-    template = placed.join(valid, ["host", "vector"]).where(f"NOT is_text OR support >= {min_pages_for_text}")
+    template = placed.join(valid.where(F.col("support") >= min_pages), ["host", "vector"])
     return template.select("host", "token", "vector", "enclosing_vector", "is_text", "weight")
 
 

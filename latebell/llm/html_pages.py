@@ -15,6 +15,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_WORD = re.compile(r"\w")
 
 # HTML elements by how they shape text. All others are inline.
 _VOID = set("area base br col embed hr img input link meta param source track wbr html head body".split())
@@ -31,10 +32,11 @@ _BLOCKS = _PARAGRAPHS | _CONTAINERS | _FURNITURE
 _ENDS = {"li": {"li"}, "dd": _TERMS, "dt": _TERMS, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 # Words in a class, id or role that name the things around an article, and those that name the article.
 _FURNITURE_WORDS = set(
-    """ad ads adsbygoogle advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog discussion disqus footer gdpr masthead menu modal
-    nav navbar navigation newsletter notice pager pagination popup promo recommended related replies reply responses
-    search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads adsbygoogle advert advertisement advertising adverts alert aside banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright cta dialog disclaimer discussion disqus feedback
+    foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
+    recommended related replies reply respond responses search share sharing sidebar signup social sponsor sponsored
+    subscribe toolbar topbar widget""".split()
 )
 _ARTICLE_WORDS = set("article content entry main post story".split())
 _LINK_SHARE = 0.7
@@ -49,7 +51,10 @@ def _describe(tag: str, attributes: str) -> tuple[str, set[str], bool]:
     """An element's kind (its tag, class, id and role, less serial numbers), their words, and whether it is hidden."""
     values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
     names = re.sub(r"[-_]\d{3,}", "", " ".join(values.get(name, "") for name in ("class", "id", "role"))).split()
-    own_names = (name for name in names if not re.match(r"(has|no|with|without|tag|category)[-_]", name))
+    # Names such as "has-comments", or "sidebar-left" beside "content", say what else there is on the page.
+    own_names = [name for name in names if not re.search(r"(^|[-_])(has|no|with|without|tag|category)[-_]", name)]
+    if _ARTICLE_WORDS.intersection(names):
+        own_names = [name for name in own_names if name.isalpha()]
     styled_away = re.search(r"display\s*:\s*none|visibility\s*:\s*hidden", values.get("style", ""))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or bool(styled_away)
     return " ".join([tag, *sorted(names)]), set(re.findall("[a-z]+", " ".join(own_names))), hidden
@@ -62,7 +67,7 @@ class Element:
         self.parent, self.tag, self.kind, self.position = parent, tag, kind, position
         self.children: dict[str, list[Element]] = {}
         self.inline: Counter[str] = Counter()
-        self.chars = self.link_chars = self.token = 0
+        self.chars = self.link_chars = self.links = self.blocks = self.breaks = self.token = 0
         self.slot, self.article = self, self if tag == "article" else parent and parent.article
         self.in_link = bool(parent and (parent.in_link or parent.inline["a"]))
         self.in_article = tag in ("article", "main") or bool(words & _ARTICLE_WORDS or parent and parent.in_article)
@@ -75,6 +80,10 @@ class Element:
             self.token = hashed(kind if tag in _PARAGRAPHS else f"{kind}/{len(family)}", parent.token)
             family.append(self)
 
+    @property
+    def is_link_list(self) -> bool:
+        return self.link_chars > _LINK_SHARE * self.chars and (self.tag not in _PARAGRAPHS or self.links > 2)
+
     def lineage(self) -> Iterator["Element"]:
         element = self
         while element:
@@ -91,6 +100,13 @@ class Block:
         self.prose = 0 if element.tag in _HEADINGS else len(text) - self.link_chars
 
 
+def _are_paragraphs(family: list[Element]) -> bool:
+    """Whether sibling containers of one kind serve as paragraphs: most, with most of the prose, hold just one."""
+    single = [member for member in family if member.blocks <= 1 and member.breaks <= 1]
+    own, whole = (sum(member.chars - member.link_chars for member in members) for members in (single, family))
+    return 5 * len(single) >= 4 * len(family) and 3 * own >= 2 * whole
+
+
 class Page:
     """The elements and text blocks of any string, however broken its markup, in page order."""
 
@@ -117,9 +133,11 @@ class Page:
         return len(self.elements) + len(self.blocks)
 
     def _add_text(self, raw: str) -> None:
-        self._pieces.append(unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw))
-        if self._current.in_link or self._current.inline["a"] or self._link_chars and raw.isspace():
-            self._link_chars += len(self._pieces[-1])
+        # Python refuses numbers of thousands of digits, and eight are already beyond every character.
+        text = unescape(re.sub(r"&#0*(\d{1,8})\d*", r"&#\1", raw) if "&#" in raw else raw)
+        self._pieces.append(text)
+        if self._current.in_link or self._current.inline["a"] or self._link_chars and not _WORD.search(text):
+            self._link_chars += len(text)
 
     def _end_block(self) -> None:
         if self._pieces:
@@ -135,12 +153,15 @@ class Page:
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag in _EMBEDDED and attributes.endswith("/"):
-            self._pieces += " " * (tag in ("br", "hr"))
+            if tag in ("br", "hr"):
+                self._pieces.append(" ")
+                self._current.breaks += 1
             return
         described = re.search(r"(?i)class|id|role|style", attributes) if attributes else None
         kind, words, hidden = _describe(tag, attributes) if described else (tag, set(), False)
         if tag not in _BLOCKS and not (hidden or tag in _EMBEDDED or words & _FURNITURE_WORDS and not self._in_code()):
             self._current.inline[tag] += tag != "a" or "href" in attributes.lower()
+            self._current.links += tag == "a"
             return
         while tag in _BLOCKS and self._current.tag in {"p", *_HEADINGS, *_ENDS.get(tag, ())}:
             self._leave()
@@ -165,18 +186,19 @@ class Page:
     def _settle(self) -> None:
         """Total the text upwards, then pass down what is furniture and which slot each element's text fills."""
         for block in self.blocks:
+            block.element.blocks += 1
             block.element.chars += len(block.text)
             block.element.link_chars += block.link_chars
         cleared = set()
         for element in reversed(self.elements[1:]):
+            element.parent.blocks += element.blocks
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
             if not element.furniture and (element.tag in ("h1", "main") or element in cleared):
                 cleared |= {element, element.parent}
         for parent in self.elements:
             for family in parent.children.values():
-                # Several containers of one kind with nothing but text in them serve as paragraphs.
-                are_paragraphs = len(family) > 1 and not any(member.children for member in family)
+                are_paragraphs = len(family) > 1 and cleared.isdisjoint(family) and _are_paragraphs(family)
                 for element in family:
                     element.furniture |= parent.furniture or element.suspect and element not in cleared
                     element.slot = parent.slot if are_paragraphs or element.tag in _PARAGRAPHS else element
@@ -227,7 +249,7 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
     """The text of the page's article, given the template's tokens with the mean prose in each of their slots.
 
     What is left around the template's own text are the values of its slots. The article is the main slot
-    with its like-named siblings, or the <article> around it, and what leads up to it from the headline.
+    with its other parts, or the <article> around it, and what leads up to it from the headline.
     Lists of links and boxes that the template labels are passed over.
     """
     values = [block for block in page.blocks if block.token not in template]
@@ -238,11 +260,12 @@ def article_text(page: Page, template: Mapping[int, float]) -> str:
         return ""
     main, headline = _main_slot(page, values, template)
     around, filled = set(main.lineage()), {block.element.slot for block in values if block.prose}
-    siblings = main.parent.children[main.kind] if main.kind != main.tag or main.tag == "section" else []
+    under_headline = headline and headline.element.slot is main.parent and main.parent.parent
+    is_part = main.kind != main.tag or main.tag == "section" or under_headline
+    siblings = main.parent.children[main.kind] if is_part else []
     inside = {main, main.article or main, *filled.intersection(siblings)}
     for element in page.elements:
-        is_box = element in labelled or element.slot is element and element.link_chars > _LINK_SHARE * element.chars
-        if element.parent in inside and (element in around or not is_box):
+        if element.parent in inside and (element in around or not (element in labelled or element.is_link_list)):
             inside.add(element)
     places = range(headline.position, main.position) if headline else ()
     lead_in = {headline, *(block for block in values if block.position in places and block.element.slot in around)}

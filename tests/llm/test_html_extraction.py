@@ -104,6 +104,11 @@ def test_odd_rows_and_copies_of_one_page_keep_their_text(spark):
         ("<article><p>see<p><a href=x>this</a><ul><li>1<li>2</ul><table><tr><td>3<td>4</table>", "see this 1 2 3 4"),
         ("<article><pre>x = 1 <span class=comment># why</span></pre></article>", "x = 1 # why"),
         ("<div><a href=/>only</a> <a href=/>links</a></div>", ""),
+        ("<p><a href=1>a</a> | <a href=2>b</a> | <a href=3>c</a><p>Body", "Body"),
+        ("<div>notice</div><div>the first<br><br>the second</div><div>end</div>", "the first the second"),
+        ("<div>one</div><div><p>two</div><div>three</div><div><ul><li>a<li>b</div><div>four", "one two three a b four"),
+        ("<div><h1>H</h1><div><p>a<p>b</div><div><p>c<p>d</div></div><div><p>e<p>f</div>", "H a b c d"),
+        ("<div class='content sidebar-left'><p>Body<div class='post comment'>remark</div></div>", "Body"),
         ("<div>" * 20_000 + "deep", "deep"),
         ("<p>kept" + "<a b" * 50_000, "kept"),
         ("<p>&#" + "9" * 5000 + ";", "�"),
