@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from latebell.llm.rows import identified_texts, kept_documents
+from latebell.llm.rows import identified_texts, kept_documents, with_totals
 from latebell.workspace import checkpointed
 
 BLOCK_CHARS = 1024
@@ -87,9 +87,8 @@ def exact_duplicates(docs: DataFrame, block_chars: int = BLOCK_CHARS) -> DataFra
     Rows without an id are left out, rows that share one count as the one with the greatest text, and an
     empty table gives no rows.
     """
-    identities = text_identities(docs, block_chars)
-    groups = identities.groupBy("level", "name").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-    grouped = identities.join(groups, ["level", "name"])
+    totals = F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    grouped = with_totals(text_identities(docs, block_chars), ["level", "name"], *totals)
     return grouped.selectExpr("doc_id", "keep_id", "group_size", "doc_id = keep_id AS kept")
 
 
