@@ -70,7 +70,8 @@ def _drawn_further(plan: DataFrame, must_fit: float) -> DataFrame:
     """Mark more documents as `drawn`, in seeded order, for as long as they fit into what their source still lacks."""
     lacking = with_totals(plan, ["source_key"], F.expr("max(target) - sum((epochs + int(drawn)) * size) AS gap"))
     offered = F.expr(f"IF(NOT drawn AND size * {must_fit}D <= gap, size, 0)")
-    rows = _DRAW.split(lacking.withColumn("offered", offered))
+    # Left as the join has dealt them, by source, the rows would never be spread over their blocks.
+    rows = checkpointed(_DRAW.split(lacking.withColumn("offered", offered)))
     earlier = f"coalesce(sum(words) {_DRAW.over_blocks(EARLIER)}, 0)"
     placed = _DRAW.inherit(rows, _DRAW.summarise(rows, words="sum(offered)"), earlier=earlier)
     fits = f"earlier + sum(offered) {_DRAW.over_rows()} - size * {1 - must_fit}D <= gap"
