@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from latebell.llm.batches import lists_of, text_slices
 from latebell.llm.crf import Chains, LanguageModel, train
-from latebell.workspace import lookup_table
+from latebell.workspace import checkpointed, lookup_table
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 4000
@@ -39,7 +39,8 @@ def fit_language_model(
     early = drawn.withColumn("turn", F.expr("draw * count")).where(F.col("turn") < sample_rows)
     start = f"1 + pmod(hash(text), greatest(length(text) - {sample_chars}, 0) + 1)"
     passages = early.selectExpr("turn", "lang", f"make_valid_utf8(substring(text, {start}, {sample_chars})) AS passage")
-    sample = passages.where(F.col("passage").rlike(r"\p{L}")).orderBy(*passages.columns).limit(sample_rows).collect()
+    chosen = passages.where(F.col("passage").rlike(r"\p{L}")).orderBy(*passages.columns).limit(sample_rows)
+    sample = sorted(checkpointed(chosen).collect())
     texts, languages = [row.passage for row in sample], [row.lang for row in sample]
     return train(pa.array(texts or [""]), languages or [UNDETERMINED], seed)
 
