@@ -1,10 +1,11 @@
 """Ordered passes give the same result however a series is cut into blocks."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from latebell.operators import series, throughput
 from latebell.operators.log_parsing import log_samples
-from latebell.operators.ordered import Sequences
+from latebell.operators.ordered import BLOCK, Sequences
 from latebell.sources.tables import read_table
 from tests.comparing import assert_matches_definition, assert_same_rows
 
@@ -27,6 +28,14 @@ def test_block_size_does_not_matter_for_samples(spark, odd_data, name, span):
     assert_matches_definition(OPERATORS[name](samples, in_blocks_of(span, series.SAMPLE_SERIES)), name, odd_data)
 
 
+def test_sparse_ids_can_be_cut_into_few_blocks_by_sampled_ranges(spark, odd_data):
+    usual, samples = series.SAMPLE_SERIES, series.usable_samples(read_table(spark, odd_data, "metric_samples"))
+    sparse = samples.withColumn("sample_id", F.xxhash64("sample_id"))
+    ranged, blocks = Sequences.ranged(sparse, usual.keys, usual.order)
+    assert blocks.select(BLOCK).distinct().count() <= 4
+    assert_same_rows(series.stalls(blocks, ranged), series.stalls(sparse, usual))
+
+
 def test_block_size_does_not_matter_for_logs(spark, odd_data):
     samples, small = log_samples(read_table(spark, odd_data, "metric_logs")), in_blocks_of(3, series.LOG_SERIES)
     assert_same_rows(series.steady_rates(samples, small), series.steady_rates(samples, series.LOG_SERIES))
