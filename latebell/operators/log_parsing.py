@@ -42,17 +42,14 @@ def log_headers(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> Data
     header_length = f"""CASE WHEN NOT startswith(log_text, '{{') THEN 0
                              WHEN contains(log_text, {end}) THEN instr(log_text, {end}) ELSE length(log_text) END"""
     parts = logs.selectExpr(
-        "log_id",
-        "log_name",
+        "* EXCEPT (log_text)",
         f"left(log_text, {header_length}) AS header_text",
         f"coalesce(substr(log_text, {header_length} + 1), '') AS body",
     )
     return with_once(parts, "header", parse_whole("header_text", _HEADER)).selectExpr(
-        "log_id",
-        "log_name",
+        "* EXCEPT (header_text, header)",
         f"{json_string_sql('header.name')} AS given_name",
         f"{json_integer_sql('header.parallelism')} AS parallelism",
-        "body",
     )
 
 
