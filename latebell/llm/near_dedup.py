@@ -7,9 +7,8 @@ sets are compared and only one link per document comes out:
 1. Documents with the same set of shingles are represented by one of them.
 2. Each candidate goes to the tiles of its home, the smallest id that it shares a bucket with. A few guests
    sit in every tile of a home and tie them together. This finds nearly all links and moves each text once.
-3. Buckets that still span several components are searched to the end. A shingle that only one of their
-   documents has can be in no intersection, which proves most of them too different from all the others. The
-   sketches of the rest are screened, and texts that might resemble one in another component meet in further tiles.
+3. Buckets that still span several components are searched to the end. Their members are screened against each
+   other by sketch and parity bits, and the texts that might resemble one in another component meet in further tiles.
 """
 
 from collections.abc import Iterator
@@ -22,7 +21,15 @@ from pyspark.sql import functions as F
 
 from latebell.llm.batches import bounds_of, text_slices
 from latebell.llm.rows import identified_texts, kept_documents, with_totals
-from latebell.llm.shingles import Resemblance, distinct, fast_sketches, hashed_sets, lower_words, resembling_classes
+from latebell.llm.shingles import (
+    Resemblance,
+    distinct,
+    fast_sketches,
+    hashed_sets,
+    lower_words,
+    parity_bits,
+    resembling_classes,
+)
 from latebell.operators.components import connected_components
 from latebell.workspace import checkpointed, lookup_table, stored
 
@@ -33,7 +40,7 @@ _FINDS_IN_MEMORY = 1 << 20
 
 
 def _sketched(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """`doc_id, n_shingles, set_key, sketch` and the `load` of a text on a block, in ordinary documents."""
+    """`doc_id, n_shingles, set_key, sketch, parities` and the `load` of a text on a block, in ordinary documents."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
@@ -44,11 +51,13 @@ def _sketched(texts: DataFrame, rule: Resemblance) -> DataFrame:
                 "n_shingles": [len(own) for own in sets],
                 "set_key": [xxhash.xxh3_128_digest(own) for own in sets],
                 "sketch": [row.tobytes() for row in fast_sketches(sets, rule.coordinates)],
+                "parities": [parity_bits(own).tobytes() for own in sets],
                 "load": words.counts // _WORDS_PER_DOC + 1,
             }
             yield pa.record_batch(columns)
 
-    return texts.mapInArrow(sketch, "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, sketch BINARY, load BIGINT")
+    schema = "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, sketch BINARY, parities BINARY, load BIGINT"
+    return texts.mapInArrow(sketch, schema)
 
 
 def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
@@ -93,69 +102,52 @@ def _components(links: DataFrame) -> DataFrame:
     return with_totals(labels, ["label"], *totals).drop("label")
 
 
-def _private_shingles(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """`doc_id, private`: the number of a text's shingles that none of the other `texts` has, where there are any."""
-
-    def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, "text"):
-            sets = hashed_sets(lower_words(batch["text"]), rule.shingle_words)
-            owners = np.repeat(batch["doc_id"].to_numpy(), [len(own) for own in sets])
-            shingles, first, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
-            yield pa.record_batch({"shingle": shingles.view(np.int64), "doc_id": owners[first], "holders": holders})
-
-    held = texts.mapInArrow(shingle, "shingle BIGINT, doc_id BIGINT, holders BIGINT").groupBy("shingle")
-    counted = held.agg(F.min("doc_id").alias("doc_id"), F.sum("holders").alias("holders"))
-    return counted.where("holders = 1").groupBy("doc_id").agg(F.count("*").alias("private"))
-
-
-def _open_members(members: DataFrame, labelled: DataFrame, texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """The members that may have a link within their bucket that is not known yet, and their `shareable` shingles."""
-    inside = checkpointed(members.join(labelled.select("doc_id", "component", "home_block", "n_shingles"), "doc_id"))
-    mixed = F.expr("min(component) < max(component) AND min(home_block) < max(home_block) AS mixed")
-    unsettled = checkpointed(with_totals(inside, ["bucket"], mixed, F.expr("min(n_shingles) smallest"), having="mixed"))
-    private = checkpointed(_private_shingles(texts.join(unsettled.select("doc_id").distinct(), "doc_id"), rule))
-    bounded = unsettled.join(private, "doc_id", "left").withColumn("shareable", F.expr("n_shingles - nvl(private, 0)"))
-    hopeful = bounded.where(f"100 * shareable >= {rule.percent} * (n_shingles + greatest(smallest - shareable, 0))")
-    return checkpointed(hopeful.select("bucket", "doc_id", "component", "shareable"))
-
-
 def _screening_groups(members: DataFrame, labelled: DataFrame, block_docs: int) -> DataFrame:
     """Bounded lists of sketches, such that any two of one bucket and of different components are in one list.
 
     A bucket is cut into chunks, and a list is two chunks. The chunks of the bucket's largest component
     come last and never meet each other, so a huge group that is already connected costs linear work.
     """
-    shares = members.groupBy("bucket", "component").agg(F.count("*").alias("size"))
+    inside = members.join(labelled.select("doc_id", "component", "home_block"), "doc_id")
+    shares = inside.groupBy("bucket", "component").agg(
+        F.count("*").alias("size"), F.min("home_block").alias("low"), F.max("home_block").alias("high")
+    )
     buckets = shares.groupBy("bucket").agg(
         F.expr("max_by(component, size * 1048576 + pmod(xxhash64(component), 1048576)) AS largest"),
         F.expr(f"int(ceil((sum(size) - max(size)) / {block_docs})) AS minor"),
         F.expr(f"int(ceil(max(size) / {block_docs})) AS major"),
+        F.expr("min(low) < max(high) AS scattered"),
     )
     chunk = "int(IF(component = largest, minor + pmod(xxhash64(doc_id), major), pmod(xxhash64(doc_id), minor)))"
-    contested = members.join(checkpointed(buckets.where("minor > 0")), "bucket")
-    chunked = contested.join(labelled.drop("component"), "doc_id").withColumn("chunk", F.expr(chunk))
+    contested = members.join(checkpointed(buckets.where("minor > 0 AND scattered")), "bucket")
+    chunked = contested.join(labelled, "doc_id").withColumn("chunk", F.expr(chunk))
     met = chunked.withColumn("other", F.expr("explode(sequence(0, minor + IF(chunk < minor, major, 0) - 1))"))
     groups = met.where("other != chunk").groupBy("bucket", F.least("chunk", "other"), F.greatest("chunk", "other"))
-    member = F.struct("doc_id", "component", "home_block", "block", "n_shingles", "shareable", "sketch")
+    member = F.struct("doc_id", "component", "home_block", "block", "n_shingles", "sketch", "parities")
     return groups.agg(F.collect_list(member).alias("members")).select("members")
 
 
+def _rows_of(values: pa.BinaryArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(values.to_pylist()), dtype).reshape(len(values), -1)
+
+
 def _further_tiles(groups: DataFrame, rule: Resemblance) -> DataFrame:
     """One tile for each two blocks, with those of their documents whose sketches suggest a link between them."""
     least_agreement = rule.least_agreement
 
     def screen(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *numbers, sketch = batch["members"].flatten().flatten()
-            ids, component, home_block, block, size, shareable = (column.to_numpy() for column in numbers)
-            sketches = np.frombuffer(b"".join(sketch.to_pylist()), np.uint8).reshape(len(ids), -1)
+            *numbers, sketch, parity = batch["members"].flatten().flatten()
+            ids, component, home_block, block, size = (column.to_numpy() for column in numbers)
+            sketches, parities = _rows_of(sketch, np.uint8), _rows_of(parity, np.uint64)
             blocks, block_no = np.unique(block, return_inverse=True)
             counts = batch["members"].value_lengths().to_numpy()
             ends, left, finds = np.repeat(bounds_of(counts)[1:], counts), np.arange(len(ids)), []
             for step in range(1, counts.max() + 1):
                 left = left[left + step < ends[left]]
                 a = left[(component[left] != component[left + step]) & (home_block[left] != home_block[left + step])]
-                a = a[rule.holds(np.minimum(shareable[a], shareable[a + step]), size[a], size[a + step])]
+                unshared = np.bitwise_count(parities[a] ^ parities[a + step]).sum(axis=1, dtype=np.int64)
+                a = a[rule.holds((size[a] + size[a + step] - unshared) // 2, size[a], size[a + step])]
                 a = a[(sketches[a] == sketches[a + step]).sum(axis=1, dtype=np.uint16) >= least_agreement]
                 finds += [a * len(blocks) + block_no[a + step], (a + step) * len(blocks) + block_no[a]]
                 if sum(map(len, finds[1:])) > _FINDS_IN_MEMORY:
@@ -179,7 +171,7 @@ def _set_components(sets: DataFrame, texts: DataFrame, rule: Resemblance, block_
     pool = F.expr(f"xxhash64(home, IF(component_size > {block_docs}, component, NULL))")
     labelled = labelled.withColumns({"pool": pool, "component": F.coalesce("component", "doc_id")})
     labelled = _dealt(labelled, "pool", block_docs)
-    tiles = _further_tiles(_screening_groups(_open_members(members, labelled, texts, rule), labelled, block_docs), rule)
+    tiles = _further_tiles(_screening_groups(members.drop("first_id"), labelled, block_docs), rule)
     return _components(_links(tiles, texts, rule).union(found.select("component", "doc_id")))
 
 
@@ -193,7 +185,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_do
     """
     texts = identified_texts(docs)
     sketches = stored(_sketched(texts, rule), "sketches")
-    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "sketch")
+    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "sketch", "parities")
     sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("load").alias("load")), "shingle-sets")
     components = sets.join(_set_components(sets, texts, rule, block_docs), "doc_id", "left")
     classes = components.selectExpr("set_key", "coalesce(component, doc_id) AS component")

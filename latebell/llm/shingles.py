@@ -1,4 +1,4 @@
-"""Word shingles inside a task: their fast similarity sketches, and the exact comparison of their sets."""
+"""Word shingles inside a task: fast similarity sketches, parity bits, and the exact comparison of their sets."""
 
 import math
 from dataclasses import dataclass
@@ -12,6 +12,7 @@ from latebell.llm.batches import GOLDEN, Words, mixed, ranges, run_bounds, split
 
 _EMPTY = np.uint64(2**64 - 1)
 _DRAW_BITS = 40
+_PARITY_BITS = 2048
 _SCREENING_RISK = 1e-7
 _COLUMNS_AT_ONCE = 4096
 
@@ -98,6 +99,16 @@ def fast_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
     return bins.astype(np.uint8)
 
 
+def parity_bits(elements: np.ndarray) -> np.ndarray:
+    """Bits that each element of a set flips one of (Sandes, Teodoro and Melo, "Bitmap filter", 2020).
+
+    Shared elements cancel out, so two sets have at least as many unshared elements as their bits differ in.
+    The bound always holds, and it is close for sets of up to a few thousand elements.
+    """
+    flips = np.bincount((mixed(elements) % _PARITY_BITS).view(np.int64), minlength=_PARITY_BITS)
+    return np.packbits(flips & 1)
+
+
 def _intersections(words: Words, length: int) -> np.ndarray:
     """The number of shingles that each two texts share, with the sizes of their sets on the diagonal."""
 

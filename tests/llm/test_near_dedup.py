@@ -8,7 +8,7 @@ import pytest
 
 from latebell.llm.near_dedup import drop_near_duplicates, near_duplicates
 from latebell.llm.queries import near_duplicate_components
-from latebell.llm.shingles import Resemblance, fast_sketches
+from latebell.llm.shingles import Resemblance, fast_sketches, parity_bits
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_its_sql, documents, words
 
@@ -43,6 +43,13 @@ def test_a_single_element_fills_every_coordinate_whatever_else_is_in_the_batch()
     assert (fast_sketches(singles[7:8], 128) == sketches[7]).all()
 
 
+@pytest.mark.parametrize(("unshared", "at_least"), [(0, 0), (40, 36), (400, 300), (40_000, 900)])
+def test_parity_bits_never_overstate_a_difference(unshared, at_least):
+    elements = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
+    differing = np.bitwise_count(parity_bits(elements) ^ parity_bits(elements[unshared:])).sum()
+    assert at_least <= differing <= unshared
+
+
 def test_the_query_matches_its_definition(spark, corpus_dir):
     assert_matches_its_sql(near_duplicate_components, spark, corpus_dir)
 
