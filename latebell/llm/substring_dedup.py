@@ -18,11 +18,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from latebell.llm.batches import Words, bounds_of, lists_of, ranges, split_words, text_slices
-from latebell.llm.rows import identified_texts
+from latebell.llm.rows import identified_texts, with_totals
 from latebell.llm.suffix_trees import PREFIX_BITS, Windows, repeats_in_spans, sampled_suffixes
 from latebell.workspace import checkpointed, stored
 
 GROUP_SUFFIXES = 16_384
+_SPANS_AT_ONCE = 8192
+_RESULT = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
 
 
 def _suffixes(texts: DataFrame, windows: Windows) -> DataFrame:
@@ -41,8 +43,8 @@ def prefix_groups(seeds: DataFrame, group_suffixes: int) -> DataFrame:
     """
     lengths = seeds.withColumn("bits", F.explode(F.lit(list(PREFIX_BITS))))
     prefixes = lengths.withColumn("prefix", F.expr("shiftright(seed, 64 - bits)"))
-    sizes = prefixes.groupBy("bits", "prefix").agg(F.sum("suffixes").alias("size"))
-    fitting = prefixes.join(sizes.where(F.col("size") <= group_suffixes), ["bits", "prefix"])
+    size = F.sum("suffixes").alias("size")
+    fitting = with_totals(prefixes, ["bits", "prefix"], size, having=f"size <= {group_suffixes}")
     return fitting.groupBy("seed").agg(F.min("bits").alias("bits"), F.min_by("prefix", "bits").alias("prefix"))
 
 
@@ -51,7 +53,8 @@ def _forests(suffixes: DataFrame, group_suffixes: int) -> DataFrame:
     measures = F.count("*").alias("suffixes"), F.expr("min(doc_id) < max(doc_id) AS shared")
     seeds = checkpointed(suffixes.groupBy("seed").agg(*measures).where("shared").drop("shared"))
     forests = math.ceil((seeds.agg(F.sum("suffixes")).first()[0] or 1) / group_suffixes)
-    packed = prefix_groups(seeds, group_suffixes).selectExpr("seed", f"pmod(xxhash64(bits, prefix), {forests}) AS forest")
+    forest = f"pmod(xxhash64(bits, prefix), {forests}) AS forest"
+    packed = prefix_groups(seeds, group_suffixes).selectExpr("seed", forest)
     return checkpointed(seeds.select("seed").join(packed, "seed", "left"))
 
 
@@ -60,15 +63,18 @@ def _with_spans(suffixes: DataFrame, texts: DataFrame) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            words, wanted = split_words(batch["text"]), batch["wanted"]
-            forest, start, lead, length = wanted.flatten().flatten()
-            owners, sizes = np.repeat(np.arange(len(batch)), wanted.value_lengths().to_numpy()), length.to_numpy()
-            spans = Words(words.values.take(ranges(words.bounds[owners] + start.to_numpy(), sizes)), bounds_of(sizes))
-            columns = {"forest": forest, "doc_id": batch["doc_id"].take(owners), "start": start, "lead": lead}
-            yield pa.record_batch({**columns, "span": spans.joined()})
+            words, counts = split_words(batch["text"]), batch["wanted"].value_lengths().to_numpy()
+            owners, wanted = np.repeat(np.arange(len(batch)), counts), batch["wanted"].flatten()
+            for at in range(0, len(wanted), _SPANS_AT_ONCE):
+                forest, start, lead, length = wanted[at : at + _SPANS_AT_ONCE].flatten()
+                own, sizes = owners[at : at + _SPANS_AT_ONCE], length.to_numpy()
+                spans = Words(words.values.take(ranges(words.bounds[own] + start.to_numpy(), sizes)), bounds_of(sizes))
+                columns = {"forest": forest, "doc_id": batch["doc_id"].take(own), "start": start, "lead": lead}
+                yield pa.record_batch({**columns, "length": length, "span": spans.joined()})
 
-    wanted = suffixes.groupBy("doc_id").agg(F.expr("collect_list(struct(forest, start, lead, length)) AS wanted"))
-    return texts.join(wanted, "doc_id").mapInArrow(cut, "forest BIGINT, doc_id BIGINT, start INT, lead INT, span STRING")
+    listed = suffixes.groupBy("doc_id").agg(F.expr("collect_list(struct(forest, start, lead, length)) AS wanted"))
+    schema = "forest BIGINT, doc_id BIGINT, start INT, lead INT, length INT, span STRING"
+    return texts.join(listed, "doc_id").mapInArrow(cut, schema)
 
 
 def _tree_repeats(spans: DataFrame, window: int) -> DataFrame:
@@ -81,19 +87,37 @@ def _tree_repeats(spans: DataFrame, window: int) -> DataFrame:
     return spans.groupBy("forest").applyInArrow(search, "doc_id BIGINT, start INT, end INT")
 
 
+def _joined(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
+    # With a shuffle of its own on either side, Spark can split the join's hot keys.
+    return rows.join(totals.hint("rebalance"), key)
+
+
 def _frequent_repeats(spans: DataFrame, window: int) -> DataFrame:
     """The repeats under seeds that are too frequent for any task.
 
-    Their prefixes are lengthened to whole windows. The subtree under such a prefix is one deep node, whose
-    earliest document an aggregation finds without ever gathering its leaves.
+    Equal spans are merged, and the prefixes of the others are lengthened to whole windows. The subtree under such
+    a prefix is one deep node, whose earliest document an aggregation finds without ever gathering its leaves.
+    Here alone, words go by their SHA-256 digest.
     """
-    words = spans.selectExpr("doc_id", "start", "split(span, ' ') AS words")
-    digest = f"substring(unhex(sha2(array_join(slice(words, n, {window}), ' '), 256)), 1, 16)"
-    nodes = f"posexplode(transform(sequence(1, size(words) - {window - 1}), n -> {digest})) AS (shift, node)"
-    leaves = words.selectExpr("doc_id", "start", nodes)
-    earliest = leaves.groupBy("node").agg(F.min("doc_id").alias("earliest"))
-    later = leaves.join(earliest, "node").where("doc_id > earliest")
-    return later.selectExpr("doc_id", "start + shift AS start", f"start + shift + {window} AS end")
+    different = spans.groupBy("span").agg(F.min("doc_id").alias("first_doc"))
+    words = different.selectExpr("unhex(sha2(span, 256)) AS digest", "first_doc", "split(span, ' ') AS words")
+    node = f"unhex(sha2(array_join(slice(words, n, {window}), ' '), 256))"
+    nodes = f"posexplode(transform(sequence(1, size(words) - {window - 1}), n -> {node})) AS (shift, node)"
+    leaves = words.selectExpr("digest", "first_doc", nodes)
+    dated = _joined(leaves, leaves.groupBy("node").agg(F.min("first_doc").alias("earliest")), "node")
+    shifts = (F.expr(f"{pick}(shift) FILTER (WHERE earliest < first_doc) AS {pick}_shift") for pick in ("min", "max"))
+    uses = spans.selectExpr("unhex(sha2(span, 256)) AS digest", "doc_id", "start", "length")
+    repeats = _joined(uses, dated.groupBy("digest", "first_doc").agg(*shifts), "digest").selectExpr(
+        "doc_id",
+        "start + IF(doc_id > first_doc, 0, min_shift) AS start",
+        f"start + IF(doc_id > first_doc, length, max_shift + {window}) AS end",
+    )
+    return repeats.where("end IS NOT NULL")
+
+
+def _with_listed(texts: DataFrame, repeats: DataFrame, name: str) -> DataFrame:
+    listed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
+    return texts.join(listed, "doc_id", "left")
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,7 +126,8 @@ def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         # One spare place after each text keeps the repeats of neighbouring texts apart.
         origins = words.bounds + np.arange(len(words.bounds))
         shifts = np.repeat(origins[:-1], repeats.value_lengths().fill_null(0).to_numpy())
-        opened, closed = (np.bincount(shifts + edge.to_numpy(), None, origins[-1]) for edge in repeats.flatten().flatten())
+        places = (shifts + edge.to_numpy() for edge in repeats.flatten().flatten())
+        opened, closed = (np.bincount(place, minlength=origins[-1]) for place in places)
         covered = np.cumsum(opened - closed) > 0
         starts, ends = np.flatnonzero(np.diff(covered, prepend=False)).reshape(-1, 2).T
         bounds = np.searchsorted(starts, origins)
@@ -129,9 +154,8 @@ def remove_repeats(docs: DataFrame, windows: Windows = Windows(), group_suffixes
     texts = identified_texts(docs)
     suffixes = stored(_suffixes(texts, windows), "suffixes")
     shared = checkpointed(suffixes.join(_forests(suffixes, group_suffixes), "seed").drop("seed"))
-    repeats = _tree_repeats(_with_spans(shared.where("forest IS NOT NULL"), texts), windows.words).union(
-        _frequent_repeats(_with_spans(shared.where("forest IS NULL"), texts), windows.words)
-    )
-    by_document = repeats.groupBy("doc_id").agg(F.expr("collect_list(struct(start, end)) AS repeats"))
-    schema = "doc_id BIGINT, n_words BIGINT, n_removed BIGINT, removed ARRAY<STRUCT<start: INT, end: INT>>, text STRING"
-    return texts.join(by_document, "doc_id", "left").mapInArrow(_without_repeats, schema)
+    in_trees = _tree_repeats(_with_spans(shared.where("forest IS NOT NULL"), texts), windows.words)
+    frequent = _frequent_repeats(_with_spans(shared.where("forest IS NULL"), texts), windows.words)
+    marked = _with_listed(_with_listed(texts, in_trees, "in_trees"), frequent, "frequent")
+    repeats = "flatten(array_compact(array(in_trees, frequent))) AS repeats"
+    return marked.selectExpr("doc_id", "text", repeats).mapInArrow(_without_repeats, _RESULT)
