@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from latebell.functions.times import window_start
 from latebell.operators.cleaning import ACCEPTED, with_clean_labels, with_verdicts
+from latebell.operators.windows import day_ranges, overlaps_sql
 from latebell.settings import DAILY, Grid
 from latebell.sources.keyed_table import VERSION, KeyedTable
 from latebell.workspace import lookup_table
@@ -22,6 +23,7 @@ DELIVERIES_PER_PASS = 16
 _PRECEDENCE = ("created_on", "occurred_on", "boro", "reason", "how_long_delayed")
 
 _CONTRIBUTION = "STRUCT<window_start: TIMESTAMP, boro: STRING, delay_minutes: DOUBLE>"
+_ENTRY_WINDOWS = ("withdrawn.window_start", "added.window_start")
 
 
 def _delivery_numbers(raw: DataFrame) -> list[int]:
@@ -99,7 +101,9 @@ class AmendedAverages:
     def __init__(self, spark: SparkSession, path: str, grid: Grid = DAILY) -> None:
         self._grid = grid
         entries = f"incident_id BIGINT, delivery_no INT, added {_CONTRIBUTION}, withdrawn {_CONTRIBUTION}"
-        self._ledger = KeyedTable(spark, f"{path}/ledger", entries, ["incident_id"], snapshot_every=None)
+        self._ledger = KeyedTable(
+            spark, f"{path}/ledger", entries, ["incident_id"], snapshot_every=None, sorted_by=_ENTRY_WINDOWS
+        )
         averages = "window_start TIMESTAMP, boro STRING, incidents BIGINT, avg_delay DOUBLE"
         self._averages = KeyedTable(spark, f"{path}/averages", averages, ["window_start", "boro"])
 
@@ -131,9 +135,9 @@ class AmendedAverages:
         if deliveries == self._ledger.versions():
             return own
         affected = lookup_table(own.select("window_start", "boro").distinct())
-        since = f"timestamp_millis({affected.selectExpr('coalesce(unix_millis(min(window_start)), 0)').first()[0]})"
-        recent = self._ledger.history().where(f"added.window_start >= {since} OR withdrawn.window_start >= {since}")
-        return _signed_entries(recent).join(affected, affected.columns, "left_semi")
+        days = day_ranges(affected, "window_start")
+        touched = self._ledger.history().where(" OR ".join(overlaps_sql(time, time, days) for time in _ENTRY_WINDOWS))
+        return _signed_entries(touched).join(affected, affected.columns, "left_semi")
 
     def _revise(self, deliveries: list[int]) -> None:
         booked_in = F.expr(f"greatest(delivery_no, {deliveries[0] - 1}) AS booked_in")

@@ -11,7 +11,7 @@ from latebell.operators.ranking import band_counts, gather_rankings, ranking_of,
 from latebell.operators.reports import reason_counts
 from latebell.operators.windows import aggregate_windows, in_each_size
 from latebell.settings import DAILY, DEFAULT_SETTINGS, SCHOOL_BANDS, STANDARD_WINDOW_DAYS, Band, Grid, ReportSettings
-from latebell.workspace import checkpointed
+from latebell.workspace import checkpointed, lookup_table
 
 _RANKING = ["window_start", "band"]
 
@@ -86,11 +86,12 @@ def _shifted(windows: int | str, grid: Grid) -> Column:
 def _ranks_of(watched: DataFrame, counts: DataFrame) -> DataFrame:
     """The rank of a few watched reasons per ranking, however low: the number of reasons that are not behind them.
 
-    Counting needs no sort of the whole ranking, so it holds where one window has very many reasons.
+    The watched reasons are sent to the counts and their rivals are counted where they lie, so a window with
+    very many reasons is neither sorted nor gathered in one task.
     """
     rivals = counts.selectExpr(*_RANKING, "reason AS rival", "events AS rival_events")
     not_behind = "int(count_if(rival_events > events OR rival_events = events AND rival <= reason)) AS rank_no"
-    present = counts.join(watched, [*_RANKING, "reason"], "left_semi")
+    present = lookup_table(counts.join(watched, [*_RANKING, "reason"], "left_semi"))
     return present.join(rivals, _RANKING).groupBy(*_RANKING, "reason", "events").agg(F.expr(not_behind))
 
 

@@ -1,13 +1,15 @@
 """Tumbling event-time windows, for tables and streams alike."""
 
+import heapq
 from collections.abc import Sequence
 from datetime import date
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebell.functions.times import stream_window, utc_date, window_start
-from latebell.settings import DAY_MILLIS, Grid
+from latebell.settings import DAILY, DAY_MILLIS, Grid
 
 
 def aggregate_windows(events: DataFrame, grid: Grid, keys: Sequence[str], **measures: Column) -> DataFrame:
@@ -34,6 +36,26 @@ def window_start_by_size(time: str, size_millis: str, origin_millis: str = "0")
     return F.expr(f"timestamp_millis({millis} - pmod({millis} - {origin_millis}, {size_millis}))")
 
 
+def day_ranges(rows: DataFrame, time: str, most: int = 32) -> list[tuple[int, int]]:
+    """At most `most` half-open ranges of milliseconds that cover the UTC days of the non-null column `time`.
+
+    The widest gaps between those days are left out. Only the days are collected, so the calendar bounds them.
+    """
+    days = sorted(rows.select(F.unix_millis(window_start(time, DAILY))).distinct().toArrow()[0].to_pylist())
+    gaps = [at for at in range(1, len(days)) if days[at] - days[at - 1] > DAY_MILLIS]
+    cuts = [0, *sorted(heapq.nlargest(most - 1, gaps, key=lambda at: days[at] - days[at - 1])), len(days)]
+    return [(days[first], days[end - 1] + DAY_MILLIS) for first, end in pairwise(cuts) if first < end]
+
+
+def overlaps_sql(start: str, end: str, ranges: Sequence[tuple[int, int]], margin_millis: int = 0) -> str:
+    """SQL, which Parquet can use to skip data, for whether the time from `start` to `end` comes near any range."""
+    tests = (
+        f"{end} >= timestamp_millis({low - margin_millis}) AND {start} < timestamp_millis({high + margin_millis})"
+        for low, high in ranges
+    )
+    return " OR ".join(tests) or "false"
+
+
 def first_arrival_day(events: DataFrame) -> date | None:
     """The UTC date of the first event to arrive, by `received_at` and then `line_id`."""
     first = events.orderBy("received_at", "line_id").select(utc_date("event_time")).first()

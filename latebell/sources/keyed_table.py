@@ -43,10 +43,17 @@ class KeyedTable:
 
     After `snapshot_every` versions the current rows are written out in full and reads start from
     there, which keeps reads cheap under an endless stream. Older folders are left for the owner to expire.
+    Each file is `sorted_by` some columns, if any are given, so that a filter on them skips most of it.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], snapshot_every: int | None = 30
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        keys: Sequence[str],
+        snapshot_every: int | None = 30,
+        sorted_by: Sequence[str] = (),
     ) -> None:
         self.spark = spark
         self.path = path
@@ -54,6 +61,7 @@ class KeyedTable:
         self._stored = StructType.fromDDL(f"{schema}, {VERSION} BIGINT, {DELETED} BOOLEAN")
         self._commits = Folder(spark, f"{path}/_commits")
         self._snapshot_every = snapshot_every
+        self._sorted_by = list(sorted_by)
 
     def versions(self) -> list[int]:
         """The committed versions, ascending."""
@@ -92,11 +100,12 @@ class KeyedTable:
 
     def _commit(self, kind: str, versions: Sequence[int], rows: DataFrame) -> None:
         write_id = uuid.uuid4().hex[:12]
-        rows = rows.to(self._stored)
+        parted = rows.to(self._stored).withColumn("part", F.col(VERSION))
+        if self._sorted_by:
+            parted = parted.sortWithinPartitions("part", *self._sorted_by)
         if len(versions) == 1:
-            rows.write.save(self._folder(write_id, versions[0]), "parquet")
+            parted.drop("part").write.save(self._folder(write_id, versions[0]), "parquet")
         else:
-            parted = rows.withColumn("part", F.col(VERSION))
             parted.write.save(f"{self.path}/{write_id}", "parquet", partitionBy="part")
         for version in versions:
             Folder(self.spark, self._folder(write_id, version)).create()

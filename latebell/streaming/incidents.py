@@ -7,6 +7,7 @@ from latebell.functions.labels import null_to_empty
 from latebell.functions.times import window_start
 from latebell.operators.cleaning import CLEAN_COLUMNS, incident_events, scan_records, with_clean_labels, with_verdicts
 from latebell.operators.sessions import slot_spans, with_session_numbers
+from latebell.operators.windows import day_ranges, overlaps_sql
 from latebell.settings import CLEAN_TABLE_POSITIONS, DAILY, MINUTE_MILLIS
 from latebell.sources.keyed_table import KeyedTable, matching
 from latebell.sources.sinks import append_batch, read_batches
@@ -101,14 +102,15 @@ class RouteDisruptions:
     """A table of the chains of incidents that follow each other on one route within `gap_minutes`.
 
     Spark's session windows need a watermark and send a hot route's events to one task. Here each batch
-    is reduced to time slots first and merged with the stored chains of its routes, so an event of any age
-    can still extend a chain or join two.
+    is reduced to time slots first and merged with the stored chains of its routes and days, so an event of
+    any age can still extend a chain or join two.
     """
 
     def __init__(self, spark: SparkSession, output: str, gap_minutes: int = 30) -> None:
         self._output, self._gap_minutes = output, gap_minutes
         schema = "route_no STRING, started_at TIMESTAMP, ended_at TIMESTAMP, events BIGINT, total_delay DOUBLE"
-        self._chains = KeyedTable(spark, f"{output}/chains", schema, ["route_no", "started_at"])
+        keys = ["route_no", "started_at"]
+        self._chains = KeyedTable(spark, f"{output}/chains", schema, keys, sorted_by=["started_at"])
 
     def job(self, raw: DataFrame) -> StreamJob:
         events = incident_events(raw, "route_no").select("route_no", "event_time", "delay_minutes")
@@ -121,8 +123,9 @@ class RouteDisruptions:
     def _merge(self, events: DataFrame, batch_id: int) -> None:
         measures = [F.expr("count(*) AS events"), F.expr("sum(delay_minutes) AS total_delay")]
         with cached(slot_spans(events, ["route_no"], self._gap_minutes, *measures)) as arrived:
-            earliest = arrived.selectExpr("coalesce(unix_millis(min(started_at)), 0)").first()[0]
-            within_reach = f"ended_at >= timestamp_millis({earliest - self._gap_minutes * MINUTE_MILLIS})"
+            # A slot may last one gap beyond the day on which it starts, and reaches one gap further.
+            margin = 2 * self._gap_minutes * MINUTE_MILLIS
+            within_reach = overlaps_sql("started_at", "ended_at", day_ranges(arrived, "started_at"), margin)
             stored = self._chains.lookup(arrived.select("route_no"), before=batch_id, where=within_reach)
             spans = arrived.unionByName(stored, allowMissingColumns=True).withColumn("is_new", F.isnotnull("slot"))
             in_order = Window.partitionBy("route_no", "session_no").orderBy("started_at", "is_new")

@@ -13,8 +13,10 @@ from latebell.operators.reconcile import beyond
 from latebell.operators.reports import boro_averages
 from latebell.operators.scorecard import company_scores
 from latebell.operators.sketches import frequent_combinations
+from latebell.operators.windows import day_ranges, overlaps_sql
 from latebell.plans.definitions import named_queries
-from latebell.settings import DAILY, DEFAULT_SETTINGS
+from latebell.session import with_settings
+from latebell.settings import DAILY, DAY_MILLIS, DEFAULT_SETTINGS
 from latebell.sources.tables import read_table
 from latebell.sources.text_files import read_record_lines
 from latebell.workspace import lookup_table
@@ -67,6 +69,24 @@ def test_a_lookup_table_is_broadcast_only_if_measured_small(spark, final_plan, m
     assert join in final_plan(spark.range(1000).join(lookup_table(spark.range(50), max_bytes), "id"))
 
 
+def test_rivals_in_a_ranking_are_not_shuffled_by_window(spark, odd_data, final_plan):
+    as_if_large = with_settings(spark.range(0), {"spark.sql.autoBroadcastJoinThreshold": "-1"}).sparkSession
+    plan = final_plan(named_queries()["rank_movement_weekly"](as_if_large, odd_data))
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
+
+
+@pytest.mark.parametrize(
+    ("days", "most", "ranges"),
+    [([], 3, []), ([9, -1, 0, 0, 2], 5, [(-1, 1), (2, 3), (9, 10)]), ([9, -1, 0, 2], 2, [(-1, 3), (9, 10)])],
+)
+def test_touched_days_reach_the_scan_as_few_ranges(spark, odd_data, final_plan, days, most, ranges):
+    times = spark.createDataFrame([(day * DAY_MILLIS + 5,) for day in days], "millis BIGINT")
+    found = day_ranges(times.selectExpr("timestamp_millis(millis) AS moment"), "moment", most)
+    assert found == [(low * DAY_MILLIS, high * DAY_MILLIS) for low, high in ranges]
+    lines = read_table(spark, odd_data, "delay_lines").where(overlaps_sql("received_at", "received_at", found))
+    assert ("PushedFilters: [Or(" if days else "LocalTableScan") in final_plan(lines)
+
+
 def test_a_report_scans_raw_exports_once_and_joins_nothing(spark, tmp_path, final_plan):
     raw = readable_records(read_record_lines(spark, write_file(tmp_path / "export.csv", EXPORT)))
     plan = final_plan(boro_averages(incident_events(raw, "boro", "delay_minutes"), DAILY))
