@@ -28,6 +28,7 @@ _LOCAL_CHECKPOINTS = {
 
 STATE_PARTITIONS_SETTING = "spark.latebell.statePartitions"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_ADAPTIVE = "spark.sql.adaptive.enabled"
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -59,6 +60,25 @@ def store_totals(table: KeyedTable, changed: DataFrame, batch_id: int) -> None:
         table.upsert(batch_id, changed)
 
 
+def _adaptive(sink: BatchSink) -> BatchSink:
+    """Let `sink` size its shuffles and files by the batch rather than by the number of state partitions.
+
+    Spark turns adaptive execution off in the private session of a stateful stream. The stateful part of a batch
+    is planned before its sink is called, so the setting can be on for as long as that call lasts.
+    """
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf
+        before = conf.get(_ADAPTIVE)
+        conf.set(_ADAPTIVE, "true")
+        try:
+            sink(batch, batch_id)
+        finally:
+            conf.set(_ADAPTIVE, before)
+
+    return run
+
+
 class EndOfInput:
     """A side channel that closes all windows of a stream.
 
@@ -128,4 +148,6 @@ class StreamJob:
         batches = {"spark.sql.streaming.noDataMicroBatches.enabled": str(emit_closed_windows).lower()}
         writer = with_settings(self.rows, {**storage, **batches, **self.conf}).writeStream.trigger(**trigger)
         writer = writer.outputMode(self.mode).option("checkpointLocation", f"{self.output}/checkpoint")
-        return writer.foreachBatch(self.sink).start() if callable(self.sink) else writer.start(self.sink, "parquet")
+        if callable(self.sink):
+            return writer.foreachBatch(_adaptive(self.sink)).start()
+        return writer.start(self.sink, "parquet")

@@ -16,6 +16,7 @@ from latebell.operators.reports import average_report_rows
 from latebell.plans.streams.queries import live_feed_reports_stream
 from latebell.settings import DAY_MILLIS, HOUR_MILLIS, Grid, ReportSettings
 from latebell.sources.folders import Folder
+from latebell.sources.keyed_table import KeyedTable
 from latebell.sources.tables import read_table, stream_as
 from latebell.sources.text_files import read_lines, stream_lines
 from latebell.streaming.combined import JoinedFeeds, RevisedReports
@@ -161,6 +162,31 @@ def test_a_crash_after_publishing_repeats_no_line(spark, tmp_path, feed, deliver
     assert sorted(entry.name for entry in (tmp_path / "out/lines").iterdir()) == ["batch=1"]
 
 
+def test_a_small_batch_is_one_file_however_many_partitions_hold_the_state(spark, tmp_path, feed, deliver):
+    deliver(*(f"{at(day, 7)} rain" for day in range(1, 31)))
+    RankingReportStream(spark, str(tmp_path / "out")).job(feed).catch_up()
+    (file,) = (tmp_path / "out/lines").rglob("part-*")
+    assert file.read_text().splitlines() == [f"{day:02}-01-1970,AM,rain,1,PM," for day in range(1, 30)]
+
+
+def test_a_late_incident_looks_up_only_the_chains_near_its_day(spark, tmp_path, monkeypatch):
+    lookup, looked_up = KeyedTable.lookup, []
+
+    def recording(*args, **options) -> DataFrame:
+        looked_up.append(lookup(*args, **options))
+        return looked_up[-1]
+
+    monkeypatch.setattr(KeyedTable, "lookup", recording)
+    disruptions, inbox = RouteDisruptions(spark, str(tmp_path / "out")), str(tmp_path / "incidents")
+    for times in (["01T23:50", "05T12:00", "10T00:10"], ["02T00:20", "09T23:40"]):
+        rows = [("X1", f"2023-03-{moment}:00.0") for moment in times]
+        spark.createDataFrame(rows, "route_no STRING, occurred_on STRING").write.mode("append").parquet(inbox)
+        disruptions.job(stream_as(spark, inbox, "incidents")).catch_up()
+    assert sorted(started.day for (started,) in rows_of(looked_up[-1].select("started_at"))) == [1, 10]
+    chains = [(datetime(2023, 3, 1, 23, 50), 2), (datetime(2023, 3, 9, 23, 40), 2)]
+    assert_same_rows(disruptions.read().select("started_at", "events"), chains)
+
+
 def test_a_replay_is_one_query_in_a_session_of_its_own(spark, tmp_path, monkeypatch):
     lines = [(day, f"{at(day, 6)} rain") for day in (1, 2)]
     report, change, changed = RankingReportStream(spark, str(tmp_path / "out")), RuntimeConfig.set, []
