@@ -20,7 +20,7 @@ def spark(tmp_path_factory):
         "spark.sql.codegen.cache.maxEntries": "2000",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
-    session = build_session("local[*]", conf)
+    session = build_session("local[*,2]", conf)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()
