@@ -1,8 +1,9 @@
 """WARC 1.1 archives with an index, and reading selected records by byte range.
 
 Each record is its own gzip member, so it can be read without the rest of its file. Writing yields the
-file, offset, length, URL and digest of every record. Reading starts from any selection of those index
-rows, sorts them by position and fetches neighbouring records with one request.
+file, offset, length, URL and digest of every record, and one scan yields them for archives from elsewhere.
+Reading starts from any selection of those index rows, sorts them by position and fetches neighbouring
+records with one request.
 
 An archive folder holds `archives/*.warc.gz` and the Parquet table `index`. A file gets its name, the
 hash of its content, only when it is complete, and Spark commits the index. A task that is lost and runs
@@ -41,6 +42,7 @@ _BLANK_LINE = b"\r\n\r\n"
 _GZIP = 31
 _MAX_FILE_RECORDS = 100_000
 _STRETCH_BYTES = 16 << 20
+_SCAN_BYTES = 32 << 10
 
 
 def _uri(url: str | None) -> str:
@@ -59,7 +61,7 @@ def _record(page: dict, date: str) -> bytes:
         "WARC-Type": page["record_type"],
         "WARC-Record-ID": _RECORD_ID.format(page["page_id"]),
         "WARC-Date": date,
-        "WARC-Target-URI": _uri(page["url"]),
+        "WARC-Target-URI": page["url"],
         "WARC-Payload-Digest": f"sha256:{page['payload_digest']}",
         "Content-Type": "application/http; msgtype=response",
     }
@@ -74,22 +76,30 @@ def _record(page: dict, date: str) -> bytes:
     return packer.compress("\r\n".join(lines).encode() + _BLANK_LINE + block + _BLANK_LINE) + packer.flush()
 
 
-def _parsed(member: bytes) -> dict:
-    """The fields of a compressed record. Damaged bytes fail the gzip checksum and raise an error."""
-    header, _, rest = zlib.decompress(member, wbits=_GZIP).partition(_BLANK_LINE)
-    fields = dict(line.split(": ", 1) for line in header.decode().split("\r\n")[1:])
+def _parsed(record: bytes) -> dict:
+    """The fields of a record by any writer: names may be in any case, and values may be folded over lines."""
+    header, _, rest = record.partition(_BLANK_LINE)
+    version, *lines = re.sub(r"\r\n[ \t]+", " ", header.decode(errors="replace")).split("\r\n")
+    fields = {name.lower(): value.strip(" \t") for name, _, value in (line.partition(":") for line in lines)}
+    length = int(fields.get("content-length", 0))
+    if not version.startswith("WARC/") or length > len(rest) or rest[length:].strip():
+        raise ValueError("each gzip member of an archive must hold exactly one WARC record")
 
     def page_id(name: str) -> int | None:
-        return int(fields[name].rstrip(">").rpartition(":")[2]) if name in fields else None
+        found = re.fullmatch(_RECORD_ID.format(r"(-?\d+)"), fields.get(name, ""))
+        return int(found[1]) if found else None
 
-    payload = rest[: int(fields["Content-Length"])].partition(_BLANK_LINE)[2]
+    is_http = fields.get("content-type", "").lower().startswith("application/http")
+    payload = rest[:length].partition(_BLANK_LINE)[2] if is_http else rest[:length]
+    digest = fields.get("warc-payload-digest", "").removeprefix("sha256:") or None
+    is_revisit = fields["warc-type"] == "revisit"
     return {
-        "page_id": page_id("WARC-Record-ID"),
-        "url": fields["WARC-Target-URI"],
-        "payload_digest": fields["WARC-Payload-Digest"].removeprefix("sha256:"),
-        "record_type": fields["WARC-Type"],
-        "refers_to": page_id("WARC-Refers-To"),
-        "payload": payload if fields["WARC-Type"] == "response" else None,
+        "page_id": page_id("warc-record-id"),
+        "url": fields.get("warc-target-uri"),
+        "payload_digest": digest if digest or is_revisit else hashlib.sha256(payload).hexdigest(),
+        "record_type": fields["warc-type"],
+        "refers_to": page_id("warc-refers-to"),
+        "payload": None if is_revisit else payload,
     }
 
 
@@ -99,7 +109,7 @@ def _write_file(pages: Iterator[dict], folder_uri: str, date: str, file_bytes: i
     draft, content, offset, entries = f"{folder}/.{uuid.uuid4().hex}.open", hashlib.sha256(), 0, []
     with store.open_output_stream(draft, compression=None, buffer_size=1 << 20) as file:
         for page in itertools.islice(pages, _MAX_FILE_RECORDS):
-            page["payload_digest"] = hashlib.sha256(page["payload"]).hexdigest()
+            page |= {"url": _uri(page["url"]), "payload_digest": hashlib.sha256(page["payload"]).hexdigest()}
             member = _record(page, date)
             file.write(member)
             content.update(member)
@@ -130,7 +140,7 @@ def write_archives(
     """Archive `page_id, url, html` in the new folder `path` and return its index.
 
     Of equal payloads of at least `min_revisit_bytes`, the smallest id is the response and the others
-    revisit it. Null html is an empty payload, and a record without a URL names `about:blank`. Rows
+    revisit it. Null html is an empty payload, and a page without a URL is filed as `about:blank`. Rows
     without an id are left out, rows that share one count as the one with the greatest html and URL,
     and an empty table gives an empty index. A record is never split, however long it is.
     """
@@ -153,6 +163,44 @@ def write_archives(
     return read_index(spark, path)
 
 
+def _scanned(store: FileSystem, folder: str, name: str) -> Iterator[dict]:
+    """The index rows of a file, of which only one record is held at a time."""
+    offset, unread = 0, b""
+    with store.open_input_stream(f"{folder}/{name}", compression=None, buffer_size=1 << 20) as file:
+        while unread := unread or file.read(_SCAN_BYTES):
+            unpacker, pieces, length = zlib.decompressobj(_GZIP), [], 0
+            while not unpacker.eof:
+                if not (unread := unread or file.read(_SCAN_BYTES)):
+                    raise EOFError(f"{name} ends inside the record at offset {offset}")
+                pieces.append(unpacker.decompress(unread))
+                length += len(unread) - len(unpacker.unused_data)
+                unread = unpacker.unused_data
+            yield _parsed(b"".join(pieces)) | {"payload": None, "file": name, "offset": offset, "length": length}
+            offset += length
+
+
+def index_archives(spark: SparkSession, path: str) -> DataFrame:
+    """Write and return the index of a folder that has only `archives/*.warc.gz`, such as a crawler's output.
+
+    Files are scanned in parallel, and records of every type are listed. Those of other writers have no `page_id`
+    and keep the digest that they state, with its label. A folder without archives gives an empty index. A damaged
+    file, or one that was compressed as a whole, fails the job rather than lose records unnoticed.
+    """
+    archives = Folder(spark, f"{path}/archives")
+    folder_uri, schema = archives.uri, arrow_schema(INDEX)
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, folder = _opened(folder_uri)
+        names = (name for batch in batches for name in batch["file"].to_pylist())
+        waiting = (entry for name in names for entry in _scanned(store, folder, name))
+        while entries := list(itertools.islice(waiting, _MAX_FILE_RECORDS)):
+            yield pa.RecordBatch.from_pylist(entries, schema)
+
+    files = spark.read.load(archives.path, "binaryFile", pathGlobFilter="*.warc.gz")
+    files.selectExpr("substring_index(path, '/', -1) AS file").mapInArrow(scan, INDEX).write.parquet(f"{path}/index")
+    return read_index(spark, path)
+
+
 def read_index(spark: SparkSession, path: str) -> DataFrame:
     """One row per record of the archive folder `path`. Filter or join it to choose what `read_records` fetches."""
     return spark.read.schema(INDEX).parquet(f"{path}/index")
@@ -176,7 +224,7 @@ def coalesced(spans: Iterable[tuple[int, int]], max_gap: int, max_bytes: int) ->
 def read_records(selection: DataFrame, path: str, max_gap: int = 64 << 10, read_bytes: int = 2 << 20) -> DataFrame:
     """The record behind each selected index row, with every field as it is read from the archive.
 
-    The payload of a revisit is null: it is that of the page in `refers_to`.
+    The payload of a revisit is null; `read_payloads` looks it up. Damaged bytes fail the gzip checksum and the job.
     """
     folder_uri = Folder(selection.sparkSession, f"{path}/archives").uri
     schema = arrow_schema(RECORDS)
@@ -189,9 +237,23 @@ def read_records(selection: DataFrame, path: str, max_gap: int = 64 << 10, read_
                 for spans in coalesced((row[1:] for row in rows), max_gap, read_bytes):
                     origin = spans[0][0]
                     data = file.read_at(spans[-1][1] - origin, origin)
-                    records = [_parsed(data[start - origin : end - origin]) for start, end in spans]
-                    yield pa.RecordBatch.from_pylist(records, schema)
+                    records = (zlib.decompress(data[start - origin : end - origin], _GZIP) for start, end in spans)
+                    yield pa.RecordBatch.from_pylist(list(map(_parsed, records)), schema)
 
     spans = selection.selectExpr("file", "offset", "offset + length AS end")
     stretches = spans.repartition("file", F.expr(f"offset div {_STRETCH_BYTES}"))
     return stretches.sortWithinPartitions("file", "offset").mapInArrow(read, RECORDS)
+
+
+def read_payloads(selection: DataFrame, path: str) -> DataFrame:
+    """`page_id, url, payload` for each selected index row, also for a revisit whose response is not selected.
+
+    Each different payload is fetched once. It is null if no record of the folder holds it.
+    """
+    wanted = selection.select("page_id", "url", "payload_digest")
+    holders = read_index(selection.sparkSession, path).where("record_type != 'revisit'")
+    places = holders.groupBy("payload_digest").agg(F.expr("min(struct(file, offset, length)) AS place"))
+    needed = places.join(wanted.select("payload_digest").distinct(), "payload_digest").select("place.*")
+    payloads = read_records(needed, path).select("payload_digest", "payload")
+    # Spark estimates the payloads' size from that of their index rows, and would broadcast them.
+    return wanted.join(payloads.hint("merge"), "payload_digest", "left").drop("payload_digest")

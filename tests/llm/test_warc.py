@@ -2,12 +2,13 @@
 
 import gzip
 import re
+import shutil
 from hashlib import sha256
 
 import pytest
 
 from latebell.llm.queries import archived_pages
-from latebell.llm.warc import coalesced, read_records, write_archives
+from latebell.llm.warc import coalesced, index_archives, read_payloads, read_records, write_archives
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_its_sql, with_clashing_columns
 
@@ -66,6 +67,53 @@ def test_the_files_are_plain_sequences_of_records_and_the_index_tiles_them(archi
         assert end == len(content)
 
 
+def test_a_revisit_gets_the_payload_of_a_response_outside_the_selection(archive):
+    folder, index = archive
+    found = read_payloads(with_clashing_columns(index.where("page_id IN (1, 2, 4)")), str(folder))
+    assert_same_rows(found.select("page_id", "payload"), [(1, "é".encode() * 50), (2, b""), (4, b"x" * 99)])
+
+
+def test_a_scan_restores_the_index_that_writing_gave(spark, archive, tmp_path):
+    folder, index = archive
+    shutil.copytree(folder / "archives", tmp_path / "copy é/archives")
+    assert_same_rows(index_archives(spark, str(tmp_path / "copy é")), index)
+
+
+def foreign_record(fields: str, block: bytes) -> bytes:
+    return f"WARC/1.0\r\n{fields}\r\ncontent-length:{len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+
+
+def crawl_with(folder, content: bytes) -> str:
+    (folder / "archives").mkdir()
+    (folder / "archives/crawl 1.warc.gz").write_bytes(content)
+    return str(folder)
+
+
+def test_archives_of_other_writers_are_indexed_and_read(spark, tmp_path):
+    http = "Content-Type: application/http\r\nWARC-Record-ID: <urn:uuid:1>\r\nWARC-Payload-Digest: sha1:AB"
+    records = [
+        foreign_record("warc-type: warcinfo", b"a\r\n\r\nb"),
+        foreign_record(f"WARC-Type: response\r\nWARC-Target-URI:\r\n\thttp://a/\r\n{http}", b"HTTP/2 200\r\n\r\n\xff"),
+        foreign_record(f"WARC-Type: revisit\r\nWARC-Target-URI: http://b/\r\n{http}", b""),
+        foreign_record("WARC-Type: revisit\r\nWARC-Target-URI: http://c/", b""),
+    ]
+    path = crawl_with(tmp_path, b"".join(map(gzip.compress, records)))
+    payloads = {None: b"a\r\n\r\nb", "http://a/": b"\xff", "http://b/": b"\xff", "http://c/": None}
+    assert_same_rows(read_payloads(index_archives(spark, path), path), [(None, *row) for row in payloads.items()])
+
+
+def test_an_empty_file_gives_an_empty_index(spark, tmp_path):
+    assert index_archives(spark, crawl_with(tmp_path, b"")).isEmpty()
+
+
+@pytest.mark.parametrize(("records", "end", "complaint"), [(1, -3, "ends inside"), (2, None, "exactly one")])
+def test_a_cut_file_or_one_compressed_as_a_whole_is_refused(spark, tmp_path, records, end, complaint):
+    # The damage is made up for the test.
+    content = gzip.compress(foreign_record("WARC-Type: resource", b"a") * records)[:end]
+    with pytest.raises(Exception, match=complaint):
+        index_archives(spark, crawl_with(tmp_path, content))
+
+
 def test_an_existing_folder_is_refused(spark, archive):
     with pytest.raises(FileExistsError):
         write_archives(spark.createDataFrame([], "page_id BIGINT, url STRING, html STRING"), str(archive[0]))
