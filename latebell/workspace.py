@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+MAX_BROADCAST_SETTING = "spark.latebell.maxBroadcastBytes"
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
@@ -57,11 +58,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def lookup_table(rows: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+def lookup_table(rows: DataFrame, max_bytes: int | None = None) -> DataFrame:
     """Prepare `rows` as the small side of a join: checkpointed, and broadcast if measured to be small.
 
     A larger table is joined by a shuffle of both sides, whose skewed partitions adaptive execution splits.
+    The limit is `max_bytes`, or else the session's `spark.latebell.maxBroadcastBytes`, or else 64 MB.
     """
+    if max_bytes is None:
+        max_bytes = int(rows.sparkSession.conf.get(MAX_BROADCAST_SETTING, str(MAX_BROADCAST_BYTES)))
     table = checkpointed(rows)
     measured = table.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return table.hint("broadcast") if measured <= max_bytes else table.hint("merge")

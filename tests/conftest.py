@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from latebell.session import build_session
+from latebell.workspace import MAX_BROADCAST_SETTING
 from tests.odd_tables import write_empty_tables, write_tables_with_odd_rows
 
 
@@ -26,6 +27,18 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark):
+    """A session that plans as for a large input: nothing is small enough to broadcast, and partitions stay apart."""
+    session = spark.newSession()
+    session.conf.set(MAX_BROADCAST_SETTING, "-1")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "37")
+    return session
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     if "TEST_DATA_DIR" not in os.environ:
