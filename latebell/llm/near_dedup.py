@@ -16,13 +16,14 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from latebell.llm.batches import bounds_of, text_slices
 from latebell.llm.rows import identified_texts, kept_documents, with_totals
 from latebell.llm.shingles import (
     Resemblance,
+    band_tags,
     distinct,
     fast_sketches,
     hashed_sets,
@@ -37,34 +38,39 @@ BLOCK_DOCS = 256
 _WORDS_PER_DOC = 2048
 _GUESTS = 3
 _FINDS_IN_MEMORY = 1 << 20
+_SKETCHED = "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, sketch BINARY, tags BINARY, parities BINARY, load BIGINT"
 
 
 def _sketched(texts: DataFrame, rule: Resemblance) -> DataFrame:
-    """`doc_id, n_shingles, set_key, sketch, parities` and the `load` of a text on a block, in ordinary documents."""
+    """`doc_id, n_shingles, set_key, sketch, tags, parities` and a text's `load` on a block, in ordinary documents."""
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             words = lower_words(batch["text"])
             sets = hashed_sets(words, rule.shingle_words)
+            sketches = fast_sketches(sets, rule.coordinates)
             columns = {
                 "doc_id": batch["doc_id"],
                 "n_shingles": [len(own) for own in sets],
                 "set_key": [xxhash.xxh3_128_digest(own) for own in sets],
-                "sketch": [row.tobytes() for row in fast_sketches(sets, rule.coordinates)],
+                "sketch": [row.tobytes() for row in sketches.astype(np.uint8)],
+                "tags": [row.tobytes() for row in band_tags(sketches, rule)],
                 "parities": [parity_bits(own).tobytes() for own in sets],
                 "load": words.counts // _WORDS_PER_DOC + 1,
             }
             yield pa.record_batch(columns)
 
-    schema = "doc_id BIGINT, n_shingles BIGINT, set_key BINARY, sketch BINARY, parities BINARY, load BIGINT"
-    return texts.mapInArrow(sketch, schema)
+    return texts.mapInArrow(sketch, _SKETCHED)
 
 
 def _bucket_members(sets: DataFrame, rule: Resemblance) -> DataFrame:
     """`bucket, doc_id, first_id` for the buckets with more than one document."""
-    width = rule.band_width
-    keys = (F.xxhash64(F.lit(band), F.substring("sketch", band * width + 1, width)) for band in range(rule.bands))
-    banded = sets.select("doc_id", F.explode(F.array(*keys)).alias("bucket"))
+    widths = {"sketch": rule.band_width, "tags": rule.tag_bytes}
+
+    def bucket(band: int) -> Column:
+        return F.xxhash64(F.lit(band), *(F.substring(name, band * width + 1, width) for name, width in widths.items()))
+
+    banded = sets.select("doc_id", F.explode(F.array(*map(bucket, range(rule.bands)))).alias("bucket"))
     ends = F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id")
     return with_totals(banded, ["bucket"], *ends, having="first_id < last_id").drop("last_id")
 
@@ -162,7 +168,7 @@ def _further_tiles(groups: DataFrame, rule: Resemblance) -> DataFrame:
 def _set_components(sets: DataFrame, texts: DataFrame, rule: Resemblance, block_docs: int) -> DataFrame:
     members = checkpointed(_bucket_members(sets, rule))
     homes = members.groupBy("doc_id").agg(F.min("first_id").alias("home"))
-    placed = _dealt(homes.join(sets.drop("set_key"), "doc_id"), "home", block_docs)
+    placed = _dealt(homes.join(sets.drop("set_key", "tags"), "doc_id"), "home", block_docs)
     texts = stored(texts.join(lookup_table(placed.select("doc_id")), "doc_id", "left_semi"), "candidate-texts")
     found = checkpointed(_components(_links(_home_tiles(placed), texts, rule)))
 
@@ -185,7 +191,7 @@ def near_duplicates(docs: DataFrame, rule: Resemblance = Resemblance(), block_do
     """
     texts = identified_texts(docs)
     sketches = stored(_sketched(texts, rule), "sketches")
-    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "sketch", "parities")
+    equal_sets = sketches.where("n_shingles > 0").groupBy("set_key", "n_shingles", "sketch", "tags", "parities")
     sets = stored(equal_sets.agg(F.min("doc_id").alias("doc_id"), F.max("load").alias("load")), "shingle-sets")
     components = sets.join(_set_components(sets, texts, rule, block_docs), "doc_id", "left")
     classes = components.selectExpr("set_key", "coalesce(component, doc_id) AS component")

@@ -13,7 +13,9 @@ from latebell.llm.batches import GOLDEN, Words, mixed, ranges, run_bounds, split
 _EMPTY = np.uint64(2**64 - 1)
 _DRAW_BITS = 40
 _PARITY_BITS = 2048
+_BANDING_RISK = 2e-7
 _SCREENING_RISK = 1e-7
+_BUCKET_BYTES = 7
 _COLUMNS_AT_ONCE = 4096
 
 
@@ -21,22 +23,39 @@ _COLUMNS_AT_ONCE = 4096
 class Resemblance:
     """Texts resemble each other if their sets of shingles have a Jaccard similarity of at least `percent`.
 
-    A pair with similarity s shares no band with a chance of about (1 - s ** band_width) ** bands: one in
-    eight million at the default threshold, and far less above it. A lower threshold needs narrower bands.
+    A pair with similarity s shares no band with a chance of about (1 - s ** band_width) ** bands. The sketch's
+    `coordinates` are cut into the widest bands that keep this under 2e-7 at the threshold: 40 of 5 by default.
+    A threshold that is too low for any bands is refused; it needs more coordinates.
     """
 
     shingle_words: int = 5
     percent: int = 80
-    bands: int = 40
-    band_width: int = 5
+    coordinates: int = 200
+
+    def __post_init__(self) -> None:
+        if self.shingle_words < 1 or not 0 < self.percent <= 100:
+            raise ValueError("a shingle needs at least one word, and the threshold must be from 1 to 100 percent")
+        if not self.band_width:
+            raise ValueError(f"{self.coordinates} coordinates would miss pairs that share {self.percent} percent")
 
     def holds(self, common: np.ndarray, size: np.ndarray, other_size: np.ndarray) -> np.ndarray:
         """Whether two sets of these sizes with so many shingles in `common` resemble each other."""
         return 100 * common >= self.percent * (size + other_size - common)
 
     @property
-    def coordinates(self) -> int:
-        return self.bands * self.band_width
+    def band_width(self) -> int:
+        def risk(width: int) -> float:
+            return (1 - (self.percent / 100) ** width) ** (self.coordinates // width)
+
+        return max((width for width in range(1, self.coordinates + 1) if risk(width) <= _BANDING_RISK), default=0)
+
+    @property
+    def bands(self) -> int:
+        return self.coordinates // self.band_width
+
+    @property
+    def tag_bytes(self) -> int:
+        return max(_BUCKET_BYTES - self.band_width, 1)
 
     @property
     def least_agreement(self) -> int:
@@ -77,7 +96,7 @@ def hashed_sets(words: Words, length: int) -> list[np.ndarray]:
 
 
 def fast_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
-    """One row of `size` bytes per set (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
+    """One row of `size` values per set (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
 
     In each round every element is hashed to a bin and a value, and a bin keeps the least value of the
     earliest round that reached it. Round `size + b` sends all elements to bin `b`, so every bin fills.
@@ -96,7 +115,18 @@ def fast_sketches(sets: list[np.ndarray], size: int) -> np.ndarray:
         np.minimum.at(bins.reshape(-1), (owners * size + places.view(np.int64)).ravel(), values.ravel())
         unfilled = (bins == _EMPTY).any(axis=1)[owners]
         elements, owners, done = elements[unfilled], owners[unfilled], done + len(rounds)
-    return bins.astype(np.uint8)
+    return bins
+
+
+def band_tags(sketches: np.ndarray, rule: Resemblance) -> np.ndarray:
+    """For each sketch and band, `rule.tag_bytes` of a hash of the band's full values.
+
+    Only one byte of each coordinate is stored. That estimates a similarity well, but among billions of texts
+    most would share five such bytes with a stranger. With its tag, a bucket is named by at least 56 bits.
+    """
+    banded = sketches[:, : rule.bands * rule.band_width].reshape(len(sketches), rule.bands, -1)
+    hashes = reduce(lambda so_far, values: mixed(so_far + values), np.moveaxis(banded, 2, 0), GOLDEN)
+    return (hashes[:, :, None] >> np.arange(rule.tag_bytes, dtype=np.uint64) * 8).astype(np.uint8)
 
 
 def parity_bits(elements: np.ndarray) -> np.ndarray:

@@ -8,17 +8,17 @@ import pytest
 
 from latebell.llm.near_dedup import drop_near_duplicates, near_duplicates
 from latebell.llm.queries import near_duplicate_components
-from latebell.llm.shingles import Resemblance, fast_sketches, parity_bits
+from latebell.llm.shingles import Resemblance, band_tags, fast_sketches, parity_bits
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import assert_matches_its_sql, documents, words
 
 
-def components_by_hand(texts: list[list[str]], length: int) -> list[tuple]:
+def components_by_hand(texts: list[list[str]], length: int, percent: int = 80) -> list[tuple]:
     sets = [{tuple(text[at : at + length]) for at in range(max(len(text) - length, 0) + 1)} for text in texts]
     labels = list(range(len(sets)))
     for a, b in itertools.combinations(range(len(sets)), 2):
         shared = len(sets[a] & sets[b])
-        if labels[a] != labels[b] and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
+        if labels[a] != labels[b] and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
             low, high = sorted((labels[a], labels[b]))
             labels = [low if label == high else label for label in labels]
     return [(doc_id, len(sets[doc_id]), label, doc_id == label) for doc_id, label in enumerate(labels)]
@@ -39,10 +39,39 @@ def test_sketches_estimate_similarity_and_pairs_at_the_threshold_become_candidat
 def test_a_single_element_fills_every_coordinate_whatever_else_is_in_the_batch():
     singles = [np.array([element], np.uint64) for element in range(200)]
     sketches = fast_sketches([*singles, np.arange(9000, dtype=np.uint64)], 128)
-    assert (sketches[:-1] == 255).mean() < 2 / 256
+    assert (sketches != 2**64 - 1).all()
     assert (fast_sketches(singles[7:8], 128) == sketches[7]).all()
 
 
+def test_tags_keep_strangers_out_of_a_bucket_and_equal_bands_in_it():
+    rule = Resemblance(percent=50)
+    sketches = fast_sketches(list(np.random.default_rng(0).integers(2**64, size=(2000, 30), dtype=np.uint64)), 200)
+    stored_bytes, tags = sketches.astype(np.uint8)[:, : rule.band_width], band_tags(sketches, rule)[:, 0]
+    assert len(np.unique(stored_bytes, axis=0)) < 2000 == len(np.unique(np.hstack([stored_bytes, tags]), axis=0))
+    sketches[:, rule.band_width :] += 1
+    assert (band_tags(sketches, rule)[:, 0] == tags).all()
+
+
+@pytest.mark.parametrize(("percent", "shape"), [(20, (200, 1)), (50, (100, 2)), (80, (40, 5)), (100, (1, 200))])
+def test_bands_follow_the_threshold(percent, shape):
+    rule = Resemblance(percent=percent)
+    assert (rule.bands, rule.band_width) == shape
+
+
+@pytest.mark.parametrize("settings", [{"percent": 5}, {"percent": 101}, {"coordinates": 4}, {"shingle_words": 0}])
+def test_a_rule_that_would_lose_pairs_is_refused(settings):
+    with pytest.raises(ValueError):
+        Resemblance(**settings)
+
+
+def test_no_pair_is_lost_right_at_a_low_threshold(spark):
+    rng = random.Random(2)
+    texts = [text[:length] for text in (words(rng, 44) for _ in range(60)) for length in (44, 24)]
+    found = near_duplicates(documents(spark, enumerate(map(" ".join, texts))), Resemblance(percent=50))
+    assert_same_rows(found, components_by_hand(texts, 5, percent=50))
+    assert found.where("kept").count() == 60
+
+
 @pytest.mark.parametrize(("unshared", "at_least"), [(0, 0), (40, 36), (400, 300), (40_000, 900)])
 def test_parity_bits_never_overstate_a_difference(unshared, at_least):
     elements = np.random.default_rng(0).integers(2**64, size=50_000, dtype=np.uint64)
