@@ -9,17 +9,19 @@ from collections.abc import Collection, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from latebell.llm.batches import lists_of, text_slices
 from latebell.llm.crf import Chains, LanguageModel, train
+from latebell.sources.sinks import write_table
 from latebell.workspace import checkpointed, lookup_table
 
 UNDETERMINED = "und"
 SAMPLE_ROWS = 4000
 SAMPLE_CHARS = 2000
 MIN_SCORE = 0.5
+_MATRICES = ("listed", "spelling_weights", "lexicon_weights", "transition_weights")
 _VERDICT = "lang STRING, score DOUBLE, spans ARRAY<STRUCT<lang: STRING, start: BIGINT, end: BIGINT>>"
 
 
@@ -45,6 +47,22 @@ def fit_language_model(
     return train(pa.array(texts or [""]), languages or [UNDETERMINED], seed)
 
 
+def write_language_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Store a model as a Parquet table of one row, so that it can label corpora that have no labels of their own."""
+    row = {"languages": model.languages, "lexicon": model.lexicon.to_pylist()}
+    names = {name: pa.array([values], pa.list_(pa.string())) for name, values in row.items()}
+    matrices = {name: pa.array([getattr(model, name).ravel()]) for name in _MATRICES}
+    write_table(spark.createDataFrame(pa.table(names | matrices)), path)
+
+
+def read_language_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that `write_language_model` has stored."""
+    table = spark.read.parquet(path).toArrow()
+    languages = table["languages"][0].as_py()
+    matrices = {name: table[name][0].values.to_numpy().reshape(-1, len(languages)) for name in _MATRICES}
+    return LanguageModel(languages, table["lexicon"][0].values, **matrices)
+
+
 def _verdicts(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     chains, places = Chains.of(texts)
     names, sizes = pa.array([*model.languages, UNDETERMINED]), np.diff(chains.bounds)
