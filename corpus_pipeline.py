@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All but the
 last return rows of `documents`. Columns beyond those are passed over, and an empty table stays empty.
+
+As a script, it takes a data folder and an output folder, and resumes a run that was interrupted.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,8 @@ from latebell.llm.mixing import cyclic_weights, mix_sources
 from latebell.llm.near_dedup import drop_near_duplicates
 from latebell.llm.rows import DOCUMENT_COLUMNS, read_corpus_table
 from latebell.llm.shingles import Resemblance
+from latebell.session import build_session
+from latebell.sources.folders import Folder
 from latebell.workspace import stored
 
 
@@ -69,3 +75,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> DataFrame:
+    """Like `run`, but keep each stage's table as `<output>/<stage>`, and go on after the last one that is there.
+
+    A table appears whole or not at all, so losing the application costs one stage at most. An output folder
+    belongs to one data folder, which must not change between the attempts.
+    """
+    folder, source = Folder(spark, output).create(), Folder(spark, sf_dir).uri
+    docs = read_corpus_table(spark, sf_dir, "documents")
+    folder.write_note("_input", source)
+    if (earlier := folder.read_note("_input")) != source:
+        raise FileExistsError(f"{output} holds a run on {earlier}")
+    for name, stage in STAGES:
+        table = Folder(spark, folder.child(name))
+        if not table.exists():
+            draft = table.hidden_sibling("draft")
+            stage(spark, docs, sf_dir).write.parquet(draft.path, compression="zstd")
+            draft.move_to(table.path)
+        docs = spark.read.parquet(table.path)
+    return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="From raw documents to token ids for training.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a folder for the table of each stage; give it again to resume")
+    args = parser.parse_args()
+    run_into(build_session(), args.data_dir, args.output)

@@ -47,3 +47,24 @@ def test_empty_tables_give_no_rows(spark, data_root, tmp_path, query):
     for table in ("documents.parquet", "pages.parquet", "embeddings.parquet"):
         pq.write_table(pq.read_schema(data_root / "sf0.001" / table).empty_table(), tmp_path / table)
     assert query(spark, str(tmp_path)).collect() == []
+
+
+def test_an_interrupted_run_goes_on_with_the_stage_that_failed(spark, data_root, tmp_path, monkeypatch):
+    data_dir, calls = str(data_root / "sf0.001"), []
+
+    def stage(name: str, condition: str) -> tuple:
+        def apply(spark, docs, sf_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    first = stage("first", "doc_id < 9")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "assert_true(doc_id < 5) IS NULL")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run_into(spark, data_dir, str(tmp_path))
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, stage("second", "doc_id > 6")])
+    assert sorted(row.doc_id for row in corpus_pipeline.run_into(spark, data_dir, str(tmp_path)).collect()) == [7, 8]
+    assert calls == ["first", "second", "second"]
+    with pytest.raises(FileExistsError):
+        corpus_pipeline.run_into(spark, str(data_root / "sf0.01"), str(tmp_path))
