@@ -4,12 +4,16 @@ Each pass merges every node into the best-ranked node of its neighbourhood, whic
 a constant factor in expectation when ranks are random (Bögeholz, Brand and Todor, "In-database
 connected component analysis", 2020). Chains of any length therefore need few passes, and a node with
 very many neighbours is only ever aggregated. A finished component has no edges left and drops out.
+
+Passes are stored as tables, whose size Spark reads from their files. A checkpoint would inherit the estimate of
+its plan, the product of three joined sizes. Its digits would triple with each pass, and after a dozen passes
+multiplying them would take longer than all the work on the rows.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from latebell.workspace import checkpointed
+from latebell.workspace import stored
 
 
 def _representatives(edges: DataFrame, pass_no: int) -> DataFrame:
@@ -27,11 +31,11 @@ def _contracted(edges: DataFrame, merged: DataFrame) -> DataFrame:
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """`node, component` for every node of the edges `a, b`. A component is named after one of its nodes."""
-    edges = checkpointed(edges)
+    edges = stored(edges, "edges")
     merges = []
     while not edges.isEmpty():
-        merges.append(checkpointed(_representatives(edges, len(merges))))
-        edges = checkpointed(_contracted(edges, merges[-1]))
+        merges.append(stored(_representatives(edges, len(merges)), "merges"))
+        edges = stored(_contracted(edges, merges[-1]), "edges")
     labels = merges.pop() if merges else edges.selectExpr("a AS node", "b AS component")
     for merged in reversed(merges):
         followed = merged.join(labels.toDF("component", "later"), "component", "left")

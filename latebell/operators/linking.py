@@ -4,39 +4,42 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from latebell.operators.components import connected_components
-from latebell.operators.sessions import slot_spans, time_slot, with_session_numbers
-from latebell.workspace import checkpointed, lookup_table
+from latebell.operators.sessions import slot_spans, time_slot
+from latebell.settings import MINUTE_MILLIS
+from latebell.workspace import lookup_table, stored
 
 _CARRIER = ["is_bus", "carrier"]
 
 
 def _links(events: DataFrame, gap_minutes: int) -> DataFrame:
-    """Link each incident to the smallest id of its session on the bus and on the route: two edges at most."""
+    """Link each event to the id that opens its session on the bus and on the route: two edges at most."""
     uses = events.selectExpr(
         "incident_id", "event_time", "stack(2, true, bus_no, false, route_no) AS (is_bus, carrier)"
     ).where("carrier IS NOT NULL")
-    slots = slot_spans(
-        uses, _CARRIER, gap_minutes, F.expr("min(incident_id) AS low_id"), F.expr("max(incident_id) AS high_id")
-    )
-    session = Window.partitionBy(*_CARRIER, "session_no")
-    anchors = (
-        with_session_numbers(slots, _CARRIER, gap_minutes)
-        .withColumns({"low_id": F.min("low_id").over(session), "high_id": F.max("high_id").over(session)})
-        .where("low_id != high_id")
-        .select(*_CARRIER, "slot", "low_id")
-    )
-    anchored = uses.select("*", time_slot(gap_minutes)).join(lookup_table(anchors), [*_CARRIER, "slot"])
-    return anchored.where("incident_id != low_id").selectExpr("low_id AS a", "incident_id AS b").distinct()
+    measures = "min(incident_id) AS low_id", "max(incident_id) AS high_id", "count(*) > 2 AS crowded"
+    slots = slot_spans(uses, _CARRIER, gap_minutes, *map(F.expr, measures))
+    in_order = Window.partitionBy(*_CARRIER).orderBy("slot")
+    pause = F.unix_millis("started_at") - F.unix_millis(F.lag("ended_at").over(in_order))
+    opener = F.expr(f"IF(pause <= {gap_minutes * MINUTE_MILLIS}, NULL, low_id)")
+    anchor = F.last(opener, ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    anchored = slots.withColumn("pause", pause).withColumn("anchor", anchor).drop("pause", "started_at", "ended_at")
+    linked = stored(anchored.where("low_id != anchor OR high_id != anchor"), "linked-slots")
+    outer_ids = linked.selectExpr("anchor AS a", "explode(array(low_id, high_id)) AS b")
+    # Only the few slots that may hold an id between these two are joined back to their events.
+    crowded = lookup_table(linked.where("crowded AND low_id != high_id").select(*_CARRIER, "slot", "anchor"))
+    inner_ids = uses.select("*", time_slot(gap_minutes)).join(crowded, [*_CARRIER, "slot"])
+    return outer_ids.union(inner_ids.select("anchor", "incident_id")).where("a != b").distinct()
 
 
 def linked_groups(events: DataFrame, gap_minutes: int = 30) -> DataFrame:
     """For each incident id, the group that chains of links put it in: its smallest id, its size and its time span."""
-    events = checkpointed(events.select("incident_id", "event_time", "bus_no", "route_no"))
+    events = stored(events.select("incident_id", "event_time", "bus_no", "route_no"), "events")
     components = connected_components(_links(events, gap_minutes))
-    incidents = checkpointed(
+    incidents = stored(
         events.groupBy("incident_id")
         .agg(F.expr("min(event_time) AS started_at"), F.expr("max(event_time) AS ended_at"))
-        .join(components.withColumnRenamed("node", "incident_id"), "incident_id", "left")
+        .join(components.withColumnRenamed("node", "incident_id"), "incident_id", "left"),
+        "labelled-incidents",
     )
     linked = incidents.where("component IS NOT NULL")
     groups = linked.groupBy("component").agg(

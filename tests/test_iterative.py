@@ -2,14 +2,16 @@
 
 import itertools
 import random
+import re
 from collections import defaultdict
-from datetime import timedelta
+from datetime import datetime, timedelta
 from fractions import Fraction
 from statistics import fmean, pstdev
 
 from latebell.operators.clipping import clipped_means
 from latebell.operators.components import connected_components
 from latebell.operators.level_shifts import level_segments
+from latebell.operators.linking import linked_groups
 from latebell.operators.ordered import Sequences
 from latebell.plans.delays.queries import boro_delay_clipped_mean
 from latebell.plans.incidents.queries import linked_incident_groups
@@ -119,6 +121,28 @@ def test_connected_components(spark):
     assert sorted(map(sorted, found.values())) == sorted(map(sorted, components_by_hand(edges)))
 
 
+def test_size_estimates_do_not_compound_over_the_passes_of_a_chain(spark, capsys):
+    labels = connected_components(spark.range(20).selectExpr("id AS a", "id + 1 AS b"))
+    labels.explain("cost")
+    exponents = re.findall(r"sizeInBytes=[\d.]+(?:E\+(\d+))?", capsys.readouterr().out)
+    assert max(int(exponent or 0) for exponent in exponents) < 40
+    assert_same_rows(labels.groupBy("component").count().select("count"), [(21,)])
+
+
+def test_sessions_reach_across_slots_and_end_just_past_the_gap(spark):
+    gap, ancient = 30 * 60_000, -(10**13) * 5
+    rows = [(9, 1, "B", None), (8, 1 + gap, "B", None), (7, 1 + 2 * gap, "B", "R"), (6, 2 + 3 * gap, "B", None)]
+    rows += [(5, 2 * gap, None, "R"), (5, 2 * gap, None, "R"), (4, gap, None, "B"), (3, ancient, None, None)]
+    events = spark.createDataFrame(rows, "incident_id BIGINT, millis BIGINT, bus_no STRING, route_no STRING")
+    groups = {(5, 7, 8, 9): (1, 1 + 2 * gap), (6,): (2 + 3 * gap,) * 2, (4,): (gap, gap), (3,): (ancient, ancient)}
+    expected = [
+        (member, min(ids), len(ids), *(datetime(1970, 1, 1) + timedelta(milliseconds=millis) for millis in span))
+        for ids, span in groups.items()
+        for member in ids
+    ]
+    assert_same_rows(linked_groups(events.selectExpr("*", "timestamp_millis(millis) AS event_time")), expected)
+
+
 def test_linked_incidents(spark, odd_data):
     events = defined_rows("incident_clean_table", odd_data).to_pylist()
 
