@@ -11,10 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from latebell.session import with_settings
 from latebell.sources.folders import Folder
 
 _BATCH = "batch="
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-.*|_SUCCESS.*|_refused.*|_temporary|spark-staging-.*|\w+=.*)")
+# With a file open in each subfolder, a task writes its rows as they come and holds one small row group a file.
+# By default it would first sort all its rows by subfolder, as it still does with the rest once all writers are taken.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(16 * 1024 * 1024)}
 
 
 def _save(writer: DataFrameWriter, target: Folder) -> None:
@@ -33,7 +37,8 @@ def _save(writer: DataFrameWriter, target: Folder) -> None:
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a Parquet table and return a reader of what was written."""
-    _save(rows.write.format("parquet").partitionBy(*partition_by), Folder(rows.sparkSession, path))
+    source = with_settings(rows, _UNSORTED_WRITE) if partition_by else rows
+    _save(source.write.format("parquet").partitionBy(*partition_by), Folder(rows.sparkSession, path))
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

@@ -2,6 +2,7 @@
 
 import json
 from datetime import datetime
+from time import monotonic, sleep
 
 import pytest
 from pyspark.sql import functions as F
@@ -43,6 +44,24 @@ def test_each_row_has_one_outcome_per_report(spark, odd_data, tmp_path):
         assert_same_rows(written.select("incident_id", "occurred_on"), raw.select("incident_id", "occurred_on"))
 
 
+def test_outcomes_are_written_while_a_task_still_reads(spark, tmp_path):
+    one = raw_incidents(spark, [(1, 1, "2023-01-02T07:00:00.000", "", "Flat Tire", "5 min")])
+    begun = spark.sparkContext.accumulator(0)
+
+    def repeat_and_watch(batches):
+        for batch in batches:
+            yield from [batch.take([0] * 1000)] * 20
+        deadline = monotonic() + 20
+        while len(files := list(tmp_path.rglob("part-*"))) < 2 and monotonic() < deadline:
+            sleep(0.1)
+        begun.add(len(files))
+
+    rejected = validate_for_reports(one.coalesce(1).mapInArrow(repeat_and_watch, one.schema), str(tmp_path))
+    assert begun.value == 2
+    assert rejected.sparkSession is spark and spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+    assert_same_rows(rejected.groupBy("report", "cause").count(), [("delay", "boro", 20_000)])
+
+
 def test_ingested_records_are_stored_like_the_clean_table(spark, tmp_path):
     record = "y;7;t;B1;;Flat Tire;s;2023-01-02T07:00:00.1239;;South Isle;c;1/2 hr;3".split(";")
     raw = spark.createDataFrame([(7, record[0], *record[2:], 4)], SCHEMAS["incidents"])
