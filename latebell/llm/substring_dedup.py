@@ -84,7 +84,8 @@ def _tree_repeats(spans: DataFrame, window: int) -> DataFrame:
         found, starts, ends = repeats_in_spans(split_words(forest["span"]), leads, doc_ids, window)
         return pa.table({"doc_id": doc_ids[found], "start": origins[found] + starts, "end": origins[found] + ends})
 
-    return spans.groupBy("forest").applyInArrow(search, "doc_id BIGINT, start INT, end INT")
+    repeats = spans.groupBy("forest").applyInArrow(search, "doc_id BIGINT, start INT, end INT")
+    return repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("in_trees"))
 
 
 def _joined(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
@@ -93,10 +94,11 @@ def _joined(rows: DataFrame, totals: DataFrame, key: str) -> DataFrame:
 
 
 def _frequent_repeats(spans: DataFrame, window: int) -> DataFrame:
-    """The repeats under seeds that are too frequent for any task.
+    """Each document's list of repeats under seeds that are too frequent for any task.
 
     Equal spans are merged, and the prefixes of the others are lengthened to whole windows. The subtree under such
     a prefix is one deep node, whose earliest document an aggregation finds without ever gathering its leaves.
+    A document looks up each of its different spans once, however often a run like "a b a b ..." brings it back.
     Here alone, words go by their SHA-256 digest.
     """
     different = spans.groupBy("span").agg(F.min("doc_id").alias("first_doc"))
@@ -107,17 +109,15 @@ def _frequent_repeats(spans: DataFrame, window: int) -> DataFrame:
     dated = _joined(leaves, leaves.groupBy("node").agg(F.min("first_doc").alias("earliest")), "node")
     shifts = (F.expr(f"{pick}(shift) FILTER (WHERE earliest < first_doc) AS {pick}_shift") for pick in ("min", "max"))
     uses = spans.selectExpr("unhex(sha2(span, 256)) AS digest", "doc_id", "start", "length")
-    repeats = _joined(uses, dated.groupBy("digest", "first_doc").agg(*shifts), "digest").selectExpr(
+    lookups = uses.groupBy("digest", "doc_id", "length").agg(F.collect_list("start").alias("starts"))
+    parts = _joined(lookups, dated.groupBy("digest", "first_doc").agg(*shifts), "digest").selectExpr(
         "doc_id",
-        "start + IF(doc_id > first_doc, 0, min_shift) AS start",
-        f"start + IF(doc_id > first_doc, length, max_shift + {window}) AS end",
+        "starts",
+        "IF(doc_id > first_doc, 0, min_shift) AS low",
+        f"IF(doc_id > first_doc, length, max_shift + {window}) AS high",
     )
-    return repeats.where("end IS NOT NULL")
-
-
-def _with_listed(texts: DataFrame, repeats: DataFrame, name: str) -> DataFrame:
-    listed = repeats.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias(name))
-    return texts.join(listed, "doc_id", "left")
+    repeats = F.expr("transform(starts, start -> named_struct('start', start + low, 'end', start + high))")
+    return parts.where("high IS NOT NULL").groupBy("doc_id").agg(F.flatten(F.collect_list(repeats)).alias("frequent"))
 
 
 def _without_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -156,6 +156,6 @@ def remove_repeats(docs: DataFrame, windows: Windows = Windows(), group_suffixes
     shared = checkpointed(suffixes.join(_forests(suffixes, group_suffixes), "seed").drop("seed"))
     in_trees = _tree_repeats(_with_spans(shared.where("forest IS NOT NULL"), texts), windows.words)
     frequent = _frequent_repeats(_with_spans(shared.where("forest IS NULL"), texts), windows.words)
-    marked = _with_listed(_with_listed(texts, in_trees, "in_trees"), frequent, "frequent")
+    marked = texts.join(in_trees, "doc_id", "left").join(frequent, "doc_id", "left")
     repeats = "flatten(array_compact(array(in_trees, frequent))) AS repeats"
     return marked.selectExpr("doc_id", "text", repeats).mapInArrow(_without_repeats, _RESULT)

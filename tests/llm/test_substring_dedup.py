@@ -43,6 +43,25 @@ def test_every_repeated_window_goes_and_nothing_else(spark, windows, group_suffi
     assert_same_rows(found, removed_by_hand(texts, size))
 
 
+def rows_of_joins(plan) -> list[int]:
+    """How many rows each join of an executed plan has made."""
+    name = plan.nodeName()
+    if name == "AdaptiveSparkPlan":
+        return rows_of_joins(plan.executedPlan())
+    if name.endswith("QueryStage"):
+        return rows_of_joins(plan.plan())
+    own = [plan.metrics().apply("numOutputRows").value()] if "Join" in name else []
+    return own + [rows for at in range(plan.children().size()) for rows in rows_of_joins(plan.children().apply(at))]
+
+
+def test_a_long_run_of_one_word_pair_is_looked_up_a_few_times_per_document(spark):
+    rng = random.Random(4)
+    texts = [words(rng, rng.randrange(4)) + ["a", "b"] * rng.randrange(200, 300) + words(rng, 2) for _ in range(20)]
+    found = remove_repeats(documents(spark, enumerate(map(" ".join, texts))), group_suffixes=100)
+    assert_same_rows(found, removed_by_hand(texts, Windows.words))
+    assert max(rows_of_joins(found._jdf.queryExecution().executedPlan())) <= 5 * len(texts)
+
+
 def test_a_repeated_row_does_not_repeat_itself(spark):
     docs = documents(spark, [(None, "a b c"), (1, "a b c"), (1, "a b c"), (2, "x a b"), (3, None)])
     found = remove_repeats(docs, Windows(2, 1)).select("doc_id", "n_removed", "text")
