Add up samples where they are parsed in vertex_run_summary

Symptom: vertex_run_summary wrote and read 52 MB of shuffle for 6 MB of input (10,000 logs).
Evidence: After 11 MB to deal out the log chunks, about a million parsed samples crossed two more exchanges: 22 MB to merge equal instants and 17 MB to order them in blocks of time.
Fix: The task that parses a chunk now merges its samples. A log of one chunk leaves as one row per series. Longer logs, and all logs if an id repeats, leave as one row per chunk and instant and are shuffled once, still in blocks of time.
Effect: at 1 GB of input CPU 448 -> 357 s, shuffle 0.60 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 18 -> 17 s, peak JVM execution memory of a task 169 -> 169 MB; at 6 GB of input CPU 1623 -> 1250 s, shuffle 3.84 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.76 GB, longest task 81 -> 73 s, peak JVM execution memory of a task 738 -> 679 MB; with hot keys, at 1 GB of input CPU 386 -> 359 s, shuffle 0.60 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.13 GB, longest task 15 -> 16 s, peak JVM execution memory of a task 169 -> 169 MB.

@@ -25,6 +25,7 @@ _STAMP = r'\[" *+\d{1,10}(?:[.,]\d{1,6})? *+"\]'
 _UNTIL_STAMP = rf"[^\[]*+(?:(?!{_STAMP})\[[^\[]*+)*+"
 _HEADER = "STRUCT<name: VARIANT, parallelism: VARIANT>"
 _LOG = ["log_id", "vertex_name", "parallelism"]
+_CHUNK = ["chunk_key", "only_chunk"]
 _POLLS_PER_CHUNK = 512
 
 # The objects of a poll from `_with_elements`; null if it is corrupt or was never stamped.
@@ -60,10 +61,12 @@ def _chunks(logs: DataFrame, layout: LogLayout) -> DataFrame:
     """
     chunk = rf"(?s)(?:{_UNTIL_STAMP}{_STAMP}){{{_POLLS_PER_CHUNK}}}+|.++|\A\z"
     stamp_before = "IF(i > 0, substring_index(chunks[i - 1], '[', -1), NULL)"
-    each = f"transform(chunks, (chunk, i) -> struct(i AS chunk_no, chunk AS chunk, {stamp_before} AS stamp_before))"
+    fields = f"i AS chunk_no, chunk AS chunk, {stamp_before} AS stamp_before, size(chunks) = 1 AS only_chunk"
+    each = f"transform(chunks, (chunk, i) -> struct({fields}))"
     numbered = let("chunks", f"regexp_extract_all(body, r'{chunk}', 0)", each)
     named = log_headers(logs, layout).withColumn("vertex_name", F.coalesce("given_name", F.lit(UNNAMED_VERTEX)))
-    return named.selectExpr(*_LOG, f"inline({numbered})").hint("rebalance", "log_id", "chunk_no")
+    chunks = named.selectExpr(*_LOG, f"inline({numbered})")
+    return chunks.withColumn("chunk_key", F.hash("log_id", "chunk_no", "chunk")).hint("rebalance", "chunk_key")
 
 
 def split_polls(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
@@ -71,10 +74,11 @@ def split_polls(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> Data
     texts, stamps = (rf"regexp_extract_all(chunk, r'\G({_UNTIL_STAMP})({_STAMP}|\z)', {group})" for group in (1, 2))
     cut = _chunks(logs, layout).selectExpr("*", f"{texts} AS texts", f"{stamps} AS stamps")
     polls = cut.withColumn("previous", F.expr("array_prepend(stamps, stamp_before)")).selectExpr(
-        *_LOG, "chunk_no", "posexplode(arrays_zip(texts, stamps, previous)) AS (position, poll)"
+        *_LOG, *_CHUNK, "chunk_no", "posexplode(arrays_zip(texts, stamps, previous)) AS (position, poll)"
     )
     return polls.selectExpr(
         *_LOG,
+        *_CHUNK,
         f"chunk_no * {_POLLS_PER_CHUNK} + position + 1 AS poll_no",
         "poll.texts AS poll_text",
         f"{_stamp_time('poll.stamps')} AS polled_at",
@@ -89,13 +93,17 @@ def _parsed_polls(logs: DataFrame, layout: LogLayout) -> DataFrame:
     return with_once(split_polls(logs, layout), "elements", parse_whole("poll_text", shape))
 
 
-def log_samples(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
-    """One row per object with a string id and per value field in which it holds a finite number, bare or quoted."""
+def log_samples(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT, chunked: bool = False) -> DataFrame:
+    """One row per object with a string id and per value field in which it holds a finite number, bare or quoted.
+
+    `chunked` adds the `chunk_key` by which the samples are partitioned, and whether theirs is its log's `only_chunk`.
+    """
+    origin = _LOG + _CHUNK if chunked else _LOG
     polls, id_field, value_fields = _parsed_polls(logs, layout), layout.id_field, layout.value_fields
-    items = polls.selectExpr(*_LOG, "poll_no", "polled_at", f"posexplode({_ITEMS}) AS (position, item)")
+    items = polls.selectExpr(*origin, "poll_no", "polled_at", f"posexplode({_ITEMS}) AS (position, item)")
     readings = ", ".join(f"{literal(name)}, {json_number_sql(f'item.{identifier(name)}')}" for name in value_fields)
     samples = items.selectExpr(
-        *_LOG,
+        *origin,
         "poll_no",
         "position + 1 AS item_no",
         f"{json_string_sql(f'item.{identifier(id_field)}')} AS metric_id",

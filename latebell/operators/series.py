@@ -148,28 +148,60 @@ def stalls(samples: DataFrame, series: Sequences = SAMPLE_SERIES) -> DataFrame:
     return spells.drop("stall_run").withColumn("stall_seconds", seconds_between("started_at", "recovered_at"))
 
 
-def series_totals(samples: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Each series' `samples`, their `total` and `peak`, its `first_micros` and `last_micros`, and its `area`.
-
-    The area adds up value times microseconds, where a value holds until the next sample by time and `sample_id`.
-    """
-    # Of the samples that share an instant only the last holds for any time. Merging them also bounds the blocks.
+def _merged_by_instant(samples: DataFrame, keys: tuple[str, ...]) -> DataFrame:
     instants = samples.groupBy(*keys, F.unix_micros("polled_at").alias("micros")).agg(
         F.expr("max_by(metric_value, sample_id) AS held"),
         F.expr("count(*) AS samples"),
         F.expr("sum(metric_value) AS total"),
         F.expr("max(metric_value) AS peak"),
     )
-    series = Sequences.numbered(keys, ("micros",), _TIME_BLOCK_MICROS)
+    return instants.selectExpr("*", "0 AS tie_break", "0 AS span_micros", "0D AS area")
+
+
+def _merged_in_chunks(samples: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Merge samples where they lie: a series with only one chunk to one row, others to one per chunk and instant."""
+    over = f"OVER (PARTITION BY chunk_key, {', '.join(keys)}, instant ORDER BY polled_at, sample_id)"
+    rows = samples.selectExpr("*", "IF(only_chunk, NULL, polled_at) AS instant")
+    running = rows.selectExpr("*", f"lead(polled_at) {over} AS next_at").selectExpr(
+        *keys,
+        "next_at",
+        "unix_micros(polled_at) AS micros",
+        "metric_value AS held",
+        f"count(*) {over} AS samples",
+        f"sum(metric_value) {over} AS total",
+        f"max(metric_value) {over} AS peak",
+        "sample_id AS tie_break",
+        f"unix_micros(polled_at) - unix_micros(min(polled_at) {over}) AS span_micros",
+        f"sum(metric_value * coalesce(unix_micros(next_at) - unix_micros(polled_at), 0)) {over} AS area",
+    )
+    return running.where("next_at IS NULL").drop("next_at")
+
+
+def series_totals(samples: DataFrame, keys: tuple[str, ...], chunked: bool = False) -> DataFrame:
+    """Each series' `samples`, their `total` and `peak`, its `first_micros` and `last_micros`, and its `area`.
+
+    The area adds up value times microseconds, where a value holds until the next sample by time and `sample_id`.
+    `chunked` samples are already partitioned by a `chunk_key`, and `only_chunk` marks those of a series that has no
+    other chunk. Such a series is added up in place, and the samples of the others are shuffled once instead of twice.
+    """
+    # Of the samples that share an instant only the last holds for any time. Merging them also bounds the blocks.
+    # A merged row stands for the `span_micros` up to its time, and brings the `area` of that span with it.
+    series = Sequences.numbered(keys, ("micros", "tie_break"), _TIME_BLOCK_MICROS)
+    if chunked:
+        # These rows are wider, so each task takes half as many as usual.
+        partitions = 2 * int(samples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        merged = series.split(_merged_in_chunks(samples, keys)).hint("rebalance", partitions, *keys, BLOCK)
+    else:
+        merged = series.split(_merged_by_instant(samples, keys))
     blocks = series.summarise(
-        series.split(instants).selectExpr("*", f"lead(micros) {series.over_rows()} AS next_micros"),
+        merged.selectExpr("*", f"lead(micros) {series.over_rows()} AS next_micros"),
         samples="sum(samples)",
         total="sum(total)",
         peak="max(peak)",
-        first_micros="min(micros)",
+        first_micros="min(micros - span_micros)",
         last_micros="max(micros)",
         last_held="max_by(held, micros)",
-        area="sum(held * coalesce(next_micros - micros, 0))",
+        area="sum(area + held * coalesce(next_micros - micros, 0))",
     )
     return (
         blocks.selectExpr("*", f"lead(first_micros) {series.over_blocks()} AS next_micros")

@@ -87,8 +87,15 @@ def scaling_efficiency(logged: DataFrame) -> DataFrame:
 
 def run_summaries(logs: DataFrame, layout: LogLayout = DEFAULT_LOG_LAYOUT) -> DataFrame:
     """Per vertex: its name and parallelism, its logs, when it was monitored, and the records it took in and put out."""
-    samples = log_samples(logs, layout).withColumn("sample_id", F.expr("shiftleft(bigint(poll_no), 32) + item_no"))
-    by_log = series_totals(samples, ("log_id", "metric_id")).groupBy("log_id")
+    # Logs that share an id share their series, which may then go on beyond one log's only chunk.
+    ids_are_unique = logs.selectExpr("count(log_id) = count(DISTINCT log_id)").scalar()
+    samples = log_samples(logs, layout, chunked=True).withColumns(
+        {
+            "sample_id": F.expr("shiftleft(bigint(poll_no), 32) + item_no"),
+            "only_chunk": F.col("only_chunk") & ids_are_unique,
+        }
+    )
+    by_log = series_totals(samples, ("log_id", "metric_id"), chunked=True).groupBy("log_id")
     sampled = by_log.agg(
         F.expr("min(first_micros) AS first_micros"),
         F.expr("max(last_micros) AS last_micros"),

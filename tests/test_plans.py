@@ -1,5 +1,7 @@
 """Properties of the physical plans that the jobs rely on to scale."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrame
 
@@ -98,6 +100,12 @@ def test_log_chunks_are_dealt_out_by_their_bytes(spark, odd_data, final_plan):
     assert "REBALANCE" in plan and "REPARTITION" not in plan
 
 
+def test_logged_samples_are_not_shuffled_by_instant(spark, odd_data, capsys):
+    named_queries()["vertex_run_summary"](spark, odd_data).explain()
+    shuffles = re.findall(r"hashpartitioning\((.*), \d+\)", re.sub(r"#\d+L?", "", capsys.readouterr().out))
+    assert [keys for keys in shuffles if "metric_id" in keys] == ["log_id, metric_id", "log_id, metric_id, block"]
+
+
 def test_the_delay_model_is_applied_without_a_shuffle(spark, odd_data, final_plan):
     assert "Exchange" not in final_plan(named_queries()["missing_delay_model"](spark, odd_data))
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from latebell.operators import series, throughput
 from latebell.operators.log_parsing import log_samples
 from latebell.operators.ordered import BLOCK, Sequences
-from latebell.sources.tables import read_table
+from latebell.sources.tables import SCHEMAS, read_table
 from tests.comparing import assert_matches_definition, assert_same_rows
 
 OPERATORS = {
@@ -21,6 +21,10 @@ def in_blocks_of(span: int, usual: Sequences) -> Sequences:
     return Sequences.numbered(usual.keys, usual.order, span)
 
 
+def log_of(readings) -> str:
+    return "".join(f'[{{"id":"{throughput.INBOUND_METRIC}","value":{rate}}}]["{second}"]' for second, rate in readings)
+
+
 @pytest.mark.parametrize("span", [1, 7, 10**12])
 @pytest.mark.parametrize("name", OPERATORS)
 def test_block_size_does_not_matter_for_samples(spark, odd_data, name, span):
@@ -42,3 +46,30 @@ def test_block_size_does_not_matter_for_logs(spark, odd_data):
     curves = series.pad_to_horizon(series.change_points(samples, small, keep_last=True), 60_000_000)
     points = curves.select(*small.keys, "point_no", "elapsed_seconds", "metric_value", "padded", "series_mean")
     assert_matches_definition(points, "metric_log_series_export", odd_data)
+
+
+# Logs by id as (second, rate) readings, and their vertex's silent logs, seconds monitored and records taken in.
+VERTICES = {
+    "short log out of order": ([(1, [(70, 9), (0, 1), (10, 5), (10, 2), (65, 0)])], (0, 70.0, 120.0)),
+    "clock reset": ([(1, [(2 * n, 1) for n in range(512)] + [(2 * n + 1, 3) for n in range(9)])], (0, 1022.0, 1040.0)),
+    "clock stuck": ([(1, [(7, 0)] + [(5, 1100 - n) for n in range(1100)])], (0, 2.0, 2.0)),
+    # The logs form one series of 1,204 records, which counts for each of them.
+    "two logs of one id": ([(1, [(2 * n, 1) for n in range(600)]), (1, [(1, 5), (9, 3)])], (0, 1198.0, 2408.0)),
+    "null id, null text": ([(None, [(0, 1), (9, 1)]), (1, None), (2, []), (3, [(1, 4), (3, 4)])], (3, 2.0, 8.0)),
+}
+
+
+@pytest.mark.parametrize("case", VERTICES)
+def test_records_add_up_however_a_series_falls_into_chunks(spark_at_scale, case):
+    logs, expected = VERTICES[case]
+    rows = [(log_id, "v", None if readings is None else log_of(readings)) for log_id, readings in logs]
+    summary = throughput.run_summaries(spark_at_scale.createDataFrame(rows, SCHEMAS["metric_logs"]))
+    assert_same_rows(summary.select("silent_logs", "span_seconds", "records_in"), [expected])
+
+
+def test_a_short_series_leaves_its_task_as_one_row_and_a_stuck_clock_as_one_per_chunk(spark, monkeypatch):
+    split, dealt_out = Sequences.split, []
+    monkeypatch.setattr(Sequences, "split", lambda blocks, rows: dealt_out.append(rows) or split(blocks, rows))
+    logs = [(1, "v", log_of((second, 1) for second in range(500))), (2, "v", log_of([(5, 1)] * 1100))]
+    throughput.run_summaries(spark.createDataFrame(logs, SCHEMAS["metric_logs"]))
+    assert_same_rows(dealt_out[0].groupBy("log_id").count(), [(1, 1), (2, 3)])
